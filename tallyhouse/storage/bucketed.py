@@ -1,0 +1,79 @@
+"""A table split into folders by id, so that changing some ids rewrites only their folders."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import quoted
+from tallyhouse.operators.combine import lookup
+from tallyhouse.storage.table import Table
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Runs of ``width`` consecutive ids, dealt in turn into ``count`` buckets.
+
+    New and recently changed rows have neighbouring ids, so a load touches few buckets, where a
+    hash would scatter it over all of them. Make ``width`` about the number of ids that one load
+    adds, and ``count`` large enough that rewriting one bucket stays cheap.
+    """
+
+    width: int = 65_536
+    count: int = 4_096
+
+    @property
+    def column(self) -> str:
+        """The partition column. It names the layout, so a table can't be read with another."""
+        return f"bucket_{self.width}x{self.count}"
+
+    def bucket(self, id_column: str) -> Column:
+        """The bucket of each id. A null id goes with id 0."""
+        return F.expr(f"int(pmod(coalesce({quoted(id_column)}, 0) div {self.width}, {self.count}))")
+
+
+DEFAULT_RANGES = IdRanges()
+
+
+class BucketedTable:
+    """A table as seen by the one job that keeps it current. Others read the plain ``table``."""
+
+    def __init__(self, table: Table, id_column: str, ranges: IdRanges = DEFAULT_RANGES):
+        self.table = table
+        self.id_column = id_column
+        self.ranges = ranges
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows belong in; never more than ``ranges.count``."""
+        buckets = rows.select(self.ranges.bucket(self.id_column)).distinct()
+        return sorted(bucket for (bucket,) in buckets.collect())
+
+    def read(
+        self, buckets: Collection[int] | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of some buckets or of all. Before the first write, no rows ``like`` these."""
+        self.table.settle()
+        if like is not None and not self.table.exists():
+            return like.limit(0)
+        rows = self.table.read()
+        if self.ranges.column not in rows.columns:
+            raise ValueError(f"{self.table.path} is not laid out in {self.ranges}.")
+        if buckets is not None:
+            listed = ", ".join(map(str, buckets))
+            rows = rows.where(f"{self.ranges.column} IN ({listed})" if buckets else "FALSE")
+        return rows.drop(self.ranges.column)
+
+    def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make ``rows`` the whole content of these buckets. A large bucket gets several files."""
+        column = self.ranges.column
+        placed = rows.withColumn(column, self.ranges.bucket(self.id_column))
+        self.table.replace_partitions(placed.hint("rebalance", column), column, buckets)
+
+    def replace_ids(self, ids: DataFrame, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make ``rows`` the only rows of these distinct ``ids``, which lie in ``buckets``."""
+        stored = self.read(buckets, like=rows)
+        others = lookup(stored, ids, self.id_column, how="anti", match_nulls=True)
+        self.replace_buckets(others.unionByName(rows), buckets)
