@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.plans.model import open_model
 from tallyhouse.reports.shipping import shipped_late
+from tallyhouse.session import scratch_folder
 from tallyhouse.storage.scratch import materialize
 
 FIRST_SCORED_DAY = date(2024, 1, 1)
@@ -62,5 +63,8 @@ def _with_probability(orders: DataFrame, examples: DataFrame) -> DataFrame:
         return orders.withColumn("late_probability", F.lit(0.5 if lowest is None else lowest))
     hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
-    predicted = regression.fit(hasher.transform(examples)).transform(hasher.transform(orders))
+    # A freshly fitted model holds on to its session and cannot be sent to tasks; a loaded one can.
+    folder = scratch_folder(orders.sparkSession, "late-shipment-model")
+    regression.fit(hasher.transform(examples)).save(folder)
+    predicted = LogisticRegressionModel.load(folder).transform(hasher.transform(orders))
     return predicted.withColumn("late_probability", vector_to_array("probability")[1])

@@ -35,6 +35,8 @@ class ExtractFolder:
     def tables(self, schemas: Collection[str] | None = None) -> list[TableName]:
         """The tables of the given schemas, or of all, whose extract is present."""
         present = set(self.folder.names())
+        if present.isdisjoint(EXTRACT_FILES.values()):
+            raise FileNotFoundError(f"There are no extracts in {self.folder}.")
         return [
             name
             for name, file in EXTRACT_FILES.items()
