@@ -12,6 +12,7 @@ from tallyhouse.operators.compare import names_where
 from tallyhouse.operators.rules import any_fails, not_null
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.specs import TABLE_SPECS, spec_for
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources import catalog
 from tallyhouse.sources.catalog import SALES_SCHEMA, Source, TableName
 from tallyhouse.sources.extracts import open_source
@@ -67,9 +68,11 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
 def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null, duplicate and dangling keys in the raw sales tables."""
     source = open_source(spark, data_dir)
-    raw = {table: source.read(TableName(SALES_SCHEMA, table)) for table in TABLE_SPECS}
+    names = [TableName(SALES_SCHEMA, table) for table in TABLE_SPECS]
+    raw = dict(zip(TABLE_SPECS, map_concurrently(spark, source.read, names)))
     checks = [(table, key_violations(raw[table], spec.key)) for table, spec in TABLE_SPECS.items()]
-    checks += [(table, orphans(raw[table], key, raw[parent])) for table, key, parent in FOREIGN_KEYS]
+    for table, column, parent in FOREIGN_KEYS:
+        checks.append((table, orphans(raw[table], column, raw[parent])))
     named = (check.select(F.lit(table).alias("table_name"), "*") for table, check in checks)
     return union_all(named).fillna({"violations": 0})
 

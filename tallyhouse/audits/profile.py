@@ -2,49 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.combine import union_all
-from tallyhouse.operators.sketches import distinct_sketch
+from tallyhouse.operators.sketches import SKETCH_BITS
 from tallyhouse.operators.standardize import text_columns
+from tallyhouse.session import map_concurrently
+from tallyhouse.sources.catalog import TableName
 from tallyhouse.sources.extracts import open_source
 
+# Sketches take few types, so they get each value's hash.
+FIGURES = """struct(
+    count(*) AS row_count,
+    count(*) - count({value}) AS null_count,
+    {text_figures},
+    hll_sketch_estimate(hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {bits}))
+        AS approx_distinct)"""
+TEXT_FIGURES = """
+    count_if(trim({value}) = '') AS blank_count,
+    count_if(trim({value}) NOT IN ('', {value})) AS padded_count,
+    max(length({value})) AS max_length"""
+NO_TEXT_FIGURES = """
+    bigint(NULL) AS blank_count, bigint(NULL) AS padded_count, int(NULL) AS max_length"""
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column. Everything is exact but the number of distinct values."""
     texts = text_columns(rows)
-    figures = [_figures(name, name in texts) for name in rows.columns]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-
-
-def _figures(name: str, is_text: bool) -> Column:
-    value = quoted(name)
-    if is_text:
-        blank = f"count_if(trim({value}) = '')"
-        padded = f"count_if(trim({value}) NOT IN ('', {value}))"
-        longest = f"max(length({value}))"
-    else:
-        blank = padded = "CAST(NULL AS bigint)"
-        longest = "CAST(NULL AS int)"
-    # Sketches take few types, so they get each value's hash.
-    hashed = F.expr(f"IF({value} IS NULL, NULL, xxhash64({value}))")
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count(*) - count({value}) AS null_count"),
-        F.expr(f"{blank} AS blank_count"),
-        F.expr(f"{padded} AS padded_count"),
-        F.expr(f"{longest} AS max_length"),
-        F.hll_sketch_estimate(distinct_sketch(hashed)).alias("approx_distinct"),
-    )
+
+    def figures(name: str) -> str:
+        value = quoted(name)
+        text_figures = TEXT_FIGURES.format(value=value) if name in texts else NO_TEXT_FIGURES
+        struct = FIGURES.format(value=value, text_figures=text_figures, bits=SKETCH_BITS)
+        return f"{struct} AS {value}"
+
+    per_column = rows.selectExpr(*map(figures, rows.columns))
+    return per_column.unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, longest value and distinct values of every raw column."""
     source = open_source(spark, data_dir)
-    return union_all(
-        profile(source.read(name)).select(F.lit(name.table).alias("table_name"), "*")
-        for name in source.tables()
-    )
+
+    def table_profile(name: TableName) -> DataFrame:
+        return profile(source.read(name)).select(F.lit(name.table).alias("table_name"), "*")
+
+    return union_all(map_concurrently(spark, table_profile, source.tables()))

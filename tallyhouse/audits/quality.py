@@ -15,7 +15,8 @@ from tallyhouse.operators.dedup import flag_first_per_key, newest_first
 from tallyhouse.operators.rules import Rule, all_pass, any_fails
 from tallyhouse.operators.standardize import date_text_columns
 from tallyhouse.plans.cleaning import standardize
-from tallyhouse.plans.specs import TABLE_SPECS, spec_for
+from tallyhouse.plans.specs import SILVER_SCHEMAS, TABLE_SPECS, TableSpec, spec_for
+from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import (
     EVENT_LOG,
     ORDER_DETAIL,
@@ -54,13 +55,45 @@ def rule_failures(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw rows that fail each quality rule."""
     source = open_source(spark, data_dir)
-    reports = []
-    for table, spec in TABLE_SPECS.items():
-        if spec.rules:
-            rows = standardize(source.read(TableName(SALES_SCHEMA, table)), spec)
-            failures = rule_failures(rows, spec.narrowed_to(rows.columns).rules)
-            reports.append(failures.select(F.lit(table).alias("table_name"), "*"))
-    return union_all(reports)
+
+    def report(table: str) -> DataFrame:
+        spec = spec_for(table)
+        rows = standardize(source.read(TableName(SALES_SCHEMA, table)), spec)
+        failures = rule_failures(rows, spec.narrowed_to(rows.columns).rules)
+        return failures.select(F.lit(table).alias("table_name"), "*")
+
+    checked = [table for table, spec in TABLE_SPECS.items() if spec.rules]
+    return union_all(map_concurrently(spark, report, checked))
+
+
+def row_counts(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row that splits a table's rows into those rejected, surplus and kept by cleaning."""
+    used = spec.narrowed_to(raw.columns)
+    key = raw.columns if used.key is None else used.key
+    per_key = (
+        standardize(raw, spec)
+        .groupBy(*map(quoted, key))
+        .agg(F.count("*").alias("_rows"), F.count_if(all_pass(used.rules)).alias("_valid"))
+    )
+    kept = "least(_valid, 1)" if key else "_valid"
+    return per_key.selectExpr(
+        "sum(_rows) AS source_rows",
+        "sum(_rows - _valid) AS rejected_rows",
+        f"sum(_valid - {kept}) AS duplicate_rows",
+        f"sum({kept}) AS silver_rows",
+    ).fillna(0)
+
+
+def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell, without writing anything, how many rows of each table cleaning would drop and why."""
+    source = open_source(spark, data_dir)
+
+    def audit(name: TableName) -> DataFrame:
+        return row_counts(source.read(name), spec_for(name.table)).select(
+            F.lit(name.schema).alias("schema_name"), F.lit(name.table).alias("table_name"), "*"
+        )
+
+    return union_all(map_concurrently(spark, audit, source.tables(SILVER_SCHEMAS)))
 
 
 def date_parsing(raw: DataFrame) -> DataFrame:

@@ -11,8 +11,11 @@ from tallyhouse.audits.keys import key_outcomes
 from tallyhouse.functions.money import total_money
 from tallyhouse.operators.combine import union_all
 from tallyhouse.operators.compare import snapshot_diff
+from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.plans.cleaning import valid_rows
 from tallyhouse.plans.model import open_model
-from tallyhouse.sources.catalog import CUSTOMER, PRODUCT
+from tallyhouse.plans.specs import spec_for
+from tallyhouse.sources.catalog import CUSTOMER, ORDER_HEADER, PRODUCT
 
 TOLERANCE = Decimal("0.01")
 
@@ -28,8 +31,10 @@ def order_total_reconciliation(
     comparisons = open_model(spark, data_dir).fact_orders.selectExpr(
         "sales_order_id",
         """stack(2,
-            IF(line_count = 0, 'no_lines', 'sub_total'), sub_total, CAST(net_sales AS decimal(38,4)),
-            'total_due', total_due, CAST(sub_total + tax_amt + freight AS decimal(38,4))
+            IF(line_count = 0, 'no_lines', 'sub_total'),
+            sub_total, CAST(net_sales AS decimal(38,4)),
+            'total_due',
+            total_due, CAST(sub_total + tax_amt + freight AS decimal(38,4))
         ) AS (issue, billed, expected)""",
     )
     return comparisons.withColumn("difference", F.col("billed") - F.col("expected")).where(
@@ -69,9 +74,45 @@ def unknown_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how corrections have changed each month's orders and billed total since first entry.
+
+    An order's first entry is its valid row with the earliest modification time, where a missing
+    time comes first. The months with a ``restatement`` or moved orders are the ones to backfill.
+    """
+    model, spec = open_model(spark, data_dir), spec_for(ORDER_HEADER.table)
+    entries = valid_rows(model.raw.read(ORDER_HEADER), spec)
+    earliest = [spec.version, "OrderDate", "TotalDue"]
+    first = first_per_key(entries, spec.key, earliest).selectExpr(
+        "SalesOrderID AS sales_order_id",
+        "trunc(date(OrderDate), 'month') AS first_month",
+        "TotalDue AS first_total",
+    )
+    orders = model.headers("sales_order_id", "order_date", "total_due").selectExpr(
+        "*", "trunc(date(order_date), 'month') AS current_month"
+    )
+    sides = orders.join(first, "sales_order_id").selectExpr(
+        "first_month <> current_month AS moved",
+        """stack(2, FALSE, first_month, first_total, TRUE, current_month, total_due)
+            AS (is_current, month, amount)""",
+    )
+    return sides.groupBy(
+        F.year("month").alias("order_year"), F.month("month").alias("order_month")
+    ).agg(
+        F.expr("count_if(NOT is_current) AS first_orders"),
+        F.expr("count_if(moved AND is_current) AS orders_moved_in"),
+        F.expr("count_if(moved AND NOT is_current) AS orders_moved_out"),
+        F.expr("count_if(is_current) AS current_orders"),
+        total_money(F.expr("IF(is_current, 0, amount)")).alias("first_total"),
+        total_money(F.expr("IF(is_current, amount, 0)")).alias("current_total"),
+        total_money(F.expr("IF(is_current, amount, -amount)")).alias("restatement"),
+    )
+
+
 def product_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The products inserted, updated and deleted between two snapshots of the silver table."""
-    return snapshot_diff(old, new, ["ProductID"], ignore=("ModifiedDate", "_processed_at")).selectExpr(
+    changes = snapshot_diff(old, new, ["ProductID"], ignore=("ModifiedDate", "_processed_at"))
+    return changes.selectExpr(
         "ProductID AS product_id",
         "change_type",
         "changed_columns",

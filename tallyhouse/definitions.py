@@ -14,9 +14,14 @@ from pathlib import Path
 TABLE_USE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a definition of that name. Estimates and learned models have none."""
+    return name in _definitions()
+
+
 def definition(name: str) -> str:
     """A self-contained query for the result called ``name``."""
-    if name not in _definitions():
+    if not is_defined(name):
         raise KeyError(f"There is no SQL definition of {name}.")
     return with_definitions(f"SELECT * FROM {name}")
 
@@ -27,7 +32,7 @@ def with_definitions(query: str) -> str:
 
     def include(text: str) -> None:
         for name in TABLE_USE.findall(text):
-            if name in _definitions() and name not in used:
+            if is_defined(name) and name not in used:
                 include(_definitions()[name])
                 used[name] = _definitions()[name]
 

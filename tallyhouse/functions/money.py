@@ -41,6 +41,23 @@ def mean_money(total: Column, count: Column) -> Column:
     return round_money((total - remainder) / count)
 
 
+def prorate(amount: Column, weight: Column, weight_so_far: Column, total_weight: Column) -> Column:
+    """One row's part of a non-negative ``amount``, such that all parts add up to it exactly.
+
+    ``weight_so_far`` includes this row's ``weight``. It is the running total of the parts that is
+    rounded down to four places, so each part is within 0.0001 and no error accumulates.
+    """
+
+    def whole(value: Column) -> Column:
+        return (value * 10_000).cast("decimal(38,0)")
+
+    def share_up_to(weights: Column) -> Column:
+        return F.call_function("div", whole(amount) * whole(weights), whole(total_weight))
+
+    part = share_up_to(weight_so_far) - share_up_to(weight_so_far - weight)
+    return (part * F.lit(Decimal("0.0001"))).cast("decimal(19,4)")
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null unless ``whole`` is above zero."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))

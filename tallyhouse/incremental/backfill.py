@@ -29,9 +29,7 @@ class MonthlyFact:
 
     def build(self, source: Source) -> None:
         """Replace the whole fact with that of the raw tables."""
-        model = RawModel(source)
-        fact = sales_fact(model.lines, model.headers(*HEADER_COLUMNS))
-        self.table.replace(_by_period(fact), PERIOD)
+        self.table.replace(_by_period(RawModel(source).fact_sales), PERIOD)
 
     def reprocess(self, source: Source, periods: Collection[int]) -> None:
         """Replace these months with what the raw tables now give, and rewrite no other.
@@ -39,13 +37,14 @@ class MonthlyFact:
         An order that a correction has moved out of them appears in its new month only once that
         month is reprocessed too.
         """
-        headers = RawModel(source).headers(*HEADER_COLUMNS)
-        headers = materialize(headers.where(_period().isin(list(periods))))
+        model = RawModel(source)
+        headers = materialize(model.headers(*HEADER_COLUMNS).where(_period().isin(list(periods))))
         # Dropping the lines of other orders first leaves few to deduplicate.
         order_ids = headers.selectExpr("sales_order_id AS SalesOrderID")
         raw_lines = lookup(source.read(ORDER_DETAIL), order_ids, "SalesOrderID", how="semi")
         lines = clean_columns(raw_lines, spec_for(ORDER_DETAIL.table), *LINE_COLUMNS)
-        self.table.replace_partitions(_by_period(sales_fact(lines, headers)), PERIOD, periods)
+        fact = model.stamped(sales_fact(lines, headers))
+        self.table.replace_partitions(_by_period(fact), PERIOD, periods)
 
     def month_report(self, reprocessed: Collection[int]) -> DataFrame:
         """Lines, orders, units and net sales of each stored month, marking the given ones."""

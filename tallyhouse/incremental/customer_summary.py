@@ -34,7 +34,8 @@ class IncrementalCustomerSummary:
         totals = line_totals(sales, "sales_order_id", "customer_id", "order_date")
         stored = self._orders.read(touched.buckets, like=totals)
         former = lookup(stored, touched.ids, "sales_order_id", how="semi").select("customer_id")
-        affected = note_affected(self._state, load, former.union(touched.headers.select("customer_id")))
+        present = touched.headers.select("customer_id")
+        affected = note_affected(self._state, load, former.union(present))
         self._orders.replace_ids(touched.ids, totals, touched.buckets)
         self._recompute(affected, load)
 
@@ -55,7 +56,8 @@ class IncrementalCustomerSummary:
             {"first_load": F.lit(load), "last_load": F.lit(load)}
         )
         buckets = self._summary.buckets_of(customers)
-        stored = self._summary.read(buckets, like=fresh).selectExpr("customer_id", "struct(*) AS old")
+        stored = self._summary.read(buckets, like=fresh)
+        stored = stored.selectExpr("customer_id", "struct(*) AS old")
         same = " AND ".join(f"old.{name} = {name}" for name in CUSTOMER_FIGURES)
         stamped = lookup(fresh, stored, "customer_id", match_nulls=True).withColumns(
             {

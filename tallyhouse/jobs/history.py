@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.rules import not_null
 from tallyhouse.operators.series import Series
-from tallyhouse.plans.cleaning import clean_columns
+from tallyhouse.plans.cleaning import dated_versions
 from tallyhouse.plans.facts import LINE_KEY
 from tallyhouse.plans.model import open_model
-from tallyhouse.plans.specs import spec_for
-from tallyhouse.sources.catalog import CUSTOMER, PRODUCT, Source, TableName
+from tallyhouse.sources.catalog import CUSTOMER, PRODUCT
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
 
 TRACKED_COLUMNS = ("title", "first_name", "last_name", "company_name", "email_address", "phone")
-
-
-def dated_versions(source: Source, name: TableName, *columns: str) -> DataFrame:
-    """The given columns and ``modified_date`` of one valid row per key and modification time."""
-    spec = spec_for(name.table)
-    dated = replace(spec, key=(*spec.key, spec.version), rules=(*spec.rules, not_null(spec.version)))
-    return clean_columns(source.read(name), dated, *columns, "modified_date")
+PRICE_COLUMNS = ("list_price", "standard_cost")
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -58,10 +48,10 @@ def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None =
 def sales_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line with the list price and cost that applied when it was ordered."""
     model = open_model(spark, data_dir)
-    prices = dated_versions(model.raw, PRODUCT, "product_id", "list_price", "standard_cost")
+    prices = dated_versions(model.raw, PRODUCT, "product_id", *PRICE_COLUMNS)
     priced = as_of_join(
         model.sales_lines.select(*LINE_KEY, "product_id", "order_date", "unit_price"),
-        prices.selectExpr("product_id", "modified_date AS price_since", "list_price", "standard_cost"),
+        prices.selectExpr("product_id", "modified_date AS price_since", *PRICE_COLUMNS),
         key="product_id",
         event_time="order_date",
         valid_from="price_since",

@@ -12,6 +12,7 @@ from tallyhouse.jobs.refresh import refresh
 from tallyhouse.operators.series import Series
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import PRODUCT, PRODUCT_CATEGORY, PRODUCT_MODEL, TableName
+from tallyhouse.sources.database import DatabaseTable
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.storage.lake import Lake, Layer
 from tallyhouse.storage.scratch import materialize
@@ -20,7 +21,7 @@ from tallyhouse.storage.table import Table
 REQUESTS_FILE = "new_product.parquet"
 
 
-def insert_products(products: Table, requests: DataFrame) -> DataFrame:
+def insert_products(products: Table | DatabaseTable, requests: DataFrame) -> DataFrame:
     """Append one product per request, unchecked, and return the new rows as stored.
 
     Ids continue from the greatest stored one in ``RequestID`` order. Each row gets a fresh GUID

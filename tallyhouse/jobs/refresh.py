@@ -14,8 +14,9 @@ from tallyhouse.jobs.bronze import load_bronze
 from tallyhouse.jobs.gold import GOLD_TABLES, load_gold
 from tallyhouse.jobs.run_report import report_frame
 from tallyhouse.jobs.serving import publish_views
-from tallyhouse.jobs.silver import SILVER_SCHEMAS, load_silver
+from tallyhouse.jobs.silver import load_silver
 from tallyhouse.plans.model import current_time
+from tallyhouse.plans.specs import SILVER_SCHEMAS
 from tallyhouse.sources.catalog import SALES_SCHEMA, Source
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
@@ -73,7 +74,7 @@ def refresh(
     for layer, stage in {"bronze": bronze, "silver": silver, "gold": gold}.items():
         outputs += _run_once(stage, lake.state("refresh") / run_id / layer) if run_id else stage()
     views = publish_views(lake.gold, database)
-    return outputs + [Output("view", SALES_SCHEMA, view.view_name, view.row_count) for view in views]
+    return outputs + [Output("view", SALES_SCHEMA, name, rows) for name, rows, _ in views]
 
 
 def _run_once(stage: Callable[[], list[Output]], receipt: StoragePath) -> list[Output]:

@@ -13,7 +13,7 @@ from tallyhouse.jobs.run_report import report_frame
 from tallyhouse.operators.standardize import add_lineage, with_snake_case_names
 from tallyhouse.plans.cleaning import clean
 from tallyhouse.plans.model import current_time
-from tallyhouse.plans.specs import TABLE_SPECS, TableSpec, spec_for
+from tallyhouse.plans.specs import SILVER_SCHEMAS, TABLE_SPECS, TableSpec, spec_for
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources import catalog
 from tallyhouse.sources.catalog import Source, TableName
@@ -22,9 +22,6 @@ from tallyhouse.storage.lake import Lake, Layer
 
 log = logging.getLogger(__name__)
 
-# The source schemas that are cleaned unless others are asked for.
-SILVER_SCHEMAS = ("SalesLT", "dbo")
-
 
 class Cleaning(NamedTuple):
     """What cleaning did to one table. Removed rows are duplicates and rejects together."""

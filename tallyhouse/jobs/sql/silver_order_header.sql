@@ -1,8 +1,6 @@
 SELECT *, 'SalesLT' AS _source_schema, 'SalesOrderHeader' AS _source_table,
        'bronze' AS _source_layer
-FROM standardized_order_header
-WHERE SalesOrderID IS NOT NULL AND OrderDate IS NOT NULL
-  AND SubTotal >= 0 AND TaxAmt >= 0 AND Freight >= 0 AND TotalDue >= 0
+FROM valid_order_header
 QUALIFY row_number() OVER (
     PARTITION BY SalesOrderID
     ORDER BY ModifiedDate DESC NULLS LAST, CustomerID, SellerID, OrderDate, DueDate, ShipDate,

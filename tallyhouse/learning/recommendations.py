@@ -55,7 +55,10 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     scores = (
         union_all([related, _best_sellers(histories, buyers, offers), owned])
         .groupBy("customer_id", "product_id")
-        .agg(F.expr("coalesce(sum(affinity), -min(place)) AS score"), F.count("owned").alias("owned"))
+        .agg(
+            F.expr("coalesce(sum(affinity), -min(place)) AS score"),
+            F.count("owned").alias("owned"),
+        )
         .where("owned = 0")
     )
     best_first = [F.desc("score"), "product_id"]
@@ -77,11 +80,13 @@ def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
             F.collect_list("product_id").over(sequence.rowsBetween(1, CONTEXT)).alias("next"),
         )
         .selectExpr("product_id", "explode(next) AS later")
-        .groupBy(F.least("product_id", "later").alias("a"), F.greatest("product_id", "later").alias("b"))
+        .selectExpr("least(product_id, later) AS a", "greatest(product_id, later) AS b")
+        .groupBy("a", "b")
         .count()
         .selectExpr("stack(2, a, b, b, a) AS (product_id, neighbour)", "count")
     )
-    closest = top_per_key(together, ["product_id"], [F.desc("count"), "neighbour"], NEIGHBOURS, "rank")
+    closest_first = [F.desc("count"), "neighbour"]
+    closest = top_per_key(together, ["product_id"], closest_first, NEIGHBOURS, "rank")
     return closest.join(buyers, "product_id").selectExpr(
         "product_id", "neighbour", "count / buyers AS affinity"
     )
@@ -89,7 +94,7 @@ def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def _best_sellers(histories: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
     """Enough best sellers for each customer that ``offers`` are left after their own purchases."""
-    ranking = Series.arrange(buyers.selectExpr("product_id", "-buyers AS most"), ["most", "product_id"])
-    places = ranking.with_position("place").rows()
-    wanted = histories.selectExpr("customer_id", f"explode(sequence(1, bought + {offers})) AS place")
+    products = buyers.selectExpr("product_id", "-buyers AS most_first")
+    places = Series.arrange(products, ["most_first", "product_id"]).with_position("place").rows()
+    wanted = histories.withColumn("place", F.expr(f"explode(sequence(1, bought + {offers}))"))
     return lookup(wanted, places, "place", how="inner").select("customer_id", "product_id", "place")

@@ -21,9 +21,8 @@ def convert_columns(rows: DataFrame, target_types: Mapping[str, str]) -> DataFra
     rounds, and a value that cannot be represented becomes null instead of failing the copy.
     A boolean stays a boolean even if a numeric type is asked for.
     """
-    return rows.withColumns(
-        {name: _converted(rows.schema[name], target) for name, target in target_types.items()}
-    )
+    converted = {name: _converted(rows.schema[name], kind) for name, kind in target_types.items()}
+    return rows.withColumns(converted) if converted else rows
 
 
 def _converted(field: StructField, target: str) -> Column:

@@ -12,7 +12,9 @@ from tallyhouse.storage.scratch import materialize, materialize_and_count
 BLOCK_SIZE = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(
+    contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """Find the frequent pairs in distinct rows of ``basket`` and ``item``.
 
     Returns ``item_a`` < ``item_b``, the ``baskets`` they share, and all ``baskets_a`` and

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import materialize
 
-SERIES, SLICE, CARRY = "_series", "_slice", "_carry"
+SERIES, SLICE = "_series", "_slice"
+
+
+class _Addition(NamedTuple):
+    """One new column, in three steps. The second and third read the one before as ``_carry``."""
+
+    name: str
+    per_slice: Column
+    from_other_slices: Column
+    per_row: Column
 
 
 @dataclass(frozen=True)
@@ -22,12 +32,12 @@ class Series:
     rows, spreads over the whole cluster.
 
     The values passed to the ``with_`` methods may use the columns that the rows had when they
-    were arranged or last filtered.
+    were arranged or last filtered. All the columns added in between are computed together.
     """
 
     stored: DataFrame
-    extended: DataFrame
     order: tuple[str, ...]
+    additions: tuple[_Addition, ...] = ()
 
     @classmethod
     def arrange(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Series:
@@ -36,24 +46,22 @@ class Series:
             {SERIES: F.struct(*keys) if keys else F.lit(0), SLICE: F.spark_partition_id()}
         )
         # Range bounds come from a sample. Storing the slices makes every later step see the same.
-        stored = materialize(sliced)
-        return cls(stored, stored, tuple(order))
+        return cls(materialize(sliced), tuple(order))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.extended.drop(SERIES, SLICE)
+        return self._extended().drop(SERIES, SLICE)
 
     def where(self, condition: Column) -> Series:
         """The series of the rows that meet ``condition``."""
-        stored = materialize(self.extended.where(condition))
-        return Series(stored, stored, self.order)
+        return Series(materialize(self._extended().where(condition)), self.order)
 
     def with_running_sum(self, name: str, value: Column | str) -> Series:
         """Add the sum of ``value`` over this row and all before it."""
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        result = F.sum(value).over(so_far) + F.coalesce(CARRY, F.lit(0))
-        return self._with(name, F.sum(value), F.sum(CARRY).over(earlier), result)
+        per_row = F.sum(value).over(so_far) + F.coalesce(_carry(name), F.lit(0))
+        return self._with(name, F.sum(value), F.sum(_carry(name)).over(earlier), per_row)
 
     def with_position(self, name: str) -> Series:
         """Add the row's position in its series, counted from 1."""
@@ -61,35 +69,43 @@ class Series:
 
     def with_total(self, name: str, value: Column | str) -> Series:
         """Add the sum of ``value`` over the row's whole series."""
-        slices = Window.partitionBy(SERIES)
-        if_split = F.when(F.count("*").over(slices) > 1, F.sum(CARRY).over(slices))
-        result = F.coalesce(CARRY, F.sum(value).over(Window.partitionBy(SERIES, SLICE)))
-        return self._with(name, F.sum(value), if_split, result)
+        all_slices = F.sum(_carry(name)).over(_whole(self._across_slices()))
+        per_row = F.coalesce(_carry(name), F.sum(value).over(_whole(self._within_slice())))
+        return self._with(name, F.sum(value), all_slices, per_row)
 
     def with_previous(self, name: str, value: Column) -> Series:
         """Add ``value`` as it is in the row before; null in the first row."""
         boxed = F.struct(value.alias("value"))
-        result = F.coalesce(F.lag(boxed).over(self._within_slice()), CARRY)["value"]
         last = F.max_by(boxed, F.struct(*self.order))
-        return self._with(name, last, F.lag(CARRY).over(self._across_slices()), result)
+        per_row = F.coalesce(F.lag(boxed).over(self._within_slice()), _carry(name))["value"]
+        return self._with(name, last, F.lag(_carry(name)).over(self._across_slices()), per_row)
 
     def with_next(self, name: str, value: Column) -> Series:
         """Add ``value`` as it is in the row after; null in the last row."""
         boxed = F.struct(value.alias("value"))
-        result = F.coalesce(F.lead(boxed).over(self._within_slice()), CARRY)["value"]
         first = F.min_by(boxed, F.struct(*self.order))
-        return self._with(name, first, F.lead(CARRY).over(self._across_slices()), result)
+        per_row = F.coalesce(F.lead(boxed).over(self._within_slice()), _carry(name))["value"]
+        return self._with(name, first, F.lead(_carry(name)).over(self._across_slices()), per_row)
 
-    def _with(self, name: str, per_slice: Column, carried: Column, result: Column) -> Series:
+    def _with(self, name: str, *steps: Column) -> Series:
+        return replace(self, additions=(*self.additions, _Addition(name, *steps)))
+
+    def _extended(self) -> DataFrame:
+        if not self.additions:
+            return self.stored
+        carried = {_carry(added.name): added.from_other_slices for added in self.additions}
         carries = (
             self.stored.groupBy(SERIES, SLICE)
-            .agg(per_slice.alias(CARRY))
-            .withColumn(CARRY, carried)
-            .where(f"{CARRY} IS NOT NULL")
+            .agg(*(added.per_slice.alias(_carry(added.name)) for added in self.additions))
+            .withColumns({**carried, "_slices": F.count("*").over(_whole(self._across_slices()))})
+            .where("_slices > 1")
         )
         # Only the first and last series of a slice reach beyond it: at most two rows per slice.
-        joined = self.extended.join(F.broadcast(carries), [SERIES, SLICE], "left")
-        return replace(self, extended=joined.withColumn(name, result).drop(CARRY))
+        return (
+            self.stored.join(F.broadcast(carries), [SERIES, SLICE], "left")
+            .withColumns({added.name: added.per_row for added in self.additions})
+            .drop("_slices", *carried)
+        )
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(SERIES, SLICE).orderBy(*self.order)
@@ -97,3 +113,11 @@ class Series:
     @staticmethod
     def _across_slices() -> WindowSpec:
         return Window.partitionBy(SERIES).orderBy(SLICE)
+
+
+def _carry(name: str) -> str:
+    return f"_carry_{name}"
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -32,7 +32,7 @@ def trailing_distinct(days: DataFrame, sketches: DataFrame, spans: Mapping[str,
     placed = (
         rows.withColumn("span", F.explode(F.lit(sorted(set(spans.values())))))
         .withColumn("is_tail", F.explode(F.lit([False, True])))
-        .withColumn("day", F.expr("unix_date(full_date) - IF(is_tail AND is_question, span - 1, 0)"))
+        .selectExpr("*", "unix_date(full_date) - IF(is_tail AND is_question, span - 1, 0) AS day")
     )
     from_block_edge = Window.partitionBy("span", "is_tail", F.expr("floor(day / span)")).orderBy(
         F.expr("IF(is_tail, -day, day)")

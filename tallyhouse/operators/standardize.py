@@ -26,7 +26,8 @@ def date_text_columns(rows: DataFrame) -> list[str]:
 
 def trim_strings(rows: DataFrame) -> DataFrame:
     """Strip spaces, but not tabs or no-break spaces, from both ends of every string column."""
-    return rows.withColumns({name: F.trim(quoted(name)) for name in text_columns(rows)})
+    trimmed = {name: F.expr(f"trim({quoted(name)})") for name in text_columns(rows)}
+    return rows.withColumns(trimmed) if trimmed else rows
 
 
 def parse_date_columns(
@@ -34,7 +35,8 @@ def parse_date_columns(
 ) -> DataFrame:
     """Turn every date-named string column, except those in ``exclude``, into a timestamp."""
     names = [name for name in date_text_columns(rows) if name not in exclude]
-    return rows.withColumns({name: parse_timestamp(F.col(quoted(name)), strict) for name in names})
+    parsed = {name: parse_timestamp(F.col(quoted(name)), strict) for name in names}
+    return rows.withColumns(parsed) if parsed else rows
 
 
 def add_lineage(rows: DataFrame, schema: str, table: str, run_time: datetime) -> DataFrame:

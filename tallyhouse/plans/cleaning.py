@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.text import snake_case
 from tallyhouse.operators.convert import convert_columns
 from tallyhouse.operators.dedup import dedup_by_key
-from tallyhouse.operators.rules import all_pass
+from tallyhouse.operators.rules import all_pass, not_null
 from tallyhouse.operators.standardize import (
     parse_date_columns,
     trim_strings,
     with_snake_case_names,
 )
-from tallyhouse.plans.specs import TableSpec
+from tallyhouse.plans.specs import TableSpec, spec_for
+from tallyhouse.sources.catalog import Source, TableName
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,16 @@ def standardize(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_date_columns(trimmed, spec.not_dates, spec.strict_dates)
 
 
+def narrowed(rows: DataFrame, spec: TableSpec, needed: Collection[str]) -> DataFrame:
+    """Drop the columns that cannot change which ``needed`` values deduplication keeps.
+
+    Every column takes part in breaking ties, which keeps Spark from pruning any. But ties are
+    broken in column order, so the columns after the last needed one can go before the shuffle.
+    """
+    last = max(map(rows.columns.index, needed))
+    return rows.drop(*set(rows.columns[last + 1 :]) - {*spec.key, spec.version})
+
+
 def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The standardized rows that meet the rules. A rule on an absent column is skipped."""
     return standardize(raw, spec).where(all_pass(spec.narrowed_to(raw.columns).rules))
@@ -38,10 +50,7 @@ def clean(raw: DataFrame, spec: TableSpec, needed: Collection[str] = ()) -> Data
 
     Rules come before deduplication, so a faulty later version never hides a valid earlier one
     and rejected rows are not shuffled. If key columns are missing, the remaining ones are used.
-
-    A caller that names the columns it has ``needed`` may get only those. Every column takes part
-    in breaking ties, which keeps Spark from pruning any; but ties are broken in column order, so
-    the columns after the last needed one cannot change its values and can go before the shuffle.
+    A caller that names the columns it has ``needed`` may get only those.
     """
     rows = valid_rows(raw, spec)
     key = spec.narrowed_to(raw.columns).key
@@ -51,13 +60,18 @@ def clean(raw: DataFrame, spec: TableSpec, needed: Collection[str] = ()) -> Data
         log.warning("Of the key %s, only the columns %s are present.", spec.key, key)
     if not key:
         return rows
-    if needed:
-        last = max(map(rows.columns.index, needed))
-        rows = rows.drop(*set(rows.columns[last + 1 :]) - {*key, spec.version})
-    return dedup_by_key(rows, key, spec.version)
+    return dedup_by_key(narrowed(rows, spec, needed) if needed else rows, key, spec.version)
 
 
 def clean_columns(raw: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
     """Some columns of the clean table, asked for and returned under their snake_case names."""
     needed = [name for name in raw.columns if snake_case(name) in columns]
     return with_snake_case_names(clean(raw, spec, needed)).select(*columns)
+
+
+def dated_versions(source: Source, name: TableName, *columns: str) -> DataFrame:
+    """The given columns and ``modified_date`` of one valid row per key and modification time."""
+    spec = spec_for(name.table)
+    key, rules = (*spec.key, spec.version), (*spec.rules, not_null(spec.version))
+    dated = replace(spec, key=key, rules=rules)
+    return clean_columns(source.read(name), dated, *columns, "modified_date")

@@ -56,8 +56,8 @@ def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def product_dimension(products: DataFrame, categories: DataFrame, models: DataFrame) -> DataFrame:
     """Every product, with the id and name of its category and model where those exist."""
-    named = _resolve(with_category(products, categories), models, "product_model_id", "product_model")
-    return named.select(
+    categorized = with_category(products, categories)
+    return _resolve(categorized, models, "product_model_id", "product_model").select(
         "product_id",
         "product_name",
         *PRODUCT_ATTRIBUTES,

@@ -81,7 +81,7 @@ class SalesModel(ABC):
     def dim_customer(self) -> DataFrame:
         """Every customer with at most one address."""
         customers = self.silver(catalog.CUSTOMER, *dimensions.CUSTOMER_COLUMNS)
-        return self._stamped(
+        return self.stamped(
             dimensions.customer_dimension(customers, self.address_links(), self.addresses)
         )
 
@@ -98,7 +98,7 @@ class SalesModel(ABC):
             *dimensions.PRODUCT_ATTRIBUTES, "product_category_id", "product_model_id"
         )
         models = self.silver(catalog.PRODUCT_MODEL, "product_model_id", "name")
-        return self._stamped(dimensions.product_dimension(products, self.categories(), models))
+        return self.stamped(dimensions.product_dimension(products, self.categories(), models))
 
     @cached_property
     def product_labels(self) -> DataFrame:
@@ -121,7 +121,7 @@ class SalesModel(ABC):
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Every line of a known order."""
-        return self._stamped(facts.sales_fact(self.lines, self.headers(*facts.HEADER_COLUMNS)))
+        return self.stamped(facts.sales_fact(self.lines, self.headers(*facts.HEADER_COLUMNS)))
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -170,13 +170,14 @@ class SalesModel(ABC):
         labelled = lookup(rows, labels, "product_id")
         return labelled.withColumn("product_category", or_unknown("product_category"))
 
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Append the time of the run as ``gold_processed_at``."""
+        return rows.withColumn("gold_processed_at", F.lit(self.run_time))
+
     @cached_property
     def _order_owners(self) -> DataFrame:
         return self.headers("sales_order_id", "customer_id", "order_date")
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("gold_processed_at", F.lit(self.run_time))
-
 
 class RawModel(SalesModel):
     """Plans everything from the raw tables."""

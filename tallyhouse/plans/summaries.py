@@ -53,7 +53,7 @@ def product_totals(sales_lines: DataFrame) -> DataFrame:
 
 
 def product_summary(sales_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """:func:`product_totals` with names, joined after aggregating so that a best seller is one row."""
+    """:func:`product_totals` with names, joined last so that a best seller is a single row."""
     labelled = product_totals(sales_lines).join(products, "product_id", "left")
     return labelled.select("product_id", *PRODUCT_LABELS, *PRODUCT_FIGURES)
 

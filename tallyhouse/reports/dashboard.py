@@ -24,7 +24,7 @@ DEFAULT_SELECTION: Selection = {
 
 
 def sales_overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with total net sales and the numbers of orders, products, categories and customers."""
+    """Total net sales and the numbers of orders, products, categories and customers."""
     model = open_model(spark, data_dir)
     figures = union_all(
         [

@@ -9,9 +9,12 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import or_zero, round_money
 from tallyhouse.operators.combine import union_all
 from tallyhouse.operators.series import Series
+from tallyhouse.plans.cleaning import dated_versions
 from tallyhouse.plans.facts import ORDER_PROGRESS, with_order_periods
 from tallyhouse.plans.model import open_model
 from tallyhouse.plans.summaries import MONTH
+from tallyhouse.sources.catalog import ORDER_HEADER
+from tallyhouse.sources.extracts import open_source
 
 REJECTED, CANCELLED = 4, 6
 
@@ -27,7 +30,7 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders that claim to have shipped before they were placed are left out. The quantiles are
     exact, and come from a histogram with one row per length of wait.
     """
-    headers = open_model(spark, data_dir).headers("order_date", "due_date", "ship_date", "ship_method")
+    headers = open_model(spark, data_dir).headers(*ORDER_PROGRESS, "ship_method")
     group = ("ship_method", *MONTH)
     histogram = (
         with_order_periods(headers)
@@ -97,3 +100,27 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("open_value", round_money("open_value"))
         .select("full_date", "open_orders", "overdue_orders", "open_value")
     )
+
+
+def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders pass from one status to another, and how long they stay in the first.
+
+    It follows the dated raw versions of each order that have a status. A stay lasts from the day
+    of the first version with that status to the day of the first version with the next one.
+    """
+    source = open_source(spark, data_dir)
+    versions = dated_versions(source, ORDER_HEADER, "sales_order_id", "status")
+    changes = (
+        Series.arrange(versions.where("status IS NOT NULL"), ["modified_date"], ["sales_order_id"])
+        .with_previous("from_status", F.col("status"))
+        .where(F.expr("status IS DISTINCT FROM from_status"))
+        .with_previous("since", day_of("modified_date"))
+        .rows()
+        .where("from_status IS NOT NULL")
+        .withColumn("days", F.datediff(day_of("modified_date"), "since"))
+    )
+    return changes.groupBy("from_status", F.col("status").alias("to_status")).agg(
+        F.count("*").alias("changes"),
+        F.avg("days").alias("mean_days"),
+        F.max("days").alias("max_days"),
+    )

@@ -24,7 +24,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_count(
     rows: DataFrame, condition: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count all of them or those meeting a condition."""
+    """Materialize ``rows``, and in the same pass count all or those that meet a condition."""
     count = F.count("*") if condition is None else F.count_if(condition)
     observation = Observation()
     stored = materialize(rows.observe(observation, count.alias("rows")))

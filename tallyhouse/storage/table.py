@@ -61,6 +61,7 @@ class Table:
         """Add rows in new files, creating the table if need be."""
         self.settle()
         if self.exists():
+            self._require_layout(partition_by)
             self._writer(rows, partition_by).mode("append").save(str(self.path))
         else:
             self._replace(rows, partition_by)
@@ -74,6 +75,7 @@ class Table:
         if not self.exists():
             self._replace(rows, column)
         elif values:
+            self._require_layout(column)
             self._replace_partitions(rows, column, values)
 
     def settle(self) -> None:
@@ -91,6 +93,16 @@ class Table:
             new.move_to(place)
         pending.move_to(self._versions / f"replaced-{uuid.uuid4().hex}")
 
+    def _require_layout(self, partition_by: str | None) -> None:
+        """Readers would skip some files of a folder that mixes two layouts, without an error."""
+        entry = next((name for name in self.path.names() if name[0] not in "._"), None)
+        if entry is None:
+            return
+        column, is_partition, _ = entry.partition("=")
+        found = column if is_partition else None
+        if found != partition_by:
+            raise ValueError(f"{self.path} is partitioned by {found}, not by {partition_by}.")
+
     def _replace(self, rows: DataFrame, partition_by: str | None) -> None:
         draft = self._new_draft()
         self._writer(rows, partition_by).save(str(draft / "table"))

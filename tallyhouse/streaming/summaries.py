@@ -12,7 +12,7 @@ from tallyhouse.functions.text import or_unknown
 from tallyhouse.incremental.upsert import merge_valid, note_affected
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.standardize import with_snake_case_names
-from tallyhouse.plans.cleaning import valid_rows
+from tallyhouse.plans.cleaning import narrowed, valid_rows
 from tallyhouse.plans.facts import line_totals, with_order_periods, with_sales_measures
 from tallyhouse.plans.specs import spec_for
 from tallyhouse.plans.summaries import MONTH
@@ -21,7 +21,7 @@ from tallyhouse.storage.bucketed import DEFAULT_RANGES, BucketedTable, IdRanges
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.feeds import start_batches
-from tallyhouse.streaming.orders import HEADER_SPEC, silver_orders
+from tallyhouse.streaming.orders import HEADER_SPEC
 
 MONTHLY_ORDERS = "monthly_orders"
 CATEGORY_SALES = "category_monthly_sales"
@@ -32,29 +32,32 @@ def start_monthly_orders(
 ) -> StreamingQuery:
     """Keep orders, distinct customers and billed totals per month and status current.
 
-    Each batch is merged into the silver orders. The months that its orders were in or are now in
-    are then counted again, since a distinct count cannot be corrected by subtracting.
+    Each batch is merged into a table of the current orders. The months that its orders were in or
+    are now in are then counted again, since a distinct count cannot be corrected by subtracting.
+    Orders are stored with their month, so that file statistics let the count skip the other months.
     """
     state, summary = lake.state(MONTHLY_ORDERS), lake.gold_table(MONTHLY_ORDERS)
-    orders = silver_orders(lake, ranges)
+    orders = BucketedTable(Table(state / "orders"), "SalesOrderID", ranges)
 
     def update(batch: DataFrame, number: int) -> None:
         buckets = orders.buckets_of(batch)
         ids = batch.select("SalesOrderID").distinct()
         superseded = orders.read(buckets, like=batch).join(ids, "SalesOrderID", "semi")
-        month = month_number("OrderDate").alias("month")
-        affected = note_affected(state, number, batch.unionByName(superseded).select(month))
+        affected = note_affected(state, number, batch.unionByName(superseded).select("month"))
         months = [row.month for row in affected.collect()]
         merge_valid(orders, batch, HEADER_SPEC, buckets)
 
-        totals = _order_totals(orders.read().where(month.isin(months)))
+        totals = _order_totals(orders.read().where(F.col("month").isin(months)))
         summary.settle()
         if summary.exists():
             unaffected = ~F.expr("order_year * 12 + order_month").isin(months)
             totals = totals.unionByName(summary.read().where(unaffected))
         summary.replace(totals)
 
-    return start_batches(valid_rows(headers, HEADER_SPEC), update, state, interval)
+    counted = ("CustomerID", "OrderDate", "Status", "TotalDue")
+    valid = narrowed(valid_rows(headers, HEADER_SPEC), HEADER_SPEC, counted)
+    dated = valid.withColumn("month", month_number("OrderDate"))
+    return start_batches(dated, update, state, interval)
 
 
 def _order_totals(orders: DataFrame) -> DataFrame:

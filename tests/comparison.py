@@ -1,17 +1,32 @@
-"""Holding a Spark result against a SQL definition evaluated by DuckDB."""
+"""Building small frames, and holding results against rows or against SQL run by DuckDB."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 PROCESSING_TIMES = ("_processed_at", "processed_at", "gold_processed_at")
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame with the DDL ``columns``."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    """The frame has exactly these rows, in any order."""
+    assert Counter(map(tuple, actual.collect())) == Counter(expected)
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Evaluate a query over the Parquet files of a folder."""
     with duckdb.connect() as database:
@@ -22,10 +37,9 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
 
 def bag(table: pa.Table | DataFrame) -> Counter:
     """The rows as a multiset, with doubles cut to twelve significant digits."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
     columns = [
         [f"{value:.11e}" if isinstance(value, float) else value for value in column.to_pylist()]
-        for column in table.columns
+        for column in _as_arrow(table).columns
     ]
     return Counter(zip(*columns))
 
@@ -40,12 +54,16 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     )
 
 
-def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, query: str, data_dir: str) -> None:
     """Names, types and rows agree. A processing time need only be the same in every row."""
-    actual, expected = result.toArrow(), run_sql(query, data_dir)
+    actual, expected = _as_arrow(result), run_sql(query, data_dir)
     for name in set(PROCESSING_TIMES) & set(actual.column_names):
         assert actual[name].null_count == 0 and len(actual[name].unique()) <= 1
         actual = actual.drop_columns(name)
     found, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
     assert found == wanted, f"columns {found} instead of {wanted}"
     assert_same_rows(actual, expected)
+
+
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table

@@ -10,7 +10,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-ID, INT, TEXT, MONEY, TIME = pa.int64(), pa.int32(), pa.string(), pa.decimal128(19, 4), pa.timestamp("us")
+ID, INT, TEXT = pa.int64(), pa.int32(), pa.string()
+MONEY, TIME = pa.decimal128(19, 4), pa.timestamp("us")
 PRODUCT_FIELDS = {
     **dict.fromkeys(["Name", "ProductNumber", "Color"], TEXT),
     **dict.fromkeys(["StandardCost", "ListPrice"], MONEY),
@@ -104,7 +105,8 @@ ID_COUNTS = {
     "ParentProductCategoryID": 16,
     "SalesOrderID": 250,
 }
-WORDS = ["", "  ", "a", " a ", "A", "\ta", "a ", "Unknown", "é", "￮", "😀", "x" * 127 + "😀😀"]
+WORDS = ["", "  ", "a", " a ", "A", "\ta", "a\u00a0", "Unknown", "é", "\uffee", "😀"]
+WORDS.append("x" * 127 + "😀😀")
 VOCABULARY = {
     "Title": ["Ms.", " Ms.", "MS.", "Dr.", ""],
     "Gender": ["F", "F ", "M", ""],
