@@ -21,7 +21,7 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster the buying customers by k-means on their standardized buying habits."""
     habits = buying_habits(open_model(spark, data_dir))
-    if habits.isEmpty():
+    if len(habits.take(2)) < 2:
         return habits.withColumn("segment", F.lit(0))
     customers = habits.withColumn("logarithms", array_to_vector(F.expr(FEATURES)))
     stages = [

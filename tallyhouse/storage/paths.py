@@ -55,6 +55,12 @@ class StoragePath:
         """Names of the files and folders directly inside; none if the folder is absent."""
         return (entry.getPath().getName() for entry in self._entries())
 
+    def file_names(self) -> Iterator[str]:
+        """Names of the files at any depth. Sub-folders are listed only as far as they are read."""
+        for entry in self._entries():
+            name = entry.getPath().getName()
+            yield from (self / name).file_names() if entry.isDirectory() else [name]
+
     def folders(self) -> list[StoragePath]:
         """The folders directly inside, by name."""
         names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())

@@ -34,7 +34,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the folder holds a table, which may have no rows."""
-        return any(name == SCHEMA_FILE or name[0] not in "._" for name in self.path.names())
+        return (self.path / SCHEMA_FILE).exists() or self.has_data_files()
+
+    def has_data_files(self) -> bool:
+        """Whether any file in the folder or its partitions holds rows or at least a schema."""
+        return any(not _is_hidden(name) for name in self.path.file_names())
 
     def read(self) -> DataFrame:
         """All rows, with the schema and column order they were written with."""
@@ -95,7 +99,7 @@ class Table:
 
     def _require_layout(self, partition_by: str | None) -> None:
         """Readers would skip some files of a folder that mixes two layouts, without an error."""
-        entry = next((name for name in self.path.names() if name[0] not in "._"), None)
+        entry = next((name for name in self.path.names() if not _is_hidden(name)), None)
         if entry is None:
             return
         column, is_partition, _ = entry.partition("=")
@@ -140,6 +144,9 @@ class DeltaTable(Table):
     def exists(self) -> bool:
         return (self.path / "_delta_log").exists()
 
+    def has_data_files(self) -> bool:
+        return self.exists()
+
     def read(self) -> DataFrame:
         return self.spark.read.format(self.file_format).load(str(self.path))
 
@@ -156,3 +163,7 @@ class DeltaTable(Table):
 def open_table(path: StoragePath, file_format: str = "parquet") -> Table:
     """The table at ``path``, which need not exist yet."""
     return DeltaTable(path) if file_format == "delta" else Table(path, file_format)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith((".", "_"))

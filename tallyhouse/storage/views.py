@@ -11,7 +11,7 @@ def publish_view(table: Table, database: str | None = None) -> str:
 
     The view holds no rows: every query reads the files that are in the folder at that moment.
     It lives in the catalog's ``database``, or else only as long as the session. Publish it again
-    after the table's schema has changed.
+    after the table's schema has changed, or after it has got its first data file.
     """
     spark = table.spark
     view = quoted(table.path.name)
@@ -19,7 +19,15 @@ def publish_view(table: Table, database: str | None = None) -> str:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         view = f"{quoted(database)}.{view}"
     kind = "VIEW" if database else "TEMPORARY VIEW"
-    columns = ", ".join(map(quoted, table.read().columns))
-    files = f"{table.file_format}.{quoted(table.path.absolute().pattern)}"
-    spark.sql(f"CREATE OR REPLACE {kind} {view} AS SELECT {columns} FROM {files}")
+    spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_query(table)}")
     return view
+
+
+def _query(table: Table) -> str:
+    schema = table.read().schema
+    if table.has_data_files():
+        files = f"{table.file_format}.{quoted(table.path.absolute().pattern)}"
+        return f"SELECT {', '.join(map(quoted, schema.names))} FROM {files}"
+    # A partitioned table without rows has no file from which a view could take its schema.
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
+    return f"SELECT {', '.join(nulls)} WHERE FALSE"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pytest
 
@@ -12,17 +13,20 @@ SIDE_BY_SIDE = 5
 
 
 @contextmanager
-def started_cases(
-    request: pytest.FixtureRequest, run: Callable[..., object]
-) -> Iterator[dict[tuple, Future]]:
-    """Call ``run`` with the parameters of every selected test that uses the requesting fixture."""
-    cases = [
-        item.callspec.params
-        for item in request.session.items
-        if item.module is request.module and request.fixturename in item.fixturenames
-    ]
+def started(run: Callable[..., Any], cases: Iterable[tuple[Hashable, ...]]) -> Iterator[Callable]:
+    """Start ``run`` for each case, and give a function that waits for the result of one."""
     pool = ThreadPoolExecutor(SIDE_BY_SIDE)
     try:
-        yield {tuple(sorted(case.values())): pool.submit(run, **case) for case in cases}
+        calls = {case: pool.submit(run, *case) for case in cases}
+        yield lambda *case: calls[case].result()
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request: pytest.FixtureRequest, *parameters: str) -> list[tuple]:
+    """These parameters of every selected test that uses the requesting fixture."""
+    return [
+        tuple(item.callspec.params[name] for name in parameters)
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]

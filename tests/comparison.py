@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.definitions import with_definitions
+
 PROCESSING_TIMES = ("_processed_at", "processed_at", "gold_processed_at")
 
 
@@ -35,6 +37,11 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
         return database.sql(query).to_arrow_table()
 
 
+def exact(query: str, data_dir: str) -> list[tuple]:
+    """The rows of a query that may use the library's SQL definitions as tables."""
+    return [tuple(row.values()) for row in run_sql(with_definitions(query), data_dir).to_pylist()]
+
+
 def bag(table: pa.Table | DataFrame) -> Counter:
     """The rows as a multiset, with doubles cut to twelve significant digits."""
     columns = [

@@ -146,6 +146,12 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def dealt(folder: str, table: str, parts: int) -> list[list[dict]]:
+    """The rows of an extract, dealt in turn so that copies and versions of a row come apart."""
+    rows = pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+    return [rows[start::parts] for start in range(parts)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Small tables drawn from so few values that nulls, ties, repeats and dangling ids abound."""
     draw = random.Random(seed)

@@ -7,7 +7,7 @@ import pytest
 from tallyhouse.definitions import definition, is_defined
 from tallyhouse.jobs.refresh import full_refresh
 from tallyhouse.registry import JOB_GROUPS, JOBS
-from tests.background import started_cases
+from tests.background import selected_cases, started
 from tests.comparison import assert_matches_sql
 
 GENERATED_COLUMNS = {"append_products": ("rowguid", "ModifiedDate")}
@@ -43,8 +43,8 @@ def results(request, spark, extracts, tmp_path_factory):
         result = JOBS[job](session, root if tables == "lake" else extracts[tables])
         return result.drop(*GENERATED_COLUMNS.get(job, ())).toArrow()
 
-    with started_cases(request, run) as started:
-        yield lambda *case: started[tuple(sorted(case))].result()
+    with started(run, selected_cases(request, "job", "tables")) as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize(("job", "tables"), [case for case in CASES if is_defined(case[0])])
