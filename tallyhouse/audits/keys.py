@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import union_all
+from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.compare import names_where
 from tallyhouse.operators.rules import any_fails, not_null
 from tallyhouse.plans.cleaning import standardize
@@ -83,9 +83,11 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ``latest_is_tied`` marks those where the modification time cannot tell which row is current.
     """
     spec = spec_for(catalog.ORDER_HEADER.table)
-    rows = standardize(open_source(spark, data_dir).read(catalog.ORDER_HEADER), spec)
+    raw = open_source(spark, data_dir).read(catalog.ORDER_HEADER)
+    repeated = raw.groupBy("SalesOrderID").count().where("count > 1")
+    rows = standardize(lookup(raw, repeated, "SalesOrderID", how="semi"), spec)
     compared = [name for name in rows.columns if name not in ("SalesOrderID", "ModifiedDate")]
-    versions = rows.where("SalesOrderID IS NOT NULL").groupBy(*rows.columns).count()
+    versions = rows.groupBy(*rows.columns).count()
     differs = {
         name: F.expr(f"min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1")
         for name in compared

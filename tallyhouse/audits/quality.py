@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.audits.keys import key_outcomes
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.combine import lookup, union_all
+from tallyhouse.operators.combine import union_all
 from tallyhouse.operators.dedup import flag_first_per_key, newest_first
 from tallyhouse.operators.rules import Rule, all_pass, any_fails
+from tallyhouse.operators.skew import SplitRows
 from tallyhouse.operators.standardize import date_text_columns
-from tallyhouse.plans.cleaning import standardize
+from tallyhouse.plans.cleaning import standardize, valid_rows
 from tallyhouse.plans.specs import SILVER_SCHEMAS, TABLE_SPECS, TableSpec, spec_for
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import (
@@ -139,8 +140,13 @@ def quarantine_order_lines(
     invalid = raw.where(any_fails(spec.rules)).withColumn("reason", broken_rule)
 
     preference = newest_first(raw, spec.key, spec.version)
-    valid = flag_first_per_key(raw.where(all_pass(spec.rules)), spec.key, preference, "kept")
-    unused = lookup(valid, key_outcomes(source, ORDER_HEADER), "SalesOrderID").selectExpr(
+    valid = (
+        SplitRows.by_key(raw, "SalesOrderID")
+        .transform(valid_rows, spec)
+        .transform(flag_first_per_key, spec.key, preference, "kept")
+        .join(key_outcomes(source, ORDER_HEADER), "SalesOrderID", "left")
+    )
+    unused = valid.rows().selectExpr(
         *raw.columns,
         """CASE WHEN NOT kept THEN 'duplicate'
                 WHEN accepted IS NULL THEN 'missing_order'

@@ -9,12 +9,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.backfill import MonthlyFact
+from tallyhouse.incremental.load import apply_load
 from tallyhouse.jobs.branch_orders import clean_branch_orders, land_order_files
 from tallyhouse.jobs.compaction import compact_sales_fact
-from tallyhouse.jobs.gold import GOLD_TABLES
+from tallyhouse.jobs.gold import GOLD_TABLES, OPTIONAL_TABLES
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.plans.model import SilverModel
 from tallyhouse.registry import JOB_GROUPS, JOBS
@@ -22,6 +23,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import EVENT_LOG, ORDER_DETAIL, ORDER_HEADER, Source, TableName
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import ExtractFolder
+from tallyhouse.storage.bucketed import DEFAULT_RANGES, IdRanges
 from tallyhouse.storage.lake import Lake
 from tallyhouse.streaming import landing, orders, quality, summaries
 from tallyhouse.streaming.feeds import read_feed
@@ -64,8 +66,12 @@ def build_parser() -> ArgumentParser:
     source.add_argument("--jdbc-url", help="URL of the source database")
     options.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and more")
     options.add_argument("--run-id", help="repeat it to resume a run that stopped")
-    options.add_argument("--database", help="catalog database in which the views outlive the run")
-    options.add_argument("--gold", nargs="+", default=GOLD_TABLES, help="gold tables to build")
+    _add_gold_options(options)
+
+    options = add("load", load_changes)
+    options.add_argument("--extracts", required=True, help="extracts of the new and changed rows")
+    _add_gold_options(options)
+    _add_range_option(options)
 
     add("jobs", list_jobs, lake=False)
 
@@ -83,9 +89,31 @@ def build_parser() -> ArgumentParser:
     options.add_argument("stream", choices=STREAMS)
     options.add_argument("--inbox", required=True, help="CSV files, or a sub-folder per table")
     options.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    _add_range_option(options)
     return parser
 
 
+def _add_gold_options(options: ArgumentParser) -> None:
+    options.add_argument("--database", help="catalog database in which the views outlive the run")
+    options.add_argument(
+        "--gold",
+        nargs="+",
+        default=GOLD_TABLES,
+        choices=GOLD_TABLES + OPTIONAL_TABLES,
+        metavar="TABLE",
+        help="gold tables to build, of %(choices)s",
+    )
+
+
+def _add_range_option(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--range-width",
+        type=int,
+        default=DEFAULT_RANGES.width,
+        help="consecutive ids stored together; about as many as a day adds",
+    )
+
+
 def refresh_lake(arguments: Namespace) -> None:
     """Rebuild bronze, silver and gold from the source and publish the views."""
     lake = _lake(arguments)
@@ -100,6 +128,20 @@ def refresh_lake(arguments: Namespace) -> None:
         print(f"{layer:8}{schema + '.' + table:36}{rows:>16,}")
 
 
+def load_changes(arguments: Namespace) -> None:
+    """Merge new and changed source rows into a refreshed lake and publish the views."""
+    lake = _lake(arguments)
+    views = apply_load(
+        ExtractFolder(lake.spark, arguments.extracts),
+        lake,
+        ranges=IdRanges(arguments.range_width),
+        gold_tables=arguments.gold,
+        database=arguments.database,
+    )
+    for view in views:
+        print(f"{view.view_name:36}{view.row_count:>16,}")
+
+
 def list_jobs(_arguments: Namespace) -> None:
     """List the jobs that the run command knows."""
     for group, jobs in JOB_GROUPS.items():
@@ -146,9 +188,9 @@ def backfill_fact(arguments: Namespace) -> None:
 
 def run_stream(arguments: Namespace) -> None:
     """Process the files that arrive in an inbox, resuming where the last run ended."""
-    lake, interval = _lake(arguments), arguments.interval
+    lake, interval, ranges = _lake(arguments), arguments.interval, IdRanges(arguments.range_width)
 
-    def feed(name: TableName):
+    def feed(name: TableName) -> DataFrame:
         return read_feed(lake.spark, f"{arguments.inbox}/{name.table}", name)
 
     match arguments.stream:
@@ -157,15 +199,16 @@ def run_stream(arguments: Namespace) -> None:
         case "event_log":
             query = landing.start_event_log(feed(EVENT_LOG), lake, interval)
         case "silver_orders":
-            query = orders.start_silver_orders(feed(ORDER_HEADER), lake, interval)
+            query = orders.start_silver_orders(feed(ORDER_HEADER), lake, interval, ranges)
         case "sales_fact":
-            query = orders.start_sales_fact(feed(ORDER_HEADER), feed(ORDER_DETAIL), lake, interval)
+            feeds = feed(ORDER_HEADER), feed(ORDER_DETAIL)
+            query = orders.start_sales_fact(*feeds, lake, interval, ranges)
         case "monthly_orders":
-            query = summaries.start_monthly_orders(feed(ORDER_HEADER), lake, interval)
+            query = summaries.start_monthly_orders(feed(ORDER_HEADER), lake, interval, ranges)
         case "category_sales":
-            model = SilverModel(lake)
+            lines, model = feed(ORDER_DETAIL), SilverModel(lake)
             known = model.headers("sales_order_id", "order_date"), model.product_labels
-            query = summaries.start_category_sales(feed(ORDER_DETAIL), *known, lake, interval)
+            query = summaries.start_category_sales(lines, *known, lake, interval, ranges)
         case "line_quality":
             query = quality.start_line_quality(feed(ORDER_DETAIL), lake, interval)
     query.awaitTermination()

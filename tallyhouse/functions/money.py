@@ -8,16 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CENTS = "decimal(38,2)"
+UNROUNDED = "decimal(37,8)"
 
 
 def sales_measures(quantity: Column, price: Column, discount_rate: Column) -> dict[str, Column]:
     """The gross, discount and net amount of an order line, unrounded."""
     gross = quantity * price
-    discount = gross * discount_rate
     return {
         "gross_sales_amount": gross,
-        "discount_amount": discount,
-        "net_sales_amount": gross - discount,
+        "discount_amount": gross * discount_rate,
+        "net_sales_amount": gross * (1 - discount_rate),
     }
 
 
@@ -31,6 +31,11 @@ def total_money(amount: Column | str) -> Column:
     return round_money(F.sum(amount))
 
 
+def exact_difference(total: Column, part: Column) -> Column:
+    """``total - part`` to eight places. On full-width sums, Spark would round it to fewer."""
+    return total.cast(UNROUNDED) - part.cast(UNROUNDED)
+
+
 def mean_money(total: Column, count: Column) -> Column:
     """``total / count`` rounded to cents.
 

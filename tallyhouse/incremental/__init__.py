@@ -1,6 +1,5 @@
 """Keeping tables current load by load instead of rebuilding them.
 
 Every update here may be repeated, also after failing halfway, and then has the effect of one
-undisturbed run. These jobs lay their tables out for updating, so give them a lake root of their
-own and start with the whole history as the first load.
+undisturbed run.
 """

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import total_money
 from tallyhouse.operators.combine import lookup
 from tallyhouse.plans.cleaning import clean_columns
-from tallyhouse.plans.facts import HEADER_COLUMNS, LINE_COLUMNS, sales_fact
-from tallyhouse.plans.model import RawModel
+from tallyhouse.plans.facts import HEADER_COLUMNS, LINE_COLUMNS, join_order_lines, sales_fact
+from tallyhouse.plans.model import RawModel, stamped
 from tallyhouse.plans.specs import spec_for
 from tallyhouse.plans.summaries import MONTH
 from tallyhouse.sources.catalog import ORDER_DETAIL, Source
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Table, with_layout_column
 
 PERIOD = "order_period"
 
@@ -39,16 +39,14 @@ class MonthlyFact:
         """
         model = RawModel(source)
         headers = materialize(model.headers(*HEADER_COLUMNS).where(_period().isin(list(periods))))
-        # Dropping the lines of other orders first leaves few to deduplicate.
-        order_ids = headers.selectExpr("sales_order_id AS SalesOrderID")
-        raw_lines = lookup(source.read(ORDER_DETAIL), order_ids, "SalesOrderID", how="semi")
+        raw_lines = _lines_of(headers, source.read(ORDER_DETAIL))
         lines = clean_columns(raw_lines, spec_for(ORDER_DETAIL.table), *LINE_COLUMNS)
-        fact = model.stamped(sales_fact(lines, headers))
+        fact = stamped(sales_fact(join_order_lines(lines, headers)), model.run_time)
         self.table.replace_partitions(_by_period(fact), PERIOD, periods)
 
     def month_report(self, reprocessed: Collection[int]) -> DataFrame:
         """Lines, orders, units and net sales of each stored month, marking the given ones."""
-        marked = F.col(PERIOD).isin(list(reprocessed)).alias("reprocessed")
+        marked = _period().isin(list(reprocessed)).alias("reprocessed")
         return (
             self.table.read()
             .groupBy(*MONTH, marked)
@@ -61,9 +59,17 @@ class MonthlyFact:
         )
 
 
+def _lines_of(headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """The raw lines of these orders. Ids rise with time, so their range lets the scan skip files."""
+    ids = headers.selectExpr("sales_order_id AS SalesOrderID")
+    lowest, highest = ids.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
+    nearby = raw_lines.where(F.col("SalesOrderID").between(lowest, highest))
+    return lookup(nearby, ids, "SalesOrderID", how="semi")
+
+
 def _period() -> Column:
     return F.expr("year(order_date) * 100 + month(order_date)")
 
 
 def _by_period(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(PERIOD, _period()).hint("rebalance", PERIOD)
+    return with_layout_column(fact, PERIOD, _period()).hint("rebalance", PERIOD)

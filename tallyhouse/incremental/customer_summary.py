@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.order_book import OrderBook
+from tallyhouse.incremental.order_book import OrderBook, TouchedOrders
 from tallyhouse.incremental.upsert import note_affected
 from tallyhouse.operators.combine import lookup
-from tallyhouse.plans.facts import join_order_lines, line_totals
+from tallyhouse.plans.facts import line_totals, with_sales_measures
 from tallyhouse.plans.summaries import CUSTOMER_FIGURES, customer_totals
 from tallyhouse.storage.bucketed import DEFAULT_RANGES, BucketedTable, IdRanges
 from tallyhouse.storage.lake import Lake
@@ -18,7 +18,8 @@ class IncrementalCustomerSummary:
     """Customer figures with the loads that inserted and last changed each row.
 
     A latest order date cannot be corrected by subtracting, so affected customers are totalled
-    afresh. A table of order totals spares that step from reading any lines.
+    afresh. A table of order totals spares that step from reading any lines. The first load must
+    hold the whole history.
     """
 
     def __init__(self, lake: Lake, ranges: IdRanges = DEFAULT_RANGES):
@@ -30,13 +31,11 @@ class IncrementalCustomerSummary:
     def apply(self, raw_headers: DataFrame, raw_lines: DataFrame, load: int) -> None:
         """Merge a numbered load. A customer who is left without lines is deleted."""
         touched = self._book.merge(raw_headers, raw_lines)
-        sales = join_order_lines(touched.lines, touched.headers)
+        sales = with_sales_measures(touched.sales)
         totals = line_totals(sales, "sales_order_id", "customer_id", "order_date")
-        stored = self._orders.read(touched.buckets, like=totals)
-        former = lookup(stored, touched.ids, "sales_order_id", how="semi").select("customer_id")
-        present = touched.headers.select("customer_id")
-        affected = note_affected(self._state, load, former.union(present))
-        self._orders.replace_ids(touched.ids, totals, touched.buckets)
+        self._note_owners(touched, load, like=totals)
+        self._orders.replace(touched.scope, totals)
+        affected = self._note_owners(touched, load, like=totals)
         self._recompute(affected, load)
 
     def changes(self, load: int) -> DataFrame:
@@ -46,17 +45,25 @@ class IncrementalCustomerSummary:
             .when(F.col("last_load") == load, "updated")
             .otherwise("unchanged")
         )
-        return self._summary.read().select(
+        return self._summary.table.read().select(
             "customer_id", *CUSTOMER_FIGURES, change_type.alias("change_type")
         )
 
+    def _note_owners(self, touched: TouchedOrders, load: int, like: DataFrame) -> DataFrame:
+        """Add the customers who at this moment own the load's orders to those it affects."""
+        stored = self._orders.read(touched.scope, like)
+        owners = lookup(stored, touched.ids.distinct(), "sales_order_id", how="semi")
+        return note_affected(self._state, load, owners.select("customer_id"))
+
     def _recompute(self, customers: DataFrame, load: int) -> None:
-        orders = lookup(self._orders.read(), customers, "customer_id", how="semi", match_nulls=True)
+        orders = self._orders.table.read()
+        orders = lookup(orders, customers, "customer_id", how="semi", match_nulls=True)
         fresh = customer_totals(orders).withColumns(
             {"first_load": F.lit(load), "last_load": F.lit(load)}
         )
-        buckets = self._summary.buckets_of(customers)
-        stored = self._summary.read(buckets, like=fresh)
+        scope = self._summary.scope_of(customers)
+        stored = self._summary.read(scope, like=fresh)
+        unaffected = lookup(stored, customers, "customer_id", how="anti", match_nulls=True)
         stored = stored.selectExpr("customer_id", "struct(*) AS old")
         same = " AND ".join(f"old.{name} = {name}" for name in CUSTOMER_FIGURES)
         stamped = lookup(fresh, stored, "customer_id", match_nulls=True).withColumns(
@@ -65,4 +72,4 @@ class IncrementalCustomerSummary:
                 "last_load": F.expr(f"IF({same}, old.last_load, last_load)"),
             }
         )
-        self._summary.replace_ids(customers, stamped.drop("old"), buckets)
+        self._summary.replace(scope, stamped.drop("old").unionByName(unaffected))

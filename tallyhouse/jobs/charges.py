@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import prorate
 from tallyhouse.operators.series import Series
-from tallyhouse.plans.facts import LINE_KEY
-from tallyhouse.plans.model import open_model
+from tallyhouse.plans.facts import LINE_KEY, with_sales_fields
+from tallyhouse.plans.model import SalesModel, open_model
 from tallyhouse.storage.lake import Lake
 
 # Each billed amount of an order, with the name of a line's part of it.
 CHARGES = {"tax_amt": "line_tax", "freight": "line_freight"}
 
 
-def line_charges(sales: DataFrame) -> DataFrame:
+def line_charges(model: SalesModel) -> DataFrame:
     """Each sales line's part of its order's tax and freight, which add up to them exactly.
 
     Lines share by gross amount, or by units in an order whose lines are all free.
     """
     terms = ("product_id", "order_date_key", "order_qty", "gross_sales_amount")
+    sales = model.sales("order_date", *CHARGES).transform(
+        lambda rows: with_sales_fields(rows).select(*LINE_KEY, *terms, *CHARGES)
+    )
     lines = (
-        Series.arrange(sales.select(*LINE_KEY, *terms, *CHARGES), LINE_KEY[1:], keys=LINE_KEY[:1])
+        Series.per_key(sales, ["sales_order_detail_id"], "sales_order_id")
         .with_running_sum("gross_so_far", "gross_sales_amount")
         .with_total("order_gross", "gross_sales_amount")
         .with_running_sum("units_so_far", "order_qty")
@@ -47,5 +50,5 @@ def line_charges(sales: DataFrame) -> DataFrame:
 
 def fact_line_charges(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store each sales line's part of its order's tax and freight."""
-    charges = line_charges(open_model(spark, data_dir).fact_sales)
+    charges = line_charges(open_model(spark, data_dir))
     return Lake(spark, root).gold_table("fact_line_charges").store(charges)

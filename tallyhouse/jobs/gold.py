@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 STAR_TABLES = ("dim_customer", "dim_product", "dim_date", "fact_sales")
 SUMMARY_TABLES = ("customer_sales_summary", "product_sales_summary", "monthly_sales_summary")
 GOLD_TABLES = STAR_TABLES + SUMMARY_TABLES
+OPTIONAL_TABLES = ("dim_seller", "fact_orders")
 
 NET_SALES_COLUMNS = {
     "fact_sales": "net_sales_amount",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.as_of import as_of_join
-from tallyhouse.operators.series import Series
 from tallyhouse.plans.cleaning import dated_versions
 from tallyhouse.plans.facts import LINE_KEY
 from tallyhouse.plans.model import open_model
@@ -24,10 +23,9 @@ def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None =
     A row starts a version if it differs from the row before in a tracked column. ``valid_to`` is
     exclusive, and null for the current version.
     """
-    rows = dated_versions(open_source(spark, data_dir), CUSTOMER, "customer_id", *TRACKED_COLUMNS)
     tracked = F.struct(*TRACKED_COLUMNS)
     history = (
-        Series.arrange(rows, ["modified_date"], keys=["customer_id"])
+        dated_versions(open_source(spark, data_dir), CUSTOMER, *TRACKED_COLUMNS)
         .with_previous("before", tracked)
         .where(~tracked.eqNullSafe(F.col("before")))
         .with_position("position")
@@ -48,12 +46,10 @@ def dim_customer_history(spark: SparkSession, data_dir: str, root: str | None =
 def sales_at_historic_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sales line with the list price and cost that applied when it was ordered."""
     model = open_model(spark, data_dir)
-    prices = dated_versions(model.raw, PRODUCT, "product_id", *PRICE_COLUMNS)
-    priced = as_of_join(
-        model.sales_lines.select(*LINE_KEY, "product_id", "order_date", "unit_price"),
-        prices.selectExpr("product_id", "modified_date AS price_since", *PRICE_COLUMNS),
-        key="product_id",
-        event_time="order_date",
-        valid_from="price_since",
+    prices = dated_versions(model.raw, PRODUCT, *PRICE_COLUMNS)
+    sales = model.sales_lines.select(*LINE_KEY, "product_id", "order_date", "unit_price")
+    return (
+        as_of_join(sales, prices, "order_date")
+        .withColumnRenamed("modified_date", "price_since")
+        .withColumn("markdown", F.col("list_price") - F.col("unit_price"))
     )
-    return priced.withColumn("markdown", F.col("list_price") - F.col("unit_price"))

@@ -1,27 +1,27 @@
-"""Products to offer each customer, from an item-to-item model of the purchase history."""
+"""Products to offer each customer, from association rules between products ordered together."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.frequent_pairs import frequent_pairs
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.model import open_model
 from tallyhouse.storage.scratch import materialize
 
 FIRST_UNSEEN_DAY = date(2024, 7, 1)
 
-# A purchase is related to this many purchases that the same customer made next.
-CONTEXT = 8
-# The model keeps this many related products for each product.
-NEIGHBOURS = 20
-# A longer history is dealt into several sequences of about this length.
-SEQUENCE_LENGTH = 2_000
+# One product suggests another if they share this many orders and this part of the first's orders.
+MIN_SHARED_ORDERS = 3
+MIN_CONFIDENCE = 0.05
+
+PLACES_PER_PAGE = 10_000
 
 
 def product_recommendations(
@@ -29,34 +29,33 @@ def product_recommendations(
 ) -> DataFrame:
     """Offer each known customer products they haven't bought, learned from earlier purchases."""
     model = open_model(spark, data_dir)
-    purchases = (
+    ordered = (
         model.sales_lines.where(day_of("order_date") < first_unseen_day)
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("order_date").alias("bought_at"))
+        .select("sales_order_id", "customer_id", "product_id")
+        .distinct()
     )
-    purchases = lookup(purchases, model.products(), "product_id", how="semi")
-    purchases = lookup(purchases, model.customers(), "customer_id", how="semi")
-    return recommend(materialize(purchases), offers)
+    ordered = lookup(ordered, model.products(), "product_id", how="semi")
+    ordered = lookup(ordered, model.customers(), "customer_id", how="semi")
+    return recommend(materialize(ordered), offers)
 
 
-def recommend(purchases: DataFrame, offers: int) -> DataFrame:
-    """Rank offers from distinct rows of ``customer_id`` and ``product_id`` with ``bought_at``.
+def recommend(ordered: DataFrame, offers: int) -> DataFrame:
+    """Rank offers from distinct rows of ``sales_order_id``, ``customer_id`` and ``product_id``.
 
-    A product scores the sum of its affinities with what the customer has bought. Best sellers
-    fill any places left, with scores below zero, so offers run out only when products do.
+    A product scores the summed confidence of all rules that lead to it from what the customer has
+    bought. Best sellers fill any places left, with scores below zero, so offers run out only when
+    products do.
     """
-    histories = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    neighbours = _neighbours(lookup(purchases, histories, "customer_id"), buyers)
-    related = lookup(purchases, neighbours, "product_id", how="inner").selectExpr(
-        "customer_id", "neighbour AS product_id", "affinity"
+    purchases = ordered.select("customer_id", "product_id").distinct()
+    suggested = lookup(purchases, _rules(ordered), "product_id", how="inner").selectExpr(
+        "customer_id", "suggestion AS product_id", "confidence"
     )
-    owned = purchases.selectExpr("customer_id", "product_id", "TRUE AS owned")
+    owned = purchases.withColumn("owned", F.lit(True))
     scores = (
-        union_all([related, _best_sellers(histories, buyers, offers), owned])
+        union_all([suggested, _best_sellers(purchases, offers), owned])
         .groupBy("customer_id", "product_id")
         .agg(
-            F.expr("coalesce(sum(affinity), -min(place)) AS score"),
+            F.expr("double(coalesce(sum(confidence), -min(place))) AS score"),
             F.count("owned").alias("owned"),
         )
         .where("owned = 0")
@@ -67,34 +66,35 @@ def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     )
 
 
-def _neighbours(purchases: DataFrame, buyers: DataFrame) -> DataFrame:
-    """For each product, the share of its buyers who bought each neighbour shortly before or after.
-
-    Looking at a fixed stretch of each history keeps the work proportional to the purchases.
-    """
-    lane = F.expr(f"pmod(xxhash64(product_id), ceil(bought / {SEQUENCE_LENGTH}))")
-    sequence = Window.partitionBy("customer_id", lane).orderBy("bought_at", "product_id")
-    together = (
-        purchases.select(
-            "product_id",
-            F.collect_list("product_id").over(sequence.rowsBetween(1, CONTEXT)).alias("next"),
+def _rules(ordered: DataFrame) -> DataFrame:
+    """Each ``suggestion`` of a product. Confidence is a decimal, so that its sums are repeatable."""
+    contents = ordered.selectExpr("sales_order_id AS basket", "product_id AS item")
+    return (
+        frequent_pairs(contents, MIN_SHARED_ORDERS)
+        .selectExpr(
+            """stack(2, item_a, item_b, baskets / baskets_a, item_b, item_a, baskets / baskets_b)
+                AS (product_id, suggestion, confidence)"""
         )
-        .selectExpr("product_id", "explode(next) AS later")
-        .selectExpr("least(product_id, later) AS a", "greatest(product_id, later) AS b")
-        .groupBy("a", "b")
-        .count()
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, neighbour)", "count")
-    )
-    closest_first = [F.desc("count"), "neighbour"]
-    closest = top_per_key(together, ["product_id"], closest_first, NEIGHBOURS, "rank")
-    return closest.join(buyers, "product_id").selectExpr(
-        "product_id", "neighbour", "count / buyers AS affinity"
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .withColumn("confidence", F.col("confidence").cast("decimal(7,6)"))
     )
 
 
-def _best_sellers(histories: DataFrame, buyers: DataFrame, offers: int) -> DataFrame:
-    """Enough best sellers for each customer that ``offers`` are left after their own purchases."""
-    products = buyers.selectExpr("product_id", "-buyers AS most_first")
+def _best_sellers(purchases: DataFrame, offers: int) -> DataFrame:
+    """Enough best sellers for each customer that ``offers`` are left after their own purchases.
+
+    The places are listed page by page, so that several tasks share those of a very large account.
+    """
+    products = purchases.groupBy("product_id").agg((-F.count("*")).alias("most_first"))
     places = Series.arrange(products, ["most_first", "product_id"]).with_position("place").rows()
-    wanted = histories.withColumn("place", F.expr(f"explode(sequence(1, bought + {offers}))"))
+    wanted = (
+        purchases.groupBy("customer_id")
+        .agg((F.count("*") + offers).alias("last_place"))
+        .selectExpr("*", f"explode(sequence(1, last_place, {PLACES_PER_PAGE})) AS top")
+        .repartition("customer_id", "top")
+        .selectExpr(
+            "customer_id",
+            f"explode(sequence(top, least(top + {PLACES_PER_PAGE} - 1, last_place))) AS place",
+        )
+    )
     return lookup(wanted, places, "place", how="inner").select("customer_id", "product_id", "place")

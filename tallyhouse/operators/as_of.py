@@ -12,26 +12,23 @@ PAGE_SIZE = 64
 
 
 def as_of_join(
-    events: DataFrame,
-    versions: DataFrame,
-    key: str,
-    event_time: str,
-    valid_from: str,
-    page_size: int = PAGE_SIZE,
+    events: DataFrame, versions: Series, event_time: str, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Add the columns of the latest version at or before each event; nulls if there is none.
 
-    ``versions`` needs one row per ``key`` and non-null ``valid_from``.
+    ``versions`` has one key, which the events share, and is ordered by the one non-null column
+    that tells from when a version is valid.
 
     A range join would compare each event with every version of its key. Here a key's versions are
     packed into sorted pages, and pages into pages of pages until one is left. An event walks down
     from that page with one many-to-one join per level, so events never multiply and are never
     sorted. While no key has more than ``page_size`` versions, that is a single join.
     """
-    payload = [name for name in versions.columns if name != key]
+    (key,), (valid_from,) = versions.keys, versions.order
+    payload = [name for name in versions.rows().columns if name != key]
     started = F.filter("_entries", lambda entry: entry[valid_from] <= F.col(event_time))
     located = events.withColumn("_page", F.lit(0).cast("long"))
-    for pages in _levels_from_top(versions, key, valid_from, payload, page_size):
+    for pages in _levels_from_top(versions, key, payload, page_size):
         located = (
             lookup(located, pages, key, "_page")
             .withColumn("_found", F.try_element_at(started, F.lit(-1)))
@@ -42,12 +39,11 @@ def as_of_join(
 
 
 def _levels_from_top(
-    versions: DataFrame, key: str, valid_from: str, payload: list[str], page_size: int
+    versions: Series, key: str, payload: list[str], page_size: int
 ) -> list[DataFrame]:
     """Pages by key and number. An entry's slot is the number of its page one level down."""
-    series = Series.arrange(versions, [valid_from], [key])
-    longest = series.rows().groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    entries = series.with_position("_slot").rows().withColumn("_slot", F.col("_slot") - 1)
+    longest = versions.rows().groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    entries = versions.with_position("_slot").rows().withColumn("_slot", F.col("_slot") - 1)
     levels: list[DataFrame] = []
     while not levels or page_size ** len(levels) < longest:
         pages = entries.groupBy(key, F.expr(f"_slot div {page_size}").alias("_page")).agg(

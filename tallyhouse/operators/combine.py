@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.text import quoted
 
@@ -20,19 +20,24 @@ def lookup(
     It returns what ``rows.join(entries, keys, how)`` returns for inner, left, semi and anti
     joins. The difference is in the plan. Adaptive execution splits a hot key only if the join has
     shuffles of its own, and a plain join gives those up whenever the step before or after it is
-    partitioned by the same key, as a deduplicated dimension is. Null-safe equality is partitioned
-    differently, so the shuffles stay. Spark still broadcasts ``entries`` if it finds them small.
+    partitioned by the same key, as a deduplicated dimension is. Here the keys are compared in a
+    form that is partitioned differently, so the shuffles stay. Spark still broadcasts ``entries``
+    if it finds them small.
 
     A null key matches nothing, unless ``match_nulls`` is set.
     """
     aliases = {key: f"_entry_{position}" for position, key in enumerate(keys)}
-    entries = entries.withColumnsRenamed(aliases)
-    if not match_nulls:
-        entries = entries.where(" AND ".join(f"{alias} IS NOT NULL" for alias in aliases.values()))
-    same_key = reduce(
-        operator.and_, (F.expr(f"{quoted(key)} <=> {alias}") for key, alias in aliases.items())
-    )
-    return rows.join(entries, same_key, how).drop(*aliases.values())
+
+    def equal(key: str, alias: str) -> str:
+        if match_nulls:
+            return f"{quoted(key)} <=> {alias}"
+        if isinstance(rows.schema[key].dataType, IntegralType):
+            # Complements are still plain integers, which Spark hashes and sorts fastest.
+            return f"~{quoted(key)} = ~{alias}"
+        return f"{quoted(key)} <=> {alias} AND {alias} IS NOT NULL"
+
+    same_key = F.expr(" AND ".join(equal(key, alias) for key, alias in aliases.items()))
+    return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

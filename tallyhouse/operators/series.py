@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.combine import union_all
+from tallyhouse.operators.skew import SplitRows
 from tallyhouse.storage.scratch import materialize
 
 SERIES, SLICE = "_series", "_slice"
@@ -25,36 +27,51 @@ class _Addition(NamedTuple):
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ascending order within each key, cut into consecutive slices of similar size.
+    """Rows in ascending ``order`` within each key.
 
-    A window function sees one slice at a time. What it needs from the other slices is reduced to
-    one value per slice and carried over, so a global ranking, or a key that holds most of the
-    rows, spreads over the whole cluster.
+    Series that are known to be ``short`` take plain window functions. The others are ``sliced``
+    into consecutive pieces of similar size, and a window function sees one slice at a time. What
+    it needs from the other slices is reduced to one value per slice and carried over, so a global
+    ranking, or a key that holds most of the rows, spreads over the whole cluster.
 
     The values passed to the ``with_`` methods may use the columns that the rows had when they
     were arranged or last filtered. All the columns added in between are computed together.
     """
 
-    stored: DataFrame
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
+    short: DataFrame | None = None
+    sliced: DataFrame | None = None
     additions: tuple[_Addition, ...] = ()
 
     @classmethod
     def arrange(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> Series:
-        """Make one series per key, or a single one. ``order`` must be unique within a series."""
+        """Slice one series per key, or a single one. ``order`` must be unique within a series."""
         sliced = rows.repartitionByRange(*keys, *order).withColumns(
             {SERIES: F.struct(*keys) if keys else F.lit(0), SLICE: F.spark_partition_id()}
         )
         # Range bounds come from a sample. Storing the slices makes every later step see the same.
-        return cls(materialize(sliced), tuple(order))
+        return cls(keys, order, sliced=materialize(sliced))
+
+    @classmethod
+    def per_key(cls, rows: SplitRows, order: Sequence[str], key: str) -> Series:
+        """Make one series per key that the rows were split by, and slice only the hot ones."""
+        series = cls.arrange(rows.hot, order, [key]) if rows.hot_keys else cls([key], order)
+        return replace(series, short=rows.ordinary.withColumn(SLICE, F.lit(0)))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._extended().drop(SERIES, SLICE)
+        return union_all(part.drop(SERIES, SLICE) for part in self._extended() if part is not None)
 
     def where(self, condition: Column) -> Series:
         """The series of the rows that meet ``condition``."""
-        return Series(materialize(self._extended().where(condition)), self.order)
+        short, sliced = self._extended()
+        return Series(
+            self.keys,
+            self.order,
+            None if short is None else short.where(condition),
+            None if sliced is None else materialize(sliced.where(condition)),
+        )
 
     def with_running_sum(self, name: str, value: Column | str) -> Series:
         """Add the sum of ``value`` over this row and all before it."""
@@ -90,25 +107,31 @@ class Series:
     def _with(self, name: str, *steps: Column) -> Series:
         return replace(self, additions=(*self.additions, _Addition(name, *steps)))
 
-    def _extended(self) -> DataFrame:
-        if not self.additions:
-            return self.stored
+    def _extended(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The short and the sliced series with the added columns."""
+        short, sliced = self.short, self.sliced
+        new_columns = {added.name: added.per_row for added in self.additions}
+        carries = dict.fromkeys(map(_carry, new_columns), F.lit(None))
+        if new_columns and short is not None:
+            short = short.withColumns(carries).withColumns(new_columns).drop(*carries)
+        if new_columns and sliced is not None:
+            sliced = self._with_carries(sliced).withColumns(new_columns).drop(*carries)
+        return short, sliced
+
+    def _with_carries(self, sliced: DataFrame) -> DataFrame:
         carried = {_carry(added.name): added.from_other_slices for added in self.additions}
         carries = (
-            self.stored.groupBy(SERIES, SLICE)
+            sliced.groupBy(SERIES, SLICE)
             .agg(*(added.per_slice.alias(_carry(added.name)) for added in self.additions))
             .withColumns({**carried, "_slices": F.count("*").over(_whole(self._across_slices()))})
             .where("_slices > 1")
+            .drop("_slices")
         )
         # Only the first and last series of a slice reach beyond it: at most two rows per slice.
-        return (
-            self.stored.join(F.broadcast(carries), [SERIES, SLICE], "left")
-            .withColumns({added.name: added.per_row for added in self.additions})
-            .drop("_slices", *carried)
-        )
+        return sliced.join(F.broadcast(carries), [SERIES, SLICE], "left")
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(SERIES, SLICE).orderBy(*self.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
     @staticmethod
     def _across_slices() -> WindowSpec:

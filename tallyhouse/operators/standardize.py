@@ -13,6 +13,8 @@ from pyspark.sql.types import StringType
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.functions.text import quoted, snake_case
 
+LINEAGE_COLUMNS = ("_processed_at", "_source_schema", "_source_table", "_source_layer")
+
 
 def text_columns(rows: DataFrame) -> list[str]:
     """Names of the top-level string columns."""
@@ -41,14 +43,8 @@ def parse_date_columns(
 
 def add_lineage(rows: DataFrame, schema: str, table: str, run_time: datetime) -> DataFrame:
     """Append when the rows were processed and which bronze table they came from."""
-    return rows.withColumns(
-        {
-            "_processed_at": F.lit(run_time),
-            "_source_schema": F.lit(schema),
-            "_source_table": F.lit(table),
-            "_source_layer": F.lit("bronze"),
-        }
-    )
+    values = map(F.lit, (run_time, schema, table, "bronze"))
+    return rows.withColumns(dict(zip(LINEAGE_COLUMNS, values)))
 
 
 def with_snake_case_names(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from tallyhouse.functions.text import snake_case
 from tallyhouse.operators.convert import convert_columns
 from tallyhouse.operators.dedup import dedup_by_key
 from tallyhouse.operators.rules import all_pass, not_null
+from tallyhouse.operators.series import Series
+from tallyhouse.operators.skew import SplitRows
 from tallyhouse.operators.standardize import (
     parse_date_columns,
     trim_strings,
@@ -69,9 +71,12 @@ def clean_columns(raw: DataFrame, spec: TableSpec, *columns: str) -> DataFrame:
     return with_snake_case_names(clean(raw, spec, needed)).select(*columns)
 
 
-def dated_versions(source: Source, name: TableName, *columns: str) -> DataFrame:
-    """The given columns and ``modified_date`` of one valid row per key and modification time."""
+def dated_versions(source: Source, name: TableName, *columns: str) -> Series:
+    """Each key's valid rows in time order, one per ``modified_date``, with the given columns."""
     spec = spec_for(name.table)
-    key, rules = (*spec.key, spec.version), (*spec.rules, not_null(spec.version))
-    dated = replace(spec, key=key, rules=rules)
-    return clean_columns(source.read(name), dated, *columns, "modified_date")
+    (key,) = spec.key
+    dated = replace(spec, key=(key, spec.version), rules=(*spec.rules, not_null(spec.version)))
+    owner, moment = map(snake_case, dated.key)
+    raw = SplitRows.by_key(source.read(name), key)
+    versions = raw.transform(clean_columns, dated, owner, moment, *columns)
+    return Series.per_key(versions, [moment], owner)

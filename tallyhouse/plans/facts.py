@@ -14,7 +14,8 @@ LINE_TERMS = ("order_qty", "unit_price", "unit_price_discount")
 LINE_COLUMNS = (*LINE_KEY, "product_id", *LINE_TERMS)
 ORDER_PROGRESS = ("order_date", "due_date", "ship_date", "status")
 BILLED_AMOUNTS = ("sub_total", "tax_amt", "freight", "total_due")
-HEADER_COLUMNS = ("sales_order_id", "customer_id", *ORDER_PROGRESS, *BILLED_AMOUNTS)
+ORDER_FIELDS = ("customer_id", *ORDER_PROGRESS, *BILLED_AMOUNTS)
+HEADER_COLUMNS = ("sales_order_id", *ORDER_FIELDS)
 SALES_FACT_COLUMNS = (
     "sales_order_detail_id",
     "sales_order_id",
@@ -45,18 +46,22 @@ def with_order_periods(orders: DataFrame) -> DataFrame:
     )
 
 
+def with_sales_fields(sales: DataFrame) -> DataFrame:
+    """Add amounts and periods to lines that have been joined to their headers."""
+    return with_order_periods(with_sales_measures(sales))
+
+
 def join_order_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines that have a header, with its columns, their amounts and their order's periods."""
-    joined = lookup(lines, headers, "sales_order_id", how="inner")
-    return with_order_periods(with_sales_measures(joined))
+    """The lines that have a header, with its columns."""
+    return lookup(lines, headers, "sales_order_id", how="inner")
 
 
-def sales_fact(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per line of a known order.
+def sales_fact(sales: DataFrame) -> DataFrame:
+    """The fact rows of lines that have been joined to their headers.
 
     The billed amounts repeat on each line of an order, so add those up in :func:`order_fact`.
     """
-    return join_order_lines(lines, headers).select(*SALES_FACT_COLUMNS)
+    return with_sales_fields(sales).select(*SALES_FACT_COLUMNS)
 
 
 def line_totals(lines: DataFrame, *keys: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_unknown
 from tallyhouse.operators.combine import lookup
+from tallyhouse.operators.skew import SplitRows
 from tallyhouse.operators.standardize import with_snake_case_names
 from tallyhouse.plans import dimensions, facts, summaries
 from tallyhouse.plans.cleaning import clean_columns
@@ -33,6 +34,11 @@ def current_time() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Append the time of the run as ``gold_processed_at``."""
+    return rows.withColumn("gold_processed_at", F.lit(run_time))
+
+
 class SalesModel(ABC):
     """The star schema and the tables on the way to it, all with snake_case column names."""
 
@@ -58,9 +64,14 @@ class SalesModel(ABC):
         return products.withColumnRenamed("name", "product_name")
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """The clean order lines, whether or not their order is known."""
-        return self.silver(catalog.ORDER_DETAIL, *facts.LINE_COLUMNS)
+    def lines(self) -> SplitRows:
+        """The clean order lines, whether or not their order is known, split by order."""
+        lines = self.silver(catalog.ORDER_DETAIL, *facts.LINE_COLUMNS)
+        return SplitRows.by_key(lines, "sales_order_id")
+
+    def sales(self, *header_columns: str) -> SplitRows:
+        """The ``lines`` of known orders, with the given columns of their header."""
+        return self.lines.join(self.headers("sales_order_id", *header_columns), "sales_order_id")
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -81,9 +92,8 @@ class SalesModel(ABC):
     def dim_customer(self) -> DataFrame:
         """Every customer with at most one address."""
         customers = self.silver(catalog.CUSTOMER, *dimensions.CUSTOMER_COLUMNS)
-        return self.stamped(
-            dimensions.customer_dimension(customers, self.address_links(), self.addresses)
-        )
+        dimension = dimensions.customer_dimension(customers, self.address_links(), self.addresses)
+        return stamped(dimension, self.run_time)
 
     @cached_property
     def customer_profiles(self) -> DataFrame:
@@ -98,7 +108,8 @@ class SalesModel(ABC):
             *dimensions.PRODUCT_ATTRIBUTES, "product_category_id", "product_model_id"
         )
         models = self.silver(catalog.PRODUCT_MODEL, "product_model_id", "name")
-        return self.stamped(dimensions.product_dimension(products, self.categories(), models))
+        dimension = dimensions.product_dimension(products, self.categories(), models)
+        return stamped(dimension, self.run_time)
 
     @cached_property
     def product_labels(self) -> DataFrame:
@@ -121,23 +132,24 @@ class SalesModel(ABC):
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Every line of a known order."""
-        return self.stamped(facts.sales_fact(self.lines, self.headers(*facts.HEADER_COLUMNS)))
+        return stamped(facts.sales_fact(self.sales(*facts.ORDER_FIELDS).rows()), self.run_time)
 
     @cached_property
     def sales_lines(self) -> DataFrame:
         """The rows of ``fact_sales``, with only the customer and the date of their header."""
-        return facts.join_order_lines(self.lines, self._order_owners)
+        return facts.with_sales_fields(self.sales("customer_id", "order_date").rows())
 
     @cached_property
     def order_totals(self) -> DataFrame:
         """The line totals per order id. Only ids of known orders are sure to be among them."""
-        return facts.line_totals(facts.with_sales_measures(self.lines), "sales_order_id")
+        lines = self.lines.transform(facts.with_sales_measures)
+        return lines.transform(facts.line_totals, "sales_order_id").rows()
 
     @cached_property
     def order_sales(self) -> DataFrame:
         """``sales_lines`` rolled up to orders. Totalling first makes the join one to one."""
-        orders = self.order_totals.join(self._order_owners, "sales_order_id")
-        return facts.with_order_periods(orders)
+        headers = self.headers("sales_order_id", "customer_id", "order_date")
+        return facts.with_order_periods(self.order_totals.join(headers, "sales_order_id"))
 
     def orders(self, *columns: str) -> DataFrame:
         """The id, the given header columns and the line totals of every order."""
@@ -170,14 +182,6 @@ class SalesModel(ABC):
         labelled = lookup(rows, labels, "product_id")
         return labelled.withColumn("product_category", or_unknown("product_category"))
 
-    def stamped(self, rows: DataFrame) -> DataFrame:
-        """Append the time of the run as ``gold_processed_at``."""
-        return rows.withColumn("gold_processed_at", F.lit(self.run_time))
-
-    @cached_property
-    def _order_owners(self) -> DataFrame:
-        return self.headers("sales_order_id", "customer_id", "order_date")
-
 
 class RawModel(SalesModel):
     """Plans everything from the raw tables."""
@@ -185,6 +189,13 @@ class RawModel(SalesModel):
     def silver(self, name: TableName, *columns: str) -> DataFrame:
         return clean_columns(self.raw.read(name), spec_for(name.table), *columns)
 
+    @cached_property
+    def lines(self) -> SplitRows:
+        # Splitting before cleaning lets one shuffle serve deduplication and the join to headers.
+        name = catalog.ORDER_DETAIL
+        raw = SplitRows.by_key(self.raw.read(name), "SalesOrderID")
+        return raw.transform(clean_columns, spec_for(name.table), *facts.LINE_COLUMNS)
+
 
 class SilverModel(SalesModel):
     """Plans everything from a lake's silver layer."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import mean_money, total_money
+from tallyhouse.functions.money import exact_difference, mean_money, round_money, total_money
 
 MONTH = ("order_year", "order_month")
 CUSTOMER_LABELS = ("first_name", "last_name", "company_name", "city", "country_region")
@@ -43,12 +43,13 @@ def customer_summary(order_sales: DataFrame, dim_customer: DataFrame) -> DataFra
 
 def product_totals(sales_lines: DataFrame) -> DataFrame:
     """The figures of each sold product. Each amount is rounded on its own."""
+    gross, discount = F.sum("gross_sales_amount"), F.sum("discount_amount")
     return sales_lines.groupBy("product_id").agg(
         F.sum("order_qty").alias("units_sold"),
         F.count_distinct("sales_order_id").alias("order_count"),
-        total_money("gross_sales_amount").alias("gross_sales"),
-        total_money("discount_amount").alias("discount_amount"),
-        total_money("net_sales_amount").alias("net_sales"),
+        round_money(gross).alias("gross_sales"),
+        round_money(discount).alias("discount_amount"),
+        round_money(exact_difference(gross, discount)).alias("net_sales"),
     )
 
 

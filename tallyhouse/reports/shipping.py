@@ -108,10 +108,9 @@ def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     It follows the dated raw versions of each order that have a status. A stay lasts from the day
     of the first version with that status to the day of the first version with the next one.
     """
-    source = open_source(spark, data_dir)
-    versions = dated_versions(source, ORDER_HEADER, "sales_order_id", "status")
     changes = (
-        Series.arrange(versions.where("status IS NOT NULL"), ["modified_date"], ["sales_order_id"])
+        dated_versions(open_source(spark, data_dir), ORDER_HEADER, "status")
+        .where(F.col("status").isNotNull())
         .with_previous("from_status", F.col("status"))
         .where(F.expr("status IS DISTINCT FROM from_status"))
         .with_previous("since", day_of("modified_date"))

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.combine import lookup
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Table, with_layout_column
+
+# A load is small if it has at most this many rows, and this share of the ids in its ranges.
+SMALL_LOAD_ROWS = 1_000_000
+SMALL_LOAD_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -27,53 +30,99 @@ class IdRanges:
 
     @property
     def column(self) -> str:
-        """The partition column. It names the layout, so a table can't be read with another."""
+        """The partition column. Its name tells this layout from any other."""
         return f"bucket_{self.width}x{self.count}"
 
     def bucket(self, id_column: str) -> Column:
-        """The bucket of each id. A null id goes with id 0."""
-        return F.expr(f"int(pmod(coalesce({quoted(id_column)}, 0) div {self.width}, {self.count}))")
+        """The bucket of each id."""
+        return F.expr(f"int(pmod({_known_id(id_column)} div {self.width}, {self.count}))")
+
+    def scope_of(self, load: DataFrame, id_column: str) -> Scope:
+        """What has to be replaced for a load: just its ids if it is small, else their buckets."""
+        sizes = dict(load.groupBy(self.bucket(id_column)).count().collect())
+        small = min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * self.width * len(sizes))
+        ids = load.selectExpr(f"{_known_id(id_column)} AS _id")
+        return Scope(self, sorted(sizes), ids if sum(sizes.values()) <= small else None)
 
 
 DEFAULT_RANGES = IdRanges()
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Some ``buckets``, or only those ``ids`` in them, which are few enough to be broadcast.
+
+    Either way, telling the rows inside from those outside takes no shuffle.
+    """
+
+    ranges: IdRanges
+    buckets: Sequence[int]
+    ids: DataFrame | None = None
+
+    def whole_buckets(self) -> Scope:
+        """The same buckets with all their ids."""
+        return Scope(self.ranges, self.buckets)
+
+    def split(self, rows: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+        """The rows inside this scope and the rows outside it."""
+        if self.ids is None:
+            inside = self.ranges.bucket(id_column).isin(self.buckets)
+            return rows.where(inside), rows.where(~inside)
+        ids, same_id = F.broadcast(self.ids), F.expr(f"{_known_id(id_column)} = _id")
+        return rows.join(ids, same_id, "semi"), rows.join(ids, same_id, "anti")
+
+
 class BucketedTable:
-    """A table as seen by the one job that keeps it current. Others read the plain ``table``."""
+    """A table as seen by the one job that keeps it current. Others read the plain ``table``.
+
+    A table that was written in another layout is rewritten whole by its first update.
+    """
 
     def __init__(self, table: Table, id_column: str, ranges: IdRanges = DEFAULT_RANGES):
         self.table = table
         self.id_column = id_column
         self.ranges = ranges
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that these rows belong in; never more than ``ranges.count``."""
-        buckets = rows.select(self.ranges.bucket(self.id_column)).distinct()
-        return sorted(bucket for (bucket,) in buckets.collect())
+    def scope_of(self, load: DataFrame) -> Scope:
+        """The part of this table that has to be replaced for a load of its rows."""
+        return self.ranges.scope_of(load, self.id_column)
 
-    def read(
-        self, buckets: Collection[int] | None = None, like: DataFrame | None = None
-    ) -> DataFrame:
-        """The rows of some buckets or of all. Before the first write, no rows ``like`` these."""
+    def read(self, scope: Scope, like: DataFrame | None = None) -> DataFrame:
+        """The rows inside ``scope``. Before the first write, no rows ``like`` these."""
         self.table.settle()
         if like is not None and not self.table.exists():
             return like.limit(0)
-        rows = self.table.read()
-        if self.ranges.column not in rows.columns:
-            raise ValueError(f"{self.table.path} is not laid out in {self.ranges}.")
-        if buckets is not None:
-            listed = ", ".join(map(str, buckets))
-            rows = rows.where(f"{self.ranges.column} IN ({listed})" if buckets else "FALSE")
-        return rows.drop(self.ranges.column)
-
-    def replace_buckets(self, rows: DataFrame, buckets: Collection[int]) -> None:
-        """Make ``rows`` the whole content of these buckets. A large bucket gets several files."""
+        stored = self._buckets(scope) if self._is_laid_out() else self.table.read()
+        inside, _ = scope.split(stored, self.id_column)
+        return inside
+
+    def replace(self, scope: Scope, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows inside ``scope``. A large bucket gets several files.
+
+        The other rows of the same buckets are copied over without being shuffled.
+        """
+        self.table.settle()
         column = self.ranges.column
-        placed = rows.withColumn(column, self.ranges.bucket(self.id_column))
-        self.table.replace_partitions(placed.hint("rebalance", column), column, buckets)
-
-    def replace_ids(self, ids: DataFrame, rows: DataFrame, buckets: Collection[int]) -> None:
-        """Make ``rows`` the only rows of these distinct ``ids``, which lie in ``buckets``."""
-        stored = self.read(buckets, like=rows)
-        others = lookup(stored, ids, self.id_column, how="anti", match_nulls=True)
-        self.replace_buckets(others.unionByName(rows), buckets)
+        if self._is_laid_out():
+            _, others = scope.split(self._buckets(scope), self.id_column)
+            content = self._placed(rows).hint("rebalance", column).unionByName(self._placed(others))
+            self.table.replace_partitions(content, column, scope.buckets)
+            return
+        if self.table.exists():
+            _, others = scope.split(self.table.read(), self.id_column)
+            rows = others.unionByName(rows)
+        self.table.replace(self._placed(rows).hint("rebalance", column), column)
+
+    def _is_laid_out(self) -> bool:
+        return self.table.exists() and self.ranges.column in self.table.stored_schema().names
+
+    def _buckets(self, scope: Scope) -> DataFrame:
+        return self.table.read_partitions(self.ranges.column, scope.buckets)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_layout_column(rows, self.ranges.column, self.ranges.bucket(self.id_column))
+
+
+def _known_id(id_column: str) -> str:
+    """A null id goes wherever id 0 goes."""
+    return f"coalesce({quoted(id_column)}, 0)"

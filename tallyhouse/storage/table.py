@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,12 @@ from tallyhouse.storage.paths import StoragePath
 
 VERSIONS_FOLDER = "_versions"
 SCHEMA_FILE = "_schema.json"
+LAYOUT_ONLY = "layout_only"
+
+
+def with_layout_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column to partition a table by, which its readers and views don't get to see."""
+    return rows.select("*", value.alias(name, metadata={LAYOUT_ONLY: True}))
 
 
 class Table:
@@ -40,15 +46,22 @@ class Table:
         """Whether any file in the folder or its partitions holds rows or at least a schema."""
         return any(not _is_hidden(name) for name in self.path.file_names())
 
+    def stored_schema(self) -> StructType:
+        """The schema that the table was written with, including any layout column."""
+        schema_file = self.path / SCHEMA_FILE
+        if schema_file.exists():
+            return StructType.fromJson(json.loads(schema_file.read_text()))
+        return self.spark.read.load(self.path.pattern, self.file_format).schema
+
     def read(self) -> DataFrame:
         """All rows, with the schema and column order they were written with."""
-        reader = self.spark.read.format(self.file_format)
-        schema_file = self.path / SCHEMA_FILE
-        if not schema_file.exists():
-            return reader.load(self.path.pattern)
-        schema = StructType.fromJson(json.loads(schema_file.read_text()))
-        rows = reader.schema(schema).load(self.path.pattern)
-        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+        return self._load([self.path])
+
+    def read_partitions(self, column: str, values: Collection[int]) -> DataFrame:
+        """The rows where ``column`` has one of ``values``. No other partition is even listed."""
+        self._require_layout(column)
+        present = {f"{column}={value}" for value in values}.intersection(self.path.names())
+        return self._load(self.path / name for name in sorted(present))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace the rows and the schema. Returns the number of rows, counted while writing."""
@@ -97,6 +110,12 @@ class Table:
             new.move_to(place)
         pending.move_to(self._versions / f"replaced-{uuid.uuid4().hex}")
 
+    def _load(self, folders: Iterable[StoragePath]) -> DataFrame:
+        schema = self.stored_schema()
+        patterns = [folder.pattern for folder in folders]
+        rows = self.spark.read.load(patterns, self.file_format, schema, basePath=str(self.path))
+        return _visible(rows, schema)
+
     def _require_layout(self, partition_by: str | None) -> None:
         """Readers would skip some files of a folder that mixes two layouts, without an error."""
         entry = next((name for name in self.path.names() if not _is_hidden(name)), None)
@@ -147,8 +166,22 @@ class DeltaTable(Table):
     def has_data_files(self) -> bool:
         return self.exists()
 
+    def stored_schema(self) -> StructType:
+        return self._stored().schema
+
     def read(self) -> DataFrame:
-        return self.spark.read.format(self.file_format).load(str(self.path))
+        rows = self._stored()
+        return _visible(rows, rows.schema)
+
+    def read_partitions(self, column: str, values: Collection[int]) -> DataFrame:
+        rows = self._stored()
+        return _visible(rows.where(F.col(column).isin(list(values))), rows.schema)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.load(str(self.path), self.file_format)
+
+    def _require_layout(self, partition_by: str | None) -> None:
+        """Delta checks this itself, and its folder may hold files of earlier layouts."""
 
     def _replace(self, rows: DataFrame, partition_by: str | None) -> None:
         self._writer(rows, partition_by).save(
@@ -165,5 +198,9 @@ def open_table(path: StoragePath, file_format: str = "parquet") -> Table:
     return DeltaTable(path) if file_format == "delta" else Table(path, file_format)
 
 
+def _visible(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(quoted(f.name) for f in schema if LAYOUT_ONLY not in f.metadata))
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith((".", "_"))

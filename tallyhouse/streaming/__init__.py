@@ -2,7 +2,7 @@
 
 Each ``start_`` function returns the running query. It takes what has arrived and stops, or with an
 ``interval`` such as ``"1 minute"`` keeps running. Started again on the same lake, it resumes where
-it left off. Give each stream that writes silver tables a lake root of its own.
+it left off. Like any job, a stream must be the only writer of its tables while it runs.
 
 Corrections come months late, so there is no watermark: the stored tables are the state, and each
 batch is merged into them in a way that may be repeated.

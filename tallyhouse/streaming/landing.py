@@ -14,11 +14,12 @@ from tallyhouse.sources.catalog import EVENT_LOG
 from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.paths import StoragePath
+from tallyhouse.storage.table import with_layout_column
 from tallyhouse.streaming.feeds import start_batches
 
 # UpdatedBy holds a login name, although the column's name contains "date".
 EVENT_SPEC = TableSpec(not_dates=("UpdatedBy",))
-EVENT_YEAR = "event_year"
+EVENT_MONTH = "event_month"
 
 
 def start_order_files(folder: str, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -32,7 +33,7 @@ def start_order_files(folder: str, lake: Lake, interval: str | None = None) -> S
             (lake.bronze, ORDER_FILE.well_formed(lines)),
             (lake.quarantine, ORDER_FILE.malformed(lines)),
         ):
-            batch = rows.withColumn("batch", F.lit(number))
+            batch = with_layout_column(rows, "batch", F.lit(number))
             layer.table(BRANCH_ORDER).replace_partitions(batch, "batch", [number])
 
     lines = read_lines(StoragePath(lake.spark, folder), streaming=True)
@@ -57,25 +58,23 @@ def start_event_log(entries: DataFrame, lake: Lake, interval: str | None = None)
     """Append each distinct log entry to silver once, however late a copy of it arrives.
 
     A copy has the event time of its original, so a batch is held only against the stored entries
-    of its own event years.
+    of its own event months. The stream keeps the login names that a refresh reads as dates, so
+    it does not continue a log that a refresh has written.
     """
     log = lake.silver.table(EVENT_LOG)
+    month = F.expr("coalesce(year(EventDate) * 100 + month(EventDate), 0)")
 
     def append(batch: DataFrame, _number: int) -> None:
         new = batch.distinct()
         log.settle()
         if log.exists():
-            years = [year for (year,) in batch.select(EVENT_YEAR).distinct().collect()]
-            stored = log.read().where(F.col(EVENT_YEAR).isin(years))
-            new = lookup(new, stored, *batch.columns, how="anti", match_nulls=True)
-        log.append(new.hint("rebalance", EVENT_YEAR), EVENT_YEAR)
-
-    cleaned = standardize(entries, EVENT_SPEC).withColumn(
-        EVENT_YEAR, F.coalesce(F.year("EventDate"), F.lit(0))
-    )
+            months = [value for (value,) in batch.select(month).distinct().collect()]
+            stored = log.read_partitions(EVENT_MONTH, months)
+            # Only this way round can Spark broadcast a small batch instead of shuffling the log.
+            seen = lookup(stored, new, *batch.columns, how="semi", match_nulls=True)
+            new = lookup(new, seen, *batch.columns, how="anti", match_nulls=True)
+        placed = with_layout_column(new, EVENT_MONTH, month)
+        log.append(placed.hint("rebalance", EVENT_MONTH), EVENT_MONTH)
+
+    cleaned = standardize(entries, EVENT_SPEC)
     return start_batches(cleaned, append, lake.state("event_log"), interval)
-
-
-def event_log(lake: Lake) -> DataFrame:
-    """The distinct log entries stored so far."""
-    return lake.silver.read(EVENT_LOG).drop(EVENT_YEAR)

@@ -9,19 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import total_money
 from tallyhouse.functions.text import or_unknown
-from tallyhouse.incremental.upsert import merge_valid, note_affected
+from tallyhouse.incremental.upsert import merged, note_affected
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.standardize import with_snake_case_names
 from tallyhouse.plans.cleaning import narrowed, valid_rows
-from tallyhouse.plans.facts import line_totals, with_order_periods, with_sales_measures
+from tallyhouse.plans.facts import line_totals, with_order_periods, with_sales_fields
 from tallyhouse.plans.specs import spec_for
 from tallyhouse.plans.summaries import MONTH
-from tallyhouse.sources.catalog import ORDER_DETAIL
+from tallyhouse.sources.catalog import ORDER_DETAIL, ORDER_HEADER
 from tallyhouse.storage.bucketed import DEFAULT_RANGES, BucketedTable, IdRanges
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.feeds import start_batches
-from tallyhouse.streaming.orders import HEADER_SPEC
 
 MONTHLY_ORDERS = "monthly_orders"
 CATEGORY_SALES = "category_monthly_sales"
@@ -38,16 +37,16 @@ def start_monthly_orders(
     """
     state, summary = lake.state(MONTHLY_ORDERS), lake.gold_table(MONTHLY_ORDERS)
     orders = BucketedTable(Table(state / "orders"), "SalesOrderID", ranges)
+    spec = spec_for(ORDER_HEADER.table)
 
     def update(batch: DataFrame, number: int) -> None:
-        buckets = orders.buckets_of(batch)
-        ids = batch.select("SalesOrderID").distinct()
-        superseded = orders.read(buckets, like=batch).join(ids, "SalesOrderID", "semi")
-        affected = note_affected(state, number, batch.unionByName(superseded).select("month"))
+        scope = orders.scope_of(batch)
+        versions = orders.read(scope, like=batch).unionByName(batch)
+        affected = note_affected(state, number, versions.select("month"))
         months = [row.month for row in affected.collect()]
-        merge_valid(orders, batch, HEADER_SPEC, buckets)
+        orders.replace(scope, merged(orders, scope, batch, spec))
 
-        totals = _order_totals(orders.read().where(F.col("month").isin(months)))
+        totals = _order_totals(orders.table.read().where(F.col("month").isin(months)))
         summary.settle()
         if summary.exists():
             unaffected = ~F.expr("order_year * 12 + order_month").isin(months)
@@ -55,7 +54,7 @@ def start_monthly_orders(
         summary.replace(totals)
 
     counted = ("CustomerID", "OrderDate", "Status", "TotalDue")
-    valid = narrowed(valid_rows(headers, HEADER_SPEC), HEADER_SPEC, counted)
+    valid = narrowed(valid_rows(headers, spec), spec, counted)
     dated = valid.withColumn("month", month_number("OrderDate"))
     return start_batches(dated, update, state, interval)
 
@@ -96,18 +95,19 @@ def start_category_sales(
     categories = products.selectExpr("product_id AS ProductID", "product_category")
 
     def update(batch: DataFrame, _number: int) -> None:
-        buckets = current.buckets_of(batch)
-        dated = lookup(batch, dates, "SalesOrderID", how="inner")
-        merge_valid(current, lookup(dated, categories, "ProductID"), spec, buckets)
+        scope = current.scope_of(batch)
+        dates_in_scope, _ = scope.split(dates, "SalesOrderID")
+        dated = lookup(batch, dates_in_scope, "SalesOrderID", how="inner")
+        current.replace(scope, merged(current, scope, lookup(dated, categories, "ProductID"), spec))
 
-        sales = with_sales_measures(with_snake_case_names(current.read(buckets)))
-        sales = with_order_periods(sales).withColumns(
+        sales = with_snake_case_names(current.read(scope.whole_buckets()))
+        sales = with_sales_fields(sales).withColumns(
             {
                 "product_category": or_unknown("product_category"),
                 "bucket": ranges.bucket("sales_order_id"),
             }
         )
-        subtotals.replace_partitions(line_totals(sales, "bucket", *cell), "bucket", buckets)
+        subtotals.replace_partitions(line_totals(sales, "bucket", *cell), "bucket", scope.buckets)
         totals = subtotals.read().groupBy(*cell).agg(
             F.sum("line_count").alias("line_count"),
             F.sum("units").alias("units_sold"),

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.session import build_session
 from tallyhouse.storage.lake import Lake
-from tests.extracts import awkward_tables, write_extracts
+from tests.extracts import awkward_tables, lopsided_tables, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +64,12 @@ def awkward(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def lopsided(tmp_path_factory) -> str:
+    """Awkward extracts with hot keys."""
+    return write_extracts(tmp_path_factory.mktemp("lopsided"), **lopsided_tables(seed=8))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """Extracts without a single row."""

@@ -168,6 +168,26 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
+def lopsided_tables(seed: int) -> dict[str, list[dict]]:
+    """Awkward tables in which a few keys hold most of the rows.
+
+    One order has thousands of lines and another thousands of copies of a line. One order, one
+    customer and one product each have thousands of versions.
+    """
+    draw, tables = random.Random(seed), awkward_tables(seed)
+    tables["raw_order_header"] += [header(1, "2024-02-01"), header(2, "2024-03-01")]
+    for table in ("raw_order_header", "raw_customer", "raw_product"):
+        key = next(iter(SCHEMAS[table]))
+        for row in draw.choices(tables[table], k=2_000):
+            moment = MOMENTS[1] + timedelta(hours=draw.randrange(0, 15_000, 5))
+            tables[table].append({**row, key: 1, "ModifiedDate": moment})
+    lines = tables["raw_order_detail"]
+    for row in draw.choices(lines, k=4_000):
+        lines.append({**row, "SalesOrderID": 1, "SalesOrderDetailID": draw.randrange(9_000)})
+    lines += [line(2, 1)] * 3_000
+    return tables
+
+
 def _value(draw: random.Random, name: str, kind: pa.DataType):
     if draw.random() < 0.08:
         return None

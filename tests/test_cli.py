@@ -37,6 +37,16 @@ def test_a_lake_is_refreshed_maintained_and_reported_on(spark, sample, tmp_path,
     *earlier, latest = sorted(months.collect())
     assert latest[1:] == (2024, 5) and {row[0] < latest[0] for row in earlier} == {True}
 
+    resent = tmp_path / "resent"
+    resent.mkdir()
+    lines = pq.read_table(f"{sample}/raw_order_detail.parquet")
+    pq.write_table(lines.slice(0, 100), resent / "raw_order_detail.parquet")
+    main(["load", "--extracts", str(resent), "--lake", root, "--database", "sales"])
+    fact = spark.table("sales.fact_sales")
+    assert_matches_sql(fact.drop("gold_processed_at"), definition("fact_sales"), sample)
+    rewritten = {row.sales_order_id for row in fact.collect() if row.gold_processed_at > latest[0]}
+    assert rewritten and rewritten <= set(lines["SalesOrderID"][:100].to_pylist())
+
     main(["run", "sales_by_category", "--data", root, "--output", report])
     assert_matches_sql(pq.read_table(report), definition("sales_by_category"), sample)
 

@@ -15,20 +15,21 @@ SETTINGS = {
     "sample": {},
     "awkward": {"spark.sql.session.timeZone": "Pacific/Kiritimati"},
     "empty": {},
+    "lopsided": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
     "lake": {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Santiago"},
 }
 LAKE_READERS = [
     job.__name__ for group in ("audits", "reports") for job in JOB_GROUPS[group]
 ] + ["sales_report_extract", "fact_line_charges", "customer_duplicate_groups"]
 CASES = [
-    *((job, tables) for tables in ("sample", "awkward", "empty") for job in JOBS),
+    *((job, tables) for tables in ("sample", "awkward", "empty", "lopsided") for job in JOBS),
     *((job, "lake") for job in LAKE_READERS),
 ]
 
 
 @pytest.fixture(scope="module")
-def extracts(sample, awkward, empty):
-    return {"sample": sample, "awkward": awkward, "empty": empty, "lake": awkward}
+def extracts(sample, awkward, empty, lopsided):
+    return dict(sample=sample, awkward=awkward, empty=empty, lopsided=lopsided, lake=awkward)
 
 
 @pytest.fixture(scope="module")

@@ -11,14 +11,18 @@ import pytest
 from tallyhouse.definitions import definition, with_definitions
 from tallyhouse.incremental.backfill import MonthlyFact
 from tallyhouse.incremental.customer_summary import IncrementalCustomerSummary
+from tallyhouse.incremental.load import apply_load
 from tallyhouse.incremental.order_book import IncrementalFact
 from tallyhouse.incremental.upsert import upsert_load
+from tallyhouse.jobs.gold import GOLD_TABLES
+from tallyhouse.jobs.refresh import refresh
 from tallyhouse.plans.specs import spec_for
-from tallyhouse.sources.catalog import ORDER_DETAIL, ORDER_HEADER
-from tallyhouse.sources.extracts import ExtractFolder
+from tallyhouse.sources.catalog import ADDRESS, CUSTOMER, ORDER_DETAIL, ORDER_HEADER
+from tallyhouse.sources.extracts import EXTRACT_FILES, ExtractFolder
 from tallyhouse.storage.bucketed import BucketedTable, IdRanges
-from tests.comparison import assert_matches_sql, assert_rows
-from tests.extracts import dealt, header, line, write_extracts
+from tallyhouse.storage.lake import Lake
+from tests.comparison import assert_matches_sql, assert_rows, assert_same_rows
+from tests.extracts import ROW_COUNTS, dealt, header, line, write_extracts
 
 SMALL_RANGES = IdRanges(width=100, count=2)
 MAY, JUNE, JULY = (datetime(2024, month, 1) for month in (5, 6, 7))
@@ -51,7 +55,7 @@ def test_an_upsert_records_which_loads_inserted_and_changed_a_row(lake, load):
         upsert_load(table, load(lines=loads[number])[1], spec_for(ORDER_DETAIL.table), number)
     columns = ("SalesOrderID", "SalesOrderDetailID", "OrderQty", "first_load", "last_load")
     assert_rows(
-        table.read().select(*columns),
+        table.table.read().select(*columns),
         [(1, 1, 2, 1, 2), (1, 2, 1, 1, 1), (150, 1, 1, 1, 1), (2, 1, 1, 2, 2)],
     )
 
@@ -66,6 +70,35 @@ def test_the_fact_is_right_when_lines_come_first_and_a_load_comes_twice(lake, lo
     assert_matches_sql(fact.read(), definition("fact_sales"), awkward)
 
 
+def test_a_load_leaves_a_refreshed_lake_as_a_refresh_of_all_rows_would(spark, awkward, tmp_path):
+    lake = Lake(spark.newSession(), str(tmp_path / "lake"))
+    halves = {table: dealt(awkward, table, 2) for table in ROW_COUNTS}
+
+    def half(number: int) -> ExtractFolder:
+        tables = {table: parts[number] for table, parts in halves.items()}
+        return ExtractFolder(lake.spark, write_extracts(tmp_path / str(number), **tables))
+
+    refresh(half(0), lake, run_time=JULY)
+    views = apply_load(half(1), lake, ranges=SMALL_RANGES, run_time=JULY)
+    assert {view.view_name for view in views} == set(GOLD_TABLES)
+    for name in GOLD_TABLES:
+        assert_matches_sql(lake.spark.table(name), definition(name), awkward)
+    for name in lake.silver.tables():
+        job = EXTRACT_FILES[name].replace("raw_", "silver_").removesuffix(".parquet")
+        assert_matches_sql(lake.silver.read(name), definition(job), awkward)
+    for name in EXTRACT_FILES:
+        assert_same_rows(lake.bronze.read(name), ExtractFolder(spark, awkward).read(name))
+
+
+def test_a_load_with_other_columns_is_refused_before_anything_changes(spark, lake, awkward):
+    extracts = ExtractFolder(spark, awkward)
+    lake.bronze.table(CUSTOMER).replace(extracts.read(CUSTOMER).limit(0))
+    lake.bronze.table(ADDRESS).replace(extracts.read(ADDRESS).drop("City"))
+    with pytest.raises(ValueError, match="SalesLT.Address"):
+        apply_load(extracts, lake)
+    assert lake.bronze.read(CUSTOMER).isEmpty()
+
+
 def test_a_moved_order_changes_both_customers_even_if_the_load_fails_halfway(
     lake, load, monkeypatch
 ):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date
 from itertools import islice
 
 import numpy as np
@@ -145,14 +145,21 @@ def test_recommendations_get_more_hits_than_best_sellers(learned, large_sample):
     assert hits > 1.5 * baseline
 
 
-def test_offers_run_out_only_when_products_do(spark):
-    bought = {1: [10, 11, 12], 2: [10], 3: [13]}
-    purchases = frame(
-        spark,
-        "customer_id long, product_id long, bought_at timestamp_ntz",
-        [(who, item, datetime(2024, 1, 1)) for who, items in bought.items() for item in items],
-    )
+def ordered(spark, orders: list[tuple[int, list[int]]]):
+    rows = [(n, who, item) for n, (who, items) in enumerate(orders) for item in items]
+    return frame(spark, "sales_order_id long, customer_id long, product_id long", rows)
+
+
+def test_offers_run_out_only_when_products_do(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.learning.recommendations.PLACES_PER_PAGE", 2)
+    purchases = ordered(spark, [(1, [10, 11, 12]), (2, [10]), (3, [13])])
     assert_rows(
         recommend(purchases, offers=2).drop("score"),
         [(1, 1, 13), (2, 1, 11), (2, 2, 12), (3, 1, 10), (3, 2, 11)],
     )
+
+
+def test_a_product_often_ordered_alongside_comes_before_the_best_seller(spark):
+    orders = [(1, [10, 11])] * 3 + [(2, [10])] + [(who, [12]) for who in (3, 4, 5)]
+    offers = recommend(ordered(spark, orders), offers=2).where("customer_id = 2")
+    assert_rows(offers, [(2, 1, 11, 0.75), (2, 2, 12, -1)])

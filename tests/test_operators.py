@@ -19,6 +19,7 @@ from tallyhouse.operators.frequent_pairs import frequent_pairs
 from tallyhouse.operators.hierarchy import ancestor_pairs, root_paths
 from tallyhouse.operators.series import Series
 from tallyhouse.operators.sketches import distinct_sketch, trailing_distinct
+from tallyhouse.operators.skew import SplitRows, find_hot_keys
 from tests.comparison import assert_rows, assert_same_rows, frame
 
 
@@ -27,10 +28,12 @@ def draw():
     return random.Random(11)
 
 
+@pytest.mark.parametrize("key_type", ["long", "string"])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_returns_what_a_join_returns(spread_out, how):
-    rows = frame(spread_out, "key long, n int", [(0, 1), (0, 2), (None, 3), (5, 4), (6, 5)])
-    entries = frame(spread_out, "key long, label string", [(0, "a"), (None, "b"), (6, None)])
+def test_lookup_returns_what_a_join_returns(spread_out, how, key_type):
+    rows = frame(spread_out, "key long, n int", [(0, 1), (0, 2), (None, 3), (5, 4), (-(2**63), 5)])
+    entries = frame(spread_out, "key long, label string", [(0, "a"), (None, "b"), (-(2**63), None)])
+    rows, entries = (side.withColumn("key", side.key.cast(key_type)) for side in (rows, entries))
     assert_same_rows(lookup(rows, entries, "key", how=how), rows.join(entries, "key", how))
 
 
@@ -40,6 +43,28 @@ def test_lookup_can_match_nulls_without_confusing_them_with_zero(spread_out):
     assert_rows(lookup(rows, entries, "key", match_nulls=True), [(0, None), (None, "none")])
 
 
+@pytest.mark.parametrize(("partitions", "hot"), [(2, []), (4, [-1]), (5_000, [-2, -1])])
+def test_a_key_is_hot_if_it_would_fill_a_partition(spread_out, partitions, hot):
+    spread_out.conf.set("spark.sql.shuffle.partitions", partitions)
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    keys = spread_out.range(300_000).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 = 0 THEN -2 ELSE id div 4 END AS key"
+    )
+    assert sorted(find_hot_keys(keys, "key")) == hot
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_rows_join_like_all_rows_that_have_a_key(spread_out, how):
+    rows = spread_out.range(9_000).selectExpr(
+        "CASE WHEN id % 10 < 6 THEN id % 2 WHEN id % 10 < 9 THEN NULL ELSE id END AS key", "id"
+    )
+    entries = frame(spread_out, "key long, label string", [(1, "a"), (9, "b"), (None, "c")])
+    split = SplitRows.by_key(rows, "key")
+    assert sorted(split.hot_keys) == [0, 1]
+    expected = rows.where("key IS NOT NULL").join(entries, "key", how)
+    assert_same_rows(split.join(entries, "key", how).rows(), expected)
+
+
 def test_exactly_one_of_many_identical_rows_is_flagged(spread_out):
     rows = [(1, 5)] * 40 + [(1, 9)] * 3 + [(2, 7)]
     spread = frame(spread_out, "key int, value int", rows).repartition(6)
@@ -62,7 +87,7 @@ def test_series_carry_values_across_the_slices_of_a_hot_key(spread_out, draw):
         .with_previous("before", F.col("label"))
         .with_next("after", F.col("label"))
     )
-    assert series.stored.where("key = 2").select("_slice").distinct().count() > 1
+    assert series.sliced.where("key = 2").select("_slice").distinct().count() > 1
     expected = []
     for key in set(keys):
         own = [row for row in rows if row[0] == key]
@@ -74,6 +99,16 @@ def test_series_carry_values_across_the_slices_of_a_hot_key(spread_out, draw):
     assert_rows(series.rows(), expected)
 
 
+def test_only_the_series_of_hot_keys_are_sliced(spread_out):
+    steps = spread_out.range(4_000).selectExpr("IF(id < 3000, -1, id % 100) AS key", "id")
+    series = Series.per_key(SplitRows.by_key(steps, "key"), ["id"], "key")
+    assert_rows(series.sliced.select("key").distinct(), [(-1,)])
+    assert_rows(
+        series.with_position("position").rows(),
+        [(-1, n, n + 1) if n < 3_000 else (n % 100, n, n // 100 - 29) for n in range(4_000)],
+    )
+
+
 def test_a_filtered_series_closes_its_gaps(spread_out):
     numbers = spread_out.range(200)
     ends = Series.arrange(numbers, ["id"]).where(F.col("id").isin(0, 1, 199))
@@ -84,12 +119,11 @@ def test_a_filtered_series_closes_its_gaps(spread_out):
 def test_as_of_join_finds_the_latest_version_at_any_page_depth(spread_out, draw, page_size):
     versions = [(1, since, draw.choice([None, since])) for since in range(10, 70, 2)] + [(2, 30, 7)]
     events = [(key, moment) for key in (1, 2, 3, None) for moment in (None, *range(8, 72))]
+    prices = frame(spread_out, "key int, since int, price int", versions)
     joined = as_of_join(
         frame(spread_out, "key int, moment int", events),
-        frame(spread_out, "key int, since int, price int", versions),
-        "key",
+        Series.arrange(prices, ["since"], keys=["key"]),
         "moment",
-        "since",
         page_size,
     )
 

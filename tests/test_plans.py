@@ -6,11 +6,14 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.dedup import dedup_by_key
+from tallyhouse.plans.facts import LINE_COLUMNS
 from tallyhouse.plans.model import open_model
 from tallyhouse.reports import dashboard, products, trends
+from tallyhouse.sources.catalog import ORDER_DETAIL
 
 
 @pytest.fixture
@@ -30,11 +33,25 @@ def test_rules_are_pushed_to_the_scan_and_unused_columns_are_not_read(spark, sam
 
 
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, sample, plan_of):
-    plan = plan_of(open_model(spark, sample).lines)
+    plan = plan_of(open_model(spark, sample).silver(ORDER_DETAIL, *LINE_COLUMNS))
     assert plan.count("Exchange") == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("table", ["fact_sales", "fact_orders", "order_sales"])
+def test_lines_and_headers_are_each_shuffled_once(spread_out, sample, plan_of, table):
+    assert plan_of(getattr(open_model(spread_out, sample), table)).count("Exchange") == 2
+
+
+def test_the_lines_of_a_huge_order_are_never_gathered_by_order(spread_out, lopsided, plan_of):
+    sales = open_model(spread_out, lopsided).sales("order_date")
+    assert sorted(sales.hot_keys) == [1, 2]
+    by_line = r"Exchange hashpartitioning\(SalesOrderID\S+ SalesOrderDetailID.*\n.*Partial"
+    assert re.search(by_line, plan_of(sales.hot))
+    per_task = [row["count"] for row in sales.hot.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_lookup_splits_a_hot_key_next_to_steps_on_the_same_key(spread_out, plan_of):
     settings = {
         "spark.sql.shuffle.partitions": "32",

@@ -121,7 +121,7 @@ def test_the_order_fact_has_billed_amounts_once_and_orders_without_lines(model):
 
 
 def test_charges_are_shared_by_gross_amount(model):
-    charges = line_charges(model.fact_sales).where("sales_order_id = 1")
+    charges = line_charges(model).where("sales_order_id = 1")
     assert_rows(
         charges.select("sales_order_detail_id", "line_tax", "line_freight"),
         [(1, 0, D("0.7998")), (2, D("0.0001"), D("0.2002"))],

@@ -16,6 +16,7 @@ from tallyhouse.storage.bucketed import BucketedTable, IdRanges
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.paths import StoragePath
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import with_layout_column
 from tallyhouse.storage.views import publish_view
 from tests.comparison import assert_rows, frame
 
@@ -139,18 +140,37 @@ def test_compaction_keeps_rows_and_column_order_in_fewer_files(spark, table):
     assert sorted(file.parent.name for file in data_files(table)) == ["year=0", "year=1", "year=2"]
 
 
-def test_changing_some_ids_rewrites_only_their_buckets(spark, table):
-    bucketed = BucketedTable(table, "id", IdRanges(width=10, count=4))
-    rows = spark.range(-5, 25).withColumn("value", F.lit("old"))
-    bucketed.replace_buckets(rows, bucketed.buckets_of(rows))
-    before = data_files(table)
-    ids, changed = spark.range(11, 13), frame(spark, "id long, value string", [(12, "new")])
-    bucketed.replace_ids(ids, changed, bucketed.buckets_of(ids))
-    kept = [(n, "old") for n in range(-5, 25) if n not in (11, 12)]
-    assert_rows(bucketed.read(), [*kept, (12, "new")])
-    assert {file.parent.name for file in before ^ data_files(table)} == {"bucket_10x4=1"}
-    with pytest.raises(ValueError, match="not laid out"):
-        BucketedTable(table, "id", IdRanges(width=20, count=4)).read()
+@pytest.mark.parametrize(("width", "is_small_load"), [(10, False), (100, True)])
+def test_changing_some_ids_rewrites_only_their_buckets(spark, table, width, is_small_load):
+    bucketed = BucketedTable(table, "id", IdRanges(width, count=4))
+    rows = spark.range(-5, 3 * width).withColumn("value", F.lit("old"))
+    bucketed.replace(bucketed.scope_of(rows), rows)
+    before, deleted, changed = data_files(table), width + 1, width + 2
+
+    scope = bucketed.scope_of(spark.range(deleted, changed + 1))
+    inside = bucketed.read(scope)
+    assert inside.count() == (2 if is_small_load else width)
+    new_rows = inside.selectExpr("id", f"IF(id = {changed}, 'new', value) AS value")
+    bucketed.replace(scope, new_rows.where(F.col("id") != deleted))
+    kept = [(n, "old") for n in range(-5, 3 * width) if n not in (deleted, changed)]
+    assert_rows(table.read(), [*kept, (changed, "new")])
+    assert {file.parent.name for file in before ^ data_files(table)} == {f"bucket_{width}x4=1"}
+
+
+def test_the_first_update_rewrites_a_table_that_has_another_layout(spark, table):
+    table.replace(frame(spark, "id long", [(None,), (150,), (250,), (350,)]))
+    for width, removed in ((100, 150), (2, 250)):
+        bucketed = BucketedTable(table, "id", IdRanges(width, count=4))
+        bucketed.replace(bucketed.scope_of(spark.range(removed, removed + 1)), spark.range(0))
+    assert_rows(table.read(), [(None,), (350,)])
+    assert {file.parent.name for file in data_files(table)} == {"bucket_2x4=0", "bucket_2x4=3"}
+
+
+def test_a_layout_column_selects_partitions_but_is_not_shown(spark, table):
+    table.replace(with_layout_column(spark.range(4), "half", F.expr("int(id / 2)")), "half")
+    assert table.read().columns == spark.table(publish_view(table)).columns == ["id"]
+    assert_rows(table.read_partitions("half", [1, 7]), [(2,), (3,)])
+    assert_rows(table.read_partitions("half", []), [])
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -39,7 +39,7 @@ def run_to_the_end(start: Callable[[], StreamingQuery], lake: Lake, crash: bool)
 
 
 class Deliveries:
-    """The rows of some extracts, arriving in two rounds in no particular order."""
+    """The rows of some extracts, arriving in two parts in no particular order."""
 
     def __init__(self, lake: Lake, extracts: str, inbox: Path):
         self.lake, self.extracts, self.inbox = lake, extracts, inbox
@@ -61,19 +61,19 @@ class Deliveries:
 def silver_orders(arriving: Deliveries):
     headers = arriving.feed(ORDER_HEADER)
     arriving.run(lambda: orders.start_silver_orders(headers, arriving.lake, ranges=SMALL_RANGES))
-    return orders.silver_orders(arriving.lake, SMALL_RANGES).read()
+    return arriving.lake.silver.read(ORDER_HEADER)
 
 
 def sales_fact(arriving: Deliveries):
     feeds = arriving.feed(ORDER_HEADER), arriving.feed(ORDER_DETAIL)
     arriving.run(lambda: orders.start_sales_fact(*feeds, arriving.lake, ranges=SMALL_RANGES))
-    return arriving.lake.gold_table("fact_sales").read().drop(SMALL_RANGES.column)
+    return arriving.lake.gold_table("fact_sales").read()
 
 
 def event_log(arriving: Deliveries):
     entries = arriving.feed(EVENT_LOG)
     arriving.run(lambda: landing.start_event_log(entries, arriving.lake))
-    return landing.event_log(arriving.lake)
+    return arriving.lake.silver.read(EVENT_LOG)
 
 
 def monthly_orders(arriving: Deliveries):
@@ -98,7 +98,7 @@ def line_quality(arriving: Deliveries):
 
 
 STREAMS = {
-    "current_orders": silver_orders,
+    "silver_order_header": silver_orders,
     "fact_sales": sales_fact,
     "distinct_log_entries": event_log,
     "monthly_orders": monthly_orders,
