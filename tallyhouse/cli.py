@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.incremental.backfill import MonthlyFact
-from tallyhouse.incremental.load import apply_load
+from tallyhouse.incremental.load import ChangedSince, apply_load
 from tallyhouse.jobs.branch_orders import clean_branch_orders, land_order_files
 from tallyhouse.jobs.compaction import compact_sales_fact
 from tallyhouse.jobs.gold import GOLD_TABLES, OPTIONAL_TABLES
@@ -61,15 +61,13 @@ def build_parser() -> ArgumentParser:
         return options
 
     options = add("refresh", refresh_lake)
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--extracts", help="folder of Parquet extracts")
-    source.add_argument("--jdbc-url", help="URL of the source database")
-    options.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and more")
+    _add_source_options(options)
     options.add_argument("--run-id", help="repeat it to resume a run that stopped")
     _add_gold_options(options)
 
     options = add("load", load_changes)
-    options.add_argument("--extracts", required=True, help="extracts of the new and changed rows")
+    _add_source_options(options)
+    options.add_argument("--since", type=datetime.fromisoformat, help="skip rows modified earlier")
     _add_gold_options(options)
     _add_range_option(options)
 
@@ -93,6 +91,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _add_source_options(options: ArgumentParser) -> None:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--extracts", help="folder of Parquet extracts")
+    source.add_argument("--jdbc-url", help="URL of the source database")
+    options.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and more")
+
+
 def _add_gold_options(options: ArgumentParser) -> None:
     options.add_argument("--database", help="catalog database in which the views outlive the run")
     options.add_argument(
@@ -131,8 +136,9 @@ def refresh_lake(arguments: Namespace) -> None:
 def load_changes(arguments: Namespace) -> None:
     """Merge new and changed source rows into a refreshed lake and publish the views."""
     lake = _lake(arguments)
+    source = _source(lake.spark, arguments)
     views = apply_load(
-        ExtractFolder(lake.spark, arguments.extracts),
+        ChangedSince(source, arguments.since) if arguments.since else source,
         lake,
         ranges=IdRanges(arguments.range_width),
         gold_tables=arguments.gold,

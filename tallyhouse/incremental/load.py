@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.incremental.order_book import IncrementalFact
 from tallyhouse.incremental.upsert import SilverTable
@@ -20,12 +23,35 @@ from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import ORDER_DETAIL, ORDER_HEADER, Source, TableName
 from tallyhouse.storage.bucketed import DEFAULT_RANGES, IdRanges
 from tallyhouse.storage.lake import Lake
+from tallyhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 ORDER_TABLES = (ORDER_HEADER, ORDER_DETAIL)
 
 
+@dataclass(frozen=True)
+class ChangedSince:
+    """The rows of a source that were modified at or after ``since``. A database filters them.
+
+    Rows without a modification time, and rows that were deleted, show only in a full refresh.
+    """
+
+    source: Source
+    since: datetime
+
+    def tables(self, schemas: Collection[str] | None = None) -> list[TableName]:
+        """The source's tables of the given schemas, or of all."""
+        return self.source.tables(schemas)
+
+    def read(self, name: TableName) -> DataFrame:
+        """The changed rows of a table."""
+        rows, version = self.source.read(name), spec_for(name.table).version
+        if version not in rows.columns:
+            return rows.limit(0)
+        return rows.where(F.col(version) >= self.since.isoformat())
+
+
 def apply_load(
     changes: Source,
     lake: Lake,
@@ -42,9 +68,8 @@ def apply_load(
     a failure, apply the same load again: only bronze, which keeps repeats, shows a difference.
     """
     run_time = run_time or current_time()
-    loads = {name: changes.read(name) for name in changes.tables()}
-    for name, rows in loads.items():
-        _require_stored_columns(rows, lake, name)
+    names = changes.tables()
+    loads = dict(zip(names, map_concurrently(lake.spark, partial(_fetch, changes, lake), names)))
 
     def take(name: TableName) -> None:
         lake.bronze.table(name).append(loads[name])
@@ -61,10 +86,12 @@ def apply_load(
     return publish_views(lake.gold, database)
 
 
-def _require_stored_columns(rows: DataFrame, lake: Lake, name: TableName) -> None:
-    table = lake.bronze.table(name)
+def _fetch(changes: Source, lake: Lake, name: TableName) -> DataFrame:
+    """Read a table's changes just once, so that every layer gets the same rows."""
+    rows, table = changes.read(name), lake.bronze.table(name)
     if not table.exists() or table.read().dtypes != rows.dtypes:
         raise ValueError(f"The lake has no {name} with the columns of this load; refresh it.")
+    return materialize(rows)
 
 
 def _update_silver(

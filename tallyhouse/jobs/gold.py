@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,7 @@ def load_gold(
 
 def _replace_all(lake: Lake, model: SalesModel, names: list[str]) -> list[GoldTable]:
     # Planning every table first finds a missing table or column before anything is replaced.
-    plans = {name: getattr(model, name) for name in names}
+    plans = dict(zip(names, map_concurrently(lake.spark, partial(getattr, model), names)))
 
     def replace(name: str) -> GoldTable:
         rows_written = lake.gold_table(name).replace(plans[name])

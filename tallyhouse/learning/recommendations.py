@@ -30,7 +30,7 @@ def product_recommendations(
     """Offer each known customer products they haven't bought, learned from earlier purchases."""
     model = open_model(spark, data_dir)
     ordered = (
-        model.sales_lines.where(day_of("order_date") < first_unseen_day)
+        model.ordered_products.where(day_of("order_date") < first_unseen_day)
         .select("sales_order_id", "customer_id", "product_id")
         .distinct()
     )
@@ -46,7 +46,7 @@ def recommend(ordered: DataFrame, offers: int) -> DataFrame:
     bought. Best sellers fill any places left, with scores below zero, so offers run out only when
     products do.
     """
-    purchases = ordered.select("customer_id", "product_id").distinct()
+    purchases = materialize(ordered.select("customer_id", "product_id").distinct())
     suggested = lookup(purchases, _rules(ordered), "product_id", how="inner").selectExpr(
         "customer_id", "suggestion AS product_id", "confidence"
     )
@@ -67,7 +67,7 @@ def recommend(ordered: DataFrame, offers: int) -> DataFrame:
 
 
 def _rules(ordered: DataFrame) -> DataFrame:
-    """Each ``suggestion`` of a product. Confidence is a decimal, so that its sums are repeatable."""
+    """Each ``suggestion`` of a product. Confidence is a decimal, so its sums are repeatable."""
     contents = ordered.selectExpr("sales_order_id AS basket", "product_id AS item")
     return (
         frequent_pairs(contents, MIN_SHARED_ORDERS)

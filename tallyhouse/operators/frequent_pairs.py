@@ -15,7 +15,7 @@ BLOCK_SIZE = 256
 def frequent_pairs(
     contents: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Find the frequent pairs in distinct rows of ``basket`` and ``item``.
+    """Find the frequent pairs in a stored table of distinct ``basket`` and ``item`` rows.
 
     Returns ``item_a`` < ``item_b``, the ``baskets`` they share, and all ``baskets_a`` and
     ``baskets_b`` of each item. Three steps keep the work small without losing a pair:
@@ -29,15 +29,12 @@ def frequent_pairs(
     """
     support = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
     frequent = lookup(contents, support, "item", how="semi")
-    long_baskets = (
-        frequent.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {block_size}")
+    long_baskets, any_long = materialize_and_count(
+        contents.groupBy("basket").agg(F.count("*").alias("size")).where(f"size > {block_size}")
     )
-    is_long = F.col("size").isNotNull()
-    members, in_long_baskets = materialize_and_count(
-        lookup(frequent, long_baskets, "basket"), is_long
-    )
-    if in_long_baskets:
-        long_members = members.where(is_long)
+    members = lookup(frequent, long_baskets, "basket")
+    if any_long:
+        long_members = materialize(lookup(frequent, long_baskets, "basket", how="inner"))
         longest_first = [F.desc("size"), "basket"]
         silent = materialize(
             top_per_key(long_members, ["item"], longest_first, min_baskets - 1, "_rank")

@@ -1 +1 @@
-"""What the silver and gold tables hold, as lazy plans. Nothing in this package writes a table."""
+"""What the silver and gold tables hold, as query plans. Nothing in this package writes a table."""

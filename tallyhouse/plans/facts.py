@@ -10,8 +10,9 @@ from tallyhouse.functions.money import or_zero, round_money, sales_measures
 from tallyhouse.operators.combine import lookup
 
 LINE_KEY = ("sales_order_id", "sales_order_detail_id")
+LINE_IDS = (*LINE_KEY, "product_id")
 LINE_TERMS = ("order_qty", "unit_price", "unit_price_discount")
-LINE_COLUMNS = (*LINE_KEY, "product_id", *LINE_TERMS)
+LINE_COLUMNS = (*LINE_IDS, *LINE_TERMS)
 ORDER_PROGRESS = ("order_date", "due_date", "ship_date", "status")
 BILLED_AMOUNTS = ("sub_total", "tax_amt", "freight", "total_due")
 ORDER_FIELDS = ("customer_id", *ORDER_PROGRESS, *BILLED_AMOUNTS)

@@ -10,6 +10,7 @@ Three kinds of model offer the same tables and differ in where they start:
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -63,15 +64,15 @@ class SalesModel(ABC):
         products = self.silver(catalog.PRODUCT, "product_id", "name", *columns)
         return products.withColumnRenamed("name", "product_name")
 
-    @cached_property
-    def lines(self) -> SplitRows:
-        """The clean order lines, whether or not their order is known, split by order."""
-        lines = self.silver(catalog.ORDER_DETAIL, *facts.LINE_COLUMNS)
+    def lines(self, terms: Sequence[str] = facts.LINE_TERMS) -> SplitRows:
+        """The ids and given terms of the clean lines, of known orders or not, split by order."""
+        lines = self.silver(catalog.ORDER_DETAIL, *facts.LINE_IDS, *terms)
         return SplitRows.by_key(lines, "sales_order_id")
 
-    def sales(self, *header_columns: str) -> SplitRows:
+    def sales(self, *header_columns: str, terms: Sequence[str] = facts.LINE_TERMS) -> SplitRows:
         """The ``lines`` of known orders, with the given columns of their header."""
-        return self.lines.join(self.headers("sales_order_id", *header_columns), "sales_order_id")
+        headers = self.headers("sales_order_id", *header_columns)
+        return self.lines(terms).join(headers, "sales_order_id")
 
     @cached_property
     def addresses(self) -> DataFrame:
@@ -139,10 +140,15 @@ class SalesModel(ABC):
         """The rows of ``fact_sales``, with only the customer and the date of their header."""
         return facts.with_sales_fields(self.sales("customer_id", "order_date").rows())
 
+    @cached_property
+    def ordered_products(self) -> DataFrame:
+        """``sales_lines`` for those who need no quantities or amounts."""
+        return facts.with_order_periods(self.sales("customer_id", "order_date", terms=()).rows())
+
     @cached_property
     def order_totals(self) -> DataFrame:
         """The line totals per order id. Only ids of known orders are sure to be among them."""
-        lines = self.lines.transform(facts.with_sales_measures)
+        lines = self.lines().transform(facts.with_sales_measures)
         return lines.transform(facts.line_totals, "sales_order_id").rows()
 
     @cached_property
@@ -189,12 +195,11 @@ class RawModel(SalesModel):
     def silver(self, name: TableName, *columns: str) -> DataFrame:
         return clean_columns(self.raw.read(name), spec_for(name.table), *columns)
 
-    @cached_property
-    def lines(self) -> SplitRows:
+    def lines(self, terms: Sequence[str] = facts.LINE_TERMS) -> SplitRows:
         # Splitting before cleaning lets one shuffle serve deduplication and the join to headers.
         name = catalog.ORDER_DETAIL
         raw = SplitRows.by_key(self.raw.read(name), "SalesOrderID")
-        return raw.transform(clean_columns, spec_for(name.table), *facts.LINE_COLUMNS)
+        return raw.transform(clean_columns, spec_for(name.table), *facts.LINE_IDS, *terms)
 
 
 class SilverModel(SalesModel):
@@ -237,6 +242,10 @@ class GoldModel(SilverModel):
     def sales_lines(self) -> DataFrame:
         return self.fact_sales
 
+    @cached_property
+    def ordered_products(self) -> DataFrame:
+        return self.fact_sales
+
     @cached_property
     def order_totals(self) -> DataFrame:
         return facts.line_totals(self.fact_sales, "sales_order_id")

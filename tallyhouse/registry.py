@@ -76,6 +76,7 @@ JOB_GROUPS = {
         dashboard.sales_by_category,
         dashboard.sales_slice,
         dashboard.sales_cube,
+        dashboard.category_gender_affinity,
         dashboard.sales_by_geography,
         dashboard.sales_by_seller,
         trends.daily_sales_calendar,

@@ -12,6 +12,7 @@ from tallyhouse.functions.text import UNKNOWN, or_unknown
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.plans.dimensions import PLACE_COLUMNS
 from tallyhouse.plans.model import open_model
+from tallyhouse.storage.scratch import materialize
 
 Selection = Mapping[str, Collection[str]]
 
@@ -144,6 +145,41 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.selectExpr(f"{level} AS grouping_level", "*")
 
 
+def category_gender_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers of one gender are more likely than the others to buy from a category.
+
+    ``reach`` is the share of a gender's customers who have bought from the category, and ``lift``
+    compares it with that share among all other customers. A ``z_score`` between -2 and 2 means
+    that chance could explain the gap. Each customer counts once, so no large account can tilt it.
+    """
+    model = open_model(spark, data_dir)
+    customers = model.customers("gender").withColumn("gender", or_unknown("gender"))
+    genders = materialize(customers.groupBy("gender").agg(F.count("*").alias("customers")))
+    everyone = genders.agg(F.sum("customers")).first()[0] or 0
+
+    lines = model.with_category_label(model.ordered_products)
+    bought = lines.select("customer_id", "product_category").distinct()
+    cells = materialize(
+        lookup(bought, customers, "customer_id", how="inner")
+        .groupBy("product_category", "gender")
+        .agg(F.count("*").alias("buyers"))
+    )
+    categories = cells.groupBy("product_category").agg(F.sum("buyers").alias("all_buyers"))
+
+    own, others = F.col("customers"), everyone - F.col("customers")
+    reach = ratio(F.col("buyers"), own)
+    reach_of_others = ratio(F.col("all_buyers") - F.col("buyers"), others)
+    pooled = ratio(F.col("all_buyers"), F.lit(everyone))
+    standard_error = F.sqrt(ratio(pooled * (1 - pooled) * everyone / own, others))
+    return lookup(lookup(cells, categories, "product_category"), genders, "gender").select(
+        *cells.columns,
+        "customers",
+        reach.alias("reach"),
+        ratio(reach, reach_of_others).alias("lift"),
+        ratio(reach - reach_of_others, standard_error).alias("z_score"),
+    )
+
+
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders and net sales in total and per country, state and city."""
     model = open_model(spark, data_dir)

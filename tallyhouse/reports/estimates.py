@@ -24,7 +24,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = open_model(spark, data_dir)
     month = ("product_category", *MONTH)
     monthly = (
-        model.with_category_label(model.sales_lines.where("customer_id IS NOT NULL"))
+        model.with_category_label(model.ordered_products.where("customer_id IS NOT NULL"))
         .groupBy(*month)
         .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("sketch"))
     )
@@ -47,7 +47,9 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each day how many different customers bought in the last 30 and 365 days."""
     model = open_model(spark, data_dir)
     daily = (
-        model.order_sales.where("customer_id IS NOT NULL")
+        model.ordered_products.where("customer_id IS NOT NULL")
+        .select("sales_order_id", "customer_id", "order_date")
+        .distinct()
         .groupBy(day_of("order_date").alias("full_date"))
         .agg(distinct_sketch("customer_id").alias("sketch"))
     )

@@ -38,7 +38,7 @@ def product_catalog_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = open_model(spark, data_dir)
     category = ("product_category_id", "product_category")
-    sold = model.sales_lines.selectExpr("product_id", "TRUE AS sold").distinct()
+    sold = model.ordered_products.selectExpr("product_id", "TRUE AS sold").distinct()
     products = materialize(
         model.dim_product.join(sold, "product_id", "left").select(
             *category, "product_model_id", "list_price", "sold"
@@ -136,7 +136,7 @@ def product_pair_affinity(spark: SparkSession, data_dir: str, min_orders: int =
     Confidence is the share of one product's orders that also hold the other. Lift compares the
     pair's orders with what independent buying would give.
     """
-    lines = open_model(spark, data_dir).sales_lines
+    lines = open_model(spark, data_dir).ordered_products
     contents = materialize(
         lines.selectExpr("sales_order_id AS basket", "product_id AS item").distinct()
     )

@@ -10,11 +10,13 @@ from tallyhouse.functions.money import or_zero, round_money
 from tallyhouse.operators.combine import union_all
 from tallyhouse.operators.series import Series
 from tallyhouse.plans.cleaning import dated_versions
+from tallyhouse.plans.dimensions import date_bounds, date_spine
 from tallyhouse.plans.facts import ORDER_PROGRESS, with_order_periods
 from tallyhouse.plans.model import open_model
 from tallyhouse.plans.summaries import MONTH
 from tallyhouse.sources.catalog import ORDER_HEADER
 from tallyhouse.sources.extracts import open_source
+from tallyhouse.storage.scratch import materialize
 
 REJECTED, CANCELLED = 4, 6
 
@@ -61,17 +63,20 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     when it is placed, when it falls overdue and when it ships. The backlog is the running sum of
     those changes, so no order is repeated for each day that it stays open.
     """
-    model = open_model(spark, data_dir)
-    waits = (
-        model.headers(*ORDER_PROGRESS, "total_due")
-        .where(f"status IS NULL OR status NOT IN ({REJECTED}, {CANCELLED})")
+    counts = f"FILTER (WHERE status IS NULL OR status NOT IN ({REJECTED}, {CANCELLED}))"
+    courses = materialize(
+        open_model(spark, data_dir)
+        .headers(*ORDER_PROGRESS, "total_due")
         .groupBy(
             day_of("order_date").alias("placed"),
             day_of("due_date").alias("due"),
             day_of("ship_date").alias("shipped"),
         )
-        .agg(F.count("*").alias("orders"), F.sum("total_due").alias("value"))
-        .where("shipped IS NULL OR shipped > placed")
+        .agg(F.expr(f"count(*) {counts} AS orders"), F.expr(f"sum(total_due) {counts} AS value"))
+    )
+    calendar = date_spine(date_bounds(courses.selectExpr("placed AS order_date")))
+    waits = (
+        courses.where("shipped IS NULL OR shipped > placed")
         .withColumn("overdue_from", F.expr("IF(due < placed, placed, date_add(due, 1))"))
         .withColumn("late", F.expr("IF(due IS NULL OR shipped <= overdue_from, 0, orders)"))
     )
@@ -83,7 +88,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         ) AS (full_date, orders, late, value)"""
     )
     daily = (
-        union_all([changes, model.dim_date.selectExpr("full_date", "TRUE AS in_calendar")])
+        union_all([changes, calendar.selectExpr("full_date", "TRUE AS in_calendar")])
         .groupBy("full_date")
         .agg(
             *(or_zero(F.sum(name)).alias(name) for name in ("orders", "late", "value")),

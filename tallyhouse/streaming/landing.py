@@ -19,7 +19,7 @@ from tallyhouse.streaming.feeds import start_batches
 
 # UpdatedBy holds a login name, although the column's name contains "date".
 EVENT_SPEC = TableSpec(not_dates=("UpdatedBy",))
-EVENT_MONTH = "event_month"
+EVENT_YEAR = "event_year"
 
 
 def start_order_files(folder: str, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -58,23 +58,23 @@ def start_event_log(entries: DataFrame, lake: Lake, interval: str | None = None)
     """Append each distinct log entry to silver once, however late a copy of it arrives.
 
     A copy has the event time of its original, so a batch is held only against the stored entries
-    of its own event months. The stream keeps the login names that a refresh reads as dates, so
+    of its own event years. The stream keeps the login names that a refresh reads as dates, so
     it does not continue a log that a refresh has written.
     """
     log = lake.silver.table(EVENT_LOG)
-    month = F.expr("coalesce(year(EventDate) * 100 + month(EventDate), 0)")
+    year = F.coalesce(F.year("EventDate"), F.lit(0))
 
     def append(batch: DataFrame, _number: int) -> None:
         new = batch.distinct()
         log.settle()
         if log.exists():
-            months = [value for (value,) in batch.select(month).distinct().collect()]
-            stored = log.read_partitions(EVENT_MONTH, months)
+            years = [value for (value,) in batch.select(year).distinct().collect()]
+            stored = log.read_partitions(EVENT_YEAR, years)
             # Only this way round can Spark broadcast a small batch instead of shuffling the log.
             seen = lookup(stored, new, *batch.columns, how="semi", match_nulls=True)
             new = lookup(new, seen, *batch.columns, how="anti", match_nulls=True)
-        placed = with_layout_column(new, EVENT_MONTH, month)
-        log.append(placed.hint("rebalance", EVENT_MONTH), EVENT_MONTH)
+        placed = with_layout_column(new, EVENT_YEAR, year)
+        log.append(placed.hint("rebalance", EVENT_YEAR), EVENT_YEAR)
 
     cleaned = standardize(entries, EVENT_SPEC)
     return start_batches(cleaned, append, lake.state("event_log"), interval)

@@ -10,11 +10,13 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.money import ratio
 from tallyhouse.operators.rules import any_fails
 from tallyhouse.plans.specs import spec_for
+from tallyhouse.session import setting
 from tallyhouse.sources.catalog import ORDER_DETAIL
 from tallyhouse.storage.lake import Lake
 from tallyhouse.streaming.feeds import start_batches
 
 LINE_QUALITY = "order_line_quality"
+STATE_STORES = 8
 
 # Each count, with the columns whose rules it covers.
 FAILURE_COUNTS = {
@@ -45,6 +47,8 @@ def start_line_quality(lines: DataFrame, lake: Lake, interval: str | None = None
     def store(counts: DataFrame, _number: int) -> None:
         lake.gold_table(LINE_QUALITY).replace(counts)
 
-    return start_batches(
-        daily_failures(lines), store, lake.state(LINE_QUALITY), interval, output_mode="complete"
-    )
+    # A stream keeps one state store per shuffle partition that the session had when it started.
+    with setting(lines.sparkSession, "spark.sql.shuffle.partitions", STATE_STORES):
+        return start_batches(
+            daily_failures(lines), store, lake.state(LINE_QUALITY), interval, output_mode="complete"
+        )

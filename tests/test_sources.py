@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
+from tallyhouse.incremental.load import ChangedSince
 from tallyhouse.jobs.branch_orders import (
     BRANCH_ORDER,
     ORDER_FILE,
@@ -69,6 +70,19 @@ def test_products_can_be_inserted_into_the_database(spark, awkward, database):
     assert database.read(PRODUCT).count() == stored.count() + requests.count()
 
 
+def test_the_database_itself_picks_the_rows_changed_since_a_moment(spark, database, capsys):
+    dated, undated = TableName("dbo", "Dated"), TableName("dbo", "Undated")
+    since = datetime(2024, 7, 1, 6)
+    moments = [(None,), (since - timedelta(microseconds=1),), (since,)]
+    database.append(dated, frame(spark, "ModifiedDate timestamp_ntz", moments))
+    database.append(undated, frame(spark, "note string", [("a",)]))
+    changes = ChangedSince(database, since)
+    assert_rows(changes.read(dated), [(since,)])
+    assert_rows(changes.read(undated), [])
+    changes.read(dated).explain("formatted")
+    assert "*GreaterThanOrEqual(ModifiedDate" in capsys.readouterr().out
+
+
 def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ExtractFolder(spark, str(tmp_path)).tables()
