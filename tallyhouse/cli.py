@@ -78,6 +78,9 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--data", required=True, help="folder of extracts, or a refreshed lake")
     options.add_argument("--lake", help="where the job stores its tables, if it has any")
     options.add_argument("--output", help="new folder for the whole result, as Parquet")
+    options.add_argument(
+        "--parameters", type=json.loads, default={}, help="""JSON, such as '{"count": 20}'"""
+    )
 
     add("branch-orders", load_branch_orders).add_argument("--inbox", required=True)
     add("compact", compact_fact)
@@ -159,11 +162,13 @@ def list_jobs(_arguments: Namespace) -> None:
 def run_job(arguments: Namespace) -> None:
     """Run one job, and show the start of its result or write all of it."""
     job = JOBS[arguments.job]
-    stores_tables = "root" in inspect.signature(job).parameters
-    if arguments.lake and not stores_tables:
+    _spark, _data_dir, *accepted = inspect.signature(job).parameters
+    if arguments.lake and "root" not in accepted:
         raise SystemExit(f"{arguments.job} stores no table; use --output to keep its result.")
-    lake = {"root": arguments.lake} if stores_tables else {}
-    result = job(build_session(), arguments.data, **lake)
+    if not set(arguments.parameters) <= set(accepted):
+        raise SystemExit(f"The parameters of {arguments.job} are {accepted}.")
+    parameters = arguments.parameters | ({"root": arguments.lake} if arguments.lake else {})
+    result = job(build_session(), arguments.data, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -60,7 +60,7 @@ class MonthlyFact:
 
 
 def _lines_of(headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
-    """The raw lines of these orders. Ids rise with time, so their range lets the scan skip files."""
+    """The raw lines of these orders. Ids rise with time, so their range lets a scan skip files."""
     ids = headers.selectExpr("sales_order_id AS SalesOrderID")
     lowest, highest = ids.agg(F.min("SalesOrderID"), F.max("SalesOrderID")).first()
     nearby = raw_lines.where(F.col("SalesOrderID").between(lowest, highest))

@@ -14,6 +14,8 @@ from tallyhouse.storage.scratch import materialize
 
 # A category's own seasonal shape counts as much as the common one once it rests on these units.
 SEASON_PRIOR_UNITS = 20_000
+# A month with more than this many times the usual units is taken for a one-off.
+ONE_OFF_FACTOR = 4
 
 
 def category_demand_forecast(
@@ -33,7 +35,7 @@ def category_demand_forecast(
         .groupBy("product_category", *MONTH)
         .agg(F.sum("order_qty").alias("units"))
     )
-    history = monthly.where(F.col("order_year") < year)
+    history = _without_one_offs(monthly.where(F.col("order_year") < year))
     growth, common_season = _common_pattern(history, range(year - training_years, year))
 
     cell = ["product_category", "order_month"]
@@ -58,6 +60,17 @@ def category_demand_forecast(
     )
 
 
+def _without_one_offs(history: DataFrame) -> DataFrame:
+    """Count a month that a bulk order has blown up as a usual one. A yearly peak is usual."""
+    median = F.percentile_approx("units", 0.5)
+    usual = F.greatest(
+        median.over(Window.partitionBy("product_category")),
+        median.over(Window.partitionBy("product_category", "order_month")),
+    )
+    is_one_off = F.col("units") > ONE_OFF_FACTOR * usual
+    return history.withColumn("units", F.when(is_one_off, usual).otherwise(F.col("units")))
+
+
 def _common_pattern(history: DataFrame, years: range) -> tuple[float, list[float]]:
     """Over all categories: next year's units per training unit, and each month's share."""
     by_year, by_month = dict.fromkeys(years, 0), [0] * 12

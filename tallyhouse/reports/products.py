@@ -21,7 +21,7 @@ CLASS_B_PERCENT = 95
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The best-selling products of each category by net sales, ten unless ``count`` says more."""
+    """The best-selling products of each category by net sales, ten or another ``count``."""
     products = open_model(spark, data_dir).product_sales_summary.withColumn(
         "product_category", or_unknown("product_category")
     )

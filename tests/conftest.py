@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
             f"-Dderby.stream.error.file={folder / 'derby.log'}"
         ),
+        # This lets the many short-lived sessions share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }

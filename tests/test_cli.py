@@ -60,6 +60,14 @@ def test_a_stream_processes_its_inbox_and_stops(spark, sample, tmp_path):
     assert_matches_sql(counts, definition("order_line_quality"), sample)
 
 
+def test_a_job_takes_its_own_parameters_and_no_others(spark, sample, tmp_path):
+    run, report = ["run", "top_products_by_category", "--data", sample], str(tmp_path / "report")
+    main([*run, "--parameters", '{"count": 1}', "--output", report])
+    assert set(pq.read_table(report)["sales_rank"].to_pylist()) == {1}
+    with pytest.raises(SystemExit, match="count"):
+        main([*run, "--parameters", '{"limit": 1}'])
+
+
 def test_a_report_has_no_lake_to_store_tables_in():
     with pytest.raises(SystemExit, match="--output"):
         main(["run", "sales_cube", "--data", "extracts", "--lake", "lake"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date
 from itertools import islice
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -98,20 +99,30 @@ def test_the_demand_forecast_beats_each_categorys_mean(learned, large_sample):
     assert error <= 0.8 * sum(abs(trained[row[0]] / 36 - row.actual_units) for row in result)
 
 
+def tent_forecast(spark, folder: Path, units: dict[tuple[int, int], int]) -> list[float]:
+    """The twelve forecasts for a category that sold these units by year and month."""
+    months = list(enumerate(units))
+    extracts = write_extracts(
+        folder,
+        raw_order_header=[header(n, str(date(*month, 1))) for n, month in months],
+        raw_order_detail=[line(n, 1, quantity=units[month]) for n, month in months],
+        raw_product=[{"ProductID": 1, "Name": "Dome", "ProductCategoryID": 1}],
+        raw_product_category=[{"ProductCategoryID": 1, "Name": "Tents"}],
+    )
+    forecast = category_demand_forecast(spark, extracts)
+    return [row.forecast_units for row in sorted(forecast.collect())]
+
+
 def test_the_demand_forecast_ignores_the_year_it_forecasts(spark, tmp_path):
-    headers = [header(1, "2021-06-01"), header(2, "2023-06-01"), header(3, "2024-02-01")]
-
-    def forecast(later_units: int) -> list[tuple]:
-        folder = write_extracts(
-            tmp_path / str(later_units),
-            raw_order_header=headers,
-            raw_order_detail=[line(1, 1), line(2, 1, quantity=9), line(3, 1, quantity=later_units)],
-            raw_product=[{"ProductID": 1, "Name": "Dome", "ProductCategoryID": 1}],
-            raw_product_category=[{"ProductCategoryID": 1, "Name": "Tents"}],
-        )
-        return sorted(category_demand_forecast(spark, folder).drop("actual_units").collect())
-
-    assert forecast(later_units=1) == forecast(later_units=5_000)
+    past = {(2021, 6): 1, (2023, 6): 9}
+    quiet = tent_forecast(spark, tmp_path / "quiet", {**past, (2024, 2): 1})
+    assert quiet == tent_forecast(spark, tmp_path / "busy", {**past, (2024, 2): 5_000})
+
+
+def test_the_demand_forecast_repeats_a_yearly_peak_but_not_a_bulk_order(spark, tmp_path):
+    season = [10] * 6 + [200] + [10] * 5
+    usual = {(year, n + 1): units for year in (2021, 2022, 2023) for n, units in enumerate(season)}
+    assert tent_forecast(spark, tmp_path, {**usual, (2022, 3): 9_000}) == pytest.approx(season)
 
 
 def test_recommendations_get_more_hits_than_best_sellers(learned, large_sample):
