@@ -41,15 +41,14 @@ def category_demand_forecast(
     cell = ["product_category", "order_month"]
     months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("order_month")
     grid = history.select("product_category").distinct().select("product_category", months)
-    units = monthly.groupBy(*cell).agg(
-        F.expr(f"sum(units) FILTER (WHERE order_year < {year}) AS past_units"),
-        F.expr(f"sum(units) FILTER (WHERE order_year = {year}) AS actual_units"),
-    )
+    past = history.groupBy(*cell).agg(F.sum("units").alias("past_units"))
+    actual = monthly.where(F.col("order_year") == year).selectExpr(*cell, "units AS actual_units")
     category_units = F.sum("past_units").over(Window.partitionBy("product_category"))
     prior_units = SEASON_PRIOR_UNITS * F.element_at(F.lit(common_season), F.col("order_month"))
     season = (F.col("past_units") + prior_units) / (category_units + SEASON_PRIOR_UNITS)
     return (
-        grid.join(units, cell, "left")
+        grid.join(past, cell, "left")
+        .join(actual, cell, "left")
         .fillna(0)
         .select(
             "product_category",

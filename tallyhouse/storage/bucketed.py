@@ -14,6 +14,8 @@ from tallyhouse.storage.table import Table, with_layout_column
 # A load is small if it has at most this many rows, and this share of the ids in its ranges.
 SMALL_LOAD_ROWS = 1_000_000
 SMALL_LOAD_SHARE = 0.1
+# A task may write its rows to this many buckets before their files get too small.
+BUCKETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -102,16 +104,19 @@ class BucketedTable:
         The other rows of the same buckets are copied over without being shuffled.
         """
         self.table.settle()
-        column = self.ranges.column
-        if self._is_laid_out():
-            _, others = scope.split(self._buckets(scope), self.id_column)
-            content = self._placed(rows).hint("rebalance", column).unionByName(self._placed(others))
-            self.table.replace_partitions(content, column, scope.buckets)
-            return
-        if self.table.exists():
+        column, exists = self.ranges.column, self.table.exists()
+        if exists and not self._is_laid_out():
             _, others = scope.split(self.table.read(), self.id_column)
-            rows = others.unionByName(rows)
-        self.table.replace(self._placed(rows).hint("rebalance", column), column)
+            content = self._placed(others.unionByName(rows))
+            self.table.replace(content.hint("rebalance", column), column)
+            return
+        content = self._placed(rows)
+        if scope.ids is not None or len(scope.buckets) > BUCKETS_PER_TASK:
+            content = content.hint("rebalance", column)
+        if scope.ids is not None and exists:
+            _, others = scope.split(self._buckets(scope), self.id_column)
+            content = content.unionByName(self._placed(others))
+        self.table.replace_partitions(content, column, scope.buckets)
 
     def _is_laid_out(self) -> bool:
         return self.table.exists() and self.ranges.column in self.table.stored_schema().names
