@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.compare import names_where
 from tallyhouse.operators.rules import any_fails, not_null
+from tallyhouse.operators.sketches import for_one_sketch
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.specs import TABLE_SPECS, spec_for
 from tallyhouse.session import map_concurrently
@@ -113,7 +114,7 @@ def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys(rows: DataFrame, column: str) -> DataFrame:
     """The values that hold about 1% of a column or more, from one pass without a key shuffle."""
     return (
-        rows.where(F.col(column).isNotNull())
+        for_one_sketch(rows.where(F.col(column).isNotNull()))
         .selectExpr(
             f"approx_top_k({column}, {HOT_KEYS_AT_MOST}, {TRACKED_KEYS}) AS frequent",
             "count(*) AS total_rows",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.combine import union_all
-from tallyhouse.operators.sketches import SKETCH_BITS
+from tallyhouse.operators.sketches import SKETCH_BITS, for_one_sketch
 from tallyhouse.operators.standardize import text_columns
 from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import TableName
@@ -38,7 +38,7 @@ def profile(rows: DataFrame) -> DataFrame:
         struct = FIGURES.format(value=value, text_figures=text_figures, bits=SKETCH_BITS)
         return f"{struct} AS {value}"
 
-    per_column = rows.selectExpr(*map(figures, rows.columns))
+    per_column = for_one_sketch(rows).selectExpr(*map(figures, rows.columns))
     return per_column.unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
 
 

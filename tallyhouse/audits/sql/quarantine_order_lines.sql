@@ -14,7 +14,7 @@ WITH checked AS (
         ORDER BY ModifiedDate DESC NULLS LAST, ProductID, OrderQty, UnitPrice, UnitPriceDiscount
     ) AS place
     FROM checked
-), judged AS (
+), explained AS (
     SELECT * EXCLUDE (fault, place),
            CASE WHEN fault IS NOT NULL THEN fault
                 WHEN place > 1 THEN 'duplicate'
@@ -25,4 +25,4 @@ WITH checked AS (
            END AS reason
     FROM ranked
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM explained WHERE reason IS NOT NULL

@@ -11,6 +11,12 @@ from tallyhouse.operators.combine import union_all
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
+SKETCHING_TASKS = 10_000
+
+
+def for_one_sketch(rows: DataFrame) -> DataFrame:
+    """All rows in a bounded number of tasks, since a single task merges their partial sketches."""
+    return rows.coalesce(SKETCHING_TASKS)
 
 
 def distinct_sketch(value: Column | str) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table, with_layout_column
 
-# A load is small if it has at most this many rows, and this share of the ids in its ranges.
-SMALL_LOAD_ROWS = 1_000_000
-SMALL_LOAD_SHARE = 0.1
+# A load is small if it has at most this many ids, and this share of the ids in its ranges.
+SMALL_LOAD_IDS = 1_000_000
+SMALL_LOAD_SHARE = 0.25
 # A task may write its rows to this many buckets before their files get too small.
 BUCKETS_PER_TASK = 16
 
@@ -41,9 +42,9 @@ class IdRanges:
 
     def scope_of(self, load: DataFrame, id_column: str) -> Scope:
         """What has to be replaced for a load: just its ids if it is small, else their buckets."""
-        sizes = dict(load.groupBy(self.bucket(id_column)).count().collect())
-        small = min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * self.width * len(sizes))
-        ids = load.selectExpr(f"{_known_id(id_column)} AS _id")
+        ids = materialize(load.selectExpr(f"{_known_id(id_column)} AS _id").distinct())
+        sizes = dict(ids.groupBy(self.bucket("_id")).count().collect())
+        small = min(SMALL_LOAD_IDS, SMALL_LOAD_SHARE * self.width * len(sizes))
         return Scope(self, sorted(sizes), ids if sum(sizes.values()) <= small else None)
 
 

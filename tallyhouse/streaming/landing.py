@@ -70,7 +70,7 @@ def start_event_log(entries: DataFrame, lake: Lake, interval: str | None = None)
         if log.exists():
             years = [value for (value,) in batch.select(year).distinct().collect()]
             stored = log.read_partitions(EVENT_YEAR, years)
-            # Only this way round can Spark broadcast a small batch instead of shuffling the log.
+            # With the batch on the right, Spark can broadcast it instead of shuffling the log.
             seen = lookup(stored, new, *batch.columns, how="semi", match_nulls=True)
             new = lookup(new, seen, *batch.columns, how="anti", match_nulls=True)
         placed = with_layout_column(new, EVENT_YEAR, year)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
 from itertools import islice
 from pathlib import Path
 
@@ -13,7 +14,12 @@ import pytest
 
 from tallyhouse.learning.demand import category_demand_forecast
 from tallyhouse.learning.late_shipments import late_shipment_model
-from tallyhouse.learning.recommendations import product_recommendations, recommend
+from tallyhouse.learning.recommendations import (
+    MIN_CONFIDENCE,
+    MIN_SHARED_ORDERS,
+    product_recommendations,
+    recommend,
+)
 from tallyhouse.learning.segments import customer_segments
 from tests.background import started
 from tests.comparison import assert_rows, exact, frame
@@ -174,3 +180,50 @@ def test_a_product_often_ordered_alongside_comes_before_the_best_seller(spark):
     orders = [(1, [10, 11])] * 3 + [(2, [10])] + [(who, [12]) for who in (3, 4, 5)]
     offers = recommend(ordered(spark, orders), offers=2).where("customer_id = 2")
     assert_rows(offers, [(2, 1, 11, 0.75), (2, 2, 12, -1)])
+
+
+def test_offers_are_the_best_of_all_products_scored_one_by_one(spark, lopsided):
+    lines = exact(
+        """SELECT sales_order_id, customer_id, product_id FROM fact_sales
+           JOIN silver_customer ON CustomerID = customer_id
+           JOIN silver_product ON ProductID = product_id
+           WHERE order_date < '2024-07-01'""",
+        lopsided,
+    )
+    orders, buyers = defaultdict(set), defaultdict(set)
+    for order, customer, product in lines:
+        orders[product].add(order)
+        buyers[product].add(customer)
+    ranking = sorted(buyers, key=lambda product: (-len(buyers[product]), product))
+
+    def confidence(bought: int, offered: int) -> Decimal:
+        shared = len(orders[bought] & orders[offered])
+        share = shared / len(orders[bought])
+        is_rule = shared >= MIN_SHARED_ORDERS and share >= MIN_CONFIDENCE
+        return Decimal(f"{share:.6f}" if is_rule else 0)
+
+    expected = []
+    for customer in {customer for _, customer, _ in lines}:
+        owned = [product for product in ranking if customer in buyers[product]]
+        scores = {
+            product: sum(confidence(bought, product) for bought in owned) or -place
+            for place, product in enumerate(ranking, 1)
+            if product not in owned
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
+        expected += [(customer, n, item, float(scores[item])) for n, item in enumerate(best, 1)]
+    assert {score > 0 for *_, score in expected} == {True, False}
+    assert_rows(product_recommendations(spark, lopsided), expected)
+
+
+def test_the_models_score_every_row_of_awkward_tables(spark, awkward):
+    segments = customer_segments(spark, awkward).where("segment BETWEEN 0 AND 4")
+    habits = "SELECT customer_id, recency_days, total_orders, total_sales FROM customer_rfm_scores"
+    assert_rows(segments.drop("segment"), exact(habits, awkward))
+
+    scored = late_shipment_model(spark, awkward).where("late_probability BETWEEN 0 AND 1")
+    new_orders = "SELECT SalesOrderID FROM silver_order_header WHERE OrderDate >= '2024-01-01'"
+    assert_rows(scored.select("sales_order_id"), exact(new_orders, awkward))
+
+    forecasts = [row.forecast_units for row in category_demand_forecast(spark, awkward).collect()]
+    assert forecasts and all(0 <= units < np.inf for units in forecasts)

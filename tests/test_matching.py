@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
+from itertools import combinations
 
-from tallyhouse.matching.persons import customer_fuzzy_match
+from tallyhouse.matching.persons import SHORTEST_FUZZY_NAME, customer_fuzzy_match
 from tests.comparison import assert_rows
 from tests.extracts import write_extracts
 
@@ -66,3 +68,32 @@ def test_accounts_match_on_a_similar_name_together_with_any_shared_contact(spark
             (9, 8, 2, "address", 0.93),
         ],
     )
+
+
+def spellings(row: dict) -> set[str]:
+    name = "".join(filter(str.isalnum, row["FirstName"] + row["LastName"])).lower()
+    gaps = range(len(name)) if len(name) >= SHORTEST_FUZZY_NAME else ()
+    return {name, *(name[:gap] + name[gap + 1 :] for gap in gaps)} - {""}
+
+
+def test_grouping_finds_what_comparing_every_two_accounts_finds(spark, tmp_path):
+    draw, customers = random.Random(5), []
+    for number in range(-20, 130):
+        name = draw.choice(["Marit Holloway", "Inés Okafor", "Al Li", "Bo Fern", " "])
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(name) + 1)
+            name = name[:place] + draw.choice(["", "a", "\t", "É"]) + name[place + 1 :]
+        email = draw.choice([None, *(f"{n}@shop.example" for n in range(12))])
+        phone = draw.choice([None, *(f"555-01{n}" for n in range(25))])
+        customers.append(account(number, name, email, phone))
+
+    persons = {row["CustomerID"]: {row["CustomerID"]} for row in customers}
+    for one, other in combinations(customers, 2):
+        in_touch = any(one[kind] and one[kind] == other[kind] for kind in ("EmailAddress", "Phone"))
+        if in_touch and spellings(one) & spellings(other):
+            merged = persons[one["CustomerID"]] | persons[other["CustomerID"]]
+            persons.update(dict.fromkeys(merged, merged))
+    expected = [(number, min(ids), len(ids)) for number, ids in persons.items() if len(ids) > 1]
+    assert 20 < len(expected) < 130
+    matches = customer_fuzzy_match(spark, write_extracts(tmp_path, raw_customer=customers * 2))
+    assert_rows(matches.select("customer_id", "person_id", "accounts"), expected)

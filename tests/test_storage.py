@@ -140,7 +140,7 @@ def test_compaction_keeps_rows_and_column_order_in_fewer_files(spark, table):
     assert sorted(file.parent.name for file in data_files(table)) == ["year=0", "year=1", "year=2"]
 
 
-@pytest.mark.parametrize(("width", "is_small_load"), [(10, False), (100, True)])
+@pytest.mark.parametrize(("width", "is_small_load"), [(4, False), (10, True), (100, True)])
 def test_changing_some_ids_rewrites_only_their_buckets(spark, table, width, is_small_load):
     bucketed = BucketedTable(table, "id", IdRanges(width, count=4))
     rows = spark.range(-5, 3 * width).withColumn("value", F.lit("old"))
