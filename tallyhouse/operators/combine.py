@@ -31,7 +31,7 @@ def lookup(
     def equal(key: str, alias: str) -> str:
         if match_nulls:
             return f"{quoted(key)} <=> {alias}"
-        if isinstance(rows.schema[key].dataType, IntegralType):
+        if all(isinstance(side.schema[key].dataType, IntegralType) for side in (rows, entries)):
             # Complements are still plain integers, which Spark hashes and sorts fastest.
             return f"~{quoted(key)} = ~{alias}"
         return f"{quoted(key)} <=> {alias} AND {alias} IS NOT NULL"

@@ -28,12 +28,13 @@ def draw():
     return random.Random(11)
 
 
-@pytest.mark.parametrize("key_type", ["long", "string"])
+@pytest.mark.parametrize("key_types", [("long", "long"), ("string",) * 2, ("long", "decimal(19)")])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_returns_what_a_join_returns(spread_out, how, key_type):
+def test_lookup_returns_what_a_join_returns(spread_out, how, key_types):
     rows = frame(spread_out, "key long, n int", [(0, 1), (0, 2), (None, 3), (5, 4), (-(2**63), 5)])
     entries = frame(spread_out, "key long, label string", [(0, "a"), (None, "b"), (-(2**63), None)])
-    rows, entries = (side.withColumn("key", side.key.cast(key_type)) for side in (rows, entries))
+    rows = rows.withColumn("key", rows.key.cast(key_types[0]))
+    entries = entries.withColumn("key", entries.key.cast(key_types[1]))
     assert_same_rows(lookup(rows, entries, "key", how=how), rows.join(entries, "key", how))
 
 
