@@ -26,7 +26,7 @@ def lookup(
 
     A null key matches nothing, unless ``match_nulls`` is set.
     """
-    aliases = {key: f"_entry_{position}" for position, key in enumerate(keys)}
+    aliases = {key: unused_name(f"_entry_{at}", rows, entries) for at, key in enumerate(keys)}
 
     def equal(key: str, alias: str) -> str:
         if match_nulls:
@@ -40,6 +40,14 @@ def lookup(
     return rows.join(entries.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column, like this lower-case one, that none of the frames has."""
+    taken = {column.lower() for rows in frames for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more frames by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -31,17 +31,18 @@ def connected_groups(holders: DataFrame, member: str, keys: Sequence[str]) -> Da
         .drop("highest")
     )
     edges = lookup(holders, lowest, *keys, how="inner").select(F.col(member).alias("high"), "low")
-    stars = _contract_to_stars(edges.where("high > low"))
+    stars = contract_to_stars(edges.where("high > low"))
     sizes = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
     followers = lookup(stars, sizes, "low", how="inner").select("high", "low", "group_size")
     leaders = sizes.select("low", "low", "group_size")
     return followers.union(leaders).toDF(member, "group_id", "group_size")
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
+def contract_to_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges until each node points at the lowest node it is connected to.
 
-    The number of edges never grows, and long chains roughly halve with each pass.
+    Edges go from a ``high`` node to a ``low`` one. Their number never grows, and long chains
+    roughly halve with each pass.
     """
     edges, unsettled = materialize_and_count(edges.distinct())
     while unsettled:
