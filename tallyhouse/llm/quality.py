@@ -20,9 +20,10 @@ FOLDS = 4
 # A long frame learns from itself and forgets the dictionary, so texts are compressed in pieces.
 PIECE_BYTES = 1024
 
-# The length at which a text's own evidence and the share of good texts among the shortest weigh
-# the same.
-SHORT_TEXT_BYTES = 64
+# The difference is normalised by a text's length plus each of these. With both, the calibration
+# learns how much less the same saving means in a short text than in a long one.
+SHORT_TEXT_BYTES, LONG_TEXT_BYTES = 64, 1024
+EVIDENCE_COLUMNS = 4
 
 NEWTON_STEPS, RIDGE = 30, 0.05
 
@@ -52,14 +53,14 @@ def fit_quality_model(
     """
     texts, good = labelled_sample(docs, labels, limit)
     if len(set(good)) < 2:
-        return QualityModel((b"", b""), np.array([0, 0, prior_log_odds(good)]))
+        return QualityModel((b"", b""), np.array([0, 0, 0, prior_log_odds(good)]))
 
     def dictionaries(chosen: np.ndarray) -> tuple[bytes, bytes]:
         classes = (compress(texts, chosen & (good == label)) for label in (0, 1))
         return tuple(_dictionary(list(members), dictionary_bytes) for members in classes)
 
     folds = np.where(good, good.cumsum(), (1 - good).cumsum()) % FOLDS
-    evidence = np.zeros((len(texts), 3))
+    evidence = np.zeros((len(texts), EVIDENCE_COLUMNS))
     for fold in np.unique(folds):
         aside = folds == fold
         evidence[aside] = _evidence(list(compress(texts, aside)), dictionaries(~aside))
@@ -95,7 +96,7 @@ def _dictionary(texts: list[bytes], size: int) -> bytes:
 
 
 def _evidence(texts: list[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
-    """Per text: the percentage that the good dictionary saves over the bad, its shortness, and 1."""
+    """Per text: the two percentages that the good dictionary saves, its shortness, and 1."""
     bad, good = (
         zstandard.ZstdCompressor(
             LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
@@ -103,8 +104,9 @@ def _evidence(texts: list[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
         for dictionary in dictionaries
     )
     saved = [sum(len(bad(piece)) - len(good(piece)) for piece in _pieces(text)) for text in texts]
-    lengths = np.array([len(text) + SHORT_TEXT_BYTES for text in texts])
-    columns = [100 * np.array(saved) / lengths, SHORT_TEXT_BYTES / lengths, np.ones(len(texts))]
+    percent, lengths = 100 * np.array(saved), np.array([len(text) for text in texts])
+    short, long = lengths + SHORT_TEXT_BYTES, lengths + LONG_TEXT_BYTES
+    columns = percent / short, percent / long, SHORT_TEXT_BYTES / short, np.ones(len(texts))
     return np.column_stack(columns)
 
 
