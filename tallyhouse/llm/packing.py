@@ -55,10 +55,15 @@ def pack_documents(
     tokenizer = PerWorker(docs.sparkSession, TextTokenizer, read_vocabulary(tokenizer_file))
     cost, end = partial(attention_cost, model_width=model_width), packed([end_id])
 
+    def encoded(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for chunk in chunks(rows, lambda row: len(row[-1])):
+            partitions, names, texts = zip(*chunk)
+            ended = [ids + end for ids in tokenizer.get().packed_ids(texts)]
+            yield from zip(partitions, names, ended)
+
     def pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
-        encode, made = tokenizer.get().packed_ids, 0
-        encoded = ((partition, name, encode(text) + end) for partition, name, text in rows)
-        for pool in chunks(encoded, lambda row: len(row[-1]), pool_tokens * ID_BYTES):
+        made = 0
+        for pool in chunks(encoded(rows), lambda row: len(row[-1]), pool_tokens * ID_BYTES):
             lengths = [len(ids) // ID_BYTES for *_, ids in pool]
             for sequence, offset, at, start, length in sorted(balance(lengths, capacity, cost)):
                 partition, name, ids = pool[at]

@@ -7,14 +7,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import pairwise
 from pathlib import Path
+from string import punctuation
 from struct import pack
+from unicodedata import normalize
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 650_000
-SPACING_PROBE = "It's  a\ttest ,\n\n12 34 o k"
+REMEMBERED_WORDS = 1_000_000
+WORDS_PER_LINE = 100
+PUNCTUATION = punctuation.encode()
+
+# A tokenizer that reads these alike ignores case and spacing, and ends a word at its last letter.
+PROBES = (b"It's  a\tTEST, isn't it?!\n\n12 34 o k.", b"it's a test , isn't it ?! 12 34 o k .")
 
 
 def read_vocabulary(file: str) -> str:
@@ -25,8 +35,8 @@ def read_vocabulary(file: str) -> str:
 class TextTokenizer:
     """A tokenizer of the ``tokenizers`` package that treats special tokens as ordinary text.
 
-    If it drops white space, a word's ids don't depend on its neighbours, and those of a bounded
-    number of words are remembered.
+    If it marks word ends and ignores case and spacing, a word's ids don't depend on its neighbours.
+    Each distinct word is then tokenized once, and a bounded number of them are remembered.
     """
 
     def __init__(self, definition: str):
@@ -36,21 +46,59 @@ class TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
-        probe = SPACING_PROBE.encode()
-        self._by_word = self._encode([probe]) == [b"".join(self._encode(probe.split()))]
+        mark = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = bool(mark) and len(set(self._encode_each(PROBES))) == 1
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[at for token, at in vocabulary.items() if token.endswith(mark)]] = True
 
-    def packed_ids(self, text: bytes) -> bytes:
-        """The ids of the whole text."""
+    def packed_ids(self, texts: Sequence[bytes]) -> list[bytes]:
+        """The ids of each whole text."""
         if not self._by_word:
-            return self._encode([text])[0]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = text.split()
-        new = list(set(words).difference(self._known))
-        self._known.update(zip(new, self._encode(new)))
-        return b"".join(map(self._known.__getitem__, words))
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
+            return self._encode_each(texts)
+        strings = pa.array(texts, pa.large_binary()).view(pa.large_string())
+        split = pc.ascii_split_whitespace(strings)
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        ids = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        per_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words. Letters and the punctuation after them are learnt apart."""
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        found, parts, plain, other = list(map(known.get, words)), {}, set(), set()
+        for at in [at for at, ids in enumerate(found) if ids is None]:
+            stem = words[at].rstrip(PUNCTUATION)
+            if stem.isalpha() or normalize("NFC", stem.decode(errors="replace")).lower().isalpha():
+                plain.add(stem := stem.lower())
+            else:
+                other.add(stem := words[at])
+            other.add(tail := words[at][len(stem) :])
+            parts[at] = stem, tail
+        for units, encode in ((plain, self._encode_plain), (other, self._encode_each)):
+            new = list(units.difference(known))
+            known.update(zip(new, encode(new)))
+        for at, (stem, tail) in parts.items():
+            found[at] = known[words[at]] = known[stem] + known[tail]
+        return found
+
+    def _encode_plain(self, words: list[bytes]) -> list[bytes]:
+        """Tokenize words of letters a line at a time, and part them again at the marked ends."""
+        starts = range(0, len(words), WORDS_PER_LINE)
+        lines = [b" ".join(words[start : start + WORDS_PER_LINE]) for start in starts]
+        encoded = []
+        for line, ids in zip(lines, self._encode_each(lines)):
+            ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) * ID_BYTES + ID_BYTES
+            if len(ends) == line.count(b" ") + 1:
+                encoded += [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            else:
+                encoded += self._encode_each(line.split())
+        return encoded
+
+    def _encode_each(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [packed(encoding.ids) for encoding in encodings]

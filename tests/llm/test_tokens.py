@@ -88,10 +88,13 @@ def test_the_round_trip_query(spark, sample, whole):
 
 @pytest.mark.parametrize("file", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(file):
-    texts = [text or "" for _, text in ROWS] * 2
-    tokenizer = TextTokenizer(read_vocabulary(file))
-    found = [tokenizer.packed_ids(text.encode()) for text in texts]
-    assert found == list(map(packed, tokenized(texts, file)))
+    draw = random.Random(5)
+    texts = [text or "" for _, text in ROWS]
+    texts += ["".join(draw.choices([*FRAGMENTS, "İ", "J", "\u030c"], k=12)) for _ in range(5000)]
+    tokenizer, expected = TextTokenizer(read_vocabulary(file)), tokenized(texts, file)
+    for _ in range(2):
+        found = tokenizer.packed_ids([text.encode() for text in texts])
+        assert found == list(map(packed, expected))
 
 
 @given(st.lists(st.integers(1, 40), max_size=30))
