@@ -124,7 +124,7 @@ def _chain(
 
 
 def _matches_by_pair(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int, int, list[Match]]]:
-    """Merge seeds that overlap on a diagonal. Pairs with under ``least`` words in all are skipped."""
+    """Merge seeds that overlap on a diagonal, for the pairs that share ``least`` words or more."""
     names = batch["doc_id"].take(pc.list_parent_indices(batch["seeds"]))
     seeds = np.array([column.to_numpy() for column in (names, *batch["seeds"].flatten().flatten())])
     seeds[3] -= seeds[2]
@@ -163,7 +163,8 @@ def _align(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for name, first, _, source_id, source_first, _, matches, text_hash, *words in rows_of([batch]):
+        for row in rows_of([batch]):
+            name, first, _, source_id, source_first, _, matches, text_hash, *words = row
             text, source = (np.frombuffer(side, "<u4").tolist() for side in words)
             chain = np.frombuffer(matches, "<i4").reshape(-1, 3).tolist()
             for found in align(text, source, chain, settings.min_identity):

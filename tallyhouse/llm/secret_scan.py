@@ -34,7 +34,9 @@ CONTEXT_CHARACTERS = 40
 REDACTED = "[SECRET]"
 
 # Words that announce a credential, and words that announce something that only looks like one.
-SECRET_WORDS = "password|passwd|pwd|passphrase|secret|token|key|auth|authorization|bearer|credentials?"
+SECRET_WORDS = (
+    "password|passwd|pwd|passphrase|secret|token|key|auth|authorization|bearer|credentials?"
+)
 HARMLESS_WORDS = (
     "commit|revision|sha[0-9]*|md5|checksum|digest|hash|etag|integrity|uuid|guid|id|version|public"
 )
@@ -52,12 +54,12 @@ SAMPLE_PATH = rf"{SAMPLE_WORDS}|docs?/|readme|\.md$|lock"
 # Words of which names and placeholders are commonly made.
 DICTIONARY = f"""
     access account admin api application auth base buffer build cache change class client config
-    connection content context create data default delete dev disabled enabled enter env environ error
-    factory false file format get handler here host http index input insert item key length list local
-    login manager max message model name new none null number object optional output pass password
-    path port private provider read redacted replace request required response result secret server
-    service session set string system text time timeout todo token true type undefined update user
-    value word write xxx your {SAMPLE_WORDS.replace("|", " ")}
+    connection content context create data default delete dev disabled enabled enter env environ
+    error factory false file format get handler here host http index input insert item key length
+    list local login manager max message model name new none null number object optional output
+    pass password path port private provider read redacted replace request required response
+    result secret server service session set string system text time timeout todo token true type
+    undefined update user value word write xxx your {SAMPLE_WORDS.replace("|", " ")}
 """.split()
 
 TREE_TEST = re.compile(r"If \(feature (\d+) <= (\S+)\)")
@@ -83,7 +85,8 @@ def fit_secret_forest(
     A finding has its ``value``, the text ``before`` and ``after`` it, its ``path``, and
     ``is_secret``. Null texts count as empty. Without any labels, every candidate is a secret.
     """
-    parts = [F.coalesce(name, F.lit("")).alias(name) for name in ("value", "before", "after", "path")]
+    fields = ("value", "before", "after", "path")
+    parts = [F.coalesce(name, F.lit("")).alias(name) for name in fields]
     sample = (
         findings.where("is_secret IS NOT NULL")
         .select(F.struct(*parts).alias("finding"), F.col("is_secret").cast("double").alias("label"))
@@ -139,7 +142,8 @@ def features(finding: Column) -> Column:
     """What the forest knows about a struct of ``value``, ``before``, ``after`` and ``path``."""
     value, path = finding["value"], F.lower(finding["path"])
     length = F.greatest(F.length(value), F.lit(1))
-    kinds = F.translate(value, ascii_lowercase + ascii_uppercase + digits, "a" * 26 + "A" * 26 + "0" * 10)
+    alphabet = ascii_lowercase + ascii_uppercase + digits
+    kinds = F.translate(value, alphabet, "a" * 26 + "A" * 26 + "0" * 10)
     before = F.lower(F.regexp_replace(finding["before"], "(?<=[a-z])(?=[A-Z])", "_"))
     after = F.lower(finding["after"])
 

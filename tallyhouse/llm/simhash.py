@@ -109,7 +109,8 @@ def _segments(max_distance: int) -> list[range]:
 def _with_signatures(prints: DataFrame, max_distance: int) -> DataFrame:
     """One row per bit: the bit's segment without it, followed by six bits that say which it is."""
     variants = [
-        f"(shiftright(fingerprint, {bits.start}) & {2 ** len(bits) - 1 - 2**place}L) * {BITS} + {bit}"
+        f"(shiftright(fingerprint, {bits.start}) & {2 ** len(bits) - 1 - 2**place}L) * {BITS}"
+        f" + {bit}"
         for bits in _segments(max_distance)
         for place, bit in enumerate(bits)
     ]

@@ -58,7 +58,9 @@ LOOK_ALIKES = (
     '<name><is>"|<digits 1 4>.<digits 1 2>.<digits 2 3>|"',
 )
 LISTS = {
-    "key": "password PASSWORD db_password passwd token auth_token secret clientSecret api_key apiKey",
+    "key": (
+        "password PASSWORD db_password passwd token auth_token secret clientSecret api_key apiKey"
+    ),
     "digest": "commit revision sha256 sha1 md5 checksum etag integrity request_id uuid",
     "name": "name host user version build port title value region",
     "issuer": "ghp_ gho_ glpat- xoxb- sk_live_ sk- AIza",
@@ -69,8 +71,8 @@ LISTS = {
     "term": "user config client request handler value access secret key token manager get session",
     "mark": "! # $ % * _ -",
     "syllable": (
-        "a an ble ca che de do e ea ed en er es gen ha heit in ing is la le lich ly men mi ne nd on "
-        "or ou pre que ra re ro sch sh st ta te ter th tion to un ung ver"
+        "a an ble ca che de do e ea ed en er es gen ha heit in ing is la le lich ly men mi ne nd "
+        "on or ou pre que ra re ro sch sh st ta te ter th tion to un ung ver"
     ),
     "path": "app/main.py web/index.js notes.txt crawl forum/thread",
     "settings_path": ".env config/prod.yaml deploy/secrets.tf app/settings.py",

@@ -17,7 +17,7 @@ from tallyhouse.llm.steps import stored
 class SampleLimit:
     """How much of each of the two classes a classifier learns from, at most.
 
-    Texts are taken whole. One of over ``text_bytes`` is passed over, or it would crowd out the rest.
+    Texts are taken whole. One of over ``text_bytes`` is passed over, lest it crowd out the rest.
     """
 
     texts: int = 4000

@@ -67,7 +67,7 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def assert_columns_untouched(before: DataFrame, after: DataFrame) -> None:
     """The columns are the same, and the extra ones hold what ``with_clashes`` put there."""
     assert after.dtypes == before.dtypes
-    assert {tuple(row) for row in after.select(*CLASHING_NAMES).collect()} <= {tuple(CLASHING_NAMES)}
+    assert set(map(tuple, after.select(*CLASHING_NAMES).collect())) <= {tuple(CLASHING_NAMES)}
 
 
 def components(nodes, links) -> dict:

@@ -65,8 +65,9 @@ def test_the_first_chain_is_the_best_and_all_ascend(matches):
 @settings(deadline=None)
 @given(st.lists(LETTERS, min_size=6, max_size=6))
 def test_an_alignment_keeps_its_matches_and_its_identity(parts):
-    text, source = ("X" * 20).join(parts[:3]), ("X" * 20).join(parts[3:])
-    chain = [Match(find(text, "X" * 20), find(source, "X" * 20), 20) for find in (str.find, str.rfind)]
+    run = "X" * 20
+    text, source = run.join(parts[:3]), run.join(parts[3:])
+    chain = [Match(find(text, run), find(source, run), 20) for find in (str.find, str.rfind)]
     passages = list(align(text, source, chain, 0.8))
     for start, end, source_start, source_end, edits in passages:
         assert edit_distance(text[start:end], source[source_start:source_end]) <= edits
@@ -81,17 +82,18 @@ def test_exact_repeats_match_brute_force(spread_out):
     texts = {name: prose(draw.randint(0, 150), name) for name in range(150)}
     for name in range(20, 150):
         passage = shared[2] if name % 3 == 0 else draw.choice(shared)
-        texts[name] = f"{texts[name]} before{name} {passage} after{name} {prose(name % 7, 900 + name)}"
+        texts[name] += f" before{name} {passage} after{name} {prose(name % 7, 900 + name)}"
     # Earlier documents hold every phrase of one passage, but none of them holds all of it.
     for name in range(8):
-        texts[name] += " " + " ".join(shared[4].split()[5 * name :][:25]) + " " + prose(50, 700 + name)
+        texts[name] += f" {' '.join(shared[4].split()[5 * name :][:25])} {prose(50, 700 + name)}"
     found = find_repeated_passages(documents(spread_out, texts.items()).repartition(3)).collect()
     assert covered(found) == exactly_repeated(texts)
 
 
 def test_every_exact_repeat_of_the_sample_is_found_and_every_passage_is_true(spark, sample):
     docs = queries.read_table(spark, sample, "documents")
-    texts, found = dict(docs.select("doc_id", "text").collect()), find_repeated_passages(docs).collect()
+    texts = dict(docs.select("doc_id", "text").collect())
+    found = find_repeated_passages(docs).collect()
     assert covered(found) >= exactly_repeated(texts) > set()
     for row in found:
         own = texts[row.doc_id].encode().lower().split()[row.start : row.end]
