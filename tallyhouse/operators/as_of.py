@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.series import Series
+from tallyhouse.storage.scratch import materialize
 
 PAGE_SIZE = 64
 
@@ -42,8 +43,9 @@ def _levels_from_top(
     versions: Series, key: str, payload: list[str], page_size: int
 ) -> list[DataFrame]:
     """Pages by key and number. An entry's slot is the number of its page one level down."""
-    longest = versions.rows().groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    entries = versions.with_position("_slot").rows().withColumn("_slot", F.col("_slot") - 1)
+    numbered = materialize(versions.with_position("_slot").rows())
+    longest = numbered.agg(F.max("_slot")).first()[0] or 0
+    entries = numbered.withColumn("_slot", F.col("_slot") - 1)
     levels: list[DataFrame] = []
     while not levels or page_size ** len(levels) < longest:
         pages = entries.groupBy(key, F.expr(f"_slot div {page_size}").alias("_page")).agg(

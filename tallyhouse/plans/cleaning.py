@@ -38,8 +38,9 @@ def narrowed(rows: DataFrame, spec: TableSpec, needed: Collection[str]) -> DataF
     Every column takes part in breaking ties, which keeps Spark from pruning any. But ties are
     broken in column order, so the columns after the last needed one can go before the shuffle.
     """
-    last = max(map(rows.columns.index, needed))
-    return rows.drop(*set(rows.columns[last + 1 :]) - {*spec.key, spec.version})
+    always = {*spec.key, spec.version}
+    last = max(map(rows.columns.index, set(needed) - always), default=-1)
+    return rows.drop(*set(rows.columns[last + 1 :]) - always)
 
 
 def valid_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
