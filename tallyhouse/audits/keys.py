@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.compare import names_where
-from tallyhouse.operators.rules import any_fails, not_null
+from tallyhouse.operators.rules import any_fails
 from tallyhouse.operators.sketches import for_one_sketch
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.specs import TABLE_SPECS, spec_for
@@ -48,34 +48,52 @@ def key_outcomes(source: Source, name: TableName) -> DataFrame:
     return rows.groupBy(*spec.key).agg(F.bool_or(~any_fails(spec.rules)).alias("accepted"))
 
 
-def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Count the rows with a null in their key, and the surplus rows of all other keys."""
-    incomplete = any_fails(map(not_null, key))
-    totals = rows.groupBy(*key).count().agg(
-        F.sum(F.when(incomplete, F.col("count"))).alias("null_key"),
-        F.sum(F.when(~incomplete, F.col("count") - 1)).alias("duplicate_key"),
+def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count null, duplicate and dangling keys in the raw sales tables.
+
+    Each table is read once. One shuffle then brings together, for every key value, the rows that
+    have it and the rows of each foreign key that point to it.
+    """
+    source = open_source(spark, data_dir)
+    mentions = union_all(map_concurrently(spark, partial(_key_mentions, source), TABLE_SPECS))
+    per_value = mentions.groupBy("owner", "first_id", "second_id", "complete").agg(
+        F.expr("count_if(link IS NULL) AS holders"),
+        *(F.expr(f"count_if(link = {link}) AS uses_{link}") for link in range(len(FOREIGN_KEYS))),
+    )
+    checks = []
+    for table in TABLE_SPECS:
+        checks.append((table, "null_key", table, "NOT complete", "holders"))
+        checks.append((table, "duplicate_key", table, "complete AND holders > 1", "holders - 1"))
+    for link, (table, name, parent) in enumerate(FOREIGN_KEYS):
+        checks.append((table, f"orphan_{name}", parent, "complete AND holders = 0", f"uses_{link}"))
+    figures = ", ".join(
+        f"'{table}', '{check}', sum(IF(owner = {_number(owner)} AND {condition}, {rows}, 0))"
+        for table, check, owner, condition, rows in checks
     )
-    return totals.unpivot([], None, "check_name", "violations")
+    report = f"stack({len(checks)}, {figures}) AS (table_name, check_name, violations)"
+    return per_value.selectExpr(report).fillna({"violations": 0})
 
 
-def orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Count the rows whose non-null ``column`` occurs in no row of ``parent``."""
-    uses = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return uses.join(parent.select(column).distinct(), column, "anti").select(
-        F.lit(f"orphan_{column}").alias("check_name"), F.sum("count").alias("violations")
-    )
+def _key_mentions(source: Source, table: str) -> DataFrame:
+    """Each row's own key, and its value for each ``link`` to the key of another ``owner``."""
 
+    def mention(owner: str, link: int | str, *columns: str) -> str:
+        complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        first, second, *_ = *columns, "0"
+        return f"{_number(owner)}, int({link}), bigint({first}), bigint({second}), {complete}"
 
-def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, duplicate and dangling keys in the raw sales tables."""
-    source = open_source(spark, data_dir)
-    names = [TableName(SALES_SCHEMA, table) for table in TABLE_SPECS]
-    raw = dict(zip(TABLE_SPECS, map_concurrently(spark, source.read, names)))
-    checks = [(table, key_violations(raw[table], spec.key)) for table, spec in TABLE_SPECS.items()]
-    for table, column, parent in FOREIGN_KEYS:
-        checks.append((table, orphans(raw[table], column, raw[parent])))
-    named = (check.select(F.lit(table).alias("table_name"), "*") for table, check in checks)
-    return union_all(named).fillna({"violations": 0})
+    mentions = [mention(table, "NULL", *TABLE_SPECS[table].key)] + [
+        mention(parent, link, column)
+        for link, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        if child == table
+    ]
+    columns = "owner, link, first_id, second_id, complete"
+    rows = source.read(TableName(SALES_SCHEMA, table))
+    return rows.selectExpr(f"stack({len(mentions)}, {', '.join(mentions)}) AS ({columns})")
+
+
+def _number(table: str) -> int:
+    return list(TABLE_SPECS).index(table)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,19 +26,21 @@ from tallyhouse.plans.specs import spec_for
 from tallyhouse.sources.catalog import CUSTOMER
 from tallyhouse.storage.scratch import materialize
 
-# In a shorter name one letter is too much of the whole, so such names must be equal.
-SHORTEST_FUZZY_NAME = 6
-
 CONTACT = ("kind", "value")
 MATCH_KEY = (*CONTACT, "spelling")
 
 
-def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_fuzzy_match(
+    spark: SparkSession, data_dir: str, shortest_fuzzy_name: int = 6
+) -> DataFrame:
     """Find accounts that are probably one person despite misspelt names and changed details.
 
     There is one row per account that matches another. ``person_id`` is the lowest id among the
     person's ``accounts``, ``matched_on`` the kinds of contact detail that tie this account to the
     others, and ``name_similarity`` compares its name with that of the ``person_id`` account.
+
+    No letter is removed from a full name with fewer letters than ``shortest_fuzzy_name``, where
+    one would be too much of the whole. With 0, any name may be misspelt.
     """
     model = open_model(spark, data_dir)
     accounts = materialize(
@@ -48,7 +50,8 @@ def customer_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     contacts = _shared(_contact_history(model), CONTACT)
     spelled = lookup(contacts, accounts.where("name <> ''"), "customer_id", how="inner")
-    matches = materialize(_shared(materialize(_spellings(spelled)), MATCH_KEY))
+    spellings = materialize(_spellings(spelled, shortest_fuzzy_name))
+    matches = materialize(_shared(spellings, MATCH_KEY))
 
     reasons = matches.groupBy("customer_id").agg(
         F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("matched_on")
@@ -88,9 +91,9 @@ def _shared(holders: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return lookup(holders, keys, *key, how="semi")
 
 
-def _spellings(contacts: DataFrame) -> DataFrame:
+def _spellings(contacts: DataFrame, shortest_fuzzy_name: int) -> DataFrame:
     """Repeat each contact for the account's name, and for the name without each of its letters."""
-    last_gap = f"IF(length(name) < {SHORTEST_FUZZY_NAME}, 0, length(name))"
+    last_gap = f"IF(length(name) < {shortest_fuzzy_name:d}, 0, length(name))"
     return contacts.selectExpr("*", f"explode(sequence(0, {last_gap})) AS gap").selectExpr(
         "customer_id",
         *CONTACT,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total_money
@@ -51,24 +51,25 @@ def customer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("attribute", or_unknown("value").alias("attribute_value"))
         .agg(F.count("*").alias("customers"))
     )
-    one_per_attribute = counts.groupBy("attribute").agg(F.sum("customers").alias("everyone"))
-    return counts.join(F.broadcast(one_per_attribute), "attribute").select(
-        *counts.columns, ratio(F.col("customers"), F.col("everyone")).alias("share")
-    )
+    everyone = F.sum("customers").over(Window.partitionBy("attribute"))
+    return counts.withColumn("share", ratio(F.col("customers"), everyone))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold, orders, units and net sales per category name."""
     model = open_model(spark, data_dir)
-    return (
+    ids = ("product_id", "sales_order_id")
+    members = (
         model.with_category_label(model.sales_lines)
-        .groupBy("product_category")
-        .agg(
-            F.count_distinct("product_id").alias("products_sold"),
-            F.count_distinct("sales_order_id").alias("order_count"),
-            F.sum("order_qty").alias("units_sold"),
-            total_money("net_sales_amount").alias("net_sales"),
-        )
+        .groupingSets([["product_category", name] for name in ids], "product_category", *ids)
+        .agg(*_amounts())
+    )
+    is_product = F.col("product_id").isNotNull()
+    return members.groupBy("product_category").agg(
+        F.count("product_id").alias("products_sold"),
+        F.count("sales_order_id").alias("order_count"),
+        F.sum(F.when(is_product, F.col("order_qty"))).alias("units_sold"),
+        total_money(F.when(is_product, F.col("net_sales_amount"))).alias("net_sales"),
     )
 
 
@@ -88,14 +89,22 @@ def sales_slice(
     categories = model.product_labels.select("product_id", "product_category")
     lines = _selected(model.sales_lines, categories, "product_id", selection)
     lines = _selected(lines, model.customers("title", "gender"), "customer_id", selection)
-    return lines.groupBy(*by).agg(
-        F.count_distinct("sales_order_id").alias("order_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+    per_order = lines.groupBy("sales_order_id", "customer_id", *by).agg(*_amounts())
+    orders = F.count("*").alias("orders")
+    per_customer = per_order.groupBy("customer_id", *by).agg(orders, *_amounts())
+    return per_customer.groupBy(*by).agg(
+        or_zero(F.sum("orders")).alias("order_count"),
+        F.count("customer_id").alias("customer_count"),
         F.sum("order_qty").alias("units_sold"),
         total_money("net_sales_amount").alias("net_sales"),
     )
 
 
+def _amounts() -> list[Column]:
+    """Units and exact net sales, under names that let the next step add them up again."""
+    return [F.sum(name).alias(name) for name in ("order_qty", "net_sales_amount")]
+
+
 def _selected(lines: DataFrame, dimension: DataFrame, key: str, selection: Selection) -> DataFrame:
     """Label the lines from a dimension and keep those whose labels are selected."""
     labels = {name: or_unknown(name) for name in dimension.columns if name != key}
@@ -119,8 +128,7 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     subtotals come from the finished cells.
     """
     model = open_model(spark, data_dir)
-    amounts = [F.sum(name).alias(name) for name in ("order_qty", "net_sales_amount")]
-    order = ["sales_order_id", "customer_id"]
+    amounts, order = _amounts(), ["sales_order_id", "customer_id"]
     per_customer = (
         model.with_category_label(model.sales_lines)
         .groupingSets([[*order, "product_category"], order], *order, "product_category")
@@ -151,6 +159,7 @@ def category_gender_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reach`` is the share of a gender's customers who have bought from the category, and ``lift``
     compares it with that share among all other customers. A ``z_score`` between -2 and 2 means
     that chance could explain the gap. Each customer counts once, so no large account can tilt it.
+    Every category with a known buyer has a row for every gender, even if none of it has bought.
     """
     model = open_model(spark, data_dir)
     customers = model.customers("gender").withColumn("gender", or_unknown("gender"))
@@ -164,14 +173,19 @@ def category_gender_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_category", "gender")
         .agg(F.count("*").alias("buyers"))
     )
-    categories = cells.groupBy("product_category").agg(F.sum("buyers").alias("all_buyers"))
+    grid = (
+        cells.groupBy("product_category")
+        .agg(F.sum("buyers").alias("all_buyers"))
+        .select("*", F.inline(genders.agg(F.collect_list(F.struct("*"))).scalar()))
+    )
+    completed = grid.join(cells, ["product_category", "gender"], "left").fillna({"buyers": 0})
 
     own, others = F.col("customers"), everyone - F.col("customers")
     reach = ratio(F.col("buyers"), own)
     reach_of_others = ratio(F.col("all_buyers") - F.col("buyers"), others)
     pooled = ratio(F.col("all_buyers"), F.lit(everyone))
     standard_error = F.sqrt(ratio(pooled * (1 - pooled) * everyone / own, others))
-    return lookup(lookup(cells, categories, "product_category"), genders, "gender").select(
+    return completed.select(
         *cells.columns,
         "customers",
         reach.alias("reach"),

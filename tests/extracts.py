@@ -206,6 +206,11 @@ def _value(draw: random.Random, name: str, kind: pa.DataType):
     return draw.choice([True, False] if kind == pa.bool_() else [b"", b"\x00", b"\x7f", b"\xff"])
 
 
+def customer(number: int, **changes) -> dict:
+    """A valid raw customer."""
+    return {"CustomerID": number, "FirstName": "A", "LastName": "B", **changes}
+
+
 def header(order: int, day: str, customer: int | None = 1, **changes) -> dict:
     """A valid raw order header."""
     amounts = dict.fromkeys(["SubTotal", "TaxAmt", "Freight", "TotalDue"], Decimal(0))

@@ -6,7 +6,7 @@ import random
 from datetime import datetime
 from itertools import combinations
 
-from tallyhouse.matching.persons import SHORTEST_FUZZY_NAME, customer_fuzzy_match
+from tallyhouse.matching.persons import customer_fuzzy_match
 from tests.comparison import assert_rows
 from tests.extracts import write_extracts
 
@@ -72,7 +72,7 @@ def test_accounts_match_on_a_similar_name_together_with_any_shared_contact(spark
 
 def spellings(row: dict) -> set[str]:
     name = "".join(filter(str.isalnum, row["FirstName"] + row["LastName"])).lower()
-    gaps = range(len(name)) if len(name) >= SHORTEST_FUZZY_NAME else ()
+    gaps = range(len(name)) if len(name) >= 6 else ()
     return {name, *(name[:gap] + name[gap + 1 :] for gap in gaps)} - {""}
 
 
