@@ -15,16 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.incremental.backfill import MonthlyFact
 from tallyhouse.incremental.load import ChangedSince, apply_load
 from tallyhouse.jobs.branch_orders import clean_branch_orders, land_order_files
-from tallyhouse.jobs.compaction import compact_sales_fact
+from tallyhouse.jobs.compaction import compact_sales_fact, fold_all_corrections
 from tallyhouse.jobs.gold import GOLD_TABLES, OPTIONAL_TABLES
 from tallyhouse.jobs.refresh import refresh
-from tallyhouse.plans.model import SilverModel
+from tallyhouse.jobs.settings import load_settings
 from tallyhouse.registry import JOB_GROUPS, JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import EVENT_LOG, ORDER_DETAIL, ORDER_HEADER, Source, TableName
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.extracts import ExtractFolder
-from tallyhouse.storage.bucketed import DEFAULT_RANGES, IdRanges
+from tallyhouse.storage.keyed import DEFAULT_RANGES, IdRanges
 from tallyhouse.storage.lake import Lake
 from tallyhouse.streaming import landing, orders, quality, summaries
 from tallyhouse.streaming.feeds import read_feed
@@ -64,12 +64,20 @@ def build_parser() -> ArgumentParser:
     options = add("refresh", refresh_lake)
     _add_source_options(options)
     options.add_argument("--run-id", help="repeat it to resume a run that stopped")
-    _add_gold_options(options)
+    options.add_argument(
+        "--gold",
+        nargs="+",
+        default=GOLD_TABLES,
+        choices=GOLD_TABLES + OPTIONAL_TABLES,
+        metavar="TABLE",
+        help="gold tables to build, of %(choices)s",
+    )
+    _add_database_option(options)
 
     options = add("load", load_changes)
     _add_source_options(options)
     options.add_argument("--since", type=datetime.fromisoformat, help="skip rows modified earlier")
-    _add_gold_options(options)
+    _add_database_option(options)
     _add_range_option(options)
 
     add("jobs", list_jobs, lake=False)
@@ -91,6 +99,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("stream", choices=STREAMS)
     options.add_argument("--inbox", required=True, help="CSV files, or a sub-folder per table")
     options.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    _add_database_option(options)
     _add_range_option(options)
     return parser
 
@@ -100,18 +109,14 @@ def _add_source_options(options: ArgumentParser) -> None:
     source.add_argument("--extracts", help="folder of Parquet extracts")
     source.add_argument("--jdbc-url", help="URL of the source database")
     options.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and more")
+    options.add_argument(
+        "--jdbc-splits", type=Path, help="JSON file with each table's split column or conditions"
+    )
+    options.add_argument("--settings", type=Path, help="JSON file with types, keys and rules")
 
 
-def _add_gold_options(options: ArgumentParser) -> None:
+def _add_database_option(options: ArgumentParser) -> None:
     options.add_argument("--database", help="catalog database in which the views outlive the run")
-    options.add_argument(
-        "--gold",
-        nargs="+",
-        default=GOLD_TABLES,
-        choices=GOLD_TABLES + OPTIONAL_TABLES,
-        metavar="TABLE",
-        help="gold tables to build, of %(choices)s",
-    )
 
 
 def _add_range_option(options: ArgumentParser) -> None:
@@ -132,6 +137,7 @@ def refresh_lake(arguments: Namespace) -> None:
         run_id=arguments.run_id,
         gold_tables=arguments.gold,
         database=arguments.database,
+        **load_settings(_json_file(arguments.settings)),
     )
     for layer, schema, table, rows in outputs:
         print(f"{layer:8}{schema + '.' + table:36}{rows:>16,}")
@@ -145,8 +151,8 @@ def load_changes(arguments: Namespace) -> None:
         ChangedSince(source, arguments.since) if arguments.since else source,
         lake,
         ranges=IdRanges(arguments.range_width),
-        gold_tables=arguments.gold,
         database=arguments.database,
+        **load_settings(_json_file(arguments.settings)),
     )
     for view in views:
         print(f"{view.view_name:36}{view.row_count:>16,}")
@@ -184,8 +190,10 @@ def load_branch_orders(arguments: Namespace) -> None:
 
 
 def compact_fact(arguments: Namespace) -> None:
-    """Rewrite the sales fact into well-sized files, one folder per order year."""
-    compact_sales_fact(_lake(arguments).gold_table("fact_sales")).orderBy("order_year").show(50)
+    """Rewrite the sales fact into well-sized files by year, and fold in all tables' corrections."""
+    lake = _lake(arguments)
+    compact_sales_fact(lake.gold_table("fact_sales")).orderBy("order_year").show(50)
+    fold_all_corrections(lake)
 
 
 def backfill_fact(arguments: Namespace) -> None:
@@ -214,13 +222,11 @@ def run_stream(arguments: Namespace) -> None:
             query = orders.start_silver_orders(feed(ORDER_HEADER), lake, interval, ranges)
         case "sales_fact":
             feeds = feed(ORDER_HEADER), feed(ORDER_DETAIL)
-            query = orders.start_sales_fact(*feeds, lake, interval, ranges)
+            query = orders.start_sales_fact(*feeds, lake, interval, ranges, arguments.database)
         case "monthly_orders":
             query = summaries.start_monthly_orders(feed(ORDER_HEADER), lake, interval, ranges)
         case "category_sales":
-            lines, model = feed(ORDER_DETAIL), SilverModel(lake)
-            known = model.headers("sales_order_id", "order_date"), model.product_labels
-            query = summaries.start_category_sales(lines, *known, lake, interval, ranges)
+            query = summaries.start_category_sales(feed(ORDER_DETAIL), lake, interval, ranges)
         case "line_quality":
             query = quality.start_line_quality(feed(ORDER_DETAIL), lake, interval)
     query.awaitTermination()
@@ -233,5 +239,9 @@ def _lake(arguments: Namespace) -> Lake:
 def _source(spark: SparkSession, arguments: Namespace) -> Source:
     if arguments.extracts:
         return ExtractFolder(spark, arguments.extracts)
-    options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
-    return Database(spark, arguments.jdbc_url, options)
+    splits = {TableName.parse(name): by for name, by in _json_file(arguments.jdbc_splits).items()}
+    return Database(spark, arguments.jdbc_url, _json_file(arguments.jdbc_options), splits=splits)
+
+
+def _json_file(path: Path | None) -> dict:
+    return json.loads(path.read_text()) if path else {}

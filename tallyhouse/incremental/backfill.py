@@ -19,6 +19,7 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table, with_layout_column
 
 PERIOD = "order_period"
+PERIOD_SQL = "year(order_date) * 100 + month(order_date)"
 
 
 class MonthlyFact:
@@ -35,8 +36,9 @@ class MonthlyFact:
         """Replace these months with what the raw tables now give, and rewrite no other.
 
         An order that a correction has moved out of them appears in its new month only once that
-        month is reprocessed too.
+        month is reprocessed too. Corrections that loads have left are folded in first.
         """
+        self.table.fold_corrections()
         model = RawModel(source)
         headers = materialize(model.headers(*HEADER_COLUMNS).where(_period().isin(list(periods))))
         raw_lines = _lines_of(headers, source.read(ORDER_DETAIL))
@@ -68,8 +70,8 @@ def _lines_of(headers: DataFrame, raw_lines: DataFrame) -> DataFrame:
 
 
 def _period() -> Column:
-    return F.expr("year(order_date) * 100 + month(order_date)")
+    return F.expr(PERIOD_SQL)
 
 
 def _by_period(fact: DataFrame) -> DataFrame:
-    return with_layout_column(fact, PERIOD, _period()).hint("rebalance", PERIOD)
+    return with_layout_column(fact, PERIOD, PERIOD_SQL).hint("rebalance", PERIOD)

@@ -5,38 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental.order_book import OrderBook, TouchedOrders
-from tallyhouse.incremental.upsert import note_affected
-from tallyhouse.operators.combine import lookup
-from tallyhouse.plans.facts import line_totals, with_sales_measures
+from tallyhouse.incremental.order_book import OrderBook
+from tallyhouse.incremental.upsert import note_affected, numbered_table, with_load_number
 from tallyhouse.plans.summaries import CUSTOMER_FIGURES, customer_totals
-from tallyhouse.storage.bucketed import DEFAULT_RANGES, BucketedTable, IdRanges
+from tallyhouse.storage.keyed import DEFAULT_RANGES, IdRanges, KeyedTable, Scope
 from tallyhouse.storage.lake import Lake
+from tallyhouse.storage.table import Table
+
+ORDER_KEY = ("customer_id", "sales_order_id")
+ORDER_TOTALS = (*ORDER_KEY, "order_date", "line_count", "units", "net_sales_amount")
 
 
 class IncrementalCustomerSummary:
     """Customer figures with the loads that inserted and last changed each row.
 
     A latest order date cannot be corrected by subtracting, so affected customers are totalled
-    afresh. A table of order totals spares that step from reading any lines. The first load must
-    hold the whole history.
+    afresh. A table of order totals, laid out by customer, spares that step from reading any lines
+    or the folders of other customers. The first load must hold the whole history.
     """
 
     def __init__(self, lake: Lake, ranges: IdRanges = DEFAULT_RANGES):
         self._state = lake.state("customer_summary")
         self._book = OrderBook(lake, ranges)
-        self._orders = BucketedTable(lake.gold_table("order_sales"), "sales_order_id", ranges)
-        self._summary = BucketedTable(lake.gold_table("customer_totals"), "customer_id", ranges)
+        self._orders = KeyedTable(Table(self._state / "orders"), ORDER_KEY, ranges)
+        self._summary = numbered_table(lake.gold_table("customer_totals"), ORDER_KEY[:1], ranges)
 
     def apply(self, raw_headers: DataFrame, raw_lines: DataFrame, load: int) -> None:
         """Merge a numbered load. A customer who is left without lines is deleted."""
-        touched = self._book.merge(raw_headers, raw_lines)
-        sales = with_sales_measures(touched.sales)
-        totals = line_totals(sales, "sales_order_id", "customer_id", "order_date")
-        self._note_owners(touched, load, like=totals)
-        self._orders.replace(touched.scope, totals)
-        affected = self._note_owners(touched, load, like=totals)
-        self._recompute(affected, load)
+        orders = self._book.validate(raw_headers, raw_lines)
+        owners = note_affected(self._state, load, self._book.owners(orders))
+        customers = self._orders.scope_of(owners)
+        touched = self._book.merge(orders).order_sales.select(*ORDER_TOTALS)
+        others = orders.scope.outside(self._orders.read(customers, like=touched), "sales_order_id")
+        self._orders.update(others.unionByName(touched), customers)
+        self._recompute(customers, load)
 
     def changes(self, load: int) -> DataFrame:
         """The stored summary, with what the latest ``load`` did to each row."""
@@ -49,27 +51,6 @@ class IncrementalCustomerSummary:
             "customer_id", *CUSTOMER_FIGURES, change_type.alias("change_type")
         )
 
-    def _note_owners(self, touched: TouchedOrders, load: int, like: DataFrame) -> DataFrame:
-        """Add the customers who at this moment own the load's orders to those it affects."""
-        stored = self._orders.read(touched.scope, like)
-        owners = lookup(stored, touched.ids.distinct(), "sales_order_id", how="semi")
-        return note_affected(self._state, load, owners.select("customer_id"))
-
-    def _recompute(self, customers: DataFrame, load: int) -> None:
-        orders = self._orders.table.read()
-        orders = lookup(orders, customers, "customer_id", how="semi", match_nulls=True)
-        fresh = customer_totals(orders).withColumns(
-            {"first_load": F.lit(load), "last_load": F.lit(load)}
-        )
-        scope = self._summary.scope_of(customers)
-        stored = self._summary.read(scope, like=fresh)
-        unaffected = lookup(stored, customers, "customer_id", how="anti", match_nulls=True)
-        stored = stored.selectExpr("customer_id", "struct(*) AS old")
-        same = " AND ".join(f"old.{name} = {name}" for name in CUSTOMER_FIGURES)
-        stamped = lookup(fresh, stored, "customer_id", match_nulls=True).withColumns(
-            {
-                "first_load": F.coalesce("old.first_load", "first_load"),
-                "last_load": F.expr(f"IF({same}, old.last_load, last_load)"),
-            }
-        )
-        self._summary.replace(scope, stamped.drop("old").unionByName(unaffected))
+    def _recompute(self, customers: Scope, load: int) -> None:
+        totals = customer_totals(self._orders.read(customers))
+        self._summary.update(with_load_number(totals, load), customers)

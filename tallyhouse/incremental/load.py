@@ -3,53 +3,66 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tallyhouse.incremental.order_book import IncrementalFact
+from tallyhouse.incremental.star import StarUpdate
 from tallyhouse.incremental.upsert import SilverTable
-from tallyhouse.jobs.gold import GOLD_TABLES, load_gold
+from tallyhouse.jobs.bronze import TargetTypes
 from tallyhouse.jobs.serving import View, publish_views
 from tallyhouse.jobs.silver import clean_table
+from tallyhouse.operators.compare import unseen_rows
+from tallyhouse.operators.convert import convert_columns
+from tallyhouse.operators.standardize import add_lineage
 from tallyhouse.plans.cleaning import valid_rows
 from tallyhouse.plans.model import current_time
-from tallyhouse.plans.specs import SILVER_SCHEMAS, spec_for
+from tallyhouse.plans.specs import SILVER_SCHEMAS, TABLE_SPECS, TableSpec, spec_for
 from tallyhouse.session import map_concurrently
-from tallyhouse.sources.catalog import ORDER_DETAIL, ORDER_HEADER, Source, TableName
-from tallyhouse.storage.bucketed import DEFAULT_RANGES, IdRanges
+from tallyhouse.sources.catalog import Source, TableName
+from tallyhouse.storage.keyed import DEFAULT_RANGES, IdRanges
 from tallyhouse.storage.lake import Lake
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize_and_count
+from tallyhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-ORDER_TABLES = (ORDER_HEADER, ORDER_DETAIL)
-
 
 @dataclass(frozen=True)
 class ChangedSince:
-    """The rows of a source that were modified at or after ``since``. A database filters them.
+    """The rows of a source that may have changed at or after ``since``. A database filters them.
 
-    Rows without a modification time, and rows that were deleted, show only in a full refresh.
+    A row without a modification time may always have, so it is always delivered, and so is the
+    whole of a table without that column. Rows that were deleted show only in a full refresh.
     """
 
     source: Source
     since: datetime
+    column: str = TableSpec.version
 
     def tables(self, schemas: Collection[str] | None = None) -> list[TableName]:
         """The source's tables of the given schemas, or of all."""
         return self.source.tables(schemas)
 
     def read(self, name: TableName) -> DataFrame:
-        """The changed rows of a table."""
-        rows, version = self.source.read(name), spec_for(name.table).version
-        if version not in rows.columns:
-            return rows.limit(0)
-        return rows.where(F.col(version) >= self.since.isoformat())
+        """The changed and the undated rows of a table."""
+        rows, modified = self.source.read(name), F.col(self.column)
+        if self.column not in rows.columns:
+            return rows
+        return rows.where(modified.isNull() | (modified >= self.since.isoformat()))
+
+    def land(self, rows: DataFrame, bronze: Table) -> None:
+        """Add what was read to its bronze table, without doubling the undated rows there."""
+        if self.column not in rows.columns:
+            bronze.replace(rows)
+            return
+        undated = F.col(self.column).isNull()
+        new_undated = rows.where(undated).exceptAll(bronze.read().where(undated))
+        bronze.append(rows.where(~undated).union(new_undated))
 
 
 def apply_load(
@@ -58,47 +71,62 @@ def apply_load(
     *,
     ranges: IdRanges = DEFAULT_RANGES,
     run_time: datetime | None = None,
-    gold_tables: Collection[str] = GOLD_TABLES,
+    target_types: TargetTypes | None = None,
+    silver_schemas: Collection[str] = SILVER_SCHEMAS,
+    specs: Mapping[str, TableSpec] = TABLE_SPECS,
     database: str | None = None,
 ) -> list[View]:
-    """Leave the lake as a refresh over its earlier rows and ``changes`` together would.
+    """Leave the lake as a refresh with these settings would over its rows and ``changes`` together.
 
-    ``changes`` may hold any of the lake's tables. Its rows are appended to bronze and merged into
-    silver and the sales fact; the dimensions and summaries are then rebuilt and published. After
-    a failure, apply the same load again: only bronze, which keeps repeats, shows a difference.
+    ``changes`` may hold any of the lake's tables, and one without rows costs nothing further. Its
+    rows go to bronze. Silver and gold get only the rows that differ from the stored ones, in new
+    files, and only those carry the time of this run. After a failure, apply the same load again:
+    only bronze, which keeps repeats, shows a difference.
     """
-    run_time = run_time or current_time()
-    names = changes.tables()
-    loads = dict(zip(names, map_concurrently(lake.spark, partial(_fetch, changes, lake), names)))
+    run_time, names = run_time or current_time(), changes.tables()
 
-    def take(name: TableName) -> None:
-        lake.bronze.table(name).append(loads[name])
-        log.info("bronze %s: load appended", name)
-        if name.schema in SILVER_SCHEMAS and name not in ORDER_TABLES:
-            _update_silver(loads[name], lake, name, ranges, run_time)
+    def fetch(name: TableName) -> tuple[DataFrame, int]:
+        """Read a table's changes just once, so that every layer gets the same rows."""
+        rows = convert_columns(changes.read(name), (target_types or {}).get(name, {}))
+        table = lake.bronze.table(name)
+        if not table.exists() or table.read().dtypes != rows.dtypes:
+            raise ValueError(f"The lake has no {name} with the columns of this load; refresh it.")
+        return materialize_and_count(rows)
 
+    def take(name: TableName) -> None:
+        if isinstance(changes, ChangedSince):
+            changes.land(loads[name], lake.bronze.table(name))
+        else:
+            lake.bronze.table(name).append(loads[name])
+        log.info("bronze %s: load landed", name)
+        if name.schema in silver_schemas:
+            _update_silver(loads[name], lake, name, spec_for(name.table, specs), ranges, run_time)
+
+    fetched = zip(names, map_concurrently(lake.spark, fetch, names))
+    loads = {name: rows for name, (rows, count) in fetched if count}
+    star = StarUpdate(lake, ranges, run_time)
+    star.expect(loads)
     map_concurrently(lake.spark, take, loads)
-    orders = (
-        loads[name] if name in loads else lake.bronze.read(name).limit(0) for name in ORDER_TABLES
-    )
-    IncrementalFact(lake, ranges).apply(*orders, run_time)
-    load_gold(lake, [name for name in gold_tables if name != "fact_sales"], run_time)
+    star.run()
     return publish_views(lake.gold, database)
 
 
-def _fetch(changes: Source, lake: Lake, name: TableName) -> DataFrame:
-    """Read a table's changes just once, so that every layer gets the same rows."""
-    rows, table = changes.read(name), lake.bronze.table(name)
-    if not table.exists() or table.read().dtypes != rows.dtypes:
-        raise ValueError(f"The lake has no {name} with the columns of this load; refresh it.")
-    return materialize(rows)
-
-
 def _update_silver(
-    raw: DataFrame, lake: Lake, name: TableName, ranges: IdRanges, run_time: datetime
+    raw: DataFrame,
+    lake: Lake,
+    name: TableName,
+    spec: TableSpec,
+    ranges: IdRanges,
+    run_time: datetime,
 ) -> None:
-    spec = spec_for(name.table)
-    if spec.key:
-        SilverTable(lake, name, ranges).merge(valid_rows(raw, spec), run_time=run_time)
+    spec, table = spec.narrowed_to(raw.columns), lake.silver.table(name)
+    valid = valid_rows(raw, spec)
+    if spec.key is None:
+        new, count = materialize_and_count(unseen_rows(valid, table.read()))
+        if count:
+            table.append(add_lineage(new, *name, run_time))
+    elif spec.key and isinstance(valid.schema[spec.key[0]].dataType, IntegralType):
+        SilverTable(lake, name, ranges, spec).merge(valid, run_time=run_time)
     else:
+        log.warning("silver %s has no integer id to merge by, and is cleaned again", name)
         clean_table(lake.bronze.read(name), lake.silver, name, spec, run_time)

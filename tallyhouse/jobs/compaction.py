@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_money
+from tallyhouse.session import map_concurrently
+from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 
 
@@ -19,6 +21,12 @@ def compact(table: Table, partition_by: str) -> None:
     table.replace(table.read().hint("rebalance", partition_by), partition_by)
 
 
+def fold_all_corrections(lake: Lake) -> None:
+    """Rewrite each silver and gold table that loads or streams have corrected, rows unchanged."""
+    tables = [layer.table(name) for layer in (lake.silver, lake.gold) for name in layer.tables()]
+    map_concurrently(lake.spark, lambda table: table.fold_corrections(), tables)
+
+
 def compact_sales_fact(fact: Table) -> DataFrame:
     """Lay the sales fact out by order year, and report each year's totals and files."""
     compact(fact, "order_year")

@@ -5,17 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_names, day_of, is_weekend
-from tallyhouse.functions.money import total_money
+from tallyhouse.functions.money import CENTS, total_money
 from tallyhouse.jobs.run_report import report_frame
 from tallyhouse.jobs.silver import load_silver
-from tallyhouse.operators.combine import lookup, union_all
+from tallyhouse.operators.combine import lookup
 from tallyhouse.plans.facts import LINE_KEY
 from tallyhouse.plans.model import GoldModel, RawModel, SalesModel, SilverModel, open_model
 from tallyhouse.plans.summaries import sort_by_period
@@ -23,6 +24,7 @@ from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import SALES_SCHEMA
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
+from tallyhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,13 @@ SUMMARY_TABLES = ("customer_sales_summary", "product_sales_summary", "monthly_sa
 GOLD_TABLES = STAR_TABLES + SUMMARY_TABLES
 OPTIONAL_TABLES = ("dim_seller", "fact_orders")
 
+# The stored tables that each summary is made from.
+SUMMARY_INPUTS = {
+    "customer_sales_summary": ("fact_sales", "dim_customer"),
+    "product_sales_summary": ("fact_sales", "dim_product"),
+    "monthly_sales_summary": ("fact_sales",),
+}
+
 NET_SALES_COLUMNS = {
     "fact_sales": "net_sales_amount",
     "customer_sales_summary": "total_sales",
@@ -41,24 +50,35 @@ NET_SALES_COLUMNS = {
 
 
 class GoldTable(NamedTuple):
-    """What one gold table holds."""
+    """What one gold table holds. Only rounding may set the ``net_total`` of two tables apart."""
 
     table_name: str
     rows_written: int
     column_count: int
+    net_total: Decimal | None
 
 
 def load_gold(
     lake: Lake, tables: Collection[str] = GOLD_TABLES, run_time: datetime | None = None
 ) -> list[GoldTable]:
-    """Replace gold tables from the lake's silver layer.
+    """Replace gold tables from the lake's silver layer, and those that a summary among them needs.
 
     Summaries come last and read the stored fact and dimensions, so lines meet headers only once.
     """
-    star = [name for name in tables if name not in SUMMARY_TABLES]
     summaries = [name for name in tables if name in SUMMARY_TABLES]
+    inputs = [needed for name in summaries for needed in SUMMARY_INPUTS[name]]
+    star = [name for name in dict.fromkeys([*tables, *inputs]) if name not in summaries]
     written = _replace_all(lake, SilverModel(lake, run_time), star)
-    return written + _replace_all(lake, GoldModel(lake, run_time), summaries)
+    model = GoldModel(lake, run_time)
+    if {"customer_sales_summary", "monthly_sales_summary"} <= set(summaries):
+        model.order_sales = materialize(model.order_sales)
+    return written + _replace_all(lake, model, summaries)
+
+
+def net_total(table: str) -> Column:
+    """Aggregate: the net sales in the gold table of that name; null if it has none."""
+    amount = NET_SALES_COLUMNS.get(table)
+    return (total_money(amount) if amount else F.lit(None).cast(CENTS)).alias("net_total")
 
 
 def _replace_all(lake: Lake, model: SalesModel, names: list[str]) -> list[GoldTable]:
@@ -66,31 +86,20 @@ def _replace_all(lake: Lake, model: SalesModel, names: list[str]) -> list[GoldTa
     plans = dict(zip(names, map_concurrently(lake.spark, partial(getattr, model), names)))
 
     def replace(name: str) -> GoldTable:
-        rows_written = lake.gold_table(name).replace(plans[name])
+        sales = Observation()
+        rows_written = lake.gold_table(name).replace(plans[name].observe(sales, net_total(name)))
         log.info("gold %s: %d rows", name, rows_written)
-        return GoldTable(name, rows_written, len(plans[name].columns))
+        return GoldTable(name, rows_written, len(plans[name].columns), sales.get["net_total"])
 
     return map_concurrently(lake.spark, replace, names)
 
 
-def net_totals(lake: Lake) -> DataFrame:
-    """Net sales according to each stored table that has them. Only rounding may set them apart."""
-    amounts = union_all(
-        lake.gold_table(name)
-        .read()
-        .selectExpr(f"'{name}' AS table_name", f"CAST({column} AS decimal(38,8)) AS amount")
-        for name, column in NET_SALES_COLUMNS.items()
-    )
-    return amounts.groupBy("table_name").agg(total_money("amount").alias("net_total"))
-
-
 def silver_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the sales tables in silver, build gold from them, and report each table's totals."""
     lake = Lake(spark, root)
     load_silver(open_source(spark, data_dir), lake.silver, [SALES_SCHEMA])
-    columns = "table_name string, rows_written long, column_count int"
-    written = report_frame(spark, load_gold(lake), columns)
-    return written.join(net_totals(lake), "table_name", "left")
+    columns = f"table_name string, rows_written long, column_count int, net_total {CENTS}"
+    return report_frame(spark, load_gold(lake), columns)
 
 
 def _store(spark: SparkSession, data_dir: str, root: str | None, name: str) -> DataFrame:

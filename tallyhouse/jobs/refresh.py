@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.jobs.bronze import load_bronze
+from tallyhouse.jobs.bronze import TargetTypes, load_bronze
 from tallyhouse.jobs.gold import GOLD_TABLES, load_gold
 from tallyhouse.jobs.run_report import report_frame
-from tallyhouse.jobs.serving import publish_views
+from tallyhouse.jobs.serving import publish_views, view_totals
+from tallyhouse.jobs.settings import STRICT_SETTINGS, load_settings
 from tallyhouse.jobs.silver import load_silver
 from tallyhouse.plans.model import current_time
-from tallyhouse.plans.specs import SILVER_SCHEMAS
+from tallyhouse.plans.specs import SILVER_SCHEMAS, TABLE_SPECS, TableSpec
 from tallyhouse.sources.catalog import SALES_SCHEMA, Source
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
@@ -24,6 +26,8 @@ from tallyhouse.storage.paths import StoragePath
 
 log = logging.getLogger(__name__)
 
+OUTPUT_COLUMNS = "layer string, schema_name string, table_name string, row_count long"
+
 
 class Output(NamedTuple):
     """A table or view that a refresh has produced."""
@@ -40,12 +44,17 @@ def refresh(
     *,
     run_id: str | None = None,
     run_time: datetime | None = None,
+    target_types: TargetTypes | None = None,
     silver_schemas: Collection[str] = SILVER_SCHEMAS,
+    specs: Mapping[str, TableSpec] = TABLE_SPECS,
     gold_tables: Collection[str] = GOLD_TABLES,
     database: str | None = None,
 ) -> list[Output]:
     """Rebuild the lake from ``source`` and publish its views, in ``database`` if one is given.
 
+    The copy to bronze converts columns to their ``target_types``, and silver holds the tables of
+    ``silver_schemas``, cleaned by the keys and rules in ``specs``.
+
     Each stage reads what the one before has stored, and a failure stops the later stages. Running
     again is always safe. With the ``run_id`` of a run that stopped, it also skips the layers
     which that run had finished.
@@ -55,13 +64,13 @@ def refresh(
     def bronze() -> list[Output]:
         return [
             Output("bronze", table.schema_name, table.table_name, table.row_count)
-            for table in load_bronze(source, lake.bronze)
+            for table in load_bronze(source, lake.bronze, target_types)
         ]
 
     def silver() -> list[Output]:
         return [
             Output("silver", table.schema_name, table.table_name, table.silver_rows)
-            for table in load_silver(lake.bronze, lake.silver, silver_schemas, run_time=run_time)
+            for table in load_silver(lake.bronze, lake.silver, silver_schemas, specs, run_time)
         ]
 
     def gold() -> list[Output]:
@@ -82,16 +91,24 @@ def _run_once(stage: Callable[[], list[Output]], receipt: StoragePath) -> list[O
         log.info("skipping %s, which this run has already finished", receipt.name)
         return [Output(*output) for output in json.loads(receipt.read_text())]
     outputs = stage()
-    draft = receipt.parent / f"{receipt.name}.draft"
-    draft.write_text(json.dumps(outputs))
-    draft.move_to(receipt)
+    receipt.publish_text(json.dumps(outputs))
     return outputs
 
 
 def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the whole load, and report the rows of every table and view it has produced."""
-    return report_frame(
-        spark,
-        refresh(open_source(spark, data_dir), Lake(spark, root)),
-        "layer string, schema_name string, table_name string, row_count long",
-    )
+    outputs = refresh(open_source(spark, data_dir), Lake(spark, root))
+    return report_frame(spark, outputs, OUTPUT_COLUMNS)
+
+
+def configured_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    settings: Mapping[str, Any] = STRICT_SETTINGS,
+) -> DataFrame:
+    """Run the whole load with other schemas, types, keys and rules, and add each net total."""
+    outputs = refresh(open_source(spark, data_dir), Lake(spark, root), **load_settings(settings))
+    shows_it = F.expr("layer IN ('gold', 'view') AND table_name = view_name")
+    report = report_frame(spark, outputs, OUTPUT_COLUMNS)
+    return report.join(view_totals(spark, GOLD_TABLES), shows_it, "left").drop("view_name")

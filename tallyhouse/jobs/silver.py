@@ -58,8 +58,7 @@ def load_silver(
     run_time = run_time or current_time()
 
     def load(name: TableName) -> Cleaning:
-        spec = specs.get(name.table, TableSpec())
-        return clean_table(bronze.read(name), silver, name, spec, run_time)
+        return clean_table(bronze.read(name), silver, name, spec_for(name.table, specs), run_time)
 
     return map_concurrently(silver.spark, load, bronze.tables(schemas))
 

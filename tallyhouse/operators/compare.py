@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.operators.combine import lookup
+from tallyhouse.storage.scratch import materialize
+
+ROW_HASH = "row_hash"
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
@@ -15,6 +19,25 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
 
 
+def row_hash(columns: Sequence[str]) -> str:
+    """SQL for a hash of these columns."""
+    return f"xxhash64({', '.join(map(quoted, columns))})"
+
+
+def unseen_rows(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``offered`` rows that equal no stored one in their columns. Null equals null.
+
+    Whole rows are compared only where hashes match. ``stored`` may bring its ``row_hash`` along.
+    """
+    hashed = F.expr(row_hash(offered.columns)).alias(ROW_HASH)
+    if ROW_HASH not in stored.columns:
+        stored = stored.select("*", hashed)
+    # Once the hashes are stored, Spark knows if it can broadcast them instead of shuffling rows.
+    hashes = materialize(offered.select(hashed).distinct())
+    suspects = lookup(stored, hashes, ROW_HASH, how="semi")
+    return lookup(offered.distinct(), suspects, *offered.columns, how="anti", match_nulls=True)
+
+
 def snapshot_diff(
     old: DataFrame, new: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
 ) -> DataFrame:

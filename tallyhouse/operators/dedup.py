@@ -21,6 +21,16 @@ def newest_first(rows: DataFrame, keys: Sequence[str], version: str | None) -> l
     return latest + [F.asc_nulls_last(quoted(name)) for name in others or keys]
 
 
+def is_preferred(columns: Sequence[str], version: str | None) -> str:
+    """SQL for whether :func:`newest_first` puts the struct ``new`` strictly before ``old``."""
+    cases = []
+    for name in sorted(columns, key=lambda name: name != version):
+        new, old = f"new.{quoted(name)}", f"old.{quoted(name)}"
+        ahead = f"{new} > {old}" if name == version else f"{new} < {old}"
+        cases.append(f"WHEN {new} IS DISTINCT FROM {old} THEN {old} IS NULL OR {ahead}")
+    return f"CASE {' '.join(cases)} END IS TRUE"
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

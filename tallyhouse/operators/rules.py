@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +50,11 @@ def positive(column: str) -> Rule:
     return Rule(column, "positive", "{0} > 0")
 
 
+def at_most(column: str, limit: int | float) -> Rule:
+    """The value must be present and no greater than ``limit``."""
+    return Rule(column, "at_most", f"{{0}} <= {Decimal(str(limit))}")
+
+
 def all_pass(rules: Iterable[Rule]) -> Column:
     """The rules as one conjunction, in a form that Spark can push down to the scan."""
     return F.expr(_conjunction(rules))

@@ -74,6 +74,11 @@ def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def rolled_up_to_orders(sales: DataFrame) -> DataFrame:
+    """The :func:`line_totals` of each order among some fact rows, with its customer and periods."""
+    return with_order_periods(line_totals(sales, "sales_order_id", "customer_id", "order_date"))
+
+
 def with_order_totals(headers: DataFrame, order_totals: DataFrame) -> DataFrame:
     """Add the :func:`line_totals` of each order; they are zero for an order without lines."""
     return headers.join(order_totals, "sales_order_id", "left").withColumns(

@@ -29,6 +29,8 @@ from tallyhouse.sources.catalog import Source, TableName
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
 
+GOLD_STAMP = "gold_processed_at"
+
 
 def current_time() -> datetime:
     """The default processing time of a run."""
@@ -37,7 +39,7 @@ def current_time() -> datetime:
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Append the time of the run as ``gold_processed_at``."""
-    return rows.withColumn("gold_processed_at", F.lit(run_time))
+    return rows.withColumn(GOLD_STAMP, F.lit(run_time))
 
 
 class SalesModel(ABC):
@@ -212,6 +214,20 @@ class SilverModel(SalesModel):
     def silver(self, name: TableName, *columns: str) -> DataFrame:
         return with_snake_case_names(self.lake.silver.read(name)).select(*columns)
 
+    # Stored lines need no deduplication, so neither of these has to look for hot orders first:
+    # adaptive execution splits them in the join, and partial sums shrink them before the shuffle.
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        lines = self.silver(catalog.ORDER_DETAIL, *facts.LINE_COLUMNS)
+        sales = facts.join_order_lines(lines, self.headers(*facts.HEADER_COLUMNS))
+        return stamped(facts.sales_fact(sales), self.run_time)
+
+    @cached_property
+    def order_totals(self) -> DataFrame:
+        lines = self.silver(catalog.ORDER_DETAIL, *facts.LINE_COLUMNS)
+        return facts.line_totals(facts.with_sales_measures(lines), "sales_order_id")
+
 
 class GoldModel(SilverModel):
     """Reads a lake's stored star schema, so that no report repeats the joins behind it."""
@@ -252,8 +268,7 @@ class GoldModel(SilverModel):
 
     @cached_property
     def order_sales(self) -> DataFrame:
-        orders = facts.line_totals(self.fact_sales, "sales_order_id", "customer_id", "order_date")
-        return facts.with_order_periods(orders)
+        return facts.rolled_up_to_orders(self.fact_sales)
 
 
 def open_model(spark: SparkSession, data_dir: str) -> SalesModel:

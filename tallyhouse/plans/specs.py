@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from tallyhouse.operators.rules import Rule, non_negative, not_null, null_or_non_negative, positive
@@ -99,6 +99,6 @@ TABLE_SPECS = {
 SELLER_SPEC = TableSpec(key=("SellerID",), rules=(not_null("SellerID"),))
 
 
-def spec_for(table: str) -> TableSpec:
+def spec_for(table: str, specs: Mapping[str, TableSpec] = TABLE_SPECS) -> TableSpec:
     """The spec of a table, by its name without the schema."""
-    return TABLE_SPECS.get(table, TableSpec())
+    return specs.get(table, TableSpec())

@@ -17,6 +17,11 @@ class TableName(NamedTuple):
     def __str__(self) -> str:
         return f"{self.schema}.{self.table}"
 
+    @classmethod
+    def parse(cls, text: str) -> TableName:
+        """The name written as ``schema.table``."""
+        return cls(*text.split(".", 1))
+
 
 class Source(Protocol):
     """Anything that can list tables and read them."""

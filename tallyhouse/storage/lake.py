@@ -29,13 +29,15 @@ class Layer:
         """The stored tables of the given schemas, or of all."""
         if schemas is None:
             schemas = [folder.name for folder in self.path.folders()]
-        names = (
+        # A table whose replacement was cut short may be among the versions only.
+        names = {
             TableName(schema, folder.name)
             for schema in schemas
-            for folder in (self.path / schema).folders()
+            for parent in (self.path / schema, self.path / schema / VERSIONS_FOLDER)
+            for folder in parent.folders()
             if folder.name != VERSIONS_FOLDER
-        )
-        return [name for name in names if self.table(name).exists()]
+        }
+        return [name for name in sorted(names) if self.table(name).exists()]
 
     def read(self, name: TableName) -> DataFrame:
         """A stored table with its stored schema."""

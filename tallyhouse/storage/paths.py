@@ -5,12 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 GLOB_CHARACTERS = re.compile(r"[\\{}\[\]*?]")
 
 
+class Usage(NamedTuple):
+    """What a folder holds at any depth."""
+
+    files: int
+    bytes: int
+
+
 class StoragePath:
     """A location on HDFS, an object store or a local disk. It has no way to delete anything."""
 
@@ -55,17 +63,18 @@ class StoragePath:
         """Names of the files and folders directly inside; none if the folder is absent."""
         return (entry.getPath().getName() for entry in self._entries())
 
-    def file_names(self) -> Iterator[str]:
-        """Names of the files at any depth. Sub-folders are listed only as far as they are read."""
-        for entry in self._entries():
-            name = entry.getPath().getName()
-            yield from (self / name).file_names() if entry.isDirectory() else [name]
-
     def folders(self) -> list[StoragePath]:
         """The folders directly inside, by name."""
         names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
         return [self / name for name in sorted(names)]
 
+    def usage(self) -> Usage:
+        """The number and total size of the files inside; zero if the folder is absent."""
+        if not self.exists():
+            return Usage(0, 0)
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return Usage(summary.getFileCount(), summary.getLength())
+
     def make_folder(self) -> None:
         """Create this folder and its parents unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -92,6 +101,12 @@ class StoragePath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        draft = self.parent / f"{self.name}.draft"
+        draft.write_text(text)
+        draft.move_to(self)
+
     def _entries(self):
         return self._file_system.listStatus(self._hadoop_path) if self.exists() else []
 

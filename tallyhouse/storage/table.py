@@ -4,23 +4,28 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.storage.corrections import DELETED, Corrections
 from tallyhouse.storage.paths import StoragePath
 
 VERSIONS_FOLDER = "_versions"
 SCHEMA_FILE = "_schema.json"
-LAYOUT_ONLY = "layout_only"
 
+# Keys of column metadata: the SQL that a hidden column follows from, and the partitioning mark.
+LAYOUT_ONLY, PARTITIONS = "layout_only", "partitions"
 
-def with_layout_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column to partition a table by, which its readers and views don't get to see."""
-    return rows.select("*", value.alias(name, metadata={LAYOUT_ONLY: True}))
+Partitions = Mapping[str, Collection[int | str]]
+
+
+def with_layout_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column that helps to find a table's rows, which its readers and views don't see."""
+    return rows.select("*", F.expr(sql).alias(name, metadata={LAYOUT_ONLY: sql}))
 
 
 class Table:
@@ -30,6 +35,9 @@ class Table:
     ``_versions/<table>`` beside the table and are renamed into place once complete. So a failed
     write leaves the table as it was, and a job may replace a table that it reads. Earlier
     versions stay in that folder, from where they can be restored.
+
+    If a rename fails, those before it are undone. If the writer dies between two renames,
+    :meth:`read` finds the whole new version where it lies, and the next writer moves it in.
     """
 
     def __init__(self, path: StoragePath, file_format: str = "parquet"):
@@ -37,31 +45,64 @@ class Table:
         self.path = path
         self.file_format = file_format
         self._versions = path.parent / VERSIONS_FOLDER / path.name
+        self._pending = self._versions / "pending"
+
+    @property
+    def corrections(self) -> Corrections:
+        """The changes that have not been folded into the table's files yet."""
+        return Corrections(self._home(), self.file_format)
 
     def exists(self) -> bool:
         """Whether the folder holds a table, which may have no rows."""
-        return (self.path / SCHEMA_FILE).exists() or self.has_data_files()
+        return (self._home() / SCHEMA_FILE).exists() or self.has_data_files()
 
     def has_data_files(self) -> bool:
         """Whether any file in the folder or its partitions holds rows or at least a schema."""
-        return any(not _is_hidden(name) for name in self.path.file_names())
+        return _holds_data(self._home())
 
     def stored_schema(self) -> StructType:
         """The schema that the table was written with, including any layout column."""
-        schema_file = self.path / SCHEMA_FILE
+        schema_file = self._home() / SCHEMA_FILE
         if schema_file.exists():
             return StructType.fromJson(json.loads(schema_file.read_text()))
         return self.spark.read.load(self.path.pattern, self.file_format).schema
 
+    def partition_column(self) -> str | None:
+        """The column by which the rows are divided into folders, if they are."""
+        marked = (field.name for field in self.stored_schema() if PARTITIONS in field.metadata)
+        entry = next((name for name in self._home().names() if not _is_hidden(name)), "")
+        return next(marked, entry.rpartition("=")[0] or None)
+
     def read(self) -> DataFrame:
         """All rows, with the schema and column order they were written with."""
-        return self._load([self.path])
+        return _current(self.latest_versions())
+
+    def read_partitions(self, column: str, values: Collection[int | str]) -> DataFrame:
+        """The rows where ``column`` has one of ``values``. No other partition is even listed.
 
-    def read_partitions(self, column: str, values: Collection[int]) -> DataFrame:
-        """The rows where ``column`` has one of ``values``. No other partition is even listed."""
+        A correction must not have moved a row from one partition to another.
+        """
         self._require_layout(column)
-        present = {f"{column}={value}" for value in values}.intersection(self.path.names())
-        return self._load(self.path / name for name in sorted(present))
+        return _current(self.latest_versions({column: values}))
+
+    def latest_versions(
+        self,
+        partitions: Partitions | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        reveal: Collection[str] = (),
+    ) -> DataFrame:
+        """The rows and the layout columns to ``reveal``, with deleted rows flagged, not left out.
+
+        ``narrow`` chooses rows by their key before corrections are applied, which is then cheap.
+        """
+        schema, corrections = self.stored_schema(), self.corrections
+        shown = [f.name for f in schema if LAYOUT_ONLY not in f.metadata or f.name in reveal]
+        rows = narrow(self._files(schema, partitions))
+        if not corrections.key():
+            return rows.selectExpr(*map(quoted, shown), f"FALSE AS {DELETED}")
+        corrected = narrow(_within(corrections.read(schema), partitions))
+        query = corrections.resolving_query("{rows}", "{corrected}", shown)
+        return self.spark.sql(query, rows=rows, corrected=corrected)
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace the rows and the schema. Returns the number of rows, counted while writing."""
@@ -83,54 +124,95 @@ class Table:
         else:
             self._replace(rows, partition_by)
 
+    def insert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append rows with new keys, in whatever layout the table has."""
+        partition_by = self.partition_column()
+        self.append(clustered(self._with_layout(rows), partition_by, key), partition_by)
+
+    def correct(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Supersede the rows with these keys, or delete those flagged, and rewrite no file."""
+        self.settle()
+        self.corrections.add(clustered(self._with_layout(rows), None, key), key)
+
+    def fold_corrections(self) -> None:
+        """Rewrite the table in its own layout if it has corrections, so that reads need no join."""
+        if key := self.corrections.key():
+            partition_by = self.partition_column()
+            rows = clustered(self._with_layout(self.read()), partition_by, key)
+            self._replace(rows, partition_by)
+
     def replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
         """Replace the partitions where ``column`` has one of ``values``, and touch no other.
 
-        ``rows`` must lie within those partitions. One that gets no rows ends up empty.
+        ``rows`` must lie within those partitions. One that gets no rows ends up empty. The table
+        must have no unfolded corrections, as they would supersede the new rows.
         """
         self.settle()
         if not self.exists():
             self._replace(rows, column)
         elif values:
             self._require_layout(column)
+            if self.corrections.key():
+                raise ValueError(f"Fold the corrections of {self.path} in first.")
             self._replace_partitions(rows, column, values)
 
     def settle(self) -> None:
         """Finish a replacement that was completely written but interrupted while being renamed."""
-        pending = self._versions / "pending"
-        if not pending.exists():
-            return
-        if (pending / "table").exists():
-            moves = [(pending / "table", self.path)]
+        if self._pending.exists():
+            _move_all(self._swaps(self._pending))
+
+    def _swaps(self, written: StoragePath) -> list[tuple[StoragePath, StoragePath]]:
+        """The renames that put what was ``written`` in place, once that folder is pending."""
+        pending, moves = self._pending, []
+        if (written / "table").exists():
+            places = [(pending / "table", self.path)]
         else:
-            moves = [(new, self.path / new.name) for new in (pending / "partitions").folders()]
-        for new, place in moves:
+            names = [folder.name for folder in (written / "partitions").folders()]
+            places = [(pending / "partitions" / name, self.path / name) for name in names]
+        for new, place in places:
             if place.exists():
-                place.move_to(pending / "earlier" / place.name)
-            new.move_to(place)
-        pending.move_to(self._versions / f"replaced-{uuid.uuid4().hex}")
-
-    def _load(self, folders: Iterable[StoragePath]) -> DataFrame:
-        schema = self.stored_schema()
-        patterns = [folder.pattern for folder in folders]
-        rows = self.spark.read.load(patterns, self.file_format, schema, basePath=str(self.path))
-        return _visible(rows, schema)
+                moves.append((place, pending / "earlier" / place.name))
+            moves.append((new, place))
+        return [*moves, (pending, self._versions / f"replaced-{uuid.uuid4().hex}")]
+
+    def _home(self) -> StoragePath:
+        """The folder of the current version."""
+        waiting = self._pending / "table"
+        return waiting if waiting.exists() else self.path
+
+    def _files(self, schema: StructType, partitions: Partitions | None) -> DataFrame:
+        def load(base: StoragePath, folders: list[StoragePath]) -> DataFrame:
+            patterns = [folder.pattern for folder in folders]
+            return self.spark.read.load(patterns, self.file_format, schema, basePath=str(base))
+
+        home, waiting = self._home(), self._pending / "partitions"
+        if partitions is None and not waiting.exists():
+            return load(home, [home])
+        old, new = ({name for name in base.names() if "=" in name} for base in (home, waiting))
+        for column, values in (partitions or {}).items():
+            wanted = {f"{column}={value}" for value in values}
+            old, new = old & wanted, new & wanted
+        rows = load(home, [home / name for name in sorted(old - new)])
+        return rows.unionByName(load(waiting, [waiting / name for name in new])) if new else rows
+
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        for field in self.stored_schema():
+            if LAYOUT_ONLY in field.metadata:
+                rows = with_layout_column(rows, field.name, field.metadata[LAYOUT_ONLY])
+        return rows
 
     def _require_layout(self, partition_by: str | None) -> None:
         """Readers would skip some files of a folder that mixes two layouts, without an error."""
-        entry = next((name for name in self.path.names() if not _is_hidden(name)), None)
-        if entry is None:
-            return
-        column, is_partition, _ = entry.partition("=")
-        found = column if is_partition else None
-        if found != partition_by:
+        if (found := self.partition_column()) != partition_by:
             raise ValueError(f"{self.path} is partitioned by {found}, not by {partition_by}.")
 
     def _replace(self, rows: DataFrame, partition_by: str | None) -> None:
         draft = self._new_draft()
         self._writer(rows, partition_by).save(str(draft / "table"))
         # Data files record neither where a partition column stands nor the schema of no rows.
-        (draft / "table" / SCHEMA_FILE).write_text(rows.schema.json())
+        (draft / "table" / SCHEMA_FILE).write_text(_marked(rows.schema, partition_by).json())
+        if self.corrections.folder.exists():
+            Corrections(draft / "table", self.file_format).reserve(rows)
         self._publish(draft)
 
     def _replace_partitions(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
@@ -146,8 +228,7 @@ class Table:
 
     def _publish(self, draft: StoragePath) -> None:
         self.settle()
-        draft.move_to(self._versions / "pending")
-        self.settle()
+        _move_all([(draft, self._pending), *self._swaps(draft)])
 
     def _writer(self, rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
         writer = rows.write.format(self.file_format)
@@ -169,19 +250,26 @@ class DeltaTable(Table):
     def stored_schema(self) -> StructType:
         return self._stored().schema
 
-    def read(self) -> DataFrame:
-        rows = self._stored()
-        return _visible(rows, rows.schema)
+    def partition_column(self) -> str | None:
+        details = self.spark.sql(f"DESCRIBE DETAIL {self._sql_name()}").first()
+        return next(iter(details.partitionColumns), None)
+
+    def correct(self, rows: DataFrame, key: Sequence[str]) -> None:
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, key))
+        self.spark.sql(
+            f"""MERGE INTO {self._sql_name()} AS old USING {{rows}} AS new ON {same_key}
+                WHEN MATCHED AND new.{DELETED} THEN DELETE WHEN MATCHED THEN UPDATE SET *""",
+            rows=rows,
+        )
 
-    def read_partitions(self, column: str, values: Collection[int]) -> DataFrame:
-        rows = self._stored()
-        return _visible(rows.where(F.col(column).isin(list(values))), rows.schema)
+    def _sql_name(self) -> str:
+        return f"delta.{quoted(str(self.path.absolute()))}"
 
     def _stored(self) -> DataFrame:
         return self.spark.read.load(str(self.path), self.file_format)
 
-    def _require_layout(self, partition_by: str | None) -> None:
-        """Delta checks this itself, and its folder may hold files of earlier layouts."""
+    def _files(self, schema: StructType, partitions: Partitions | None) -> DataFrame:
+        return _within(self._stored(), partitions)
 
     def _replace(self, rows: DataFrame, partition_by: str | None) -> None:
         self._writer(rows, partition_by).save(
@@ -198,8 +286,46 @@ def open_table(path: StoragePath, file_format: str = "parquet") -> Table:
     return DeltaTable(path) if file_format == "delta" else Table(path, file_format)
 
 
-def _visible(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.selectExpr(*(quoted(f.name) for f in schema if LAYOUT_ONLY not in f.metadata))
+def clustered(rows: DataFrame, partition_by: str | None, key: Sequence[str]) -> DataFrame:
+    """Arrange rows for well-sized files in key order, whose statistics let a lookup skip most."""
+    folders = [partition_by] if partition_by else []
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*folders, *map(quoted, key))
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    return versions.where(f"NOT {DELETED}").drop(DELETED)
+
+
+def _within(rows: DataFrame, partitions: Partitions | None) -> DataFrame:
+    for column, values in (partitions or {}).items():
+        rows = rows.where(F.col(column).isin(list(values)))
+    return rows
+
+
+def _marked(schema: StructType, partition_by: str | None) -> StructType:
+    marked = StructType()
+    for field in schema:
+        metadata = {name: value for name, value in field.metadata.items() if name != PARTITIONS}
+        if field.name == partition_by:
+            metadata[PARTITIONS] = True
+        marked.add(field.name, field.dataType, field.nullable, metadata)
+    return marked
+
+
+def _move_all(moves: Sequence[tuple[StoragePath, StoragePath]]) -> None:
+    """Rename in turn. On a failure, go back the same way for as long as that works."""
+    for done, (path, target) in enumerate(moves):
+        try:
+            path.move_to(target)
+        except BaseException:
+            for origin, moved in reversed(moves[:done]):
+                moved.move_to(origin)
+            raise
+
+
+def _holds_data(folder: StoragePath) -> bool:
+    visible = (name for name in folder.names() if not _is_hidden(name))
+    return any("=" not in name or _holds_data(folder / name) for name in visible)
 
 
 def _is_hidden(name: str) -> bool:

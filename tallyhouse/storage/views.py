@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.storage.corrections import DELETED
 from tallyhouse.storage.table import Table
 
 
@@ -11,7 +12,7 @@ def publish_view(table: Table, database: str | None = None) -> str:
 
     The view holds no rows: every query reads the files that are in the folder at that moment.
     It lives in the catalog's ``database``, or else only as long as the session. Publish it again
-    after the table's schema has changed, or after it has got its first data file.
+    after the table's schema has changed, or after it has got its first data file or correction.
     """
     spark = table.spark
     view = quoted(table.path.name)
@@ -26,8 +27,14 @@ def publish_view(table: Table, database: str | None = None) -> str:
 def _query(table: Table) -> str:
     schema = table.read().schema
     if table.has_data_files():
-        files = f"{table.file_format}.{quoted(table.path.absolute().pattern)}"
-        return f"SELECT {', '.join(map(quoted, schema.names))} FROM {files}"
+        rows, corrections = (
+            f"{table.file_format}.{quoted(folder.absolute().pattern)}"
+            for folder in (table.path, table.corrections.folder)
+        )
+        if table.corrections.key():
+            latest = table.corrections.resolving_query(rows, corrections, schema.names)
+            rows = f"({latest}) WHERE NOT {DELETED}"
+        return f"SELECT {', '.join(map(quoted, schema.names))} FROM {rows}"
     # A partitioned table without rows has no file from which a view could take its schema.
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema)
     return f"SELECT {', '.join(nulls)} WHERE FALSE"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.branch_orders import BRANCH_ORDER, ORDER_FILE
-from tallyhouse.operators.combine import lookup
+from tallyhouse.operators.compare import ROW_HASH, row_hash, unseen_rows
 from tallyhouse.plans.cleaning import standardize
 from tallyhouse.plans.specs import TableSpec
 from tallyhouse.sources.catalog import EVENT_LOG
@@ -19,7 +19,6 @@ from tallyhouse.streaming.feeds import start_batches
 
 # UpdatedBy holds a login name, although the column's name contains "date".
 EVENT_SPEC = TableSpec(not_dates=("UpdatedBy",))
-EVENT_YEAR = "event_year"
 
 
 def start_order_files(folder: str, lake: Lake, interval: str | None = None) -> StreamingQuery:
@@ -33,7 +32,7 @@ def start_order_files(folder: str, lake: Lake, interval: str | None = None) -> S
             (lake.bronze, ORDER_FILE.well_formed(lines)),
             (lake.quarantine, ORDER_FILE.malformed(lines)),
         ):
-            batch = with_layout_column(rows, "batch", F.lit(number))
+            batch = with_layout_column(rows, "batch", str(number))
             layer.table(BRANCH_ORDER).replace_partitions(batch, "batch", [number])
 
     lines = read_lines(StoragePath(lake.spark, folder), streaming=True)
@@ -54,27 +53,26 @@ def landing_report(lake: Lake) -> DataFrame:
     )
 
 
-def start_event_log(entries: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
+def start_event_log(
+    entries: DataFrame, lake: Lake, interval: str | None = None, days_per_folder: int = 1
+) -> StreamingQuery:
     """Append each distinct log entry to silver once, however late a copy of it arrives.
 
-    A copy has the event time of its original, so a batch is held only against the stored entries
-    of its own event years. The stream keeps the login names that a refresh reads as dates, so
-    it does not continue a log that a refresh has written.
+    A copy has the event time of its original, so a batch opens only the folders of its own event
+    days, and compares whole entries only where a stored hash matches. The stream keeps the login
+    names that a refresh reads as dates, so it does not continue a log that a refresh has written.
     """
-    log = lake.silver.table(EVENT_LOG)
-    year = F.coalesce(F.year("EventDate"), F.lit(0))
+    log, folder = lake.silver.table(EVENT_LOG), f"event_days_{days_per_folder}"
+    period = f"int(coalesce(unix_date(date(EventDate)), 0) div {days_per_folder})"
 
     def append(batch: DataFrame, _number: int) -> None:
         new = batch.distinct()
         log.settle()
         if log.exists():
-            years = [value for (value,) in batch.select(year).distinct().collect()]
-            stored = log.read_partitions(EVENT_YEAR, years)
-            # With the batch on the right, Spark can broadcast it instead of shuffling the log.
-            seen = lookup(stored, new, *batch.columns, how="semi", match_nulls=True)
-            new = lookup(new, seen, *batch.columns, how="anti", match_nulls=True)
-        placed = with_layout_column(new, EVENT_YEAR, year)
-        log.append(placed.hint("rebalance", EVENT_YEAR), EVENT_YEAR)
+            periods = [value for (value,) in batch.selectExpr(period).distinct().collect()]
+            new = unseen_rows(batch, log.latest_versions({folder: periods}, reveal=[ROW_HASH]))
+        hashed = with_layout_column(new, ROW_HASH, row_hash(batch.columns))
+        log.append(with_layout_column(hashed, folder, period).hint("rebalance", folder), folder)
 
     cleaned = standardize(entries, EVENT_SPEC)
     return start_batches(cleaned, append, lake.state("event_log"), interval)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import month_number
-from tallyhouse.functions.money import total_money
-from tallyhouse.functions.text import or_unknown
-from tallyhouse.incremental.upsert import merged, note_affected
+from tallyhouse.functions.money import UNROUNDED, round_money, total_money
+from tallyhouse.functions.text import or_unknown, snake_case
+from tallyhouse.incremental.upsert import SilverTable, note_affected
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.standardize import with_snake_case_names
 from tallyhouse.plans.cleaning import narrowed, valid_rows
-from tallyhouse.plans.facts import line_totals, with_order_periods, with_sales_fields
+from tallyhouse.plans.facts import LINE_KEY, with_order_periods, with_sales_fields
 from tallyhouse.plans.specs import spec_for
 from tallyhouse.plans.summaries import MONTH
 from tallyhouse.sources.catalog import ORDER_DETAIL, ORDER_HEADER
-from tallyhouse.storage.bucketed import DEFAULT_RANGES, BucketedTable, IdRanges
+from tallyhouse.storage.keyed import DEFAULT_RANGES, Changes, IdRanges, KeyedTable
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.feeds import start_batches
@@ -25,6 +25,9 @@ from tallyhouse.streaming.feeds import start_batches
 MONTHLY_ORDERS = "monthly_orders"
 CATEGORY_SALES = "category_monthly_sales"
 
+CELL = ("product_category", *MONTH)
+CONTRIBUTION = (*CELL, "order_qty", "net_sales_amount")
+
 
 def start_monthly_orders(
     headers: DataFrame, lake: Lake, interval: str | None = None, ranges: IdRanges = DEFAULT_RANGES
@@ -36,15 +39,15 @@ def start_monthly_orders(
     Orders are stored with their month, so that file statistics let the count skip the other months.
     """
     state, summary = lake.state(MONTHLY_ORDERS), lake.gold_table(MONTHLY_ORDERS)
-    orders = BucketedTable(Table(state / "orders"), "SalesOrderID", ranges)
     spec = spec_for(ORDER_HEADER.table)
+    orders = KeyedTable(Table(state / "orders"), spec.key, ranges)
 
     def update(batch: DataFrame, number: int) -> None:
         scope = orders.scope_of(batch)
         versions = orders.read(scope, like=batch).unionByName(batch)
         affected = note_affected(state, number, versions.select("month"))
         months = [row.month for row in affected.collect()]
-        orders.replace(scope, merged(orders, scope, batch, spec))
+        orders.upsert(batch, spec.version, scope)
 
         totals = _order_totals(orders.table.read().where(F.col("month").isin(months)))
         summary.settle()
@@ -72,47 +75,59 @@ def _order_totals(orders: DataFrame) -> DataFrame:
 
 
 def start_category_sales(
-    lines: DataFrame,
-    orders: DataFrame,
-    products: DataFrame,
-    lake: Lake,
-    interval: str | None = None,
-    ranges: IdRanges = DEFAULT_RANGES,
+    lines: DataFrame, lake: Lake, interval: str | None = None, ranges: IdRanges = DEFAULT_RANGES
 ) -> StreamingQuery:
     """Keep lines, units and net sales per category and month current from a stream of lines.
 
-    ``orders`` (``sales_order_id``, ``order_date``) and ``products`` (``product_id``,
-    ``product_category``) must be complete beforehand: a line of an unknown order never counts.
-
-    The current lines are kept with their month and category, and each bucket of them has its own
-    subtotals. A batch recomputes only the subtotals of its buckets, and the summary adds them up.
+    The lake's silver orders and its ``dim_product`` must be complete beforehand: a line of an
+    unknown order never counts. A batch looks up only its own orders, products and earlier lines.
+    What it changes is added to running totals, less what the superseded lines had contributed.
     """
     state, spec = lake.state(CATEGORY_SALES), spec_for(ORDER_DETAIL.table)
-    current = BucketedTable(Table(state / "lines"), "SalesOrderID", ranges)
-    subtotals = Table(state / "subtotals")
-    cell = ("product_category", *MONTH)
-    dates = orders.selectExpr("sales_order_id AS SalesOrderID", "order_date")
-    categories = products.selectExpr("product_id AS ProductID", "product_category")
+    orders = SilverTable(lake, ORDER_HEADER, ranges).rows
+    products = KeyedTable(lake.gold_table("dim_product"), ["product_id"], ranges)
+    current = KeyedTable(Table(state / "lines"), LINE_KEY, ranges, remembered=CONTRIBUTION)
+    totals = Table(state / "totals")
 
-    def update(batch: DataFrame, _number: int) -> None:
+    def update(batch: DataFrame, number: int) -> None:
         scope = current.scope_of(batch)
-        dates_in_scope, _ = scope.split(dates, "SalesOrderID")
-        dated = lookup(batch, dates_in_scope, "SalesOrderID", how="inner")
-        current.replace(scope, merged(current, scope, lookup(dated, categories, "ProductID"), spec))
-
-        sales = with_snake_case_names(current.read(scope.whole_buckets()))
-        sales = with_sales_fields(sales).withColumns(
-            {
-                "product_category": or_unknown("product_category"),
-                "bucket": ranges.bucket("sales_order_id"),
-            }
+        dates = with_snake_case_names(orders.read(scope).select("SalesOrderID", "OrderDate"))
+        labels = products.read(products.scope_of(batch)).select("product_id", "product_category")
+        sales = lookup(lookup(batch, dates, "sales_order_id", how="inner"), labels, "product_id")
+        sales = with_sales_fields(sales).withColumn(CELL[0], or_unknown(CELL[0]))
+        offered = sales.select(*batch.columns, *CELL, "net_sales_amount")
+        changes = current.improvements(offered, snake_case(spec.version), scope)
+        _add_once(totals, changes, number)
+        current.write(changes)
+        net_sales = round_money("net_sales_amount").alias("net_sales")
+        summary = totals.read().select(*CELL, "line_count", "units_sold", net_sales)
+        lake.gold_table(CATEGORY_SALES).replace(summary)
+
+    valid = with_snake_case_names(valid_rows(lines, spec))
+    return start_batches(valid, update, state, interval)
+
+
+def _add_once(totals: Table, changes: Changes, batch: int) -> None:
+    """Add a batch's changes to the exact totals, unless an earlier attempt at it already has."""
+
+    def signed(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.selectExpr(
+            *CELL,
+            f"{sign}L AS line_count",
+            f"{sign}L * order_qty AS units_sold",
+            f"{'-' if sign < 0 else ''}net_sales_amount AS net_sales_amount",
         )
-        subtotals.replace_partitions(line_totals(sales, "bucket", *cell), "bucket", scope.buckets)
-        totals = subtotals.read().groupBy(*cell).agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("units").alias("units_sold"),
-            total_money("net_sales_amount").alias("net_sales"),
-        )
-        lake.gold_table(CATEGORY_SALES).replace(totals)
 
-    return start_batches(valid_rows(lines, spec), update, state, interval)
+    superseded = changes.rows.where("old IS NOT NULL").select("old.*")
+    parts = signed(changes.rows, 1).union(signed(superseded, -1))
+    totals.settle()
+    if totals.exists():
+        if not totals.read().where(F.col("batch") >= batch).isEmpty():
+            return
+        parts = parts.unionByName(totals.read().drop("batch"))
+    sums = parts.groupBy(*CELL).agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("net_sales_amount").cast(UNROUNDED).alias("net_sales_amount"),
+    )
+    totals.store(sums.where("line_count > 0").withColumn("batch", F.lit(batch)))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.definitions import with_definitions
+from tallyhouse.storage.paths import StoragePath
 
 PROCESSING_TIMES = ("_processed_at", "processed_at", "gold_processed_at")
 
@@ -29,6 +31,23 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(map(tuple, actual.collect())) == Counter(expected)
 
 
+def data_files(*folders: StoragePath) -> set[Path]:
+    """The Parquet files beneath some folders."""
+    return {file for folder in folders for file in Path(str(folder)).rglob("*.parquet")}
+
+
+@contextmanager
+def unreadable(root: StoragePath, partition: str) -> Iterator[None]:
+    """Deliberately corrupt, for a while, the files of all partitions that have this name."""
+    files = {file: file.read_bytes() for file in data_files(root) if file.parent.name == partition}
+    assert files
+    for file in files:
+        file.write_bytes(b"corrupted for the test")
+    yield
+    for file, content in files.items():
+        file.write_bytes(content)
+
+
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Evaluate a query over the Parquet files of a folder."""
     with duckdb.connect() as database:

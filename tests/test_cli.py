@@ -44,8 +44,7 @@ def test_a_lake_is_refreshed_maintained_and_reported_on(spark, sample, tmp_path,
     main(["load", "--extracts", str(resent), "--lake", root, "--database", "sales"])
     fact = spark.table("sales.fact_sales")
     assert_matches_sql(fact.drop("gold_processed_at"), definition("fact_sales"), sample)
-    rewritten = {row.sales_order_id for row in fact.collect() if row.gold_processed_at > latest[0]}
-    assert rewritten and rewritten <= set(lines["SalesOrderID"][:100].to_pylist())
+    assert max(row.gold_processed_at for row in fact.collect()) == latest[0]
 
     main(["run", "sales_by_category", "--data", root, "--output", report])
     assert_matches_sql(pq.read_table(report), definition("sales_by_category"), sample)

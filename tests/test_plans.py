@@ -8,12 +8,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.keys import validate_keys
+from tallyhouse.jobs.gold import load_gold
+from tallyhouse.jobs.history import PRICE_COLUMNS, sales_at_historic_price
+from tallyhouse.jobs.silver import load_silver
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.dedup import dedup_by_key
+from tallyhouse.plans.cleaning import dated_versions
 from tallyhouse.plans.facts import LINE_COLUMNS
 from tallyhouse.plans.model import open_model
-from tallyhouse.reports import dashboard, products, trends
-from tallyhouse.sources.catalog import ORDER_DETAIL
+from tallyhouse.reports import dashboard, products, shipping, trends
+from tallyhouse.sources.catalog import ORDER_DETAIL, PRODUCT
+from tallyhouse.sources.extracts import ExtractFolder
+from tallyhouse.storage.table import Table
 
 
 @pytest.fixture
@@ -32,6 +39,50 @@ def test_rules_are_pushed_to_the_scan_and_unused_columns_are_not_read(spark, sam
     assert "OrderNote" not in plan and "ShipDate" not in plan
 
 
+def test_histories_leave_long_columns_unread(spark, sample, plan_of):
+    assert "OrderNote" not in plan_of(shipping.order_status_flow(spark, sample), "formatted")
+    prices = dated_versions(ExtractFolder(spark, sample), PRODUCT, *PRICE_COLUMNS).rows()
+    assert "ThumbNailPhoto" not in plan_of(prices, "formatted")
+    assert "raw_product" not in plan_of(sales_at_historic_price(spark, sample), "formatted")
+
+
+@pytest.mark.parametrize(
+    ("job", "step", "count"),
+    [
+        (dashboard.customer_distribution, "FileScan", 3),
+        (dashboard.sales_slice, "Expand", 0),
+        (dashboard.sales_by_category, "FileScan", 4),
+        (validate_keys, "FileScan", 8),
+        (validate_keys, "Exchange", 2),
+    ],
+)
+def test_no_work_is_planned_twice(spread_out, sample, plan_of, job, step, count):
+    assert plan_of(job(spread_out, sample)).count(step) == count
+
+
+def test_category_sales_make_two_copies_of_a_line_and_not_three(spark, sample, plan_of):
+    plan = plan_of(dashboard.sales_by_category(spark, sample))
+    (copies,) = re.findall(r"Expand \[\[(.*)\]\],", plan)
+    assert len(copies.split("], [")) == 2
+
+
+def test_the_gold_load_rolls_up_orders_once_and_makes_no_pass_for_hot_keys(
+    spark, sample, lake, monkeypatch
+):
+    load_silver(ExtractFolder(spark, sample), lake.silver)
+    replace, reads_the_fact = Table.replace, set()
+
+    def recording(table, rows):
+        if any("/fact_sales/" in file for file in rows.inputFiles()):
+            reads_the_fact.add(table.path.name)
+        return replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    monkeypatch.delattr("tallyhouse.operators.skew.find_hot_keys")
+    load_gold(lake)
+    assert reads_the_fact == {"product_sales_summary"}
+
+
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(open_model(spark, sample).silver(ORDER_DETAIL, *LINE_COLUMNS))
     assert plan.count("Exchange") == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pathlib import Path
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.compaction import compact
 from tallyhouse.session import map_concurrently, scratch_folder
 from tallyhouse.sources.catalog import TableName
-from tallyhouse.storage.bucketed import BucketedTable, IdRanges
+from tallyhouse.storage.keyed import IdRanges, KeyedTable
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.paths import StoragePath
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import with_layout_column
 from tallyhouse.storage.views import publish_view
-from tests.comparison import assert_rows, frame
+from tests.comparison import assert_rows, data_files, frame
 
 
 @pytest.fixture
@@ -26,10 +26,6 @@ def table(lake):
     return lake.gold_table("numbers")
 
 
-def data_files(table) -> set[Path]:
-    return set(Path(str(table.path)).rglob("*.parquet"))
-
-
 def test_replacing_changes_rows_and_schema_and_the_view_follows(spark, table):
     table.replace(frame(spark, "id int, old string", [(1, "a")]))
     publish_view(table)
@@ -60,24 +56,50 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table):
     assert_rows(table.read(), [(0,), (2,), (4,)])
 
 
-@pytest.mark.parametrize("completed_moves", [1, 2, 3, 4])
-def test_a_replacement_interrupted_between_renames_is_finished_later(
-    spark, table, monkeypatch, completed_moves
-):
-    columns = "part int, value string"
-    table.replace(frame(spark, columns, [(1, "old"), (2, "old"), (3, "old")]), "part")
-    move, moves = StoragePath.move_to, iter(range(completed_moves))
+OLD = [(1, "old"), (2, "old"), (3, "old")]
+NEW = [(1, "new"), (3, "old"), (4, "new")]
+# How a table gets from the old rows to the new, with each of the renames that this takes.
+RENAMES = [*(("whole", number) for number in range(4)), *(("parts", number) for number in range(7))]
 
-    def interrupted(path, target):
-        if next(moves, None) is None:
+
+def replace_with_failures(spark, table, monkeypatch, how: str, fails) -> None:
+    """Publish the old rows, then try to write the new while the numbered renames fail."""
+    columns, move, numbers = "part int, value string", StoragePath.move_to, count()
+    table.replace(frame(spark, columns, OLD), "part")
+    publish_view(table)
+
+    def unreliable(path, target):
+        if fails(next(numbers)):
             raise OSError("interrupted")
         move(path, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
-        patch.setattr(StoragePath, "move_to", interrupted)
-        table.replace_partitions(frame(spark, columns, [(1, "new")]), "part", [1, 2])
+        patch.setattr(StoragePath, "move_to", unreliable)
+        if how == "whole":
+            table.replace(frame(spark, columns, NEW))
+        else:
+            table.replace_partitions(frame(spark, columns, NEW[::2]), "part", [1, 2, 4])
+
+
+@pytest.mark.parametrize(("how", "failing"), RENAMES)
+def test_a_failed_rename_leaves_readers_and_views_the_old_version(
+    spark, lake, table, monkeypatch, how, failing
+):
+    replace_with_failures(spark, table, monkeypatch, how, lambda number: number == failing)
+    assert_rows(table.read(), OLD)
+    assert_rows(spark.table("numbers"), OLD)
+    assert lake.gold.tables() == [TableName("SalesLT", "numbers")]
+
+
+@pytest.mark.parametrize(("how", "last"), [case for case in RENAMES if case[1]])
+def test_a_writer_that_dies_between_renames_leaves_the_whole_new_version(
+    spark, lake, table, monkeypatch, how, last
+):
+    replace_with_failures(spark, table, monkeypatch, how, lambda number: number >= last)
+    assert_rows(table.read(), NEW)
+    assert lake.gold.tables() == [TableName("SalesLT", "numbers")]
     table.settle()
-    assert_rows(table.read(), [(1, "new"), (3, "old")])
+    assert_rows(spark.table("numbers"), NEW)
 
 
 def test_two_layouts_are_never_mixed_in_one_folder(spark, table):
@@ -119,7 +141,7 @@ def test_the_manifest_counts_only_current_data_files(spark, lake):
     lake.bronze.table(TableName("Staff", "Skipped")).replace(spark.range(1))
     (lake.bronze.path / "dbo" / "Empty").make_folder()
     (lake.bronze.path / "dbo" / "notes.txt").write_text("Not a table.")
-    size = sum(file.stat().st_size for file in data_files(kept))
+    size = sum(file.stat().st_size for file in data_files(kept.path))
     assert_rows(lake.bronze.manifest(["dbo"]), [("dbo", "Kept", 2, size)])
     assert lake.bronze.tables(["dbo", "Absent"]) == [TableName("dbo", "Kept")]
 
@@ -137,37 +159,62 @@ def test_compaction_keeps_rows_and_column_order_in_fewer_files(spark, table):
     table.replace(rows)
     compact(table, "year")
     assert_rows(table.read(), [(n % 3, n) for n in range(200)])
-    assert sorted(file.parent.name for file in data_files(table)) == ["year=0", "year=1", "year=2"]
-
-
-@pytest.mark.parametrize(("width", "is_small_load"), [(4, False), (10, True), (100, True)])
-def test_changing_some_ids_rewrites_only_their_buckets(spark, table, width, is_small_load):
-    bucketed = BucketedTable(table, "id", IdRanges(width, count=4))
-    rows = spark.range(-5, 3 * width).withColumn("value", F.lit("old"))
-    bucketed.replace(bucketed.scope_of(rows), rows)
-    before, deleted, changed = data_files(table), width + 1, width + 2
-
-    scope = bucketed.scope_of(spark.range(deleted, changed + 1))
-    inside = bucketed.read(scope)
-    assert inside.count() == (2 if is_small_load else width)
-    new_rows = inside.selectExpr("id", f"IF(id = {changed}, 'new', value) AS value")
-    bucketed.replace(scope, new_rows.where(F.col("id") != deleted))
-    kept = [(n, "old") for n in range(-5, 3 * width) if n not in (deleted, changed)]
-    assert_rows(table.read(), [*kept, (changed, "new")])
-    assert {file.parent.name for file in before ^ data_files(table)} == {f"bucket_{width}x4=1"}
-
-
-def test_the_first_update_rewrites_a_table_that_has_another_layout(spark, table):
-    table.replace(frame(spark, "id long", [(None,), (150,), (250,), (350,)]))
-    for width, removed in ((100, 150), (2, 250)):
-        bucketed = BucketedTable(table, "id", IdRanges(width, count=4))
-        bucketed.replace(bucketed.scope_of(spark.range(removed, removed + 1)), spark.range(0))
-    assert_rows(table.read(), [(None,), (350,)])
-    assert {file.parent.name for file in data_files(table)} == {"bucket_2x4=0", "bucket_2x4=3"}
+    folders = sorted(file.parent.name for file in data_files(table.path))
+    assert folders == ["year=0", "year=1", "year=2"]
+
+
+@pytest.mark.parametrize("layout", ["its own", "plain", "visible", "hidden"])
+def test_an_update_writes_only_its_differences_in_any_layout(spark, table, layout):
+    columns, keyed = "id long, value int", KeyedTable(table, ["id"], IdRanges(width=10, count=4))
+    expected = {name: 0 for name in (None, *range(-5, 30))}
+    rows = frame(spark, columns, expected.items())
+    if layout == "its own":
+        keyed.update(rows)
+    elif layout == "hidden":
+        table.replace(with_layout_column(rows, "part", "value % 2"), "part")
+    else:
+        table.replace(rows, "value" if layout == "visible" else None)
+    before = data_files(table.path)
+
+    for load in ({11: 1, 12: None, 50: 1, 0: 0, None: 1}, {11: 2, 12: 2, 13: None, 50: None}):
+        offered = frame(spark, columns, load.items())
+        keyed.update(offered.where("value IS NOT NULL"), keyed.scope_of(offered))
+        expected = {name: value for name, value in (expected | load).items() if value is not None}
+        assert_rows(table.read(), expected.items())
+    written = data_files(table.path)
+    keyed.update(frame(spark, columns, expected.items()))
+    assert before < written == data_files(table.path)
+
+    view, partition_column = publish_view(table, "reporting"), table.partition_column()
+    assert_rows(spark.table(view), expected.items())
+    table.fold_corrections()
+    assert table.partition_column() == partition_column and not table.corrections.key()
+    assert_rows(spark.read.parquet(str(table.path)).select("id", "value"), expected.items())
+    assert_rows(spark.table(view), expected.items())
+
+
+def test_corrections_are_folded_in_once_they_are_a_large_share(spark, table, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.keyed.UNFOLDED_BYTES", 0)
+    keyed = KeyedTable(table, ["id"])
+    for changed, unfolded in ((20_000, False), (100, True), (15_000, False)):
+        rows = spark.range(changed).withColumn("value", F.xxhash64("id", F.lit(changed)))
+        keyed.update(rows, keyed.scope_of(rows))
+        assert bool(table.corrections.key()) == unfolded
+    assert table.read().count() == 20_000
+
+
+def test_a_scope_opens_only_its_buckets_and_finds_scattered_ids(spark, table):
+    keyed = KeyedTable(table, ["id"], IdRanges(width=10, count=100))
+    keyed.update(spark.range(400))
+    wanted = range(3, 400, 20)
+    rows = keyed.read(keyed.scope_of(spark.range(3, 400, 20)))
+    assert_rows(rows, [(name,) for name in wanted])
+    opened = {file.split("=")[1].split("/")[0] for file in rows.inputFiles() if "=" in file}
+    assert opened == {str(name // 10) for name in wanted}
 
 
 def test_a_layout_column_selects_partitions_but_is_not_shown(spark, table):
-    table.replace(with_layout_column(spark.range(4), "half", F.expr("int(id / 2)")), "half")
+    table.replace(with_layout_column(spark.range(4), "half", "int(id / 2)"), "half")
     assert table.read().columns == spark.table(publish_view(table)).columns == ["id"]
     assert_rows(table.read_partitions("half", [1, 7]), [(2,), (3,)])
     assert_rows(table.read_partitions("half", []), [])

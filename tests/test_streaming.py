@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,18 +12,19 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.definitions import definition
+from tallyhouse.incremental.upsert import SilverTable
 from tallyhouse.jobs.branch_orders import ORDER_FILE
+from tallyhouse.plans.cleaning import valid_rows
 from tallyhouse.plans.model import open_model
 from tallyhouse.sources.catalog import EVENT_LOG, ORDER_DETAIL, ORDER_HEADER, TableName
 from tallyhouse.sources.extracts import EXTRACT_FILES
-from tallyhouse.storage.bucketed import IdRanges
+from tallyhouse.storage.keyed import IdRanges, KeyedTable
 from tallyhouse.storage.lake import Lake
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.streaming import landing, orders, quality, summaries
 from tallyhouse.streaming.feeds import read_feed
 from tests.background import selected_cases, started
-from tests.comparison import assert_matches_sql, assert_rows
-from tests.extracts import SCHEMAS, dealt
+from tests.comparison import assert_matches_sql, assert_rows, unreadable
+from tests.extracts import SCHEMAS, dealt, header, line, write_extracts
 
 SMALL_RANGES = IdRanges(width=100, count=2)
 
@@ -49,25 +51,27 @@ class Deliveries:
         folder.mkdir(parents=True)
         return read_feed(self.lake.spark, str(folder), name)
 
+    def deliver(self, feed: str, number: int, rows: list[dict]) -> None:
+        table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[feed]))
+        pq.write_table(table, self.inbox / feed / f"{number}.parquet")
+
     def run(self, start: Callable[[], StreamingQuery]) -> None:
         for number in range(2):
             for folder in self.inbox.iterdir():
-                rows = dealt(self.extracts, folder.name, 2)[number]
-                table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[folder.name]))
-                pq.write_table(table, folder / f"{number}.parquet")
+                self.deliver(folder.name, number, dealt(self.extracts, folder.name, 2)[number])
             run_to_the_end(start, self.lake, crash=number == 1)
 
 
 def silver_orders(arriving: Deliveries):
     headers = arriving.feed(ORDER_HEADER)
     arriving.run(lambda: orders.start_silver_orders(headers, arriving.lake, ranges=SMALL_RANGES))
-    return arriving.lake.silver.read(ORDER_HEADER)
+    return arriving.lake.silver.read(ORDER_HEADER).drop("_processed_at")
 
 
 def sales_fact(arriving: Deliveries):
     feeds = arriving.feed(ORDER_HEADER), arriving.feed(ORDER_DETAIL)
     arriving.run(lambda: orders.start_sales_fact(*feeds, arriving.lake, ranges=SMALL_RANGES))
-    return arriving.lake.gold_table("fact_sales").read()
+    return arriving.lake.gold_table("fact_sales").read().drop("gold_processed_at")
 
 
 def event_log(arriving: Deliveries):
@@ -82,12 +86,17 @@ def monthly_orders(arriving: Deliveries):
     return lake.gold_table(summaries.MONTHLY_ORDERS).read()
 
 
+def store_orders_and_products(lake: Lake, extracts: str) -> None:
+    model, headers = open_model(lake.spark, extracts), SilverTable(lake, ORDER_HEADER, SMALL_RANGES)
+    headers.merge(valid_rows(model.raw.read(ORDER_HEADER), headers.spec))
+    products = KeyedTable(lake.gold_table("dim_product"), ["product_id"], SMALL_RANGES)
+    products.update(model.dim_product)
+
+
 def category_sales(arriving: Deliveries):
     lines, lake = arriving.feed(ORDER_DETAIL), arriving.lake
-    model = open_model(lake.spark, arriving.extracts)
-    dates = materialize(model.headers("sales_order_id", "order_date"))
-    known = dates, materialize(model.product_labels)
-    arriving.run(lambda: summaries.start_category_sales(lines, *known, lake, ranges=SMALL_RANGES))
+    store_orders_and_products(lake, arriving.extracts)
+    arriving.run(lambda: summaries.start_category_sales(lines, lake, ranges=SMALL_RANGES))
     return lake.gold_table(summaries.CATEGORY_SALES).read()
 
 
@@ -124,6 +133,47 @@ def test_stream_matches_its_definition(results, awkward, name):
     assert_matches_sql(results(name), definition(name), awkward)
 
 
+def test_a_batch_of_log_entries_opens_only_its_own_days(lake, empty, tmp_path):
+    arriving = Deliveries(lake, empty, tmp_path / "inbox")
+    entries = arriving.feed(EVENT_LOG)
+    first, second = ({"EventDate": f"1970-01-0{day}", "Message": "a"} for day in (2, 3))
+    arriving.deliver("raw_event_log", 0, [first, second])
+    landing.start_event_log(entries, lake).awaitTermination()
+    arriving.deliver("raw_event_log", 1, [second, {**second, "Message": "b"}])
+    with unreadable(lake.root, "event_days_1=1"):
+        landing.start_event_log(entries, lake).awaitTermination()
+    stored = lake.silver.read(EVENT_LOG).selectExpr("day(EventDate)", "Message")
+    assert_rows(stored, [(2, "a"), (3, "a"), (3, "b")])
+
+
+def test_a_batch_of_lines_opens_only_its_own_buckets_and_counts_once(lake, tmp_path, monkeypatch):
+    extracts = write_extracts(
+        tmp_path / "extracts",
+        raw_order_header=[header(1, "2024-01-01"), header(150, "2024-02-01")],
+        raw_product=[{"ProductID": product, "Name": "Dome"} for product in (1, 150)],
+    )
+    store_orders_and_products(lake, extracts)
+    arriving = Deliveries(lake, extracts, tmp_path / "inbox")
+    lines = arriving.feed(ORDER_DETAIL)
+
+    def run() -> None:
+        summaries.start_category_sales(lines, lake, ranges=SMALL_RANGES).awaitTermination()
+
+    arriving.deliver("raw_order_detail", 0, [line(1, 1), line(150, 1, product=150)])
+    run()
+    corrected = line(1, 1, quantity=3, ModifiedDate=datetime(2024, 3, 1))
+    arriving.deliver("raw_order_detail", 1, [corrected, line(1, 2)])
+    with unreadable(lake.root, "bucket_100x2=1"):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+            patch.setattr(KeyedTable, "write", lambda *_: 1 / 0)
+            run()
+        run()
+    assert_rows(
+        lake.gold_table(summaries.CATEGORY_SALES).read(),
+        [("Unknown", 2024, 1, 2, 4, 40), ("Unknown", 2024, 2, 1, 1, 10)],
+    )
+
+
 def test_each_order_file_lands_once(lake, tmp_path):
     inbox, record = tmp_path / "inbox", "1,7,2024-01-01,1,1,0,0,1,note\n"
     inbox.mkdir()
