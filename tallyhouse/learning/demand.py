@@ -2,83 +2,85 @@
 
 from __future__ import annotations
 
-from statistics import linear_regression
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.operators.combine import lookup
 from tallyhouse.plans.model import open_model
 from tallyhouse.plans.summaries import MONTH
 from tallyhouse.storage.scratch import materialize
 
-# A category's own seasonal shape counts as much as the common one once it rests on these units.
-SEASON_PRIOR_UNITS = 20_000
-# A month with more than this many times the usual units is taken for a one-off.
-ONE_OFF_FACTOR = 4
+CELL = ("product_category", "order_month")
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, year: int = 2024, training_years: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2024,
+    training_years: int = 3,
+    season_prior_units: int = 10_000,
 ) -> DataFrame:
     """Forecast each category's units in every month of ``year`` from the years before it.
 
-    A forecast is the category's share of all training units, times the straight-line trend of the
-    yearly totals, times the month's share of a year. Small categories take that seasonal share
-    mostly from all categories together and large ones mostly from their own history.
+    The model is a level per year, which follows a straight line, times a usual amount per category
+    and calendar month. Both are fitted to the true sums of all months, empty ones as zero, by
+    medians. That minimizes the absolute error, so a bulk order counts but does not set the pattern.
+
+    A category's own seasonal shape counts as much as the common one once a usual year of it has
+    ``season_prior_units``.
     """
+    years = range(year - training_years, year)
+    grid = materialize(_monthly_units(spark, data_dir, years))
+    levels = _yearly_levels(grid, years)
+    slope, first_level = np.polyfit(range(len(years)), levels, 1) if len(years) > 1 else (0, 1)
+    next_level = max(float(first_level + slope * len(years)), 0.0)
+
+    level = F.try_element_at(F.lit(levels), F.col("order_year") - years.start + 1)
+    cells = grid.groupBy(*CELL).agg(
+        or_zero(F.median(ratio(F.col("units"), level))).alias("usual"),
+        F.sum(F.when(F.col("order_year") == year, F.col("units"))).alias("actual_units"),
+    )
+    by_month = dict(cells.groupBy("order_month").sum("usual").collect())
+    shares = [by_month.get(month, 0.0) / (sum(by_month.values()) or 1) for month in range(1, 13)]
+    usual_year = F.sum("usual").over(Window.partitionBy("product_category"))
+    prior = season_prior_units * F.element_at(F.lit(shares), F.col("order_month"))
+    season = or_zero(ratio(F.col("usual") + prior, usual_year + season_prior_units))
+    return cells.select(
+        "product_category",
+        F.make_date(F.lit(year), "order_month", F.lit(1)).alias("forecast_month"),
+        "actual_units",
+        (usual_year * next_level * season).alias("forecast_units"),
+    )
+
+
+def _monthly_units(spark: SparkSession, data_dir: str, years: range) -> DataFrame:
+    """The units in every month of these years and the next, for the categories sold in them."""
     model = open_model(spark, data_dir)
     categorized = model.product_labels.where("product_category IS NOT NULL")
-    monthly = materialize(
+    sold = materialize(
         lookup(model.sales_lines, categorized, "product_id", how="inner")
-        .where(F.col("order_year").between(year - training_years, year))
+        .where(F.col("order_year").between(years.start, years.stop))
         .groupBy("product_category", *MONTH)
         .agg(F.sum("order_qty").alias("units"))
     )
-    history = _without_one_offs(monthly.where(F.col("order_year") < year))
-    growth, common_season = _common_pattern(history, range(year - training_years, year))
-
-    cell = ["product_category", "order_month"]
-    months = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("order_month")
-    grid = history.select("product_category").distinct().select("product_category", months)
-    past = history.groupBy(*cell).agg(F.sum("units").alias("past_units"))
-    actual = monthly.where(F.col("order_year") == year).selectExpr(*cell, "units AS actual_units")
-    category_units = F.sum("past_units").over(Window.partitionBy("product_category"))
-    prior_units = SEASON_PRIOR_UNITS * F.element_at(F.lit(common_season), F.col("order_month"))
-    season = (F.col("past_units") + prior_units) / (category_units + SEASON_PRIOR_UNITS)
     return (
-        grid.join(past, cell, "left")
-        .join(actual, cell, "left")
-        .fillna(0)
-        .select(
-            "product_category",
-            F.make_date(F.lit(year), "order_month", F.lit(1)).alias("forecast_month"),
-            "actual_units",
-            (category_units * growth * season).alias("forecast_units"),
-        )
-    )
-
-
-def _without_one_offs(history: DataFrame) -> DataFrame:
-    """Count a month that a bulk order has blown up as a usual one. A yearly peak is usual."""
-    median = F.percentile_approx("units", 0.5)
-    usual = F.greatest(
-        median.over(Window.partitionBy("product_category")),
-        median.over(Window.partitionBy("product_category", "order_month")),
+        sold.where(F.col("order_year") < years.stop)
+        .select("product_category")
+        .distinct()
+        .selectExpr("*", f"explode(sequence({years.start}, {years.stop})) AS order_year")
+        .selectExpr("*", "explode(sequence(1, 12)) AS order_month")
+        .join(sold, ["product_category", *MONTH], "left")
+        .fillna({"units": 0})
     )
-    is_one_off = F.col("units") > ONE_OFF_FACTOR * usual
-    return history.withColumn("units", F.when(is_one_off, usual).otherwise(F.col("units")))
 
 
-def _common_pattern(history: DataFrame, years: range) -> tuple[float, list[float]]:
-    """Over all categories: next year's units per training unit, and each month's share."""
-    by_year, by_month = dict.fromkeys(years, 0), [0] * 12
-    for order_year, order_month, units in history.groupBy(*MONTH).sum("units").collect():
-        by_year[order_year] += units
-        by_month[order_month - 1] += units
-    total = sum(by_month) or 1
-    next_year = total
-    if len(years) > 1:
-        slope, intercept = linear_regression(years, list(by_year.values()))
-        next_year = max(intercept + slope * years.stop, 0)
-    return next_year / total, [units / total for units in by_month]
+def _yearly_levels(grid: DataFrame, years: range) -> list[float]:
+    """Over all categories: how each year's typical month compares with that month in all years."""
+    totals = np.zeros((len(years) + 1, 12))
+    for order_year, order_month, units in grid.groupBy(*MONTH).sum("units").collect():
+        totals[order_year - years.start, order_month - 1] = units
+    past = totals[:-1, totals[:-1].any(axis=0)]
+    levels = np.median(past / past.mean(axis=0), axis=1) if past.size else np.zeros(len(years))
+    return levels.tolist() if levels.any() else [1.0] * len(years)

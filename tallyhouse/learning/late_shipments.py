@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
+from tallyhouse.learning.odds import with_probability
 from tallyhouse.plans.model import open_model
 from tallyhouse.reports.shipping import shipped_late
-from tallyhouse.session import scratch_folder
 from tallyhouse.storage.scratch import materialize
 
 FIRST_SCORED_DAY = date(2024, 1, 1)
@@ -48,23 +45,6 @@ def late_shipment_model(
             *(F.expr(f"string({value}) AS {name}") for name, value in PREDICTORS.items()),
         )
     )
-    examples = materialize(
-        orders.where("NOT scored AND is_late IS NOT NULL")
-        .groupBy(*PREDICTORS, F.col("is_late").cast("double").alias("label"))
-        .count()
-    )
-    scored = _with_probability(orders.where("scored"), examples)
+    later, earlier = orders.where("scored"), orders.where("NOT scored")
+    scored = with_probability(later, "late_probability", earlier, "is_late", PREDICTORS)
     return scored.select("sales_order_id", "is_late", "late_probability")
-
-
-def _with_probability(orders: DataFrame, examples: DataFrame) -> DataFrame:
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return orders.withColumn("late_probability", F.lit(0.5 if lowest is None else lowest))
-    hasher = FeatureHasher(inputCols=list(PREDICTORS), outputCol="features", numFeatures=4096)
-    regression = LogisticRegression(weightCol="count", regParam=0.002, maxIter=30, tol=1e-4)
-    # A freshly fitted model holds on to its session and cannot be sent to tasks; a loaded one can.
-    folder = scratch_folder(orders.sparkSession, "late-shipment-model")
-    regression.fit(hasher.transform(examples)).save(folder)
-    predicted = LogisticRegressionModel.load(folder).transform(hasher.transform(orders))
-    return predicted.withColumn("late_probability", vector_to_array("probability")[1])

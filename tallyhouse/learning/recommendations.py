@@ -1,4 +1,4 @@
-"""Products to offer each customer, from association rules between products ordered together."""
+"""Products to offer each customer, from rules about which products follow each other in orders."""
 
 from __future__ import annotations
 
@@ -10,44 +10,52 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.frequent_pairs import frequent_pairs
 from tallyhouse.operators.series import Series
+from tallyhouse.operators.skew import SplitRows
 from tallyhouse.plans.model import open_model
 from tallyhouse.storage.scratch import materialize
 
 FIRST_UNSEEN_DAY = date(2024, 7, 1)
 
-# One product suggests another if they share this many orders and this part of the first's orders.
-MIN_SHARED_ORDERS = 3
-MIN_CONFIDENCE = 0.05
-
 PLACES_PER_PAGE = 10_000
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, first_unseen_day: date = FIRST_UNSEEN_DAY, offers: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    first_unseen_day: date = FIRST_UNSEEN_DAY,
+    offers: int = 5,
+    context: int = 4,
+    min_shared_orders: int = 2,
+    min_confidence: float = 0.05,
 ) -> DataFrame:
-    """Offer each known customer products they haven't bought, learned from earlier purchases."""
+    """Offer each known customer products they haven't bought, learned from earlier purchases.
+
+    The model reads an order as a sequence, in which a product goes with the ``context`` products
+    entered before and after it. Every line of every order counts, and the work is linear in them.
+    One product suggests another if they go together in ``min_shared_orders`` orders or more, and
+    in at least ``min_confidence`` of the first one's orders.
+    """
     model = open_model(spark, data_dir)
     ordered = (
         model.ordered_products.where(day_of("order_date") < first_unseen_day)
-        .select("sales_order_id", "customer_id", "product_id")
-        .distinct()
+        .groupBy("sales_order_id", "customer_id", "product_id")
+        .agg(F.min("sales_order_detail_id").alias("line"))
     )
     ordered = lookup(ordered, model.products(), "product_id", how="semi")
-    ordered = lookup(ordered, model.customers(), "customer_id", how="semi")
-    return recommend(materialize(ordered), offers)
+    ordered = materialize(lookup(ordered, model.customers(), "customer_id", how="semi"))
+    return recommend(ordered, _rules(ordered, context, min_shared_orders, min_confidence), offers)
 
 
-def recommend(ordered: DataFrame, offers: int) -> DataFrame:
-    """Rank offers from distinct rows of ``sales_order_id``, ``customer_id`` and ``product_id``.
+def recommend(ordered: DataFrame, rules: DataFrame, offers: int) -> DataFrame:
+    """Rank offers from rows of ``customer_id`` and ``product_id``.
 
     A product scores the summed confidence of all rules that lead to it from what the customer has
     bought. Best sellers fill any places left, with scores below zero, so offers run out only when
     products do.
     """
     purchases = materialize(ordered.select("customer_id", "product_id").distinct())
-    suggested = lookup(purchases, _rules(ordered), "product_id", how="inner").selectExpr(
+    suggested = lookup(purchases, rules, "product_id", how="inner").selectExpr(
         "customer_id", "suggestion AS product_id", "confidence"
     )
     owned = purchases.withColumn("owned", F.lit(True))
@@ -66,17 +74,30 @@ def recommend(ordered: DataFrame, offers: int) -> DataFrame:
     )
 
 
-def _rules(ordered: DataFrame) -> DataFrame:
+def _rules(ordered: DataFrame, context: int, min_orders: int, min_confidence: float) -> DataFrame:
     """Each ``suggestion`` of a product. Confidence is a decimal, so its sums are repeatable."""
-    contents = ordered.selectExpr("sales_order_id AS basket", "product_id AS item")
+    lines = SplitRows.by_key(ordered.drop("customer_id"), "sales_order_id")
+    sequences = Series.per_key(lines, ["line"], "sales_order_id")
+    placed = materialize(sequences.with_position("at").rows())
+    earlier = placed.where("at > 1").selectExpr(
+        "sales_order_id",
+        "product_id AS later",
+        f"explode(sequence(greatest(at - {context:d}, 1), at - 1)) AS at",
+    )
+    together = (
+        placed.join(earlier, ["sales_order_id", "at"])
+        .selectExpr("least(product_id, later) AS a", "greatest(product_id, later) AS b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= min_orders)
+        .selectExpr("stack(2, a, b, b, a) AS (product_id, suggestion)", "shared")
+    )
+    orders = ordered.groupBy("product_id").agg(F.count("*").alias("orders"))
+    confidence = F.col("shared") / F.col("orders")
     return (
-        frequent_pairs(contents, MIN_SHARED_ORDERS)
-        .selectExpr(
-            """stack(2, item_a, item_b, baskets / baskets_a, item_b, item_a, baskets / baskets_b)
-                AS (product_id, suggestion, confidence)"""
-        )
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .withColumn("confidence", F.col("confidence").cast("decimal(7,6)"))
+        lookup(together, orders, "product_id", how="inner")
+        .where(confidence >= min_confidence)
+        .select("product_id", "suggestion", confidence.cast("decimal(7,6)").alias("confidence"))
     )
 
 

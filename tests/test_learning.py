@@ -12,20 +12,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyhouse.learning.churn import customer_churn_model
 from tallyhouse.learning.demand import category_demand_forecast
 from tallyhouse.learning.late_shipments import late_shipment_model
-from tallyhouse.learning.recommendations import (
-    MIN_CONFIDENCE,
-    MIN_SHARED_ORDERS,
-    product_recommendations,
-    recommend,
-)
+from tallyhouse.learning.recommendations import product_recommendations
 from tallyhouse.learning.segments import customer_segments
 from tests.background import started
-from tests.comparison import assert_rows, exact, frame
+from tests.comparison import assert_rows, exact
 from tests.extracts import header, line, write_extracts
 
-MODELS = (customer_segments, late_shipment_model, category_demand_forecast, product_recommendations)
+MODELS = (
+    customer_segments,
+    customer_churn_model,
+    late_shipment_model,
+    category_demand_forecast,
+    product_recommendations,
+)
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,37 @@ def test_customers_with_equal_habits_share_a_segment(spark, tmp_path, customers)
     assert_rows(customer_segments(spark, folder).select("segment"), [(0,)] * customers)
 
 
+def test_churn_is_predicted_better_than_by_its_true_share(learned, large_sample):
+    customers = exact(
+        """SELECT customer_id,
+                  count(DISTINCT sales_order_id) FILTER (order_date < '2024-07-01') AS past_orders,
+                  NOT bool_or(order_year = 2024 AND order_month >= 7)
+           FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY ALL HAVING past_orders > 0""",
+        large_sample,
+    )
+    result = learned(customer_churn_model)
+    assert sorted(row[:3] for row in result) == sorted(customers)
+    churned, predicted = np.array([row[2:] for row in result]).T
+    assert ((predicted - churned) ** 2).mean() <= 0.86 * churned.var()
+
+
+def test_later_orders_change_who_churned_but_no_probability(spark, tmp_path):
+    days = [(who, day) for who in range(8) for day in ("2023-03-01", "2023-09-01")[: 1 + who % 2]]
+
+    def scored(name: str, orders: list[tuple[int, str]]) -> list:
+        folder = write_extracts(
+            tmp_path / name,
+            raw_order_header=[header(n, day, who) for n, (who, day) in enumerate(orders)],
+            raw_order_detail=[line(n, 1) for n in range(len(orders))],
+        )
+        return sorted(customer_churn_model(spark, folder).collect())
+
+    quiet = scored("quiet", days)
+    busy = scored("busy", [*days, (0, "2024-07-01"), (9, "2024-08-01")])
+    assert [row.churned for row in busy] == [False] + [True] * 7
+    assert [row[3] for row in busy] == pytest.approx([row[3] for row in quiet])
+
+
 def test_late_shipments_are_predicted_better_than_by_their_past_share(learned, large_sample):
     orders = exact(
         """SELECT SalesOrderID, OrderDate >= '2024-01-01', ShipDate::date > DueDate::date
@@ -131,6 +164,13 @@ def test_the_demand_forecast_repeats_a_yearly_peak_but_not_a_bulk_order(spark, t
     assert tent_forecast(spark, tmp_path, {**usual, (2022, 3): 9_000}) == pytest.approx(season)
 
 
+def test_the_demand_forecast_counts_empty_months_and_large_ones_as_they_are(spark, tmp_path):
+    sparse = {(2021, 7): 10, (2022, 7): 1_000, (2023, 7): 1_990, (2022, 1): 5}
+    steady = {(year, month): 1 for year in (2021, 2022, 2023) for month in (2, 3, 4)}
+    forecast = tent_forecast(spark, tmp_path, {**sparse, **steady})
+    assert forecast == pytest.approx([0, 1, 1, 1, 0, 0, 1_000, 0, 0, 0, 0, 0])
+
+
 def test_recommendations_get_more_hits_than_best_sellers(learned, large_sample):
     purchases = exact(
         """SELECT DISTINCT customer_id, product_id, order_date < '2024-07-01'
@@ -162,45 +202,58 @@ def test_recommendations_get_more_hits_than_best_sellers(learned, large_sample):
     assert hits > 1.5 * baseline
 
 
-def ordered(spark, orders: list[tuple[int, list[int]]]):
-    rows = [(n, who, item) for n, (who, items) in enumerate(orders) for item in items]
-    return frame(spark, "sales_order_id long, customer_id long, product_id long", rows)
+def offers_after(spark, folder: Path, orders: list[tuple[int, list[int]]]):
+    """Two offers each, after these customers have ordered these products."""
+    customers, products = dict(orders), {item for _, items in orders for item in items}
+    extracts = write_extracts(
+        folder,
+        raw_customer=[{"CustomerID": who, "FirstName": "A", "LastName": "B"} for who in customers],
+        raw_product=[{"ProductID": item, "Name": "Dome"} for item in products],
+        raw_order_header=[header(n, "2024-01-01", who) for n, (who, _) in enumerate(orders)],
+        raw_order_detail=[
+            line(n, *entry) for n, (_, items) in enumerate(orders) for entry in enumerate(items)
+        ],
+    )
+    return product_recommendations(spark, extracts, offers=2)
 
 
-def test_offers_run_out_only_when_products_do(spark, monkeypatch):
+def test_offers_run_out_only_when_products_do(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyhouse.learning.recommendations.PLACES_PER_PAGE", 2)
-    purchases = ordered(spark, [(1, [10, 11, 12]), (2, [10]), (3, [13])])
-    assert_rows(
-        recommend(purchases, offers=2).drop("score"),
-        [(1, 1, 13), (2, 1, 11), (2, 2, 12), (3, 1, 10), (3, 2, 11)],
-    )
+    offers = offers_after(spark, tmp_path, [(1, [10, 11, 12]), (2, [10]), (3, [13])])
+    assert_rows(offers.drop("score"), [(1, 1, 13), (2, 1, 11), (2, 2, 12), (3, 1, 10), (3, 2, 11)])
 
 
-def test_a_product_often_ordered_alongside_comes_before_the_best_seller(spark):
+def test_a_product_often_ordered_alongside_comes_before_the_best_seller(spark, tmp_path):
     orders = [(1, [10, 11])] * 3 + [(2, [10])] + [(who, [12]) for who in (3, 4, 5)]
-    offers = recommend(ordered(spark, orders), offers=2).where("customer_id = 2")
+    offers = offers_after(spark, tmp_path, orders).where("customer_id = 2")
     assert_rows(offers, [(2, 1, 11, 0.75), (2, 2, 12, -1)])
 
 
+def test_giant_orders_that_share_their_products_count_to_their_last_line(spark, tmp_path):
+    orders = [(who, list(range(20_000))) for who in (1, 2, 3)] + [(4, [19_999])]
+    assert_rows(offers_after(spark, tmp_path, orders), [(4, 1, 19_995, 0.75), (4, 2, 19_996, 0.75)])
+
+
 def test_offers_are_the_best_of_all_products_scored_one_by_one(spark, lopsided):
     lines = exact(
         """SELECT sales_order_id, customer_id, product_id FROM fact_sales
            JOIN silver_customer ON CustomerID = customer_id
            JOIN silver_product ON ProductID = product_id
-           WHERE order_date < '2024-07-01'""",
+           WHERE order_date < '2024-07-01'
+           GROUP BY ALL ORDER BY sales_order_id, min(sales_order_detail_id)""",
         lopsided,
     )
-    orders, buyers = defaultdict(set), defaultdict(set)
-    for order, customer, product in lines:
-        orders[product].add(order)
+    places, buyers = defaultdict(dict), defaultdict(set)
+    for place, (order, customer, product) in enumerate(lines):
+        places[product][order] = place
         buyers[product].add(customer)
     ranking = sorted(buyers, key=lambda product: (-len(buyers[product]), product))
 
     def confidence(bought: int, offered: int) -> Decimal:
-        shared = len(orders[bought] & orders[offered])
-        share = shared / len(orders[bought])
-        is_rule = shared >= MIN_SHARED_ORDERS and share >= MIN_CONFIDENCE
-        return Decimal(f"{share:.6f}" if is_rule else 0)
+        both = places[bought].keys() & places[offered].keys()
+        shared = sum(abs(places[bought][order] - places[offered][order]) <= 4 for order in both)
+        share = shared / len(places[bought])
+        return Decimal(f"{share:.6f}" if shared >= 3 and share >= 0.05 else 0)
 
     expected = []
     for customer in {customer for _, customer, _ in lines}:
@@ -213,7 +266,7 @@ def test_offers_are_the_best_of_all_products_scored_one_by_one(spark, lopsided):
         best = sorted(scores, key=lambda product: (-scores[product], product))[:5]
         expected += [(customer, n, item, float(scores[item])) for n, item in enumerate(best, 1)]
     assert {score > 0 for *_, score in expected} == {True, False}
-    assert_rows(product_recommendations(spark, lopsided), expected)
+    assert_rows(product_recommendations(spark, lopsided, min_shared_orders=3), expected)
 
 
 def test_the_models_score_every_row_of_awkward_tables(spark, awkward):
