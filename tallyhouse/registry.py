@@ -6,11 +6,12 @@ table also take the ``root`` of the lake to store it in.
 
 from __future__ import annotations
 
-from tallyhouse.audits import keys, profile, quality, reconciliation
+from tallyhouse.audits import keys, profile, quality, reconciliation, references
 from tallyhouse.jobs import bronze, charges, gold, history, new_products, refresh, serving, silver
-from tallyhouse.learning import demand, late_shipments, recommendations, segments
+from tallyhouse.learning import churn, demand, late_shipments, recommendations, segments
 from tallyhouse.matching import contacts, persons
 from tallyhouse.reports import (
+    bridge,
     categories,
     customers,
     dashboard,
@@ -23,6 +24,7 @@ from tallyhouse.reports import (
 JOB_GROUPS = {
     "loads": (
         refresh.full_refresh,
+        refresh.configured_refresh,
         bronze.ingest_bronze,
         bronze.convert_types,
         silver.bronze_to_silver,
@@ -61,6 +63,7 @@ JOB_GROUPS = {
         keys.validate_keys,
         keys.duplicate_key_conflicts,
         keys.approx_hot_keys,
+        references.discover_references,
         quality.quality_report,
         quality.row_count_audit,
         quality.date_parse_audit,
@@ -81,6 +84,7 @@ JOB_GROUPS = {
         dashboard.sales_by_seller,
         trends.daily_sales_calendar,
         trends.category_monthly_growth,
+        bridge.price_volume_bridge,
         products.top_products_by_category,
         products.product_catalog_overview,
         products.product_margin,
@@ -103,6 +107,7 @@ JOB_GROUPS = {
         contacts.customer_duplicate_groups,
         persons.customer_fuzzy_match,
         segments.customer_segments,
+        churn.customer_churn_model,
         late_shipments.late_shipment_model,
         demand.category_demand_forecast,
         recommendations.product_recommendations,

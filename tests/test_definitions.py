@@ -60,6 +60,8 @@ def test_estimate_or_model_runs_on_empty_tables(results, job, tables):
     if job == "column_profile":
         assert set(result["row_count"].to_pylist()) == {0}
         assert set(result["approx_distinct"].to_pylist()) == {0}
+    elif job == "configured_refresh":
+        assert result["row_count"].to_pylist() == [0] * 34 and result["net_total"].null_count == 34
     else:
         assert result.num_rows == 0
 

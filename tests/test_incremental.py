@@ -7,22 +7,31 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.definitions import definition, with_definitions
 from tallyhouse.incremental.backfill import MonthlyFact
 from tallyhouse.incremental.customer_summary import IncrementalCustomerSummary
-from tallyhouse.incremental.load import apply_load
+from tallyhouse.incremental.load import ChangedSince, apply_load
 from tallyhouse.incremental.order_book import IncrementalFact
 from tallyhouse.incremental.upsert import upsert_load
-from tallyhouse.jobs.gold import GOLD_TABLES
+from tallyhouse.incremental.warehouse_keys import KeyedStar
+from tallyhouse.jobs.gold import GOLD_TABLES, OPTIONAL_TABLES
 from tallyhouse.jobs.refresh import refresh
+from tallyhouse.plans.facts import LINE_KEY
 from tallyhouse.plans.specs import spec_for
 from tallyhouse.sources.catalog import ADDRESS, CUSTOMER, ORDER_DETAIL, ORDER_HEADER
 from tallyhouse.sources.extracts import EXTRACT_FILES, ExtractFolder
-from tallyhouse.storage.bucketed import BucketedTable, IdRanges
+from tallyhouse.storage.keyed import IdRanges
 from tallyhouse.storage.lake import Lake
-from tests.comparison import assert_matches_sql, assert_rows, assert_same_rows
-from tests.extracts import ROW_COUNTS, dealt, header, line, write_extracts
+from tests.comparison import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same_rows,
+    data_files,
+    unreadable,
+)
+from tests.extracts import ROW_COUNTS, customer, dealt, header, line, write_extracts
 
 SMALL_RANGES = IdRanges(width=100, count=2)
 MAY, JUNE, JULY = (datetime(2024, month, 1) for month in (5, 6, 7))
@@ -39,6 +48,16 @@ def load(spark, tmp_path_factory):
     return raw_orders
 
 
+def assert_as_rebuilt(lake: Lake, extracts: str) -> None:
+    for name in lake.gold.tables():
+        assert_matches_sql(lake.spark.table(name.table), definition(name.table), extracts)
+    for name in lake.silver.tables():
+        job = EXTRACT_FILES[name].replace("raw_", "silver_").removesuffix(".parquet")
+        assert_matches_sql(lake.silver.read(name), definition(job), extracts)
+    for name in EXTRACT_FILES:
+        assert_same_rows(lake.bronze.read(name), ExtractFolder(lake.spark, extracts).read(name))
+
+
 def test_an_upsert_records_which_loads_inserted_and_changed_a_row(lake, load):
     loads = {
         1: [line(1, 1, ModifiedDate=MAY), line(1, 2, ModifiedDate=JULY), line(150, 1)],
@@ -50,12 +69,14 @@ def test_an_upsert_records_which_loads_inserted_and_changed_a_row(lake, load):
             line(2, 1),
         ],
     }
-    table = BucketedTable(lake.silver.table(ORDER_DETAIL), "SalesOrderID", SMALL_RANGES)
+    table, spec = lake.silver.table(ORDER_DETAIL), spec_for(ORDER_DETAIL.table)
     for number in (1, 2, 1):
-        upsert_load(table, load(lines=loads[number])[1], spec_for(ORDER_DETAIL.table), number)
+        before = data_files(lake.root)
+        upsert_load(table, load(lines=loads[number])[1], spec, number, SMALL_RANGES)
+    assert data_files(lake.root) == before
     columns = ("SalesOrderID", "SalesOrderDetailID", "OrderQty", "first_load", "last_load")
     assert_rows(
-        table.table.read().select(*columns),
+        table.read().select(*columns),
         [(1, 1, 2, 1, 2), (1, 2, 1, 1, 1), (150, 1, 1, 1, 1), (2, 1, 1, 2, 2)],
     )
 
@@ -67,7 +88,7 @@ def test_the_fact_is_right_when_lines_come_first_and_a_load_comes_twice(lake, lo
     assert fact.read().isEmpty()
     fact.apply(*load(headers[0], lines[1]))
     fact.apply(*load(headers[1], lines[0]))
-    assert_matches_sql(fact.read(), definition("fact_sales"), awkward)
+    assert_matches_sql(fact.read().drop("gold_processed_at"), definition("fact_sales"), awkward)
 
 
 def test_a_load_leaves_a_refreshed_lake_as_a_refresh_of_all_rows_would(spark, awkward, tmp_path):
@@ -78,16 +99,75 @@ def test_a_load_leaves_a_refreshed_lake_as_a_refresh_of_all_rows_would(spark, aw
         tables = {table: parts[number] for table, parts in halves.items()}
         return ExtractFolder(lake.spark, write_extracts(tmp_path / str(number), **tables))
 
-    refresh(half(0), lake, run_time=JULY)
+    refresh(half(0), lake, run_time=JULY, gold_tables=GOLD_TABLES + OPTIONAL_TABLES)
     views = apply_load(half(1), lake, ranges=SMALL_RANGES, run_time=JULY)
-    assert {view.view_name for view in views} == set(GOLD_TABLES)
-    for name in GOLD_TABLES:
-        assert_matches_sql(lake.spark.table(name), definition(name), awkward)
-    for name in lake.silver.tables():
-        job = EXTRACT_FILES[name].replace("raw_", "silver_").removesuffix(".parquet")
-        assert_matches_sql(lake.silver.read(name), definition(job), awkward)
-    for name in EXTRACT_FILES:
-        assert_same_rows(lake.bronze.read(name), ExtractFolder(spark, awkward).read(name))
+    assert {view.view_name for view in views} == {*GOLD_TABLES, *OPTIONAL_TABLES}
+    assert_as_rebuilt(lake, awkward)
+
+
+def test_a_load_since_a_moment_brings_undated_rows_and_survives_a_failure(
+    spark, awkward, tmp_path, monkeypatch
+):
+    def known_earlier(table: str) -> list[dict]:
+        """The rows from before July, but only half of those without a date."""
+        return [
+            row
+            for rows, guess in zip(dealt(awkward, table, 2), (MAY, JULY))
+            for row in rows
+            if (row.get("ModifiedDate") or guess) < JULY
+        ]
+
+    lake = Lake(spark.newSession(), str(tmp_path / "lake"))
+    earlier = write_extracts(tmp_path / "earlier", **{t: known_earlier(t) for t in ROW_COUNTS})
+    refresh(ExtractFolder(lake.spark, earlier), lake, run_time=JULY)
+    changes = ChangedSince(ExtractFolder(lake.spark, awkward), JULY)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("tallyhouse.incremental.star.map_concurrently", lambda *_: 1 / 0)
+        apply_load(changes, lake, run_time=JULY)
+    apply_load(ChangedSince(changes.source, datetime(2030, 1, 1)), lake, run_time=JULY)
+    assert_as_rebuilt(lake, awkward)
+
+
+def test_a_load_after_a_refresh_rewrites_no_file_and_a_replay_adds_none(spark, sample, tmp_path):
+    lake = Lake(spark.newSession(), str(tmp_path / "lake"))
+    refresh(ExtractFolder(lake.spark, sample), lake, run_time=JUNE)
+    layers = lake.silver.path, lake.gold.path
+    order = dict(raw_order_header=[header(10**9, "2024-05-05")], raw_order_detail=[line(10**9, 1)])
+    changes = ExtractFolder(lake.spark, write_extracts(tmp_path / "load", **order))
+    refreshed = data_files(*layers)
+    apply_load(changes, lake, run_time=JULY)
+    loaded = data_files(*layers)
+    apply_load(changes, lake)
+    assert refreshed < loaded == data_files(*layers)
+    assert not [file for file in loaded - refreshed if "/dim_" in str(file)]
+    restamped = lake.spark.table("fact_sales").where(F.col("gold_processed_at") > JUNE)
+    assert_rows(restamped.select("sales_order_id"), [(10**9,)])
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000_000])
+def test_only_inserted_and_changed_rows_get_the_time_of_a_load(
+    lake, load, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr("tallyhouse.storage.keyed.BROADCAST_IDS", broadcast_ids)
+    headers = [header(order, "2024-01-01") for order in range(200)]
+    lines = [line(order, number) for order in range(200) for number in (1, 2)]
+    fact = IncrementalFact(lake, SMALL_RANGES)
+    fact.apply(*load(headers, lines), run_time=MAY)
+
+    headers += [header(n, f"2024-0{month}-01", ModifiedDate=MAY) for n, month in ((1, 2), (2, 1))]
+    everything = load(headers, [*lines, line(3, 1, quantity=2, ModifiedDate=MAY), line(4, 3)])
+    fact.apply(*everything, run_time=JUNE)
+    files = data_files(lake.root)
+    fact.apply(*everything, run_time=JULY)
+    assert data_files(lake.root) == files
+
+    def restamped(rows, *key: str):
+        (stamp,) = (name for name in rows.columns if name.endswith("processed_at"))
+        return rows.where(F.col(stamp) > MAY).select(*key)
+
+    assert_rows(restamped(lake.silver.read(ORDER_HEADER), "SalesOrderID"), [(1,), (2,)])
+    assert_rows(restamped(lake.silver.read(ORDER_DETAIL), "SalesOrderID"), [(3,), (4,)])
+    assert_rows(restamped(fact.read(), *LINE_KEY), [(1, 1), (1, 2), (3, 1), (4, 3)])
 
 
 def test_a_load_with_other_columns_is_refused_before_anything_changes(spark, lake, awkward):
@@ -125,6 +205,16 @@ def test_a_moved_order_changes_both_customers_even_if_the_load_fails_halfway(
     )
 
 
+def test_a_load_opens_only_the_buckets_of_its_orders_and_their_customers(lake, load):
+    summary, owners = IncrementalCustomerSummary(lake, SMALL_RANGES), {1: 150, 150: 10}
+    first = [header(order, "2024-01-01", owner) for order, owner in owners.items()]
+    summary.apply(*load(first, [line(order, 1) for order in owners]), load=1)
+    with unreadable(lake.root, "bucket_100x2=1"):
+        summary.apply(*load([header(2, "2024-01-01", 10)], [line(2, 1)]), load=2)
+    changes = summary.changes(load=2).select("customer_id", "total_orders", "change_type")
+    assert_rows(changes, [(10, 2, "updated"), (150, 1, "unchanged")])
+
+
 def test_the_customer_summary_matches_a_rebuild(lake, load, awkward):
     summary = IncrementalCustomerSummary(lake, SMALL_RANGES)
     parts = zip(dealt(awkward, "raw_order_header", 2), dealt(awkward, "raw_order_detail", 2))
@@ -135,6 +225,32 @@ def test_the_customer_summary_matches_a_rebuild(lake, load, awkward):
     assert_matches_sql(figures, rebuilt, awkward)
 
 
+def test_warehouse_keys_last_and_a_late_customer_fills_their_placeholder(spark, lake, tmp_path):
+    owners = {1: 50, 2: None, 3: 0}
+    first = write_extracts(
+        tmp_path / "first",
+        raw_customer=[customer(0), customer(70)],
+        raw_order_header=[header(order, "2024-01-01", who) for order, who in owners.items()],
+        raw_order_detail=[line(order, 1) for order in owners],
+    )
+    second = write_extracts(
+        tmp_path / "second",
+        raw_customer=[customer(50, LastName="Late"), customer(10)],
+        raw_order_header=[header(4, "2024-01-01", 20), header(5, "2024-01-01", None)],
+        raw_order_detail=[line(4, 1), line(5, 1)],
+    )
+    star = KeyedStar(lake, SMALL_RANGES)
+    for folder in (first, second, first):
+        before = data_files(lake.root)
+        star.apply(ExtractFolder(spark, folder))
+    assert data_files(lake.root) == before
+    name = "IF(customer_is_placeholder, '?', last_name)"
+    assert_rows(
+        star.sales().selectExpr("sales_order_id", "customer_key", name),
+        [(1, 2, "Late"), (2, 0, "?"), (3, 1, "B"), (4, 5, "?"), (5, 0, "?")],
+    )
+
+
 def test_a_backfill_replaces_its_months_and_rewrites_no_other(spark, lake, tmp_path):
     headers = [header(1, "2024-03-31"), header(2, "2024-04-01"), header(3, "2024-05-01")]
     lines = [line(order, 1) for order in (1, 2, 3)]

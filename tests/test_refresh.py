@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.definitions import definition
+from tallyhouse.jobs.audited import AuditedPublisher
 from tallyhouse.jobs.bronze import load_bronze
 from tallyhouse.jobs.gold import GOLD_TABLES, load_gold
 from tallyhouse.jobs.new_products import insert_products
-from tallyhouse.jobs.refresh import refresh
+from tallyhouse.jobs.refresh import configured_refresh, refresh
 from tallyhouse.jobs.silver import load_silver
-from tallyhouse.sources.catalog import CUSTOMER, SALES_SCHEMA
+from tallyhouse.plans.model import open_model
+from tallyhouse.sources.catalog import CUSTOMER, ORDER_DETAIL, SALES_SCHEMA
 from tallyhouse.sources.extracts import EXTRACT_FILES, ExtractFolder
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 from tests.comparison import assert_matches_sql, assert_rows, assert_same_rows, frame
+from tests.extracts import header, line, write_extracts
 
 RUN_TIME = datetime(2025, 1, 2, 3, 4, 5, tzinfo=timezone.utc)
 
@@ -88,6 +92,57 @@ def test_a_second_run_replaces_the_first(spark, awkward, empty, lake):
     assert {table.source_rows for table in load_silver(lake.bronze, lake.silver, ["dbo"])} == {0}
 
 
+def test_a_chosen_summary_is_made_from_this_runs_fact(spark, awkward, tmp_path):
+    lake, chosen = Lake(spark.newSession(), str(tmp_path)), ["product_sales_summary"]
+    for name in ("fact_sales", "dim_product"):
+        lake.gold_table(name).replace(getattr(open_model(lake.spark, awkward), name).limit(1))
+    outputs = refresh(ExtractFolder(lake.spark, awkward), lake, gold_tables=chosen)
+    built = {output.table_name for output in outputs if output.layer == "gold"}
+    assert built == {*chosen, "fact_sales", "dim_product"}
+    assert_matches_sql(lake.spark.table(*chosen), definition(*chosen), awkward)
+
+
+def test_a_refresh_takes_the_callers_types_keys_rules_and_schemas(spark, tmp_path):
+    faulty = line(1, 1, discount="1.5", ModifiedDate=datetime(2024, 1, 1))
+    links = [(1, " Home"), (2, "Home "), (2, "Depot"), (3, None), (4, None)]
+    extracts = write_extracts(
+        tmp_path / "extracts",
+        raw_order_header=[header(1, "2024-01-01"), header(2, "2024-01-01", customer=None)],
+        raw_order_detail=[line(1, 1, quantity=3, price="1.005"), faulty, line(2, 1)],
+        raw_customer_address=[dict(CustomerID=1, AddressID=n, AddressType=t) for n, t in links],
+        raw_event_log=[{"EventDate": f"2024-01-01 0{hour}:00:00"} for hour in (1, 2)],
+        raw_seller=[{"SellerID": n, "Name": name} for n, name in ((1, "A"), (1, "B"), (2, None))],
+    )
+    lake = Lake(spark.newSession(), str(tmp_path / "lake"))
+    report = configured_refresh(lake.spark, extracts, str(lake.root)).collect()
+    figures = {(row.layer, row.table_name): row[3:] for row in report if row.row_count}
+    assert {name: rows for (layer, name), (rows, _) in figures.items() if layer == "silver"} == {
+        **dict.fromkeys(("SalesOrderHeader", "EventLog", "Seller"), 1),
+        **{"SalesOrderDetail": 2, "CustomerAddress": 3},
+    }
+    assert figures["gold", "fact_sales"] == figures["view", "fact_sales"] == (1, Decimal("3.03"))
+    assert ("UnitPrice", "decimal(18,2)") in lake.bronze.read(ORDER_DETAIL).dtypes
+
+
+def test_a_delivery_that_fails_its_audit_leaves_the_last_good_one_in_view(spark, tmp_path):
+    publisher = AuditedPublisher(spark.newSession(), str(tmp_path / "root"))
+    for number, (orders, lines) in enumerate([(16, 20), (17, 20), (20, 17)], 1):
+        extracts = write_extracts(
+            tmp_path / str(number),
+            raw_order_header=[header(order, "2024-01-01") for order in range(orders)],
+            raw_order_detail=[line(order, 1, quantity=number) for order in range(lines)],
+        )
+        publisher.deliver(ExtractFolder(spark, extracts), number)
+    assert_rows(
+        publisher.audits(),
+        [
+            (1, 16, 4, 0, False, None, None),
+            (2, 17, 3, 0, True, 17, 340),
+            (3, 17, 0, 3, False, 17, 340),
+        ],
+    )
+
+
 def test_gold_is_left_alone_if_a_silver_table_or_column_is_missing(refreshed, lake):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_gold(lake)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.incremental.load import ChangedSince
 from tallyhouse.jobs.branch_orders import (
@@ -16,6 +17,7 @@ from tallyhouse.jobs.branch_orders import (
     land_order_files,
 )
 from tallyhouse.jobs.bronze import load_bronze
+from tallyhouse.jobs.channels import consolidate_orders
 from tallyhouse.jobs.new_products import REQUESTS_FILE, insert_products
 from tallyhouse.sources.catalog import PRODUCT, TableName
 from tallyhouse.sources.csv_files import CsvLayout, read_lines
@@ -23,6 +25,7 @@ from tallyhouse.sources.database import Database, sql_name
 from tallyhouse.sources.extracts import ExtractFolder
 from tallyhouse.storage.paths import StoragePath
 from tests.comparison import assert_rows, assert_same_rows, frame
+from tests.extracts import header, write_extracts
 
 
 @pytest.fixture
@@ -49,6 +52,32 @@ def test_the_catalog_lists_user_tables_under_their_own_spelling(spark, database)
     assert_rows(database.read(names[0]), [(None, "a")])
 
 
+def test_other_databases_are_listed_from_their_information_schema(spark, monkeypatch):
+    listed = [
+        ("shop", "SalesLT", "Customer", "BASE TABLE"),
+        ("shop", "SalesLT", "vCustomer", "VIEW"),
+        ("shop", "dbo", "Log", "BASE TABLE"),
+        ("shop", "SYS", "objects", "BASE TABLE"),
+    ]
+    columns = "TABLE_CATALOG string, TABLE_SCHEMA string, TABLE_NAME string, TABLE_TYPE string"
+    database = Database(spark, "jdbc:sqlserver://db.example;databaseName=shop")
+    scans = {"INFORMATION_SCHEMA.TABLES": frame(spark, columns, listed)}
+    monkeypatch.setattr(database, "_scan", scans.__getitem__)
+    assert database.tables() == [TableName("SalesLT", "Customer"), TableName("dbo", "Log")]
+    assert database.tables(["dbo"]) == [TableName("dbo", "Log")]
+
+
+@pytest.mark.parametrize(
+    "split", ["entry", ['"entry" < 30', '"entry" BETWEEN 30 AND 59', '"entry" >= 60']]
+)
+def test_the_caller_chooses_how_a_table_is_split(spark, database, split):
+    name, rows = TableName("dbo", "Log"), [(7, entry) for entry in range(91)]
+    database.append(name, frame(spark, "author int, entry int", rows))
+    read = Database(spark, database.url, connections=3, splits={name: split}).read(name)
+    assert_rows(read, rows)
+    assert_rows(read.groupBy(F.spark_partition_id()).count(), [(0, 30), (1, 30), (2, 31)])
+
+
 def test_a_name_cannot_break_out_of_its_quotes():
     assert sql_name("a.b", 'c"d') == '"a.b"."c""d"'
 
@@ -77,10 +106,10 @@ def test_the_database_itself_picks_the_rows_changed_since_a_moment(spark, databa
     database.append(dated, frame(spark, "ModifiedDate timestamp_ntz", moments))
     database.append(undated, frame(spark, "note string", [("a",)]))
     changes = ChangedSince(database, since)
-    assert_rows(changes.read(dated), [(since,)])
-    assert_rows(changes.read(undated), [])
+    assert_rows(changes.read(dated), [(None,), (since,)])
+    assert_rows(changes.read(undated), [("a",)])
     changes.read(dated).explain("formatted")
-    assert "*GreaterThanOrEqual(ModifiedDate" in capsys.readouterr().out
+    assert "*Or(IsNull(ModifiedDate),GreaterThanOrEqual(ModifiedDate" in capsys.readouterr().out
 
 
 def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
@@ -125,3 +154,20 @@ def test_branch_orders_keep_the_valid_row_of_the_latest_file(lake, tmp_path):
             (2, 7, datetime(2024, 1, 1), 1, 1, "only valid", "01.csv"),
         ],
     )
+
+
+def test_branch_and_database_orders_meet_in_one_table(spark, lake, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "01.csv").write_text("1,7,2023-01-01,1,1,0,0,1,twice\n2,7,2024-01-01,1,1,0,0,1,\n")
+    headers = [header(1, "2024-02-01", 7, OnlineOrderFlag=True), header(3, "2024-01-01", None)]
+    source = ExtractFolder(spark, write_extracts(tmp_path / "extracts", raw_order_header=headers))
+    orders = consolidate_orders(source, str(inbox), lake)
+    assert_rows(
+        orders.select("sales_order_id", "channel", "source_file", "first_channel"),
+        [
+            (1, "online", None, "branch"),
+            (2, "branch", "01.csv", "branch"),
+            (3, "Unknown", None, None),
+        ],
+    )
