@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from operator import add
 from typing import NamedTuple
 
 # The edits allowed between two matches of a chain.
@@ -34,6 +35,10 @@ class Passage(NamedTuple):
     source_end: int
     edits: int
 
+    def shifted(self, words: int, source_words: int) -> Passage:
+        """The same passage, counted from this many words earlier in each text."""
+        return Passage._make(map(add, self, (words, words, source_words, source_words, 0)))
+
 
 class PrefixMaximum:
     """A Fenwick tree over ``size`` places, all of which start at ``lowest``."""

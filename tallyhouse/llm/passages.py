@@ -2,23 +2,28 @@
 
 Shared seeds are chained per pair of documents. The words around each chain are then fetched from
 both and aligned, so a passage is never reported on the strength of its seeds alone.
+
+A seed leads only to the first document that has it, which may have just a part of what two later
+ones share. What an alignment leaves open around a long match is therefore joined once more, in
+runs of the full length, so that no exact repeat escapes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.chaining import Match, Passage, align, chains
 from tallyhouse.llm.documents import doc_id, text_bytes, with_text
-from tallyhouse.llm.seeds import PassageSettings, shared_seeds, word_hashes
+from tallyhouse.llm.hashing import RunHashes
+from tallyhouse.llm.seeds import PassageSettings, shared_seeds, with_first_occurrence, word_hashes
 from tallyhouse.llm.steps import stored
 from tallyhouse.llm.tasks import batch_of, chunks, rows_of
 from tallyhouse.operators.combine import lookup, unused_name
@@ -28,7 +33,14 @@ EXTENT = ("doc_id", "first", "last")
 SOURCE_EXTENT = ("source_id", "source_first", "source_last")
 CHAINS = pa.schema({**dict.fromkeys(EXTENT + SOURCE_EXTENT, LONG), "matches": pa.binary()})
 EXCERPTS = pa.schema({**dict.fromkeys(EXTENT, LONG), "text_hash": LONG, "words": pa.binary()})
-PASSAGES = pa.schema(dict.fromkeys(("doc_id", "text_hash", "source_id", *Passage._fields), LONG))
+PAIR = ("doc_id", "text_hash", "source_id")
+ALIGNED = pa.schema(
+    {
+        **dict.fromkeys(PAIR, LONG),
+        "passages": pa.list_(pa.struct(dict.fromkeys(Passage._fields, LONG))),
+        "open_runs": pa.list_(pa.struct({"start": LONG, "hash": LONG})),
+    }
+)
 
 # Excerpts begin and end on multiples of this, so the copies of a passage ask for the same few.
 PAGE_WORDS = 32
@@ -45,8 +57,8 @@ def find_repeated_passages(
     exclusive ``end`` in words, the same for its ``source_id``, and the ``edits`` between the two.
     Passages may overlap. Letter case from A to Z and the kind of white space don't matter.
 
-    Each seed points to the first document that has it. An exact repeat is therefore missed only
-    if, for each of its long seeds, an even earlier document has that seed but less than a passage.
+    Outside these passages, no ``min_words`` words in a row occur in two documents. An inexact copy
+    is found if it keeps two seeds that occur first in its source.
 
     Null, empty and short texts have no passages, and rows without an id take no part. Repeats
     within a document, or between rows that share an id, don't count.
@@ -57,7 +69,7 @@ def find_repeated_passages(
         shared_seeds(texts, settings)
         .groupBy("doc_id")
         .agg(F.collect_set(seed).alias("seeds"))
-        .mapInArrow(partial(_chain, settings=settings), from_arrow_schema(CHAINS))
+        .mapInArrow(partial(_chain, settings), from_arrow_schema(CHAINS))
     )
     extents = chained.select(*EXTENT).union(chained.select(*SOURCE_EXTENT))
     wanted = extents.groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("extents"))
@@ -70,7 +82,10 @@ def find_repeated_passages(
     sources = excerpts.drop("text_hash").toDF(*SOURCE_EXTENT, "source_words")
     pairs = lookup(chained, excerpts, *EXTENT, how="inner")
     pairs = lookup(pairs, sources, *SOURCE_EXTENT, how="inner")
-    return stored(pairs.mapInArrow(partial(_align, settings=settings), from_arrow_schema(PASSAGES)))
+    aligned = stored(pairs.mapInArrow(partial(_align, settings), from_arrow_schema(ALIGNED)))
+    open_runs = aligned.select("doc_id", "text_hash", F.inline("open_runs"))
+    passages = aligned.select(*PAIR, F.inline("passages"))
+    return passages.unionByName(_exact_passages(open_runs, settings.min_words))
 
 
 def cut_repeated_passages(
@@ -105,7 +120,7 @@ def cut_repeated_passages(
 
 
 def _chain(
-    batches: Iterable[pa.RecordBatch], settings: PassageSettings
+    settings: PassageSettings, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The chains worth aligning, with the words to fetch; matches count from the first of those."""
     for batch in batches:
@@ -159,20 +174,57 @@ def _excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _align(
-    batches: Iterable[pa.RecordBatch], settings: PassageSettings
+    settings: PassageSettings, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    def is_long(passage: Passage) -> bool:
+        lengths = passage.end - passage.start, passage.source_end - passage.source_start
+        return min(lengths) >= settings.min_words
+
     for batch in batches:
         rows = []
         for row in rows_of([batch]):
             name, first, _, source_id, source_first, _, matches, text_hash, *words = row
-            text, source = (np.frombuffer(side, "<u4").tolist() for side in words)
-            chain = np.frombuffer(matches, "<i4").reshape(-1, 3).tolist()
-            for found in align(text, source, chain, settings.min_identity):
-                own = first + found.start, first + found.end
-                other = source_first + found.source_start, source_first + found.source_end
-                if min(own[1] - own[0], other[1] - other[0]) >= settings.min_words:
-                    rows.append((name, text_hash, source_id, *own, *other, found.edits))
-        yield batch_of(rows, PASSAGES)
+            text, source = (np.frombuffer(side, "<u4") for side in words)
+            chain, found = np.frombuffer(matches, "<i4").reshape(-1, 3).tolist(), []
+            if source_id != name:
+                alignments = align(text.tolist(), source.tolist(), chain, settings.min_identity)
+                found = list(filter(is_long, alignments))
+            passages = [passage.shifted(first, source_first) for passage in found]
+            runs = [(first + start, run) for start, run in _open_runs(text, chain, found, settings)]
+            rows.append((name, text_hash, source_id, passages, runs))
+        yield batch_of(rows, ALIGNED)
+
+
+def _open_runs(
+    words: np.ndarray, chain: Sequence[Match], found: Sequence[Passage], settings: PassageSettings
+) -> Iterator[tuple[int, int]]:
+    """The start and hash of each run of ``min_words`` around a long seed that no passage covers."""
+    size, seed = settings.min_words, settings.long_seed_words
+    is_open = np.zeros(max(len(words) - size + 1, 0), bool)
+    for start, _, length in chain:
+        if length >= seed:
+            is_open[max(start + seed - size, 0) : start + length - seed + 1] = True
+    for passage in found:
+        is_open[passage.start : passage.end - size + 1] = False
+    if (starts := np.flatnonzero(is_open)).size:
+        yield from zip(starts.tolist(), RunHashes(words).at(starts, size).view(np.int64).tolist())
+
+
+def _exact_passages(runs: DataFrame, size: int) -> DataFrame:
+    """Join runs to their first occurrence, and merge those that follow each other in both texts."""
+    place = F.dense_rank().over(Window.partitionBy(*PAIR, "shift").orderBy("start"))
+    return (
+        with_first_occurrence(runs)
+        .where("source_id < doc_id")
+        .withColumn("shift", F.col("source_start") - F.col("start"))
+        .withColumn("stretch", F.col("start") - place)
+        .groupBy(*PAIR, "shift", "stretch")
+        .agg(F.min("start").alias("start"), (F.max("start") + size).alias("end"))
+        .selectExpr(
+            *(*PAIR, "start", "end"),
+            *("start + shift AS source_start", "end + shift AS source_end", "0L AS edits"),
+        )
+    )
 
 
 def _cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:

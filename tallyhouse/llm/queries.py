@@ -119,7 +119,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "text",
         "bigint(coalesce(length - char_length(text), 0)) AS removed_chars",
         "bigint(size(passages)) AS n_passages",
-        "to_json(passages) AS passages",
+        "passages",
     )
 
 

@@ -56,10 +56,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 
 def shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Join every seed to its first occurrence, if that is in a document with a lower id.
-
-    Rows have ``doc_id``, ``start``, ``source_id``, ``source_start`` and ``length``, in words. A
-    seed that n documents share gives n - 1 rows, not all their pairs.
+    """The seeds that several documents share, each ``with_first_occurrence`` and its ``length``.
 
     A stock phrase usually occurs first in some unrelated document. Each seed is therefore joined
     at a second, long length as well, which leads to the first document that has the passage.
@@ -79,13 +76,23 @@ def shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
         .selectExpr("doc_id", "start", f"{both_lengths} AS (hash, length)")
         .where("hash IS NOT NULL")
     )
+    later = with_first_occurrence(occurrences)
+    return later.where(f"source_id < doc_id OR length = {settings.long_seed_words}")
+
+
+def with_first_occurrence(occurrences: DataFrame) -> DataFrame:
+    """Join each ``hash`` that several documents have to its lowest ``doc_id`` and ``start``.
+
+    They become ``source_id`` and ``source_start``. n occurrences give n - 1 rows, not all pairs.
+    """
     firsts = (
         occurrences.groupBy("hash")
         .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
         .selectExpr("hash", "first.doc_id AS source_id", "first.start AS source_start")
     )
-    return lookup(occurrences, firsts, "hash", how="inner").where("source_id < doc_id").drop("hash")
+    joined = lookup(occurrences, firsts, "hash", how="inner").drop("hash")
+    return joined.where("source_id < doc_id OR source_start < start")
 
 
 def _seeds(
@@ -115,10 +122,10 @@ def _minimizers(
     starts = places - (ends - lengths)[owners]
     room = np.minimum(ends[owners] - places, settings.long_seed_words)
     long_hashes = runs.at(places, room)
-    # A text that repeats a few words has the same seed all along. One every so often covers it.
-    spacing = settings.long_seed_words // 2
-    repeats = (np.diff(long_hashes) == 0) & (np.diff(starts // spacing) == 0)
-    fresh = np.append(True, ~repeats | (np.diff(owners) > 0))
+    # Where a text repeats a few words, it has one seed all along. Its ends and a few between do.
+    differs = (np.diff(long_hashes) != 0) | (np.diff(owners) > 0)
+    due = np.diff(starts // (settings.long_seed_words // 2)) > 0
+    fresh = np.append(True, differs | due) | np.append(differs, True)
     columns = {
         "doc_id": ids[owners],
         "start": starts.astype(np.int32),

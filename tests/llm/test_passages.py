@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import queries
 from tallyhouse.llm.chaining import Match, align, chains
 from tallyhouse.llm.passages import cut_repeated_passages, find_repeated_passages
+from tallyhouse.llm.seeds import PassageSettings
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, edited, prose
 
@@ -90,6 +91,31 @@ def test_exact_repeats_match_brute_force(spread_out):
     assert covered(found) == exactly_repeated(texts)
 
 
+def test_a_passage_is_found_although_an_earlier_document_has_nearly_all_of_it(spark):
+    words = prose(52, 1).split()
+    texts = [words[:49], words[1:50], words[2:51], words[3:], words, words]
+    rows = [(n, " ".join([f"a{n}", *own, f"z{n}", prose(9, n + 2)])) for n, own in enumerate(texts)]
+    found = find_repeated_passages(documents(spark, rows)).drop("text_hash")
+    assert_rows(found, [(5, 4, 1, 53, 1, 53, 0)])
+
+
+def test_no_run_is_left_in_two_documents_of_tangled_and_periodic_text(spread_out):
+    draw, size = random.Random(6), 14
+    phrases = [draw.choices("abc", k=draw.randint(1, 9)) for _ in range(12)]
+    texts = [
+        [word for phrase in draw.choices(phrases, k=12) for word in phrase * draw.choice([1, 1, 7])]
+        for _ in range(400)
+    ]
+    docs = documents(spread_out, enumerate(map(" ".join, texts)))
+    exact = PassageSettings(min_words=size, min_identity=1, seed_words=2, window=5)
+    cut, holders = covered(find_repeated_passages(docs, exact).collect()), {}
+    for name, words in enumerate(texts):
+        for at in range(len(words) - size + 1):
+            if cut.isdisjoint((name, place) for place in range(at, at + size)):
+                assert holders.setdefault(tuple(words[at : at + size]), name) == name
+    assert len(holders) > 100
+
+
 def test_every_exact_repeat_of_the_sample_is_found_and_every_passage_is_true(spark, sample):
     docs = queries.read_table(spark, sample, "documents")
     texts = dict(docs.select("doc_id", "text").collect())
