@@ -24,7 +24,7 @@ from tallyhouse.llm.chaining import Match, Passage, align, chains
 from tallyhouse.llm.documents import doc_id, text_bytes, with_text
 from tallyhouse.llm.hashing import RunHashes
 from tallyhouse.llm.seeds import PassageSettings, shared_seeds, with_first_occurrence, word_hashes
-from tallyhouse.llm.steps import stored
+from tallyhouse.llm.steps import split_off, stored
 from tallyhouse.llm.tasks import batch_of, chunks, rows_of
 from tallyhouse.operators.combine import lookup, unused_name
 
@@ -73,8 +73,9 @@ def find_repeated_passages(
     )
     extents = chained.select(*EXTENT).union(chained.select(*SOURCE_EXTENT))
     wanted = extents.groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("extents"))
+    involved, _ = split_off(texts, extents)
     excerpts = stored(
-        lookup(texts, wanted, "doc_id", how="inner")
+        lookup(involved, wanted, "doc_id", how="inner")
         .withColumn("text_hash", F.xxhash64("text"))
         .mapInArrow(_excerpt, from_arrow_schema(EXCERPTS))
         .distinct()
@@ -85,7 +86,7 @@ def find_repeated_passages(
     aligned = stored(pairs.mapInArrow(partial(_align, settings), from_arrow_schema(ALIGNED)))
     open_runs = aligned.select("doc_id", "text_hash", F.inline("open_runs"))
     passages = aligned.select(*PAIR, F.inline("passages"))
-    return passages.unionByName(_exact_passages(open_runs, settings.min_words))
+    return stored(passages.unionByName(_exact_passages(open_runs, settings.min_words)))
 
 
 def cut_repeated_passages(
@@ -97,11 +98,11 @@ def cut_repeated_passages(
     stays null, and a text that is all repeats becomes blank. If ``report`` names a column, it gets
     the list of the row's passages.
     """
-    key, passages = unused_name("key", docs), unused_name("passages", docs)
-    found = (
-        find_repeated_passages(docs, settings)
-        .groupBy(F.xxhash64("doc_id", "text_hash").alias(key))
-        .agg(F.sort_array(F.collect_set(F.struct(*Passage._fields, "source_id"))).alias(passages))
+    found = find_repeated_passages(docs, settings)
+    affected, others = split_off(docs, found)
+    key, passages, rest = (unused_name(name, docs) for name in ("key", "passages", "rest"))
+    per_text = found.groupBy(F.xxhash64("doc_id", "text_hash").alias(key)).agg(
+        F.sort_array(F.collect_set(F.struct(*Passage._fields, "source_id"))).alias(passages)
     )
 
     @F.arrow_udf("binary")
@@ -109,11 +110,11 @@ def cut_repeated_passages(
         rows = rows_of([pa.record_batch([texts, starts, ends], ["text", "starts", "ends"])])
         return pa.array([text and _cut(text, *spans) for text, *spans in rows], pa.binary())
 
-    keyed = docs.withColumn(key, F.xxhash64(doc_id(), F.xxhash64(text_bytes())))
-    spans, rest = F.col(passages), unused_name("rest", docs)
+    keyed = affected.withColumn(key, F.xxhash64(doc_id(), F.xxhash64(text_bytes())))
+    spans = F.col(passages)
     shortened = without(F.when(spans.isNotNull(), text_bytes()), spans["start"], spans["end"])
-    rows = lookup(keyed, found, key).withColumn(rest, shortened.cast("string"))
-    rows = with_text(rows, F.col(rest)).drop(key, rest)
+    cut = lookup(keyed, per_text, key).withColumn(rest, shortened.cast("string"))
+    rows = with_text(cut, F.col(rest)).drop(key, rest).union(others.select("*", F.lit(None)))
     if report:
         rows = rows.withColumn(report, F.coalesce(spans, F.array()))
     return rows if report == passages else rows.drop(passages)

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.documents import doc_id, text_bytes
 from tallyhouse.llm.links import Forest, in_tiles, with_components
-from tallyhouse.llm.steps import stored
+from tallyhouse.llm.steps import stored, without_ids
 from tallyhouse.operators.combine import lookup, unused_name
 
 BITS = 64
@@ -65,7 +65,7 @@ def drop_near_duplicates(
         .count()
         .where("NOT kept OR kept AND count > 1")
     )
-    kept = lookup(docs, affected.where("NOT kept").select("doc_id"), "doc_id", how="left_anti")
+    kept = without_ids(docs, affected.where("NOT kept").select("doc_id"))
     repeated = affected.where("kept").select("doc_id")
     if repeated.isEmpty():
         return kept

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyhouse.operators.combine import lookup
 from tallyhouse.session import setting
 from tallyhouse.storage.scratch import materialize
 
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A hash table of this many ids takes about 130 MB.
+BROADCAST_IDS = 2_000_000
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch space, and let Spark release the shuffles behind them.
@@ -17,3 +22,22 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     with setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
         return materialize(rows)
+
+
+def split_off(docs: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among the mentions, and those whose surely is not.
+
+    Only the first need to be shuffled for a join. If there are too many ids to broadcast, that is
+    all of them.
+    """
+    ids = mentions.select("doc_id").distinct()
+    if ids.count() > BROADCAST_IDS:
+        return docs, docs.limit(0)
+    ids = F.broadcast(ids)
+    return lookup(docs, ids, "doc_id", how="semi"), lookup(docs, ids, "doc_id", how="anti")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that have none of these ids. They are shuffled only if the ids are many."""
+    few = ids.count() <= BROADCAST_IDS
+    return lookup(docs, F.broadcast(ids) if few else ids, "doc_id", how="anti")
