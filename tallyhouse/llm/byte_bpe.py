@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tiktoken import Encoding
 
 from tallyhouse.llm.documents import doc_id, text_bytes
-from tallyhouse.llm.tasks import PerWorker, batch_of, chunks, rows_of
+from tallyhouse.llm.tasks import PerWorker, batch_of, chunks, in_small_batches, rows_of
 from tallyhouse.llm.vocabularies import ID_BYTES, read_vocabulary
 
 ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary()})
@@ -66,7 +66,8 @@ def encode_documents(
             encoded = [(name, np.array(tree.encode(text), kind).tobytes()) for name, text in rows]
             yield batch_of(encoded, ENCODED)
 
-    return docs.select(doc_id(), text_bytes()).mapInArrow(encode, from_arrow_schema(ENCODED))
+    texts = in_small_batches(docs).select(doc_id(), text_bytes())
+    return texts.mapInArrow(encode, from_arrow_schema(ENCODED))
 
 
 def decode_documents(
@@ -84,8 +85,8 @@ def decode_documents(
             decoded = [(name, ids, tree.decode(np.frombuffer(ids, kind))) for name, ids in rows]
             yield batch_of(decoded, DECODED)
 
-    ids = F.coalesce("ids", F.lit(b"")).alias("ids")
-    return encoded.select(doc_id(), ids).mapInArrow(decode, from_arrow_schema(DECODED))
+    ids = in_small_batches(encoded).select(doc_id(), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return ids.mapInArrow(decode, from_arrow_schema(DECODED))
 
 
 def read_ranks(file: str) -> dict[bytes, int]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.documents import doc_id, text_bytes
-from tallyhouse.llm.tasks import PerWorker, batch_of, chunks, rows_of
+from tallyhouse.llm.tasks import PerWorker, batch_of, chunks, in_small_batches, rows_of
 from tallyhouse.llm.vocabularies import ID_BYTES, TextTokenizer, packed, read_vocabulary
 
 COUNTS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
@@ -75,8 +75,9 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(pieces(rows_of(batches)), lambda row: len(row[-1])):
             yield batch_of(rows, PIECES)
+        pa.default_memory_pool().release_unused()
 
-    texts = docs.select(F.spark_partition_id().alias("partition"), doc_id(), text_bytes())
+    texts = in_small_batches(docs).select(F.spark_partition_id(), doc_id(), text_bytes())
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(PIECES))
 
 

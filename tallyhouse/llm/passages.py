@@ -25,7 +25,7 @@ from tallyhouse.llm.documents import doc_id, text_bytes, with_text
 from tallyhouse.llm.hashing import RunHashes
 from tallyhouse.llm.seeds import PassageSettings, shared_seeds, with_first_occurrence, word_hashes
 from tallyhouse.llm.steps import split_off, stored
-from tallyhouse.llm.tasks import batch_of, chunks, rows_of
+from tallyhouse.llm.tasks import batch_of, chunks, in_small_batches, rows_of
 from tallyhouse.operators.combine import lookup, unused_name
 
 LONG = pa.int64()
@@ -63,7 +63,7 @@ def find_repeated_passages(
     Null, empty and short texts have no passages, and rows without an id take no part. Repeats
     within a document, or between rows that share an id, don't count.
     """
-    texts = docs.select(doc_id(), text_bytes()).where("doc_id IS NOT NULL")
+    texts = in_small_batches(docs).select(doc_id(), text_bytes()).where("doc_id IS NOT NULL")
     seed = F.struct("source_id", "start", "source_start", "length")
     chained = stored(
         shared_seeds(texts, settings)
@@ -112,7 +112,9 @@ def cut_repeated_passages(
 
     keyed = affected.withColumn(key, F.xxhash64(doc_id(), F.xxhash64(text_bytes())))
     spans = F.col(passages)
-    shortened = without(F.when(spans.isNotNull(), text_bytes()), spans["start"], spans["end"])
+    # Marked so, it isn't copied into a later filter, where it would take a second Python worker.
+    once = without.asNondeterministic()
+    shortened = once(F.when(spans.isNotNull(), text_bytes()), spans["start"], spans["end"])
     cut = lookup(keyed, per_text, key).withColumn(rest, shortened.cast("string"))
     rows = with_text(cut, F.col(rest)).drop(key, rest).union(others.select("*", F.lit(None)))
     if report:

@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from tallyhouse.llm.documents import doc_id
-from tallyhouse.llm.tasks import text_scores
+from tallyhouse.llm.tasks import in_small_batches, text_scores
 from tallyhouse.llm.training import SampleLimit, labelled_sample, prior_log_odds, sigmoid
 
 LEVEL = 3
@@ -73,12 +73,12 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has no evidence and scores like the shortest labelled texts. Repeated rows
     and rows without an id are scored like any other.
     """
-    return docs.select(doc_id(), text_scores(model.score).alias("score"))
+    return in_small_batches(docs).select(doc_id(), text_scores(model.score).alias("score"))
 
 
 def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that ``score_quality`` puts at ``threshold`` or above."""
-    return docs.where(text_scores(model.score) >= threshold)
+    return in_small_batches(docs).where(text_scores(model.score) >= threshold)
 
 
 def _pieces(text: bytes) -> list[bytes]:

@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 from tallyhouse.llm.documents import doc_id, text_bytes
 from tallyhouse.llm.links import Forest, in_tiles, with_components
 from tallyhouse.llm.steps import stored, without_ids
+from tallyhouse.llm.tasks import in_small_batches
 from tallyhouse.operators.combine import lookup, unused_name
 
 BITS = 64
@@ -44,7 +45,7 @@ def simhash_groups(
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}.")
-    prints = stored(docs.select(doc_id(), _fingerprints(shingle_words).alias("fingerprint")))
+    prints = stored(in_small_batches(docs).select(doc_id(), _fingerprints(shingle_words)))
     named = prints.where("doc_id IS NOT NULL")
     distinct = stored(named.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     equal = lookup(named, distinct, "fingerprint", how="inner").select("doc_id", "first_id")
@@ -97,7 +98,7 @@ def _fingerprints(shingle_words: int) -> Column:
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return fingerprints(text_bytes())
+    return fingerprints(text_bytes()).alias("fingerprint")
 
 
 def _segments(max_distance: int) -> list[range]:

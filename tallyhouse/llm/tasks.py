@@ -7,7 +7,7 @@ from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import text_bytes
@@ -15,6 +15,19 @@ from tallyhouse.llm.documents import text_bytes
 Item = TypeVar("Item")
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, after telling their session to send Python a chunk's worth of bytes at a time.
+
+    Spark's default of 64 MB is held several times over per task, outside the heap. A size that the
+    caller has set stays.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return rows
 
 
 class PerWorker:

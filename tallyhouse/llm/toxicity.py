@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm.documents import doc_id
 from tallyhouse.llm.hashing import RunHashes
 from tallyhouse.llm.recurrent import Adam, Weights, initial_weights, run_network
-from tallyhouse.llm.tasks import text_scores
+from tallyhouse.llm.tasks import in_small_batches, text_scores
 from tallyhouse.llm.training import SampleLimit, labelled_sample, prior_log_odds, sigmoid
 from tallyhouse.llm.word_features import Windows, known_features, texts_per_feature, words_of
 
@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text is one blank window. Repeated rows and rows without an id are scored like
     any other.
     """
-    return docs.select(doc_id(), text_scores(model.score).alias("score"))
+    return in_small_batches(docs).select(doc_id(), text_scores(model.score).alias("score"))
 
 
 def train(texts: list[bytes], toxic: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:

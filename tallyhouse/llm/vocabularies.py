@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 WORDS_PER_LINE = 100
 PUNCTUATION = punctuation.encode()
 
