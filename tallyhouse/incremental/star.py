@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_number
 from tallyhouse.incremental.order_book import ORDER_ID, ScopedModel
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.plans import summaries
