@@ -44,7 +44,7 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
     limit: SampleLimit = SampleLimit(),
-    dictionary_bytes: int = 64 << 10,
+    dictionary_bytes: int = 1 << 20,
 ) -> QualityModel:
     """Learn from a sample of the documents that have a ``label``: 1 for good and 0 for bad.
 
