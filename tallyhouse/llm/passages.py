@@ -34,13 +34,8 @@ SOURCE_EXTENT = ("source_id", "source_first", "source_last")
 CHAINS = pa.schema({**dict.fromkeys(EXTENT + SOURCE_EXTENT, LONG), "matches": pa.binary()})
 EXCERPTS = pa.schema({**dict.fromkeys(EXTENT, LONG), "text_hash": LONG, "words": pa.binary()})
 PAIR = ("doc_id", "text_hash", "source_id")
-ALIGNED = pa.schema(
-    {
-        **dict.fromkeys(PAIR, LONG),
-        "passages": pa.list_(pa.struct(dict.fromkeys(Passage._fields, LONG))),
-        "open_runs": pa.list_(pa.struct({"start": LONG, "hash": LONG})),
-    }
-)
+# A row is an aligned passage or, if it has a hash, a run that the alignment left open.
+ALIGNED = pa.schema(dict.fromkeys((*PAIR, *Passage._fields, "hash"), LONG))
 
 # Excerpts begin and end on multiples of this, so the copies of a passage ask for the same few.
 PAGE_WORDS = 32
@@ -84,8 +79,8 @@ def find_repeated_passages(
     pairs = lookup(chained, excerpts, *EXTENT, how="inner")
     pairs = lookup(pairs, sources, *SOURCE_EXTENT, how="inner")
     aligned = stored(pairs.mapInArrow(partial(_align, settings), from_arrow_schema(ALIGNED)))
-    open_runs = aligned.select("doc_id", "text_hash", F.inline("open_runs"))
-    passages = aligned.select(*PAIR, F.inline("passages"))
+    open_runs = aligned.where("hash IS NOT NULL").select("doc_id", "text_hash", "start", "hash")
+    passages = aligned.where("hash IS NULL").drop("hash")
     return stored(passages.unionByName(_exact_passages(open_runs, settings.min_words)))
 
 
@@ -168,7 +163,7 @@ def _extent(start: int, end: int, margin: int) -> tuple[int, int]:
 def _excerpt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def excerpts() -> Iterator[tuple]:
         for name, text, extents, text_hash in rows_of(batches):
-            words = word_hashes(text).astype("<u4")
+            words = word_hashes(text)
             for first, last in extents:
                 yield name, first, last, text_hash, words[first:last].tobytes()
 
@@ -192,25 +187,33 @@ def _align(
             if source_id != name:
                 alignments = align(text.tolist(), source.tolist(), chain, settings.min_identity)
                 found = list(filter(is_long, alignments))
-            passages = [passage.shifted(first, source_first) for passage in found]
-            runs = [(first + start, run) for start, run in _open_runs(text, chain, found, settings)]
-            rows.append((name, text_hash, source_id, passages, runs))
+            pair = name, text_hash, source_id
+            rows += [(*pair, *passage.shifted(first, source_first), None) for passage in found]
+            for start, run in _open_runs(text, chain, found, settings):
+                rows.append((*pair, first + start, None, None, None, None, run))
         yield batch_of(rows, ALIGNED)
 
 
 def _open_runs(
     words: np.ndarray, chain: Sequence[Match], found: Sequence[Passage], settings: PassageSettings
 ) -> Iterator[tuple[int, int]]:
-    """The start and hash of each run of ``min_words`` around a long seed that no passage covers."""
+    """The start and hash of each run of ``min_words`` that no passage covers but may be shared.
+
+    It can only be if the long seed that it opens with is, and then that seed lies in a match.
+    """
     size, seed = settings.min_words, settings.long_seed_words
-    is_open = np.zeros(max(len(words) - size + 1, 0), bool)
+    is_open, is_matched = np.zeros(max(len(words) - size + 1, 0), bool), np.zeros(len(words), bool)
     for start, _, length in chain:
         if length >= seed:
+            is_matched[start : start + length - seed + 1] = True
             is_open[max(start + seed - size, 0) : start + length - seed + 1] = True
     for passage in found:
         is_open[passage.start : passage.end - size + 1] = False
     if (starts := np.flatnonzero(is_open)).size:
-        yield from zip(starts.tolist(), RunHashes(words).at(starts, size).view(np.int64).tolist())
+        runs = RunHashes(words)
+        openings = runs.at(starts[:, None] + np.arange(settings.window), settings.seed_words)
+        starts = starts[is_matched[starts + openings.argmin(axis=1)]]
+        yield from zip(starts.tolist(), runs.at(starts, size).view(np.int64).tolist())
 
 
 def _exact_passages(runs: DataFrame, size: int) -> DataFrame:

@@ -52,7 +52,7 @@ class PassageSettings:
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word between ASCII white space, with A to Z in lower case."""
-    return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+    return np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64).astype("<u4")
 
 
 def shared_seeds(texts: DataFrame, settings: PassageSettings) -> DataFrame:
