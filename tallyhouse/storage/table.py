@@ -44,8 +44,8 @@ class Table:
         self.spark = path.spark
         self.path = path
         self.file_format = file_format
-        self._versions = path.parent / VERSIONS_FOLDER / path.name
-        self._pending = self._versions / "pending"
+        self.versions = path.parent / VERSIONS_FOLDER / path.name
+        self._pending = self.versions / "pending"
 
     @property
     def corrections(self) -> Corrections:
@@ -173,7 +173,7 @@ class Table:
             if place.exists():
                 moves.append((place, pending / "earlier" / place.name))
             moves.append((new, place))
-        return [*moves, (pending, self._versions / f"replaced-{uuid.uuid4().hex}")]
+        return [*moves, (pending, self.versions / f"replaced-{uuid.uuid4().hex}")]
 
     def _home(self) -> StoragePath:
         """The folder of the current version."""
@@ -224,7 +224,7 @@ class Table:
         self._publish(draft)
 
     def _new_draft(self) -> StoragePath:
-        return self._versions / f"draft-{uuid.uuid4().hex}"
+        return self.versions / f"draft-{uuid.uuid4().hex}"
 
     def _publish(self, draft: StoragePath) -> None:
         self.settle()

@@ -12,7 +12,7 @@ def publish_view(table: Table, database: str | None = None) -> str:
 
     The view holds no rows: every query reads the files that are in the folder at that moment.
     It lives in the catalog's ``database``, or else only as long as the session. Publish it again
-    after the table's schema has changed, or after it has got its first data file or correction.
+    after the table's schema has changed, or after it has got its first data file.
     """
     spark = table.spark
     view = quoted(table.path.name)
@@ -21,9 +21,26 @@ def publish_view(table: Table, database: str | None = None) -> str:
         view = f"{quoted(database)}.{view}"
     kind = "VIEW" if database else "TEMPORARY VIEW"
     spark.sql(f"CREATE OR REPLACE {kind} {view} AS {_query(table)}")
+    if database:
+        (table.versions / "views" / database).make_folder()
+    else:
+        spark.conf.set(_shown_by_session(table), str(table.path))
     return view
 
 
+def republish_views(table: Table) -> None:
+    """Renew the table's views in the catalog and in this session, so they apply its corrections."""
+    for database in (table.versions / "views").names():
+        publish_view(table, database)
+    if table.spark.conf.get(_shown_by_session(table), None) == str(table.path):
+        publish_view(table)
+
+
+def _shown_by_session(table: Table) -> str:
+    """The setting that holds the folder behind the session's view of this name."""
+    return f"tallyhouse.views.{table.path.name}"
+
+
 def _query(table: Table) -> str:
     schema = table.read().schema
     if table.has_data_files():

@@ -174,7 +174,7 @@ def test_an_update_writes_only_its_differences_in_any_layout(spark, table, layou
         table.replace(with_layout_column(rows, "part", "value % 2"), "part")
     else:
         table.replace(rows, "value" if layout == "visible" else None)
-    before = data_files(table.path)
+    before, views = data_files(table.path), [publish_view(table), publish_view(table, "reporting")]
 
     for load in ({11: 1, 12: None, 50: 1, 0: 0, None: 1}, {11: 2, 12: 2, 13: None, 50: None}):
         offered = frame(spark, columns, load.items())
@@ -185,12 +185,13 @@ def test_an_update_writes_only_its_differences_in_any_layout(spark, table, layou
     keyed.update(frame(spark, columns, expected.items()))
     assert before < written == data_files(table.path)
 
-    view, partition_column = publish_view(table, "reporting"), table.partition_column()
-    assert_rows(spark.table(view), expected.items())
+    partition_column = table.partition_column()
+    for view in views:
+        assert_rows(spark.table(view), expected.items())
     table.fold_corrections()
     assert table.partition_column() == partition_column and not table.corrections.key()
     assert_rows(spark.read.parquet(str(table.path)).select("id", "value"), expected.items())
-    assert_rows(spark.table(view), expected.items())
+    assert_rows(spark.table(views[1]), expected.items())
 
 
 def test_corrections_are_folded_in_once_they_are_a_large_share(spark, table, monkeypatch):
