@@ -63,7 +63,7 @@ class LabelTask(NamedTuple):
         labels = read_table(spark, data_dir, "labels").where(~self._held_out())
         return labels.select("doc_id", F.col(self.column).alias("label"))
 
-    def verdicts(self, scores: DataFrame) -> DataFrame:
+    def predictions(self, scores: DataFrame) -> DataFrame:
         """The scores with their fold and their predicted label."""
         predicted = (F.col("score") >= self.threshold).cast("int").alias("predicted")
         return scores.select("doc_id", self._held_out().alias("held_out"), "score", predicted)
@@ -127,14 +127,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a network that has not seen a third of the labels."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity_model(docs, TOXICITY.training_labels(spark, data_dir))
-    return TOXICITY.verdicts(score_toxicity(docs, model))
+    return TOXICITY.predictions(score_toxicity(docs, model))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by dictionaries that have not seen a fifth of the labels."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality_model(docs, QUALITY.training_labels(spark, data_dir))
-    return QUALITY.verdicts(score_quality(docs, model))
+    return QUALITY.predictions(score_quality(docs, model))
 
 
 def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
