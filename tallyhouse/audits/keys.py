@@ -29,6 +29,13 @@ FOREIGN_KEYS = (
     ("SalesOrderDetail", "ProductID", "Product"),
 )
 
+# Each foreign key's number among those that point to the same table.
+LINKS = {
+    foreign_key: link
+    for parent in TABLE_SPECS
+    for link, foreign_key in enumerate(key for key in FOREIGN_KEYS if key[-1] == parent)
+}
+
 SKEW_PRONE_COLUMNS = (
     (catalog.ORDER_DETAIL, "ProductID"),
     (catalog.ORDER_HEADER, "CustomerID"),
@@ -58,13 +65,13 @@ def validate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = union_all(map_concurrently(spark, partial(_key_mentions, source), TABLE_SPECS))
     per_value = mentions.groupBy("owner", "first_id", "second_id", "complete").agg(
         F.expr("count_if(link IS NULL) AS holders"),
-        *(F.expr(f"count_if(link = {link}) AS uses_{link}") for link in range(len(FOREIGN_KEYS))),
+        *(F.expr(f"count_if(link = {link}) AS uses_{link}") for link in set(LINKS.values())),
     )
     checks = []
     for table in TABLE_SPECS:
         checks.append((table, "null_key", table, "NOT complete", "holders"))
         checks.append((table, "duplicate_key", table, "complete AND holders > 1", "holders - 1"))
-    for link, (table, name, parent) in enumerate(FOREIGN_KEYS):
+    for (table, name, parent), link in LINKS.items():
         checks.append((table, f"orphan_{name}", parent, "complete AND holders = 0", f"uses_{link}"))
     figures = ", ".join(
         f"'{table}', '{check}', sum(IF(owner = {_number(owner)} AND {condition}, {rows}, 0))"
@@ -84,7 +91,7 @@ def _key_mentions(source: Source, table: str) -> DataFrame:
 
     mentions = [mention(table, "NULL", *TABLE_SPECS[table].key)] + [
         mention(parent, link, column)
-        for link, (child, column, parent) in enumerate(FOREIGN_KEYS)
+        for (child, column, parent), link in LINKS.items()
         if child == table
     ]
     columns = "owner, link, first_id, second_id, complete"

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,6 +42,9 @@ SUMMARY_INPUTS = {
     "monthly_sales_summary": ("fact_sales",),
 }
 
+# These share one roll-up of the fact to orders.
+ORDER_SUMMARIES = ("customer_sales_summary", "monthly_sales_summary")
+
 NET_SALES_COLUMNS = {
     "fact_sales": "net_sales_amount",
     "customer_sales_summary": "total_sales",
@@ -69,10 +73,16 @@ def load_gold(
     inputs = [needed for name in summaries for needed in SUMMARY_INPUTS[name]]
     star = [name for name in dict.fromkeys([*tables, *inputs]) if name not in summaries]
     written = _replace_all(lake, SilverModel(lake, run_time), star)
-    model = GoldModel(lake, run_time)
-    if {"customer_sales_summary", "monthly_sales_summary"} <= set(summaries):
-        model.order_sales = materialize(model.order_sales)
-    return written + _replace_all(lake, model, summaries)
+
+    def summarize(names: list[str]) -> list[GoldTable]:
+        model = GoldModel(lake, run_time)
+        if len(names) > 1:
+            model.order_sales = materialize(model.order_sales)
+        return _replace_all(lake, model, names)
+
+    of_orders = [name for name in summaries if name in ORDER_SUMMARIES]
+    groups = [of_orders, *([name] for name in summaries if name not in of_orders)]
+    return list(chain(written, *map_concurrently(lake.spark, summarize, groups)))
 
 
 def net_total(table: str) -> Column:

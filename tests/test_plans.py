@@ -20,6 +20,7 @@ from tallyhouse.plans.model import open_model
 from tallyhouse.reports import dashboard, products, shipping, trends
 from tallyhouse.sources.catalog import ORDER_DETAIL, PRODUCT
 from tallyhouse.sources.extracts import ExtractFolder
+from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 
 
@@ -67,9 +68,10 @@ def test_category_sales_make_two_copies_of_a_line_and_not_three(spark, sample, p
 
 
 def test_the_gold_load_rolls_up_orders_once_and_makes_no_pass_for_hot_keys(
-    spark, sample, lake, monkeypatch
+    spread_out, sample, tmp_path, monkeypatch
 ):
-    load_silver(ExtractFolder(spark, sample), lake.silver)
+    lake = Lake(spread_out, str(tmp_path))
+    load_silver(ExtractFolder(spread_out, sample), lake.silver)
     replace, reads_the_fact = Table.replace, set()
 
     def recording(table, rows):
@@ -83,6 +85,10 @@ def test_the_gold_load_rolls_up_orders_once_and_makes_no_pass_for_hot_keys(
     assert reads_the_fact == {"product_sales_summary"}
 
 
+def test_a_table_small_enough_to_broadcast_is_not_searched_for_hot_keys(spark, lopsided):
+    assert not open_model(spark, lopsided).lines().hot_keys
+
+
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, sample, plan_of):
     plan = plan_of(open_model(spark, sample).silver(ORDER_DETAIL, *LINE_COLUMNS))
     assert plan.count("Exchange") == 1
