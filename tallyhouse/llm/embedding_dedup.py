@@ -3,41 +3,55 @@
 A unit vector x is its scaled code plus a residual of known length e(x). By the Cauchy-Schwarz
 inequality, the product of two scaled codes is within e(x) + e(y) + e(x) e(y) of the cosine. Only
 pairs that this bound leaves possibly above the threshold are recomputed in double precision.
+
+Each vector belongs to the cell of its nearest pivot. Two close vectors of different cells both lie
+near the plane between those pivots, so only such vectors enter the tiles between the cells. See Das
+Sarma et al., "ClusterJoin: A Similarity Joins Framework using Map-Reduce" (2014).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.links import Forest, in_tiles, with_components
+from tallyhouse.llm.links import Forest, with_components
 from tallyhouse.llm.steps import stored
-from tallyhouse.llm.vectors import Block, vectors_by_id
+from tallyhouse.llm.vectors import (
+    Block,
+    blocks_per_cell,
+    by_dimension,
+    drawn,
+    per_direction,
+    vectors_by_id,
+)
 from tallyhouse.operators.combine import lookup
 
 LARGEST_CODE = 127
 PANEL_ROWS = 1024
+BLOCKS_PER_CELL = 1 << 32
 
 # Covers the rounding of the bound itself, part of which is worked out in single precision.
 ROUNDING_ALLOWANCE = 1e-5
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 16_384
+    embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 16_384, max_pivots: int = 4096
 ) -> DataFrame:
     """Link all vectors whose cosine is at least ``threshold``, and group them transitively.
 
     Each ``vec_id`` gives one row with ``n_links``, the number of others linked to it directly,
     ``component_id``, the lowest id of its group, and ``kept``, whether that is its own.
 
-    Equal vectors are compared once. The rest are hashed into blocks of about ``block_rows``, and
-    each pair of blocks is one task that returns a count and one link per vector at most. Nothing
-    is missed, at the price of 8-bit products that grow with the square of the distinct vectors.
+    Equal vectors are compared once. The rest fall into the cells of up to ``max_pivots`` of them,
+    and a cell of any size is hashed into blocks of about ``block_rows``. A tile compares two blocks
+    and returns a count and one link per vector at most. The pivots decide only how much work is
+    saved: nothing is missed, and vectors without any clusters still take products of all pairs.
 
     A vector that is null, zero or has a null or non-finite component links with nothing, and
     neither do vectors of different dimensions. Rows that share an id are one vector, and rows
@@ -49,19 +63,18 @@ def embedding_groups(
     distinct = stored(
         vectors.where("vector IS NOT NULL")
         .groupBy("vector")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
-    blocks = F.lit(max(math.ceil(distinct.count() / block_rows), 1))
     found = stored(
-        in_tiles(distinct.withColumnRenamed("first_id", "vec_id"), "vec_id", blocks)
-        .withColumn("dimension", F.size("vector"))
-        .groupBy("dimension", "tile")
+        in_nearby_tiles(distinct, threshold, block_rows, max_pivots)
+        .groupBy("dimension", "low_block", "high_block")
         .applyInArrow(
             lambda tile: _link_tile(tile, threshold), "first_id long, root_id long, links long"
         )
     )
     totals = found.groupBy("first_id").agg(F.sum("links").alias("links"))
-    counted = lookup(lookup(vectors, distinct, "vector"), totals, "first_id").selectExpr(
+    firsts = distinct.withColumnRenamed("vec_id", "first_id")
+    counted = lookup(lookup(vectors, firsts, "vector"), totals, "first_id").selectExpr(
         "vec_id",
         "coalesce(first_id, vec_id) AS first_id",
         "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
@@ -71,6 +84,46 @@ def embedding_groups(
     )
 
 
+def in_nearby_tiles(
+    vectors: DataFrame, threshold: float, block_rows: int, max_pivots: int
+) -> DataFrame:
+    """Give each vector a ``block``, and copy it to each pair of blocks where it may have a link."""
+    total = vectors.count()
+    sample = drawn(vectors, total, min(math.ceil(total / block_rows), max_pivots)).toArrow()
+    pivots = {units.shape[1]: units for _, units in by_dimension(sample["vector"])}
+    cells = per_direction(partial(_nearby_cells, pivots, threshold), pa.int32())
+    placed = stored(vectors.withColumn("cells", cells).withColumn("cell", F.col("cells")[0]))
+    # There is one size per pivot at most.
+    sizes = F.broadcast(blocks_per_cell(placed, block_rows, "blocks"))
+    first = F.col("cell").cast("long") * BLOCKS_PER_CELL
+    return (
+        placed.join(sizes, "cell")
+        .withColumn("block", first + F.pmod(F.hash("vec_id"), "blocks"))
+        .select(*vectors.columns, "block", F.explode("cells").alias("cell"))
+        .join(sizes, "cell")
+        .withColumn("partner", F.explode(F.sequence(first, first + F.col("blocks") - 1)))
+        .selectExpr(
+            *(*vectors.columns, "block", "size(vector) AS dimension"),
+            *("least(block, partner) AS low_block", "greatest(block, partner) AS high_block"),
+        )
+    )
+
+
+def _nearby_cells(
+    pivots: dict[int, np.ndarray], threshold: float, directions: np.ndarray
+) -> list[np.ndarray]:
+    """Each vector's own cell, then those within reach. A dimension without pivots is one cell."""
+    dimension = directions.shape[1]
+    centres = pivots.get(dimension, np.eye(1, dimension))
+    cosines = directions @ centres.T
+    own = cosines.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[own] @ centres.T, 0))
+    reach = math.sqrt(2 - 2 * threshold) * apart + ROUNDING_ALLOWANCE
+    near = cosines.max(axis=1, keepdims=True) - cosines <= reach
+    near[np.arange(len(own)), own] = False
+    return [np.append(cell, np.flatnonzero(row)).astype(np.int32) for cell, row in zip(own, near)]
+
+
 class Codes:
     """Unit vectors as 8-bit integers, each with its scale and the length of what is lost."""
 
@@ -105,7 +158,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     vectors, copies = Block.of(tile), tile["copies"].to_numpy()
     codes, blocks = Codes(vectors.directions()), tile["block"].to_numpy()
     forest, links = Forest(tile.num_rows), np.zeros(tile.num_rows, np.int64)
-    for rows, columns in _panels(blocks):
+    sides = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
+    for rows, columns in _panels(blocks, *sides):
         left, right = codes.possibly_above(rows, columns, threshold)
         once = (left < right) | (blocks[left] != blocks[right])
         left, right = left[once], right[once]
@@ -118,9 +172,9 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table(result).filter(links > 0)
 
 
-def _panels(blocks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _panels(blocks: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Small rectangles of rows that cover two blocks' pairs, or the upper half of one block's."""
-    left, right = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     for row in range(0, len(left), PANEL_ROWS):
-        for column in range(row if left[0] == right[0] else 0, len(right), PANEL_ROWS):
+        for column in range(row if low == high else 0, len(right), PANEL_ROWS):
             yield left[row : row + PANEL_ROWS], right[column : column + PANEL_ROWS]

@@ -5,24 +5,30 @@ of freedom. A search walks outwards from the projected query and verifies each p
 stops once a point nearer than its present answers would very probably have been met. See Sun et
 al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean Space with
 a Tiny Index" (2014).
+
+The top of the tree divides the vectors among tasks. A query first searches a block of its own cell,
+and then only the cells that the stopping test still leaves within its reach.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.steps import stored
-from tallyhouse.llm.vectors import Block, vectors_by_id
+from tallyhouse.llm.vectors import Block, blocks_per_cell, drawn, per_direction, vectors_by_id
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 LEAF_POINTS = 256
+SAMPLE_POINTS_PER_CELL = 32
 
 # The squared radius of the first step, and how much larger each further one may be.
 FIRST_STEP, STEP_GROWTH = 0.25, 2.0
@@ -38,6 +44,7 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.95,
     block_rows: int = 16_384,
+    sample_rows: int = 65_536,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, the ``count`` embeddings with the largest cosine that the search finds.
@@ -46,37 +53,172 @@ def nearest_neighbours(
     to the lower id, and a query never finds its own id. Each true neighbour is found with a
     probability of at least ``confidence``.
 
-    Every embedding is indexed. Both sides are hashed into blocks of about ``block_rows``, and one
-    task searches one block's tree for one block of queries, so neither side is broadcast.
+    The cells are fitted on at most ``sample_rows`` projected points and hold every distinct vector.
+    Of equal vectors, only the ``count`` + 1 lowest ids can be anyone's answer, so those stand for
+    all. The vectors and the queries of a cell are both hashed into blocks of about ``block_rows``:
+    neither side is broadcast, and no task grows with a crowded cell.
 
     A vector that is null, zero, lacks an id or has a null or non-finite component takes no part.
     Rows that share an id are one vector, and only vectors of one dimension are compared.
     """
     if not 0 < confidence < 1 or count < 1:
         raise ValueError("confidence must lie between 0 and 1, and count must be positive.")
-    stop = chi_square_quantile(confidence, projections)
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        if not asked.num_rows or not indexed.num_rows:
-            return FOUND.empty_table()
-        sides = Block.of(asked.sort_by("vec_id")), Block.of(indexed.sort_by("vec_id"))
-        lines = np.random.default_rng(seed).standard_normal((sides[0].values.shape[1], projections))
-        return _search(*sides, lines, count, stop)
-
-    asked, query_blocks = _in_blocks(queries, "query_block", block_rows)
-    indexed, index_blocks = _in_blocks(embeddings, "index_block", block_rows)
-    task = ("dimension", "query_block", "index_block")
-    found = (
-        _to_each(asked, "index_block", index_blocks)
-        .groupBy(*task)
-        .cogroup(_to_each(indexed, "query_block", query_blocks).groupBy(*task))
-        .applyInArrow(search, from_arrow_schema(FOUND))
+    search = Search(count, projections, chi_square_quantile(confidence, projections), seed)
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    candidates = _usable(embeddings).withColumn("copy", copy).where(F.col("copy") <= count + 1)
+    index = Index(candidates.drop("copy"), search, block_rows, sample_rows)
+
+    asked = stored(index.located(_usable(queries)))
+    no_bar = F.lit(-math.inf)
+    at_home = stored(index.answers(asked.withColumns({"bar": no_bar, "index_block": F.lit(0)})))
+    bars = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.when(F.count("*") == count, F.min("score")).alias("bar")
     )
+    onward = asked.join(bars, "vec_id", "left").withColumn("bar", F.coalesce("bar", no_bar))
+    found = at_home.union(index.answers(index.further_visits(onward)))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= count)
 
 
+@dataclass(frozen=True)
+class Search:
+    """What a task needs to know. ``stop`` is the chi-square quantile of the stopping test."""
+
+    count: int
+    projections: int
+    stop: float
+    seed: int
+
+    def project(self, directions: np.ndarray) -> np.ndarray:
+        """The points that stand for these unit vectors in the tree."""
+        shape = directions.shape[1], self.projections
+        lines = np.random.default_rng(self.seed).standard_normal(shape)
+        return np.rint(directions @ lines / GRID) * GRID
+
+    def reach(self, cosine: np.ndarray | Column) -> np.ndarray | Column:
+        """The squared radius within which a vector with this cosine very probably projects."""
+        return self.stop * (2 - 2 * cosine)
+
+    def in_block(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
+        """Widen each query's ball until it covers the reach of its last answer or its ``bar``."""
+        if not visitors.num_rows or not members.num_rows:
+            return FOUND.empty_table()
+        visitors = visitors.sort_by("vec_id")
+        asked, indexed = Block.of(visitors), Block.of(members.sort_by("vec_id"))
+        bars = visitors["bar"].to_numpy()
+        centres, points = self.project(asked.directions()), self.project(indexed.directions())
+        tree, answers = KdTree(points, np.arange(len(points))), _Answers(len(centres), self.count)
+        everything, asking = tree.farthest(centres), np.arange(len(centres))
+        inner, outer = np.full(len(centres), -1.0), np.full(len(centres), FIRST_STEP)
+        while asking.size:
+            for queries, rows in tree.between(centres, asking, inner, outer):
+                others = asked.ids[queries] != indexed.ids[rows]
+                queries, rows = queries[others], rows[others]
+                answers.offer(queries, indexed.ids[rows], asked.cosines(queries, indexed, rows))
+            enough = np.minimum(self.reach(np.maximum(answers.scores[:, -1], bars)), everything)
+            asking = asking[outer[asking] < enough[asking]]
+            inner, outer = outer, np.minimum(outer * STEP_GROWTH, enough)
+        columns = [asked.ids.repeat(self.count), answers.ids.ravel(), answers.scores.ravel()]
+        useful = np.isfinite(answers.scores) & (answers.scores >= bars[:, None])
+        return pa.table(columns, schema=FOUND).filter(useful.ravel())
+
+
+class Index:
+    """Vectors stored by cell and block. Only tables with one row per cell are broadcast."""
+
+    def __init__(self, vectors: DataFrame, search: Search, block_rows: int, sample_rows: int):
+        self._search, self._block_rows = search, block_rows
+        self._point = per_direction(search.project, pa.float64())
+        vectors = stored(vectors.withColumn("point", self._point))
+        total = vectors.count()
+        sample = drawn(vectors, total, sample_rows).select("point").toArrow()["point"]
+        wanted = min(math.ceil(total / block_rows), len(sample) // SAMPLE_POINTS_PER_CELL)
+        self._cells = Cells(_matrix(sample, search.projections), range(max(wanted, 1)))
+        placed = stored(vectors.select("vec_id", "vector", self._own_cell().alias("cell")))
+        self._sizes = F.broadcast(blocks_per_cell(placed, block_rows, "index_blocks"))
+        block = F.pmod(F.hash("vec_id"), "index_blocks")
+        self._members = placed.join(self._sizes, "cell").withColumn("index_block", block)
+
+    def located(self, queries: DataFrame) -> DataFrame:
+        """Add each query's projected ``point`` and the ``cell`` in which that lies."""
+        return queries.withColumn("point", self._point).withColumn("cell", self._own_cell())
+
+    def further_visits(self, queries: DataFrame) -> DataFrame:
+        """Copy each located query to the blocks that may reach its ``bar``, but for its first."""
+        radius = F.greatest(self._search.reach(F.col("bar")), F.lit(FIRST_STEP))
+        routes = stored(queries.withColumn("cells", self._cells_within(radius)).drop("point"))
+        return (
+            routes.withColumnRenamed("cell", "own_cell")
+            .withColumn("cell", F.explode("cells"))
+            .join(self._sizes, "cell")
+            .withColumn("index_block", _each_of("index_blocks"))
+            .where("cell != own_cell OR index_block > 0")
+        )
+
+    def answers(self, visits: DataFrame) -> DataFrame:
+        """The best that each query finds in the ``cell`` and ``index_block`` that it visits."""
+        search, task = self._search, ("cell", "index_block", "query_block", "dimension")
+        busiest = visits.groupBy("cell", "index_block").count().groupBy("cell")
+        blocks = F.ceil(F.max("count") / self._block_rows).cast("int").alias("query_blocks")
+        demand = F.broadcast(busiest.agg(blocks))
+
+        def in_tasks(rows: DataFrame, query_block: Column, *more: str) -> GroupedData:
+            rows = rows.join(demand, "cell").withColumn("query_block", query_block)
+            rows = rows.withColumn("dimension", F.size("vector"))
+            return rows.select(*task, "vec_id", "vector", *more).groupBy(*task)
+
+        return (
+            in_tasks(visits, F.pmod(F.hash("vec_id"), "query_blocks"), "bar")
+            .cogroup(in_tasks(self._members, _each_of("query_blocks")))
+            .applyInArrow(lambda asked, own: search.in_block(asked, own), from_arrow_schema(FOUND))
+        )
+
+    def _own_cell(self) -> Column:
+        return self._cells_within(F.lit(-1.0))[0]
+
+    def _cells_within(self, radius: Column) -> Column:
+        cells, projections = self._cells, self._search.projections
+
+        @F.arrow_udf("array<int>")
+        def within(points: pa.Array, radii: pa.Array) -> pa.Array:
+            reached = cells.within(_matrix(points, projections), radii.to_numpy())
+            numbers = [np.flatnonzero(row).astype(np.int32) for row in reached]
+            return pa.array(numbers, pa.list_(pa.int32()))
+
+        return within("point", radius)
+
+
+class Cells:
+    """The top of a kd-tree: numbered boxes that fill all space and share a sample evenly."""
+
+    def __init__(self, sample: np.ndarray, numbers: range):
+        self.numbers, self.halves = numbers, []
+        if lower := len(numbers) // 2:
+            self.axis = sample.var(axis=0).argmax()
+            ordered = sample[np.argsort(sample[:, self.axis], kind="stable")]
+            below, above = np.split(ordered, [len(sample) * lower // len(numbers)])
+            self.edge = above[0, self.axis]
+            self.halves = [Cells(below, numbers[:lower]), Cells(above, numbers[lower:])]
+
+    def within(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """For each centre and box, whether the box holds it or comes within its squared radius."""
+        reached = np.zeros((len(centres), self.numbers.stop), bool)
+        waiting = [(self, np.arange(len(centres)), np.zeros(centres.shape))]
+        while waiting:
+            node, asking, gaps = waiting.pop()
+            if not node.halves:
+                reached[asking, node.numbers.start] = True
+            elif asking.size:
+                offsets = centres[asking, node.axis] - node.edge
+                for half, same_side in zip(node.halves, (offsets < 0, offsets >= 0)):
+                    wider = gaps.copy()
+                    wider[~same_side, node.axis] = np.square(offsets[~same_side])
+                    goes = same_side | (wider.sum(axis=1) <= radii[asking])
+                    waiting.append((half, asking[goes], wider[goes]))
+        return reached
+
+
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with this probability."""
 
@@ -144,32 +286,13 @@ class _Answers:
         self.ids[changed], self.scores[changed] = ids[best], scores[best]
 
 
-def _search(asked: Block, indexed: Block, lines: np.ndarray, count: int, stop: float) -> pa.Table:
-    """Widen each query's ball until it is ``stop`` times its last answer's squared distance."""
-    centres, points = (
-        np.rint(side.directions() @ lines / GRID) * GRID for side in (asked, indexed)
-    )
-    tree, answers = KdTree(points, np.arange(len(points))), _Answers(len(centres), count)
-    everything, asking = tree.farthest(centres), np.arange(len(centres))
-    inner, outer = np.full(len(centres), -1.0), np.full(len(centres), FIRST_STEP)
-    while asking.size:
-        for queries, rows in tree.between(centres, asking, inner, outer):
-            others = asked.ids[queries] != indexed.ids[rows]
-            queries, rows = queries[others], rows[others]
-            answers.offer(queries, indexed.ids[rows], asked.cosines(queries, indexed, rows))
-        enough = np.minimum(stop * (2 - 2 * answers.scores[:, -1]), everything)
-        asking = asking[outer[asking] < enough[asking]]
-        inner, outer = outer, np.minimum(outer * STEP_GROWTH, enough)
-    columns = [asked.ids.repeat(count), answers.ids.ravel(), answers.scores.ravel()]
-    return pa.table(columns, schema=FOUND).filter(np.isfinite(answers.scores.ravel()))
-
-
-def _in_blocks(embeddings: DataFrame, name: str, block_rows: int) -> tuple[DataFrame, int]:
-    vectors = stored(vectors_by_id(embeddings).where("vector IS NOT NULL"))
-    blocks = max(math.ceil(vectors.count() / block_rows), 1)
-    block = F.pmod(F.hash("vec_id"), F.lit(blocks))
-    return vectors.withColumns({"dimension": F.size("vector"), name: block}), blocks
-
-
-def _to_each(rows: DataFrame, name: str, blocks: int) -> DataFrame:
-    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return vectors_by_id(embeddings).where("vector IS NOT NULL")
+
+
+def _matrix(points: pa.Array, projections: int) -> np.ndarray:
+    return pc.list_flatten(points).to_numpy().reshape(-1, projections)
+
+
+def _each_of(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))

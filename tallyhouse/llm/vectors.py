@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 COMPONENTS_AT_ONCE = 1 << 16
+VECTORS_AT_ONCE = 1024
 
 
 def vectors_by_id(embeddings: DataFrame) -> DataFrame:
@@ -28,6 +31,41 @@ def vectors_by_id(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def drawn(vectors: DataFrame, total: int, wanted: int) -> DataFrame:
+    """At most ``wanted`` of ``total`` rows, chosen by the hash of their id and so repeatably."""
+    draw, stride = F.xxhash64("vec_id"), max(total // (2 * wanted + 32), 1)
+    return vectors.where(draw % stride == 0).orderBy(draw).limit(wanted)
+
+
+def blocks_per_cell(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
+    """Each ``cell`` and, under ``name``, the number of blocks of about ``block_rows`` it fills."""
+    blocks = F.greatest(F.round(F.count("*") / block_rows).cast("int"), F.lit(1))
+    return rows.groupBy("cell").agg(blocks.alias(name))
+
+
+def per_direction(compute: Callable[[np.ndarray], Iterable], kind: pa.DataType) -> Column:
+    """A list for each ``vector``. ``compute`` gets some unit vectors of one dimension at a time."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(kind)))
+    def lists(vectors: pa.Array) -> pa.Array:
+        results = {}
+        for rows, directions in by_dimension(vectors):
+            for start in range(0, len(rows), VECTORS_AT_ONCE):
+                part = slice(start, start + VECTORS_AT_ONCE)
+                results.update(zip(rows[part].tolist(), compute(directions[part])))
+        return pa.array([results[row] for row in range(len(vectors))], pa.list_(kind))
+
+    return lists("vector")
+
+
+def by_dimension(vectors: pa.Array) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    """For each dimension that occurs, the places of its vectors and their directions."""
+    dimensions = pc.list_value_length(vectors).to_numpy()
+    for dimension in np.unique(dimensions):
+        rows = np.flatnonzero(dimensions == dimension)
+        yield rows, Block.of(pa.table({"vec_id": rows, "vector": vectors.take(rows)})).directions()
+
+
 class Block(NamedTuple):
     """Vectors of one dimension, in double precision."""
 

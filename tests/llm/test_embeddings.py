@@ -6,10 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.embedding_dedup import Codes, embedding_groups
-from tallyhouse.llm.neighbours import GRID, KdTree, chi_square_quantile, nearest_neighbours
+from tallyhouse.llm.embedding_dedup import Codes, embedding_groups, in_nearby_tiles
+from tallyhouse.llm.neighbours import (
+    GRID,
+    Cells,
+    Index,
+    KdTree,
+    Search,
+    chi_square_quantile,
+    nearest_neighbours,
+)
+from tallyhouse.llm.vectors import vectors_by_id
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpora import components, embeddings
 
@@ -29,15 +39,27 @@ def clustered(count: int, dimension: int) -> np.ndarray:
     return vectors
 
 
-@pytest.mark.parametrize("block_rows", [300, 10_000])
-def test_groups_match_brute_force(spread_out, block_rows):
-    vectors = clustered(1700, 24)
+def tight_clusters(spark) -> DataFrame:
+    """4,000 vectors in 16 clusters that lie far apart."""
+    random = np.random.default_rng(3)
+    vectors = np.tile(random.normal(size=(16, 8)), (250, 1)) + random.normal(0, 0.02, (4000, 8))
+    return vectors_by_id(embeddings(spark, enumerate(vectors.tolist())))
+
+
+@pytest.mark.parametrize(("block_rows", "dimension"), [(300, 24), (10_000, 24), (60, 3)])
+def test_groups_match_brute_force(spread_out, block_rows, dimension):
+    vectors = clustered(1700, dimension)
     linked = unit(vectors) @ unit(vectors).T >= 0.95
     lowest = components(range(len(vectors)), np.argwhere(np.triu(linked, 1)).tolist())
     groups = embedding_groups(embeddings(spread_out, enumerate(vectors.tolist())), 0.95, block_rows)
     assert_rows(groups, [(at, linked[at].sum() - 1, low, at == low) for at, low in lowest.items()])
 
 
+def test_vectors_stay_out_of_the_tiles_of_distant_clusters(spark):
+    copies = in_nearby_tiles(tight_clusters(spark), 0.95, block_rows=100, max_pivots=40)
+    assert copies.count() < 4000 * 40 / 4
+
+
 @pytest.mark.parametrize("dimension", [2, 64, 1500])
 def test_the_bound_loses_no_pair_and_rules_out_most(dimension):
     vectors = unit(clustered(300, dimension)[1::3] ** 3)
@@ -96,6 +118,32 @@ def test_recall_over_many_blocks(spread_out):
     assert [row.vec_id for row in sorted(found) if row.query_id == 12] == [0, 1, 3, 6, 9]
 
 
+def test_a_query_visits_only_the_blocks_within_its_reach(spark):
+    vectors = tight_clusters(spark)
+    index = Index(vectors, Search(5, 12, 21.0, 0), block_rows=100, sample_rows=2000)
+    asked = index.located(vectors.where("vec_id < 100")).selectExpr("*", "0.999D AS bar")
+    assert index.further_visits(asked).count() < 100 * 40 / 4
+
+
+def test_a_crowded_cell_is_searched_in_blocks(spread_out):
+    vectors = clustered(1500, 8)
+    rows = embeddings(spread_out, enumerate(vectors.tolist()))
+    found = nearest_neighbours(rows, rows, block_rows=150, sample_rows=64).collect()
+    assert recall(found, vectors, range(1500)) >= 0.95
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found)
+
+
+def test_every_point_of_a_ball_lies_in_a_cell_that_it_reaches():
+    random = np.random.default_rng(4)
+    points, centres = random.normal(size=(2000, 3)).round(1), random.normal(size=(50, 3))
+    cells = Cells(points[:500], range(23))
+    own = cells.within(points, np.full(2000, -1.0))
+    reached = cells.within(centres, np.full(50, 0.3))
+    assert (own.sum(axis=1) == 1).all() and reached.mean() < 0.3
+    centre, point = np.nonzero(np.square(centres[:, None] - points).sum(axis=2) <= 0.3)
+    assert reached[centre, own.argmax(axis=1)[point]].all()
+
+
 def test_few_and_odd_candidates(spark):
     usable = [(10, [1.0, 0.0]), (12, [0.0, 2.0]), (11, [0.0, -3.0]), (11, [0.0, -3.0])]
     rows = embeddings(spark, [*enumerate(UNUSABLE), *usable, (13, [1.0]), (None, [1.0, 0.0])])
