@@ -3,6 +3,10 @@
 Two fingerprints that differ in at most k bits, cut into k // 2 + 1 segments, have a segment that
 differs in at most one bit. They therefore share that segment with one bit left out. See Zhang et
 al., "HmSearch: An Efficient Hamming Distance Query Processing Algorithm" (2013).
+
+Such a variant has only about 20 bits, which billions of fingerprints share by chance. The two also
+agree on one of k + 1 interleaved stripes of their bits, and a stripe in the key rules most of those
+meetings out.
 """
 
 from __future__ import annotations
@@ -49,7 +53,8 @@ def simhash_groups(
     named = prints.where("doc_id IS NOT NULL")
     distinct = stored(named.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     equal = lookup(named, distinct, "fingerprint", how="inner").select("doc_id", "first_id")
-    near = _near_links(distinct, max_distance, block_rows)
+    by_chance = distinct.count() / 2 ** (len(_segments(max_distance)[0]) - 1)
+    near = near_links(distinct, max_distance, block_rows, striped=by_chance > block_rows)
     return with_components(prints, "doc_id", equal.union(near))
 
 
@@ -107,29 +112,43 @@ def _segments(max_distance: int) -> list[range]:
     return [range(BITS * part // count, BITS * (part + 1) // count) for part in range(count)]
 
 
-def _with_signatures(prints: DataFrame, max_distance: int) -> DataFrame:
-    """One row per bit: the bit's segment without it, followed by six bits that say which it is."""
+def with_signatures(prints: DataFrame, max_distance: int, striped: bool) -> DataFrame:
+    """One row per bit: the bit's segment without it, followed by six bits that say which it is.
+
+    If ``striped``, there is one row per bit and stripe, and the stripe is hashed into the variant.
+    """
     variants = [
         f"(shiftright(fingerprint, {bits.start}) & {2 ** len(bits) - 1 - 2**place}L) * {BITS}"
         f" + {bit}"
         for bits in _segments(max_distance)
         for place, bit in enumerate(bits)
     ]
-    return prints.selectExpr("*", f"explode(array({', '.join(variants)})) AS signature")
+    signed = prints.selectExpr("*", f"explode(array({', '.join(variants)})) AS signature")
+    if not striped:
+        return signed
+    count = max_distance + 1
+    mask = sum(1 << bit for bit in range(0, BITS - 1, count))
+    stripes = (F.shiftrightunsigned("fingerprint", skip).bitwiseAND(mask) for skip in range(count))
+    keys = [F.xxhash64("signature", F.lit(skip), stripe) for skip, stripe in enumerate(stripes)]
+    signatures = [F.shiftleft(key, 6) + F.col("signature") % BITS for key in keys]
+    return signed.withColumn("signature", F.explode(F.array(*signatures)))
 
 
-def _near_links(distinct: DataFrame, max_distance: int, block_rows: int) -> DataFrame:
-    """Links between different fingerprints, enough to connect all those that are near."""
+def near_links(distinct: DataFrame, max_distance: int, block_rows: int, striped: bool) -> DataFrame:
+    """Links between different fingerprints, enough to connect all those that are near.
+
+    Stripes trade more signatures for smaller buckets. The groups are the same either way.
+    """
     sample = distinct.where(F.pmod(F.hash("fingerprint"), F.lit(SIZING_STRIDE)) == 0)
     crowded = stored(
-        _with_signatures(sample, max_distance)
+        with_signatures(sample, max_distance, striped)
         .groupBy("signature")
         .agg(F.ceil(F.count("*") * SIZING_STRIDE / block_rows).alias("blocks"))
         .where("blocks > 1")
     )
     # The table is 64 times smaller than the work it makes, so its file sizes are no guide.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    signed = _with_signatures(distinct.repartition(tasks, "fingerprint"), max_distance)
+    signed = with_signatures(distinct.repartition(tasks, "fingerprint"), max_distance, striped)
     sized = lookup(signed, crowded, "signature")
     return (
         in_tiles(sized, "fingerprint", F.coalesce("blocks", F.lit(1)))

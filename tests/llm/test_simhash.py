@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
@@ -9,8 +10,14 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
-from tests.comparison import assert_rows
+from tallyhouse.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    near_links,
+    simhash_groups,
+    with_signatures,
+)
+from tests.comparison import assert_rows, frame
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_columns_untouched,
@@ -52,6 +59,28 @@ def test_groups_match_brute_force(spread_out, distance, block_rows):
     assert found == plain_groups(texts, distance)
 
 
+def test_stripes_lose_no_link(spark):
+    draw, rows, expected = random.Random(6), [], set()
+    for name in range(0, 1200, 2):
+        bits, flips = draw.getrandbits(64), draw.sample(range(64), draw.choice([1, 3, 4, 4, 4, 5]))
+        rows += [(bits - 2**63, name), ((bits ^ sum(1 << at for at in flips)) - 2**63, name + 1)]
+        if len(flips) <= 4:
+            expected.add((name, name + 1))
+    links = near_links(frame(spark, "fingerprint long, first_id long", rows), 4, 512, striped=True)
+    assert {tuple(sorted(link)) for link in links.collect()} == expected
+
+
+def test_stripes_rule_out_most_chance_meetings(spark):
+    # These agree on their first segment, like the members of one bucket in a vast corpus.
+    prints = spark.range(1000).selectExpr("shiftleft(xxhash64(id), 21) AS fingerprint")
+
+    def meetings(striped: bool) -> int:
+        sizes = with_signatures(prints, 4, striped).groupBy("signature").count()
+        return sizes.selectExpr("sum(count * (count - 1))").first()[0]
+
+    assert meetings(striped=True) < meetings(striped=False) / 50
+
+
 def test_the_query_on_sample_documents(spark, sample):
     texts = dict(queries.read_table(spark, sample, "documents").select("doc_id", "text").collect())
     expected = [(name, f"{bits:016x}", low) for name, bits, low in plain_groups(texts, 4)]
