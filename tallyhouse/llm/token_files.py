@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
@@ -94,8 +95,13 @@ def _scan(
                     yield batch_of([(file, tokens, start, ends)], BLOCKS)
 
 
+def arrow_uri(file: str) -> str:
+    """A path as Spark lists it, in the form that Arrow opens. Hadoop has its own names for S3."""
+    return re.sub("^s3[an]:", "s3:", quote(file, safe="/:@"))
+
+
 def _open(file: str) -> pa.NativeFile:
-    store, path = FileSystem.from_uri(quote(file, safe="/:@"))
+    store, path = FileSystem.from_uri(arrow_uri(file))
     return store.open_input_file(path)
 
 

@@ -26,7 +26,7 @@ from tallyhouse.llm.byte_bpe import (
 )
 from tallyhouse.llm.packing import attention_cost, balance, pack_documents
 from tallyhouse.llm.queries import BYTE_RANKS, PACKING_TOKENIZER
-from tallyhouse.llm.token_files import count_tokens, write_token_files
+from tallyhouse.llm.token_files import arrow_uri, count_tokens, write_token_files
 from tallyhouse.llm.vocabularies import TextTokenizer, packed, read_vocabulary
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -190,3 +190,14 @@ def test_no_documents(spark, tmp_path):
     assert count_tokens(spark, folder, 50_256).isEmpty()
     assert decode_documents(encoded, BYTE_RANKS, id_bytes=2).isEmpty()
     assert pack_documents(docs, PACKING_TOKENIZER, 2).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("listed", "opened"),
+    [
+        ("s3a://corpus/s3a: 1.bin", "s3://corpus/s3a:%201.bin"),
+        ("hdfs://names:8020/tokens/100%.bin", "hdfs://names:8020/tokens/100%25.bin"),
+    ],
+)
+def test_paths_listed_by_spark_are_spelt_for_arrow(listed, opened):
+    assert arrow_uri(listed) == opened
