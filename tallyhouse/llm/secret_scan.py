@@ -14,10 +14,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import with_text
+from tallyhouse.llm.documents import doc_id, with_text
 from tallyhouse.operators.combine import unused_name
 
 CANDIDATE = r"""(?x) (?<![\p{L}\p{N}]) (?:
@@ -120,24 +120,43 @@ def redact_secrets(
     """
     scan = unused_name("scan", docs)
     step = F.col(scan)
-    origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    values = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0)
-    between = F.when(F.size(step) > 0, F.split("text", CANDIDATE)).otherwise(F.array(F.lit("")))
-    stages = (
-        values,
-        F.struct(step.alias("values"), between.alias("between")),
-        step.withField("candidates", _in_context(step["values"], step["between"], origin)),
-        step.withField("findings", _judged(step["candidates"], forest, threshold)),
-        step.withField("text", _redacted(step["findings"], step["between"])),
-    )
-    for stage in stages:
-        docs = docs.withColumn(scan, stage)
-    docs = with_text(docs, step["text"])
+    docs = _scanned(docs, scan, forest, path, threshold)
+    redacted = _redacted(step["findings"], step["between"])
+    docs = with_text(docs.withColumn(scan, step.withField("text", redacted)), step["text"])
     if report:
         docs = docs.withColumn(report, step["findings"])
     return docs if report == scan else docs.drop(scan)
 
 
+def list_findings(
+    docs: DataFrame, forest: SecretForest, path: str | None = None, threshold: float = 0.5
+) -> DataFrame:
+    """One row per candidate that ``redact_secrets`` judges, to review and to learn from.
+
+    A row has the ``doc_id``, the candidate's ``start`` and exclusive ``end`` in characters from 0,
+    its ``score``, and the columns that ``fit_secret_forest`` takes. Only findings are shuffled.
+
+    Null and empty texts have none, a null id stays null, and repeated rows are listed once.
+    """
+    scan = unused_name("scan", docs)
+    step = F.col(scan)
+    gaps = F.transform(step["between"], lambda text: F.char_length(text))
+    pairs = F.arrays_zip(step["findings"].alias("finding"), gaps.alias("gap"))
+    findings = (
+        _scanned(docs, scan, forest, path, threshold)
+        .select(doc_id(), F.xxhash64("text").alias("text_hash"), F.posexplode_outer(pairs))
+        .select("doc_id", "text_hash", "pos", "col.gap", "col.finding.*")
+        .where("value IS NOT NULL")
+        .distinct()
+    )
+    length, so_far = F.char_length("value"), Window.partitionBy("doc_id", "text_hash", "path")
+    end = F.sum(F.col("gap") + length).over(so_far.orderBy("pos"))
+    return findings.select(
+        *("doc_id", (end - length).alias("start"), end.alias("end")),
+        *("value", "before", "after", "path", "score", "is_secret"),
+    )
+
+
 def features(finding: Column) -> Column:
     """What the forest knows about a struct of ``value``, ``before``, ``after`` and ``path``."""
     value, path = finding["value"], F.lower(finding["path"])
@@ -177,6 +196,25 @@ def features(finding: Column) -> Column:
     return F.array(*(column.cast("double") for column in columns))
 
 
+def _scanned(
+    docs: DataFrame, name: str, forest: SecretForest, path: str | None, threshold: float
+) -> DataFrame:
+    """Add a struct of this name, with each text's ``findings`` and the texts ``between`` them."""
+    step = F.col(name)
+    origin = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
+    values = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), 0)
+    between = F.when(F.size(step) > 0, F.split("text", CANDIDATE)).otherwise(F.array(F.lit("")))
+    stages = (
+        values,
+        F.struct(step.alias("values"), between.alias("between")),
+        step.withField("candidates", _in_context(step["values"], step["between"], origin)),
+        step.withField("findings", _judged(step["candidates"], forest, threshold)),
+    )
+    for stage in stages:
+        docs = docs.withColumn(name, stage)
+    return docs
+
+
 def _in_context(values: Column, between: Column, path: Column) -> Column:
     """Each value with its surroundings. What precedes it may be the candidate before, its name."""
 
