@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.combine import lookup
+from tallyhouse.operators.combine import lookup, unused_name
 from tallyhouse.session import setting
 from tallyhouse.storage.scratch import materialize
 
@@ -14,6 +14,9 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A hash table of this many ids takes about 130 MB.
 BROADCAST_IDS = 2_000_000
 
+# About as many words of 64 bits. The number is prime, so that evenly spaced ids use all of them.
+BITMAP_BITS = 134_217_689
+
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch space, and let Spark release the shuffles behind them.
@@ -27,17 +30,26 @@ def stored(rows: DataFrame) -> DataFrame:
 def split_off(docs: DataFrame, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents whose ``doc_id`` may be among the mentions, and those whose surely is not.
 
-    Only the first need to be shuffled for a join. If there are too many ids to broadcast, that is
-    all of them.
+    Only the first need to be shuffled for a join. The ids are broadcast as a bitmap of at most
+    ``BITMAP_BITS``, however many they are. Ids that share a bit merely enlarge the first part.
     """
-    ids = mentions.select("doc_id").distinct()
-    if ids.count() > BROADCAST_IDS:
-        return docs, docs.limit(0)
-    ids = F.broadcast(ids)
-    return lookup(docs, ids, "doc_id", how="semi"), lookup(docs, ids, "doc_id", how="anti")
+    word, bits = unused_name("word", docs), unused_name("bits", docs)
+    place = f"pmod(bigint(doc_id), {BITMAP_BITS})"
+    bitmap = F.broadcast(
+        mentions.groupBy(F.expr(f"{place} DIV 64").alias(word)).agg(
+            F.expr(f"bit_or(shiftleft(1L, int({place} % 64)))").alias(bits)
+        )
+    )
+    marked = F.expr(f"{word} = {place} DIV 64 AND getbit({bits}, int({place} % 64)) = 1")
+    return docs.join(bitmap, marked, "semi"), docs.join(bitmap, marked, "anti")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that have none of these ids. They are shuffled only if the ids are many."""
-    few = ids.count() <= BROADCAST_IDS
-    return lookup(docs, F.broadcast(ids) if few else ids, "doc_id", how="anti")
+    """The documents that have none of these ids.
+
+    If the ids are too many to broadcast, the documents that may have one of them are shuffled.
+    """
+    if ids.count() <= BROADCAST_IDS:
+        return lookup(docs, F.broadcast(ids), "doc_id", how="anti")
+    doubtful, others = split_off(docs, ids)
+    return others.union(lookup(doubtful, ids, "doc_id", how="anti"))

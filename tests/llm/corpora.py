@@ -14,7 +14,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo yu zé ñ
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "block count cuts dimension draw fingerprint first_id ids kept key label length n_links "
-    "partition passages rank rest scan score seed start tile vector component_id _entry_0"
+    "partition passages rank rest scan score seed start tile vector component_id _entry_0 word bits"
 ).split()
 
 ODD_TEXTS = [

@@ -128,9 +128,9 @@ def test_every_exact_repeat_of_the_sample_is_found_and_every_passage_is_true(spa
         assert own == source or edit_distance(own, source) <= row.edits <= 0.2 * len(own)
 
 
-@pytest.mark.parametrize("broadcast_ids", [0, 1000])
-def test_cuts_leave_the_first_occurrence_and_all_else(spark, monkeypatch, broadcast_ids):
-    monkeypatch.setattr("tallyhouse.llm.steps.BROADCAST_IDS", broadcast_ids)
+@pytest.mark.parametrize("bitmap_bits", [1, 1009])
+def test_cuts_leave_the_first_occurrence_and_all_else(spark, monkeypatch, bitmap_bits):
+    monkeypatch.setattr("tallyhouse.llm.steps.BITMAP_BITS", bitmap_bits)
     passage, long = prose(200, 1), prose(60_000, 2)
     rows = {
         (1, f"First home. {passage} The end."): None,
