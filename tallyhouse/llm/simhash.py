@@ -63,7 +63,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the lowest id of each of the ``simhash_groups``, with all columns.
 
-    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay.
+    Of rows that share that id, the one with the smallest text stays, and of those the first by
+    its JSON form. Rows without an id all stay.
     """
     groups = simhash_groups(docs, shingle_words, max_distance)
     affected = stored(
@@ -76,9 +77,11 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return kept
     rank = unused_name("rank", docs)
+    in_order = Window.partitionBy("doc_id").orderBy("text", rank)
     once = (
         lookup(kept, repeated, "doc_id", how="left_semi")
-        .withColumn(rank, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
+        .withColumn(rank, F.to_json(F.struct("*").dropFields("text")))
+        .withColumn(rank, F.row_number().over(in_order))
         .where(F.col(rank) == 1)
     )
     return lookup(kept, repeated, "doc_id", how="left_anti").union(once.drop(rank))

@@ -96,5 +96,12 @@ def test_one_document_of_each_group_stays(spark):
     assert_columns_untouched(docs, kept)
 
 
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_a_tie_of_id_and_text_does_not_depend_on_the_order_of_rows(spark, sources):
+    rows = [(1, "same text", source) for source in sources]
+    docs = frame(spark, "doc_id long, text string, source string", rows)
+    assert_rows(drop_near_duplicates(docs), [(1, "same text", "a")])
+
+
 def test_no_documents(spark):
     assert simhash_groups(documents(spark, [])).isEmpty()
