@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.steps import stored
 from tallyhouse.llm.tasks import batch_of, rows_of
 from tallyhouse.operators.series import Series
+from tallyhouse.storage.paths import StoragePath
 
 BLOCKS = pa.schema(
     {
@@ -27,6 +28,9 @@ BLOCKS = pa.schema(
     }
 )
 
+# The stores in which Arrow reads ranges, by the schemes that Spark knows them under.
+RANGED_STORES = ("file:", "hdfs:", "s3:", "s3a:", "s3n:", "gs:", "abfs:", "abfss:")
+
 
 def write_token_files(
     encoded: DataFrame, folder: str, separator_id: int, id_bytes: int = 2
@@ -58,18 +62,18 @@ def count_tokens(
     each how many documents came before it and where its first one began, however far back.
 
     Spark reads files of up to ``small_file_bytes`` whole. Larger ones are spread over the cluster
-    and read in ranges through Arrow, which knows mounted disks, HDFS, S3, GCS and Azure. For other
-    stores, raise that size above the largest file's.
+    and read in ranges through Arrow, which knows mounted disks, HDFS, S3, GCS and Azure. In any other
+    store Spark reads all files whole, so each has to fit in a task's memory.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     files = files.withColumn("tokens", F.expr(f"length DIV {id_bytes}")).where("tokens > 0")
     starts = F.sequence(F.lit(0), F.col("tokens") - 1, F.lit(block_tokens))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    small = files.where(F.col("length") <= small_file_bytes).select(
-        "path", "tokens", starts.alias("starts"), "content"
-    )
+    has_ranges = str(StoragePath(spark, folder).absolute()).startswith(RANGED_STORES)
+    in_ranges = F.lit(has_ranges) & (F.col("length") > small_file_bytes)
+    small = files.where(~in_ranges).select("path", "tokens", starts.alias("starts"), "content")
     large = (
-        files.where(F.col("length") > small_file_bytes)
+        files.where(in_ranges)
         .select("path", "tokens", F.explode(starts).alias("start"))
         .repartition(tasks, "path", "start")
         .select("path", "tokens", F.array("start"), F.lit(None).cast("binary"))

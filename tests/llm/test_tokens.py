@@ -183,6 +183,13 @@ def test_written_files_are_flat_and_count_back(spark, tmp_path, whole):
     assert_rows(counts.select("number", "n_tokens"), enumerate(map(len, ids)))
 
 
+def test_large_files_in_a_store_that_only_spark_reads(spark, tmp_path):
+    np.array([1, 2, 9, 9, 3, 4, 5, 9, 6], "<u2").tofile(tmp_path / "tokens.bin")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./flat", tmp_path.as_uri())
+    counts = count_tokens(spark, "viewfs://store/flat", 9, block_tokens=2, small_file_bytes=0)
+    assert_rows(counts.select("number", "n_tokens"), enumerate([2, 0, 3, 1]))
+
+
 def test_no_documents(spark, tmp_path):
     docs, folder = documents(spark, []), str(tmp_path / "tokens")
     encoded = encode_documents(docs, BYTE_RANKS, id_bytes=2)
