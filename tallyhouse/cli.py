@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,11 @@ from tallyhouse.incremental.backfill import MonthlyFact
 from tallyhouse.incremental.load import ChangedSince, apply_load
 from tallyhouse.jobs.branch_orders import clean_branch_orders, land_order_files
 from tallyhouse.jobs.compaction import compact_sales_fact, fold_all_corrections
+from tallyhouse.jobs.erasure import dormant_customers, erase_customers
 from tallyhouse.jobs.gold import GOLD_TABLES, OPTIONAL_TABLES
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.jobs.settings import load_settings
+from tallyhouse.plans.specs import TABLE_SPECS
 from tallyhouse.registry import JOB_GROUPS, JOBS
 from tallyhouse.session import build_session
 from tallyhouse.sources.catalog import EVENT_LOG, ORDER_DETAIL, ORDER_HEADER, Source, TableName
@@ -95,6 +97,10 @@ def build_parser() -> ArgumentParser:
     add("compact", compact_fact)
     add("backfill", backfill_fact).add_argument("--months", nargs="+", type=int, metavar="YYYYMM")
 
+    options = add("erase", erase_dormant)
+    options.add_argument("--inactive-since", required=True, type=date.fromisoformat, metavar="DAY")
+    options.add_argument("--settings", type=Path, help="JSON file that the lake was refreshed with")
+
     options = add("stream", run_stream)
     options.add_argument("stream", choices=STREAMS)
     options.add_argument("--inbox", required=True, help="CSV files, or a sub-folder per table")
@@ -205,6 +211,14 @@ def backfill_fact(arguments: Namespace) -> None:
         fact.build(lake.bronze)
 
 
+def erase_dormant(arguments: Namespace) -> None:
+    """Erase the personal data of inactive customers, and list the earlier versions to delete."""
+    lake = _lake(arguments)
+    specs = load_settings(_json_file(arguments.settings)).get("specs", TABLE_SPECS)
+    for folder in erase_customers(lake, dormant_customers(lake, arguments.inactive_since), specs):
+        print(folder)
+
+
 def run_stream(arguments: Namespace) -> None:
     """Process the files that arrive in an inbox, resuming where the last run ended."""
     lake, interval, ranges = _lake(arguments), arguments.interval, IdRanges(arguments.range_width)

@@ -7,7 +7,17 @@ table also take the ``root`` of the lake to store it in.
 from __future__ import annotations
 
 from tallyhouse.audits import keys, profile, quality, reconciliation, references
-from tallyhouse.jobs import bronze, charges, gold, history, new_products, refresh, serving, silver
+from tallyhouse.jobs import (
+    bronze,
+    charges,
+    erasure,
+    gold,
+    history,
+    new_products,
+    refresh,
+    serving,
+    silver,
+)
 from tallyhouse.learning import churn, demand, late_shipments, recommendations, segments
 from tallyhouse.matching import contacts, persons
 from tallyhouse.reports import (
@@ -32,6 +42,7 @@ JOB_GROUPS = {
         serving.publish_gold_views,
         new_products.append_products,
         new_products.new_product_refresh,
+        erasure.erase_dormant_customers,
     ),
     "silver tables": (
         silver.silver_customer,

@@ -65,6 +65,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = StoragePath(spark, root or scratch_folder(spark, "lake"))
+        self.is_scratch = not root
         self.bronze = Layer(self.root / "bronze")
         self.silver = Layer(self.root / "silver", file_format)
         self.gold = Layer(self.root / "gold", file_format)
@@ -78,6 +79,12 @@ class Lake:
         """The folder in which a job remembers its progress between runs."""
         return self.root / "state" / job
 
+    def discard(self, folder: StoragePath) -> None:
+        """Delete a folder of a lake that was given no root, and so holds only this run's files."""
+        if not (self.is_scratch and str(folder).startswith(f"{self.root}/")):
+            raise ValueError(f"{folder} was not made by this run in a lake of its own.")
+        folder.remove()
+
 
 def data_files(folder: StoragePath, file_format: str = "parquet") -> DataFrame:
     """One row per data file beneath ``folder``: the ``folders`` that lead to it and its ``length``.

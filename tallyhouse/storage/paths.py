@@ -20,7 +20,7 @@ class Usage(NamedTuple):
 
 
 class StoragePath:
-    """A location on HDFS, an object store or a local disk. It has no way to delete anything."""
+    """A location on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -85,6 +85,11 @@ class StoragePath:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self} to {target}.")
 
+    def remove(self) -> None:
+        """Delete this folder with all it holds. Only for one that the current run has made."""
+        if not self._file_system.delete(self._hadoop_path, True):
+            raise OSError(f"Could not remove {self}.")
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)

@@ -156,6 +156,10 @@ class Table:
                 raise ValueError(f"Fold the corrections of {self.path} in first.")
             self._replace_partitions(rows, column, values)
 
+    def leftovers(self) -> list[StoragePath]:
+        """The folders of replaced versions and abandoned drafts, which no reader needs."""
+        return [f for f in self.versions.folders() if f.name.startswith(("replaced-", "draft-"))]
+
     def settle(self) -> None:
         """Finish a replacement that was completely written but interrupted while being renamed."""
         if self._pending.exists():

@@ -62,6 +62,8 @@ def test_estimate_or_model_runs_on_empty_tables(results, job, tables):
         assert set(result["approx_distinct"].to_pylist()) == {0}
     elif job == "configured_refresh":
         assert result["row_count"].to_pylist() == [0] * 34 and result["net_total"].null_count == 34
+    elif job == "erase_dormant_customers":
+        assert result["rows_after"].to_pylist() == [0] * 8
     else:
         assert result.num_rows == 0
 
