@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 from operator import add
 from typing import NamedTuple
 
@@ -129,6 +130,68 @@ def align(
             )
 
 
+def align_fully(
+    text: Sequence, source: Sequence, least: int, tolerance: float, anchor: int, stride: int
+) -> Iterator[Passage]:
+    """Passages of ``least`` words or more, such that no other lies wholly outside them.
+
+    Each begins and ends with ``anchor`` equal words and has at most ``tolerance`` edits per word of
+    the text, however they are spread. It grows from a match by up to ``stride`` words at a time.
+    """
+    known = set(source)
+    strangers = [0, *accumulate(word not in known for word in text)]
+    if len(text) - strangers[-1] < (1 - tolerance) * least:
+        return
+    matches = list(_maximal_matches(text, source, anchor))
+    ends = sorted((match.end, match.source_end) for match in matches)
+
+    def grown(passage: Passage) -> Passage | None:
+        start, end, source_start, source_end, spent = passage
+        goals = []
+        for to, source_to in ends[bisect_left(ends, (end,)) : bisect_left(ends, (end + stride,))]:
+            spare = int(tolerance * (to - start)) - spent
+            shift = source_to - source_end - (to - end)
+            is_long = min(to - start, source_to - source_start) >= least
+            is_onward = source_to >= source_end and (to, source_to) != (end, source_end)
+            if is_long and is_onward and max(strangers[to] - strangers[end], abs(shift)) <= spare:
+                goals.append((to - end, shift, spare))
+        rest, source_rest = text[end : end + stride], source[source_end:]
+        front, edits, best = {0: 0}, 0, None
+        while goals:
+            met = [goal for goal in goals if front.get(goal[1], -1) >= goal[0]]
+            if met:
+                words, shift, _ = met[-1]
+                to, source_to = end + words, source_end + words + shift
+                best = Passage(start, to, source_start, source_to, spent + edits)
+            edits += 1
+            goals = [goal for goal in goals if goal[2] >= edits and (not met or goal > met[-1])]
+            front = _advance(rest, source_rest, front)
+        return best
+
+    # A match may reach into a stride and end beyond it.
+    stride += max((match.end - match.start for match in matches), default=0)
+    reached = 0
+    for passage in matches:
+        if passage.end > reached:
+            while longer := grown(passage):
+                passage = longer
+            if passage.end - passage.start >= least:
+                reached = passage.end
+                yield passage
+
+
+def _maximal_matches(text: Sequence, source: Sequence, least: int) -> Iterator[Passage]:
+    """The runs of ``least`` equal words or more that can't be lengthened, by their start."""
+    places: dict[tuple, list[int]] = {}
+    for at, run in enumerate(zip(*(source[skip:] for skip in range(least)))):
+        places.setdefault(run, []).append(at)
+    for start, run in enumerate(zip(*(text[skip:] for skip in range(least)))):
+        for at in places.get(run, ()):
+            if not (start and at and text[start - 1] == source[at - 1]):
+                end = _slide(text, source, start, at - start)
+                yield Passage(start, end, at, at + end - start, 0)
+
+
 def _distance(text: Sequence, source: Sequence, limit: int) -> int | None:
     """The edit distance, if it is within ``limit``."""
     front = {0: _slide(text, source, 0, 0)}

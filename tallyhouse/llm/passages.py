@@ -6,6 +6,9 @@ both and aligned, so a passage is never reported on the strength of its seeds al
 A seed leads only to the first document that has it, which may have just a part of what two later
 ones share. What an alignment leaves open around a long match is therefore joined once more, in
 runs of the full length, so that no exact repeat escapes.
+
+That quick search settles the bulk of the copies. The spans that it leaves are then compared with
+every earlier document that has both ends of a possible passage, so that no inexact repeat escapes.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.chaining import Match, Passage, align, chains
+from tallyhouse.llm.anchors import possible_passages
+from tallyhouse.llm.chaining import Match, Passage, align, align_fully, chains
 from tallyhouse.llm.documents import doc_id, text_bytes, with_text
 from tallyhouse.llm.hashing import RunHashes
 from tallyhouse.llm.seeds import PassageSettings, shared_seeds, with_first_occurrence, word_hashes
@@ -34,6 +38,7 @@ SOURCE_EXTENT = ("source_id", "source_first", "source_last")
 CHAINS = pa.schema({**dict.fromkeys(EXTENT + SOURCE_EXTENT, LONG), "matches": pa.binary()})
 EXCERPTS = pa.schema({**dict.fromkeys(EXTENT, LONG), "text_hash": LONG, "words": pa.binary()})
 PAIR = ("doc_id", "text_hash", "source_id")
+PASSAGES = pa.schema(dict.fromkeys((*PAIR, *Passage._fields), LONG))
 # A row is an aligned passage or, if it has a hash, a run that the alignment left open.
 ALIGNED = pa.schema(dict.fromkeys((*PAIR, *Passage._fields, "hash"), LONG))
 
@@ -52,8 +57,9 @@ def find_repeated_passages(
     exclusive ``end`` in words, the same for its ``source_id``, and the ``edits`` between the two.
     Passages may overlap. Letter case from A to Z and the kind of white space don't matter.
 
-    Outside these passages, no ``min_words`` words in a row occur in two documents. An inexact copy
-    is found if it keeps two seeds that occur first in its source.
+    Outside these passages, no ``min_words`` words in a row occur in two documents. Nor does an
+    inexact copy of any earlier text lie wholly outside them. A copy counts from its first run of
+    ``anchor_words`` equal words, four by default, to its last.
 
     Null, empty and short texts have no passages, and rows without an id take no part. Repeats
     within a document, or between rows that share an id, don't count.
@@ -66,22 +72,14 @@ def find_repeated_passages(
         .agg(F.collect_set(seed).alias("seeds"))
         .mapInArrow(partial(_chain, settings), from_arrow_schema(CHAINS))
     )
-    extents = chained.select(*EXTENT).union(chained.select(*SOURCE_EXTENT))
-    wanted = extents.groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("extents"))
-    involved, _ = split_off(texts, extents)
-    excerpts = stored(
-        lookup(involved, wanted, "doc_id", how="inner")
-        .withColumn("text_hash", F.xxhash64("text"))
-        .mapInArrow(_excerpt, from_arrow_schema(EXCERPTS))
-        .distinct()
-    )
-    sources = excerpts.drop("text_hash").toDF(*SOURCE_EXTENT, "source_words")
-    pairs = lookup(chained, excerpts, *EXTENT, how="inner")
-    pairs = lookup(pairs, sources, *SOURCE_EXTENT, how="inner")
+    pairs = _with_words(chained, texts)
     aligned = stored(pairs.mapInArrow(partial(_align, settings), from_arrow_schema(ALIGNED)))
     open_runs = aligned.where("hash IS NOT NULL").select("doc_id", "text_hash", "start", "hash")
     passages = aligned.where("hash IS NULL").drop("hash")
-    return stored(passages.unionByName(_exact_passages(open_runs, settings.min_words)))
+    found = stored(passages.unionByName(_exact_passages(open_runs, settings.min_words)))
+    remaining = _with_words(possible_passages(texts, found, settings), texts)
+    rest = remaining.mapInArrow(partial(_align_fully, settings), from_arrow_schema(PASSAGES))
+    return found.unionByName(stored(rest))
 
 
 def cut_repeated_passages(
@@ -117,6 +115,23 @@ def cut_repeated_passages(
     return rows if report == passages else rows.drop(passages)
 
 
+def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text_hash``, ``words`` and ``source_words`` to pairs of extents."""
+    extents = pairs.select(*EXTENT).union(pairs.select(*SOURCE_EXTENT))
+    wanted = extents.groupBy("doc_id").agg(F.collect_set(F.array("first", "last")).alias("extents"))
+    involved, _ = split_off(texts, extents)
+    excerpts = stored(
+        lookup(involved, wanted, "doc_id", how="inner")
+        .withColumn("text_hash", F.xxhash64("text"))
+        .mapInArrow(_excerpt, from_arrow_schema(EXCERPTS))
+        .distinct()
+    )
+    sources = excerpts.drop("text_hash").toDF(*SOURCE_EXTENT, "source_words")
+    keys = [name for name in (*EXTENT, "text_hash") if name in pairs.columns]
+    pairs = lookup(pairs, excerpts, *keys, how="inner")
+    return lookup(pairs, sources, *SOURCE_EXTENT, how="inner")
+
+
 def _chain(
     settings: PassageSettings, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -194,6 +209,20 @@ def _align(
         yield batch_of(rows, ALIGNED)
 
 
+def _align_fully(
+    settings: PassageSettings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    terms = settings.min_words, settings.tolerance, settings.anchor_words, settings.core_words
+    columns = [*PAIR, "first", "source_first", "words", "source_words"]
+    for batch in batches:
+        rows = []
+        for *pair, first, source_first, words, source_words in rows_of([batch.select(columns)]):
+            text, source = (np.frombuffer(side, "<u4").tolist() for side in (words, source_words))
+            found = align_fully(text, source, *terms)
+            rows += [(*pair, *passage.shifted(first, source_first)) for passage in found]
+        yield batch_of(rows, PASSAGES)
+
+
 def _open_runs(
     words: np.ndarray, chain: Sequence[Match], found: Sequence[Passage], settings: PassageSettings
 ) -> Iterator[tuple[int, int]]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,10 @@ from tallyhouse.operators.combine import lookup
 class PassageSettings:
     """What counts as a repeated passage, and how finely it is sought.
 
-    A passage has ``min_words`` words or more and agrees with its source to ``min_identity``. Of
+    A passage has ``min_words`` words or more and agrees with its source to ``min_identity``. It
+    reaches from one run of equal words to another, so unrelated words can't pad a shorter copy.
+
+    The other settings tune the quick search, which spares the full one most of its work. Of
     every ``window`` consecutive runs of ``seed_words`` words, the one with the lowest hash is a
     seed, so texts with ``seed_words + window - 1`` equal words in a row share one. A chain of
     seeds pays ``gap_cost`` matched words for each word that it skips.
@@ -38,6 +41,28 @@ class PassageSettings:
     def __post_init__(self) -> None:
         if self.long_seed_words < self.min_chain_words:
             raise ValueError("min_words must leave room for a window and two seeds.")
+        if not 0 < self.min_identity <= 1:
+            raise ValueError("min_identity must be above 0 and at most 1.")
+
+    @property
+    def tolerance(self) -> float:
+        """The edits allowed per word, with a little room for rounding."""
+        return 1 - self.min_identity + 1e-9
+
+    @cached_property
+    def anchor_words(self) -> int:
+        """The most equal words in a row that a passage keeps wherever its edits fall."""
+        lengths = range(self.min_words, 2 * self.min_words + 1)
+        return min(length // (int(self.tolerance * length) + 1) for length in lengths)
+
+    @property
+    def core_words(self) -> int:
+        """A passage longer than this contains a shorter one.
+
+        It keeps so many runs of ``anchor_words`` that one lies ``min_words`` from both ends. Cut
+        there, at least one part has the identity of the whole.
+        """
+        return int(2 * self.min_words / (1 - self.anchor_words * self.tolerance))
 
     @property
     def long_seed_words(self) -> int:

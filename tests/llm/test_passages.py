@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.chaining import Match, align, chains
+from tallyhouse.llm.chaining import Match, align, align_fully, chains
 from tallyhouse.llm.passages import cut_repeated_passages, find_repeated_passages
 from tallyhouse.llm.seeds import PassageSettings
 from tests.comparison import assert_rows
@@ -44,6 +45,22 @@ def exactly_repeated(texts: dict[int, str]) -> set[tuple[int, int]]:
     return repeated
 
 
+def fuzzy_copies(text, source, least: int = 50, anchor: int = 4) -> set[tuple[int, int]]:
+    """Every range of the text, from one equal run to another, that is 80% a range of the source."""
+    runs = [
+        (at, source_at)
+        for at in range(len(text) - anchor + 1)
+        for source_at in range(len(source) - anchor + 1)
+        if text[at : at + anchor] == source[source_at : source_at + anchor]
+    ]
+    ranges = set()
+    for (start, source_start), (last, source_last) in product(runs, runs):
+        own, other = text[start : last + anchor], source[source_start : source_last + anchor]
+        if min(len(own), len(other)) >= least and 5 * edit_distance(own, other) <= len(own):
+            ranges.add((start, last + anchor))
+    return ranges
+
+
 def covered(passages) -> set[tuple[int, int]]:
     return {(row.doc_id, place) for row in passages for place in range(row.start, row.end)}
 
@@ -99,6 +116,37 @@ def test_a_passage_is_found_although_an_earlier_document_has_nearly_all_of_it(sp
     assert_rows(found, [(5, 4, 1, 53, 1, 53, 0)])
 
 
+def test_an_inexact_copy_is_found_although_earlier_documents_have_all_its_phrases(spread_out):
+    words = prose(60, 160).split()
+    texts = {name: words[5 * name :][:25] + prose(50, 700 + name).split() for name in range(8)}
+    # The changed word is made up for the test.
+    texts |= {20: words, 21: [*words[:30], "changed", *words[31:]]}
+    expected = {
+        (name, place)
+        for source, name in combinations(texts, 2)
+        for span in fuzzy_copies(texts[name], texts[source])
+        for place in range(*span)
+    }
+    docs = documents(spread_out, [(name, " ".join(text)) for name, text in texts.items()])
+    found = find_repeated_passages(docs).drop("text_hash")
+    assert covered(found.collect()) == expected
+    assert_rows(found, [(21, 20, 0, 60, 0, 60, 1)])
+
+
+def test_a_full_alignment_is_true_and_leaves_no_passage():
+    draw, with_passages = random.Random(4), 0
+    for _ in range(150):
+        text, source = (draw.choices("aab", k=draw.randint(0, 36)) for _ in range(2))
+        passages = list(align_fully(text, source, 12, 0.2 + 1e-9, 3, 60))
+        for start, end, source_start, source_end, edits in passages:
+            assert min(end - start, source_end - source_start) >= 12 and 5 * edits <= end - start
+            assert edit_distance(text[start:end], source[source_start:source_end]) <= edits
+        for start, end in fuzzy_copies(text, source, 12, 3):
+            assert any(passage.start < end and start < passage.end for passage in passages)
+        with_passages += bool(passages)
+    assert with_passages > 20
+
+
 def test_no_run_is_left_in_two_documents_of_tangled_and_periodic_text(spread_out):
     draw, size = random.Random(6), 14
     phrases = [draw.choices("abc", k=draw.randint(1, 9)) for _ in range(12)]
