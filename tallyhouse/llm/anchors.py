@@ -51,34 +51,43 @@ def possible_passages(texts: DataFrame, found: DataFrame, settings: PassageSetti
         F.sort_array(F.collect_set(F.array("start", "end"))).alias("cuts")
     )
     versions = lookup(sizes.drop("bytes").distinct(), cuts, "doc_id", "text_hash")
+    # A long copy has the same two labels in many places. Each side merges those before they meet.
+    extent = F.min("first").alias("first"), F.max("last").alias("last")
+    offsets = F.min("low").alias("low"), F.max("high").alias("high")
     requests = stored(
-        lookup(stretches, versions, "doc_id", how="inner").mapInArrow(
-            partial(_requests, settings), ", ".join(f"{name} long" for name in REQUEST)
-        )
-    )
-    wanted = requests.groupBy("label", "other").agg(
-        F.max("doc_id").alias("last_id"), F.min("low").alias("low"), F.max("high").alias("high")
+        lookup(stretches, versions, "doc_id", how="inner")
+        .mapInArrow(partial(_requests, settings), ", ".join(f"{name} long" for name in REQUEST))
+        .groupBy("doc_id", "text_hash", "span", "label", "other")
+        .agg(*extent, *offsets)
     )
+    wanted = requests.groupBy("label", "other").agg(F.max("doc_id").alias("last_id"), *offsets)
     held = stretches.selectExpr("doc_id", "inline(stretches)").drop("is_later")
     ones = held.toDF("source_id", "one_first", "one_last", "label")
     others = held.toDF("source_id", "other_first", "other_last", "other")
-    in_reach = "other_last - one_first >= low AND other_first - one_last <= high"
+    in_reach = "source_high >= low AND source_low <= high"
     with_one = lookup(ones, wanted, "label", how="inner").where("source_id < last_id")
+    source_last = F.max(F.greatest("one_last", "other_last")) + settings.anchor_words
     with_both = stored(
         lookup(with_one, others, "source_id", "other", how="inner")
+        .withColumn("source_low", F.expr("other_first - one_last"))
+        .withColumn("source_high", F.expr("other_last - one_first"))
         .where(in_reach)
-        .drop("last_id", "low", "high")
+        .groupBy("source_id", "label", "other")
+        .agg(
+            F.min("source_low").alias("source_low"),
+            F.max("source_high").alias("source_high"),
+            F.min(F.least("one_first", "other_first")).cast("long").alias("source_first"),
+            source_last.cast("long").alias("source_last"),
+        )
     )
-    source_last = F.max(F.greatest("one_last", "other_last")) + settings.anchor_words
     return stored(
         lookup(requests, with_both, "label", "other", how="inner")
         .where(f"source_id < doc_id AND {in_reach}")
         .groupBy("doc_id", "text_hash", "span", "source_id")
         .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min(F.least("one_first", "other_first")).cast("long").alias("source_first"),
-            source_last.cast("long").alias("source_last"),
+            *extent,
+            F.min("source_first").alias("source_first"),
+            F.max("source_last").alias("source_last"),
         )
         .drop("span")
     )

@@ -12,12 +12,17 @@ from itertools import accumulate
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+
 # The edits allowed between two matches of a chain.
 GAP_EDITS = 10
 
 # An extension gives up once it is this many edits worse than its best point so far.
 DROP_EDITS = 3
 
+# Words are counted in so many kinds, to tell cheaply how many edits two ranges take at least.
+WORD_KINDS = 15
+
 
 class Match(NamedTuple):
     """A run of words that a text has in common with its source."""
@@ -138,41 +143,52 @@ def align_fully(
     Each begins and ends with ``anchor`` equal words and has at most ``tolerance`` edits per word of
     the text, however they are spread. It grows from a match by up to ``stride`` words at a time.
     """
-    known = set(source)
-    strangers = [0, *accumulate(word not in known for word in text)]
-    if len(text) - strangers[-1] < (1 - tolerance) * least:
+    kinds = {word: number % WORD_KINDS for number, word in enumerate(dict.fromkeys(source))}
+    strangers = np.array([0, *accumulate(word not in kinds for word in text)])
+    credit = tolerance * np.arange(len(strangers)) - strangers
+    best_credit = np.maximum.accumulate(credit[::-1])[::-1]
+    starts = set(np.flatnonzero(best_credit[least:] >= credit[:-least]).tolist())
+    if not starts or not (matches := list(_maximal_matches(text, source, anchor))):
         return
-    matches = list(_maximal_matches(text, source, anchor))
-    ends = sorted((match.end, match.source_end) for match in matches)
+    ends, source_ends = np.array(sorted((match.end, match.source_end) for match in matches)).T
+    units = np.eye(WORD_KINDS + 1, dtype=np.int32)
+    counts, source_counts = (
+        units[[0, *(kinds.get(word, WORD_KINDS) for word in side)]].cumsum(axis=0, dtype=np.int32)
+        for side in (text, source)
+    )
+    surplus = counts[ends] - source_counts[source_ends]
+    # A match may reach into a stride and end beyond it.
+    stride += max(match.end - match.start for match in matches)
+
+    def goals_of(passage: Passage) -> list[list[int]]:
+        """The words, shift and spare edits up to each match's end that word counts let it reach."""
+        start, end, source_start, source_end, spent = passage
+        at = np.arange(*ends.searchsorted([max(end + 1, start + least), end + stride]))
+        at = at[source_ends[at] >= max(source_end, source_start + least)]
+        spare = (tolerance * (ends[at] - start)).astype(int) - spent
+        words = ends[at] - end
+        shifts = source_ends[at] - source_end - words
+        unpaired = abs(surplus[at] - (counts[end] - source_counts[source_end])).sum(axis=1)
+        fewest = np.maximum((unpaired + abs(shifts)) // 2, strangers[ends[at]] - strangers[end])
+        return np.array([words, shifts, spare]).T[fewest <= spare].tolist()
 
     def grown(passage: Passage) -> Passage | None:
+        if not (goals := goals_of(passage)):
+            return None
         start, end, source_start, source_end, spent = passage
-        goals = []
-        for to, source_to in ends[bisect_left(ends, (end,)) : bisect_left(ends, (end + stride,))]:
-            spare = int(tolerance * (to - start)) - spent
-            shift = source_to - source_end - (to - end)
-            is_long = min(to - start, source_to - source_start) >= least
-            is_onward = source_to >= source_end and (to, source_to) != (end, source_end)
-            if is_long and is_onward and max(strangers[to] - strangers[end], abs(shift)) <= spare:
-                goals.append((to - end, shift, spare))
-        rest, source_rest = text[end : end + stride], source[source_end:]
-        front, edits, best = {0: 0}, 0, None
-        while goals:
-            met = [goal for goal in goals if front.get(goal[1], -1) >= goal[0]]
-            if met:
-                words, shift, _ = met[-1]
-                to, source_to = end + words, source_end + words + shift
-                best = Passage(start, to, source_start, source_to, spent + edits)
-            edits += 1
-            goals = [goal for goal in goals if goal[2] >= edits and (not met or goal > met[-1])]
-            front = _advance(rest, source_rest, front)
-        return best
+        width = max(words + shift for words, shift, _ in goals)
+        rows = _distance_rows(text[end : end + goals[-1][0]], source[source_end:][:width])
+        for words, shift, spare in reversed(goals):
+            (rises, falls), prefix = rows[words], (1 << words + shift) - 1
+            edits = words + (rises & prefix).bit_count() - (falls & prefix).bit_count()
+            if edits <= spare:
+                source_to = source_end + words + shift
+                return Passage(start, end + words, source_start, source_to, spent + edits)
+        return None
 
-    # A match may reach into a stride and end beyond it.
-    stride += max((match.end - match.start for match in matches), default=0)
     reached = 0
     for passage in matches:
-        if passage.end > reached:
+        if passage.end > reached and passage.start in starts:
             while longer := grown(passage):
                 passage = longer
             if passage.end - passage.start >= least:
@@ -180,6 +196,51 @@ def align_fully(
                 yield passage
 
 
+def overhangs(
+    text: Sequence,
+    source: Sequence,
+    found: Sequence[Passage],
+    least: int,
+    tolerance: float,
+    anchor: int,
+    stride: int,
+) -> Iterator[Passage]:
+    """What ``align_fully`` adds where dense edits ended a passage although equal runs follow."""
+    spans = [range(passage.start, passage.end) for passage in found]
+    for start, end, source_start, source_end, _ in found:
+        for edge, source_edge, is_end in ((start, source_start, False), (end, source_end, True)):
+            first, source_first = max(edge - stride, 0), max(source_edge - stride, 0)
+            own = text[first:edge], text[edge : edge + stride]
+            other = source[source_first:source_edge], source[source_edge : source_edge + stride]
+            if not any(_maximal_matches(own[is_end], other[is_end], anchor)):
+                continue
+            for passage in align_fully(add(*own), add(*other), least, tolerance, anchor, stride):
+                passage = passage.shifted(first, source_first)
+                if set(span := range(passage.start, passage.end)).difference(*spans):
+                    spans.append(span)
+                    yield passage
+
+
+def _distance_rows(text: Sequence, source: Sequence) -> list[tuple[int, int]]:
+    """For each beginning of the text, where its edit distance rises and falls along the source.
+
+    Both are sets of bits, after Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching
+    Based on Dynamic Programming" (1999).
+    """
+    places: dict = {}
+    for at, word in enumerate(source):
+        places[word] = places.get(word, 0) | 1 << at
+    everywhere = (1 << len(source)) - 1
+    rows = [(everywhere, 0)]
+    for word in text:
+        rises, falls = rows[-1]
+        equal = places.get(word, 0) | falls
+        level = (((equal & rises) + rises) ^ rises) | equal
+        up, down = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rows.append(((down | ~(level | up)) & everywhere, up & level & everywhere))
+    return rows
+
+
 def _maximal_matches(text: Sequence, source: Sequence, least: int) -> Iterator[Passage]:
     """The runs of ``least`` equal words or more that can't be lengthened, by their start."""
     places: dict[tuple, list[int]] = {}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.anchors import possible_passages
-from tallyhouse.llm.chaining import Match, Passage, align, align_fully, chains
+from tallyhouse.llm.chaining import Match, Passage, align, align_fully, chains, overhangs
 from tallyhouse.llm.documents import doc_id, text_bytes, with_text
 from tallyhouse.llm.hashing import RunHashes
 from tallyhouse.llm.seeds import PassageSettings, shared_seeds, with_first_occurrence, word_hashes
@@ -40,7 +40,7 @@ EXCERPTS = pa.schema({**dict.fromkeys(EXTENT, LONG), "text_hash": LONG, "words":
 PAIR = ("doc_id", "text_hash", "source_id")
 PASSAGES = pa.schema(dict.fromkeys((*PAIR, *Passage._fields), LONG))
 # A row is an aligned passage or, if it has a hash, a run that the alignment left open.
-ALIGNED = pa.schema(dict.fromkeys((*PAIR, *Passage._fields, "hash"), LONG))
+ALIGNED = pa.schema(dict.fromkeys((*PAIR, *Passage._fields, "is_clipped", "hash"), LONG))
 
 # Excerpts begin and end on multiples of this, so the copies of a passage ask for the same few.
 PAGE_WORDS = 32
@@ -76,10 +76,15 @@ def find_repeated_passages(
     aligned = stored(pairs.mapInArrow(partial(_align, settings), from_arrow_schema(ALIGNED)))
     open_runs = aligned.where("hash IS NOT NULL").select("doc_id", "text_hash", "start", "hash")
     passages = aligned.where("hash IS NULL").drop("hash")
-    found = stored(passages.unionByName(_exact_passages(open_runs, settings.min_words)))
-    remaining = _with_words(possible_passages(texts, found, settings), texts)
+    exact = _exact_passages(open_runs, settings.min_words).withColumn("is_clipped", F.lit(0))
+    found = stored(passages.unionByName(exact))
+    # A passage that its excerpt may have clipped is sought again, to its true ends.
+    places = possible_passages(texts, found.where("is_clipped = 0"), settings)
+    # These pairs take much work per byte, so Spark would give them too few tasks.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remaining = _with_words(places, texts).repartition(tasks)
     rest = remaining.mapInArrow(partial(_align_fully, settings), from_arrow_schema(PASSAGES))
-    return found.unionByName(stored(rest))
+    return stored(found.drop("is_clipped").unionByName(rest).distinct())
 
 
 def cut_repeated_passages(
@@ -193,22 +198,38 @@ def _align(
         lengths = passage.end - passage.start, passage.source_end - passage.source_start
         return min(lengths) >= settings.min_words
 
+    terms = settings.min_words, settings.tolerance, settings.anchor_words, settings.core_words
     for batch in batches:
         rows = []
         for row in rows_of([batch]):
-            name, first, _, source_id, source_first, _, matches, text_hash, *words = row
+            name, first, last, source_id, source_first, source_last, *rest = row
+            matches, text_hash, *words = rest
             text, source = (np.frombuffer(side, "<u4") for side in words)
             chain, found = np.frombuffer(matches, "<i4").reshape(-1, 3).tolist(), []
             if source_id != name:
-                alignments = align(text.tolist(), source.tolist(), chain, settings.min_identity)
-                found = list(filter(is_long, alignments))
+                sides = text.tolist(), source.tolist()
+                found = list(filter(is_long, align(*sides, chain, settings.min_identity)))
+                found += list(overhangs(*sides, found, *terms))
             pair = name, text_hash, source_id
-            rows += [(*pair, *passage.shifted(first, source_first), None) for passage in found]
+            for passage in (passage.shifted(first, source_first) for passage in found):
+                is_clipped = passage.edits > 0 and (
+                    _nears_edge(*passage[:2], first, last, len(text), settings)
+                    or _nears_edge(*passage[2:4], source_first, source_last, len(source), settings)
+                )
+                rows.append((*pair, *passage, int(is_clipped), None))
             for start, run in _open_runs(text, chain, found, settings):
-                rows.append((*pair, first + start, None, None, None, None, run))
+                rows.append((*pair, first + start, None, None, None, None, None, run))
         yield batch_of(rows, ALIGNED)
 
 
+def _nears_edge(
+    start: int, end: int, first: int, last: int, words: int, settings: PassageSettings
+) -> bool:
+    """Whether a passage has used up its excerpt's margin on a side where the text may go on."""
+    margin = settings.long_seed_words
+    return (first > 0 and start - first < margin) or (words == last - first and last - end < margin)
+
+
 def _align_fully(
     settings: PassageSettings, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

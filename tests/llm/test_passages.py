@@ -133,6 +133,21 @@ def test_an_inexact_copy_is_found_although_earlier_documents_have_all_its_phrase
     assert_rows(found, [(21, 20, 0, 60, 0, 60, 1)])
 
 
+def test_copies_are_found_however_densely_their_edits_lie(spread_out):
+    # The copies are corrupted on purpose, with words made up for the test.
+    draw, rows, expected = random.Random(8), [], set()
+    plans = [(length, range(4, length - 4, step)) for length in (54, 99) for step in (5, 6, 8, 10)]
+    plans += [(length, draw.sample(range(4, length - 4), length // 5)) for length in range(50, 101)]
+    for name, (length, places) in enumerate([*plans, (2004, range(4, 2000, 5))]):
+        copy = prose(length, 300 + name).split()
+        source = copy.copy()
+        for at in places:
+            source[at] = draw.choice([f"new{at}", f"{copy[at]} new{at}", *[""] * (length > 62)])
+        rows += [(name, f"a{name} {' '.join(source)}"), (100 + name, f"{' '.join(copy)} z{name}")]
+        expected |= {(100 + name, place) for place in range(length)}
+    assert covered(find_repeated_passages(documents(spread_out, rows)).collect()) == expected
+
+
 def test_a_full_alignment_is_true_and_leaves_no_passage():
     draw, with_passages = random.Random(4), 0
     for _ in range(150):
