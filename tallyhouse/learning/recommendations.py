@@ -1,4 +1,4 @@
-"""Products to offer each customer, from rules about which products follow each other in orders."""
+"""Products to offer each customer, from rules about which products are ordered together."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.combine import lookup, union_all
 from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.frequent_pairs import frequent_pairs
 from tallyhouse.operators.series import Series
-from tallyhouse.operators.skew import SplitRows
 from tallyhouse.plans.model import open_model
 from tallyhouse.storage.scratch import materialize
 
@@ -25,14 +25,12 @@ def product_recommendations(
     data_dir: str,
     first_unseen_day: date = FIRST_UNSEEN_DAY,
     offers: int = 5,
-    context: int = 4,
     min_shared_orders: int = 2,
     min_confidence: float = 0.05,
 ) -> DataFrame:
     """Offer each known customer products they haven't bought, learned from earlier purchases.
 
-    The model reads an order as a sequence, in which a product goes with the ``context`` products
-    entered before and after it. Every line of every order counts, and the work is linear in them.
+    All products of an order go together, however long it is and however its lines are arranged.
     One product suggests another if they go together in ``min_shared_orders`` orders or more, and
     in at least ``min_confidence`` of the first one's orders.
     """
@@ -44,7 +42,7 @@ def product_recommendations(
     )
     ordered = lookup(ordered, model.products(), "product_id", how="semi")
     ordered = materialize(lookup(ordered, model.customers(), "customer_id", how="semi"))
-    return recommend(ordered, _rules(ordered, context, min_shared_orders, min_confidence), offers)
+    return recommend(ordered, _rules(ordered, offers, min_shared_orders, min_confidence), offers)
 
 
 def recommend(ordered: DataFrame, rules: DataFrame, offers: int) -> DataFrame:
@@ -74,31 +72,42 @@ def recommend(ordered: DataFrame, rules: DataFrame, offers: int) -> DataFrame:
     )
 
 
-def _rules(ordered: DataFrame, context: int, min_orders: int, min_confidence: float) -> DataFrame:
-    """Each ``suggestion`` of a product. Confidence is a decimal, so its sums are repeatable."""
-    lines = SplitRows.by_key(ordered.drop("customer_id"), "sales_order_id")
-    sequences = Series.per_key(lines, ["line"], "sales_order_id")
-    placed = materialize(sequences.with_position("at").rows())
-    earlier = placed.where("at > 1").selectExpr(
-        "sales_order_id",
-        "product_id AS later",
-        f"explode(sequence(greatest(at - {context:d}, 1), at - 1)) AS at",
+def _rules(ordered: DataFrame, offers: int, min_orders: int, min_confidence: float) -> DataFrame:
+    """Each ``suggestion`` of a product. Confidence is a decimal, so its sums are repeatable.
+
+    Products that are in just the same orders form a bundle, which a customer owns whole or not at
+    all. Its lowest product carries the rules of all, with their summed confidence. As suggestions
+    its products tie, so only the lowest ``offers`` of them can be ranked.
+    """
+    products = materialize(
+        ordered.groupBy("product_id").agg(
+            F.count("*").alias("orders"),
+            F.expr("bit_xor(xxhash64(sales_order_id)) AS hash"),
+            F.expr("bit_xor(xxhash64(1, sales_order_id)) AS other_hash"),
+        )
     )
-    together = (
-        placed.join(earlier, ["sales_order_id", "at"])
-        .selectExpr("least(product_id, later) AS a", "greatest(product_id, later) AS b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= min_orders)
-        .selectExpr("stack(2, a, b, b, a) AS (product_id, suggestion)", "shared")
+    same_orders = ["orders", "hash", "other_hash"]
+    bundles = materialize(
+        products.groupBy(same_orders).agg(
+            F.min("product_id").alias("item"), F.count("*").alias("products")
+        )
     )
-    orders = ordered.groupBy("product_id").agg(F.count("*").alias("orders"))
-    confidence = F.col("shared") / F.col("orders")
-    return (
-        lookup(together, orders, "product_id", how="inner")
+    lines = ordered.selectExpr("sales_order_id AS basket", "product_id AS item")
+    pairs = frequent_pairs(materialize(lookup(lines, bundles, "item", how="semi")), min_orders)
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
+    together = pairs.selectExpr(both_ways, "baskets")
+    confidence = F.col("baskets") / F.col("orders")
+    rules = (
+        lookup(together, bundles, "item", how="inner")
         .where(confidence >= min_confidence)
-        .select("product_id", "suggestion", confidence.cast("decimal(7,6)").alias("confidence"))
+        .withColumn("confidence", confidence.cast("decimal(7,6)") * F.col("products"))
+        .selectExpr("item AS product_id", "other", "confidence")
+    )
+    lowest = top_per_key(products, same_orders, ["product_id"], offers, "place")
+    suggestions = lookup(lowest, bundles, *same_orders, how="inner").selectExpr(
+        "item AS other", "product_id AS suggestion"
     )
+    return lookup(rules, suggestions, "other", how="inner").drop("other")
 
 
 def _best_sellers(purchases: DataFrame, offers: int) -> DataFrame:

@@ -231,7 +231,14 @@ def test_a_product_often_ordered_alongside_comes_before_the_best_seller(spark, t
 
 def test_giant_orders_that_share_their_products_count_to_their_last_line(spark, tmp_path):
     orders = [(who, list(range(20_000))) for who in (1, 2, 3)] + [(4, [19_999])]
-    assert_rows(offers_after(spark, tmp_path, orders), [(4, 1, 19_995, 0.75), (4, 2, 19_996, 0.75)])
+    assert_rows(offers_after(spark, tmp_path, orders), [(4, 1, 0, 0.75), (4, 2, 1, 0.75)])
+
+
+def test_products_go_together_however_many_lines_lie_between_them(spark, tmp_path):
+    orders = [(1, [10, 11, *range(20, 26), 12]), (2, [12, *range(30, 36), 11, 10])]
+    orders += [(3, [10, 11]), (4, [10, 11])]
+    offers = offers_after(spark, tmp_path, orders).where("customer_id = 3 AND offer_rank = 1")
+    assert_rows(offers, [(3, 1, 12, 1.0)])
 
 
 def test_offers_are_the_best_of_all_products_scored_one_by_one(spark, lopsided):
@@ -250,8 +257,7 @@ def test_offers_are_the_best_of_all_products_scored_one_by_one(spark, lopsided):
     ranking = sorted(buyers, key=lambda product: (-len(buyers[product]), product))
 
     def confidence(bought: int, offered: int) -> Decimal:
-        both = places[bought].keys() & places[offered].keys()
-        shared = sum(abs(places[bought][order] - places[offered][order]) <= 4 for order in both)
+        shared = len(places[bought].keys() & places[offered].keys())
         share = shared / len(places[bought])
         return Decimal(f"{share:.6f}" if shared >= 3 and share >= 0.05 else 0)
 
