@@ -3,6 +3,9 @@
 A broad pattern proposes candidates, and the forest judges each by its length, its character
 transitions, its dictionary coverage, its path and its neighbouring words. The trained trees become
 one SQL expression, so a scan is a single pass of built-in functions without a shuffle.
+
+A private key of any length is one candidate, up to its END line. If the text ends or another block
+begins before that line, the candidate takes the key's headers and all the body lines after them.
 """
 
 from __future__ import annotations
@@ -22,7 +25,9 @@ from tallyhouse.operators.combine import unused_name
 
 CANDIDATE = r"""(?x) (?<![\p{L}\p{N}]) (?:
       -----BEGIN[A-Z\x20]{0,20}PRIVATE\x20KEY[A-Z\x20]{0,10}-----  # a private key, whole or cut off
-        (?: (?s:.{0,16000}?) -----END[A-Z\x20]{0,40}----- | (?:\s{1,4}[\w+/=]{16,}+){0,300} )
+        (?: (?: [^-]++ | (?!-----(?:BEGIN|END)) - )*+ -----END[A-Z\x20]{0,40}-----
+          | (?: \s++ (?:Version|Comment|Hash|Charset|MessageID|Proc-Type|DEK-Info): [^\r\n]*+ )*+
+            (?: \s++ [\w+/=]{16,}+ )*+ )
     | (?<=[=:"'\x20]) (?<=[=:]\x20?["']?)                          # an assigned value
         (?: (?<=["']) [^\s"']{6,}+ (?=["'])
           | (?!//) [^\s"'`,;:=&@<>()]{6,}+ (?:={1,2}+(?![\w"']))?+ (?![=:]) )
