@@ -57,8 +57,10 @@ def recommend(ordered: DataFrame, rules: DataFrame, offers: int) -> DataFrame:
         "customer_id", "suggestion AS product_id", "confidence"
     )
     owned = purchases.withColumn("owned", F.lit(True))
+    # The rules multiply a task's rows, so they are spread out again before any task groups them.
     scores = (
         union_all([suggested, _best_sellers(purchases, offers), owned])
+        .repartition("customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(
             F.expr("double(coalesce(sum(confidence), -min(place))) AS score"),

@@ -24,6 +24,7 @@ from tallyhouse.operators.standardize import with_snake_case_names
 from tallyhouse.plans import dimensions, facts, summaries
 from tallyhouse.plans.cleaning import clean_columns
 from tallyhouse.plans.specs import SELLER_SPEC, spec_for
+from tallyhouse.session import size_tasks
 from tallyhouse.sources import catalog
 from tallyhouse.sources.catalog import Source, TableName
 from tallyhouse.sources.extracts import open_source
@@ -274,4 +275,7 @@ class GoldModel(SilverModel):
 def open_model(spark: SparkSession, data_dir: str) -> SalesModel:
     """The model of ``data_dir``, which is a folder of extracts or the root of a refreshed lake."""
     lake = Lake(spark, data_dir)
-    return GoldModel(lake) if lake.gold.path.exists() else RawModel(open_source(spark, data_dir))
+    if not lake.gold.path.exists():
+        return RawModel(open_source(spark, data_dir))
+    size_tasks(spark, lake.gold.size())
+    return GoldModel(lake)

@@ -27,6 +27,17 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A sales line takes about 10 bytes in a file, 25 in a shuffle and several hundred in a task that
+# sorts, joins and groups it. Spark's own sizes would hand one task millions of them.
+TASK_FILE_BYTES = 8 << 20
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": TASK_FILE_BYTES,
+    "spark.sql.files.openCostInBytes": TASK_FILE_BYTES // 16,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * TASK_FILE_BYTES,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 4 * TASK_FILE_BYTES,
+}
+SMALL_INPUT_BYTES = 4 * TASK_FILE_BYTES
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,6 +49,23 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Have the session meet sales tables of this size with more tasks, not with larger ones.
+
+    The settings outlast the call, as results are computed later. A size that the caller has set
+    stays, and the partitions that a shuffle starts from are only ever raised.
+    """
+    if input_bytes <= SMALL_INPUT_BYTES:
+        return
+    for name, size in TASK_SIZES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    partitions = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if input_bytes // TASK_FILE_BYTES > int(partitions):
+        spark.conf.set(initial, input_bytes // TASK_FILE_BYTES)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change one of the session's settings for the length of a block."""

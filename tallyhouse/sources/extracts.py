@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import size_tasks
 from tallyhouse.sources import catalog
 from tallyhouse.sources.catalog import Source, TableName
 from tallyhouse.storage.lake import Lake
@@ -31,6 +32,8 @@ class ExtractFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = StoragePath(spark, folder)
+        extracts = (self.folder / file for file in EXTRACT_FILES.values())
+        size_tasks(spark, sum(extract.usage().bytes for extract in extracts))
 
     def tables(self, schemas: Collection[str] | None = None) -> list[TableName]:
         """The tables of the given schemas, or of all, whose extract is present."""
@@ -55,4 +58,7 @@ class ExtractFolder:
 def open_source(spark: SparkSession, data_dir: str) -> Source:
     """The raw tables in ``data_dir``, which is a folder of extracts or the root of a lake."""
     bronze = Lake(spark, data_dir).bronze
-    return bronze if bronze.path.exists() else ExtractFolder(spark, data_dir)
+    if not bronze.path.exists():
+        return ExtractFolder(spark, data_dir)
+    size_tasks(spark, bronze.size())
+    return bronze

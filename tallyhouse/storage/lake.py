@@ -43,6 +43,10 @@ class Layer:
         """A stored table with its stored schema."""
         return self.table(name).read()
 
+    def size(self) -> int:
+        """The bytes of all tables, without their earlier versions."""
+        return sum(self.table(name).path.usage().bytes for name in self.tables())
+
     def manifest(self, schemas: Collection[str] | None = None) -> DataFrame:
         """The number and size of each table's data files, from the storage listing alone."""
         files = data_files(self.path, self.file_format).where("size(folders) >= 2")
