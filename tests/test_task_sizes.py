@@ -15,6 +15,7 @@ ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 INITIAL = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 HEAVY_JOBS = [
     "product_recommendations",
+    "sales_cube",
 ]
 
 
