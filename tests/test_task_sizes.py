@@ -17,6 +17,7 @@ HEAVY_JOBS = [
     "product_recommendations",
     "sales_cube",
     "sales_by_category",
+    "category_tree_sales",
 ]
 
 
