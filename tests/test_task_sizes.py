@@ -18,6 +18,7 @@ HEAVY_JOBS = [
     "sales_cube",
     "sales_by_category",
     "category_tree_sales",
+    "sales_report_extract",
 ]
 
 
