@@ -19,6 +19,7 @@ HEAVY_JOBS = [
     "sales_by_category",
     "category_tree_sales",
     "sales_report_extract",
+    "full_refresh",
 ]
 
 
