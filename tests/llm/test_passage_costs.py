@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def test_only_holders_that_serve_a_request_become_rows(spark, monkeypatch, pairs
     assert made.value == 1
 
 
+@pytest.mark.parametrize("repeats", [5, 15])
+def test_repeats_of_a_line_make_one_request_for_each_pair_of_labels(repeats):
+    at = np.arange(0, 30 * repeats, 15)
+    halves = pa.StructArray.from_arrays([at, at + 14, at % 30, at >= 0], anchors.STRETCH)
+    stretches = pa.ListArray.from_arrays([0, len(at)], halves).take([0, 0])
+    texts = {"doc_id": [1, 2], "stretches": stretches, "text_hash": [0, 0], "cuts": [None] * 2}
+    batches = anchors._requests(seeds.PassageSettings(), [pa.record_batch(texts)])
+    made = pa.Table.from_batches(batches).select(["doc_id", *anchors.ENDS, "first", "last"])
+    end = 30 * repeats + 3
+    pairs = [(0, 0, 0, end - 15), (0, 15, 0, end), (15, 15, 15, end)]
+    expected = [(name, *pair) for name in (1, 2) for pair in pairs]
+    assert sorted(tuple(row.values()) for row in made.to_pylist()) == expected
+
+
 @pytest.mark.parametrize("window", [1, 2, 5, 8, 10, 255, 300])
 def test_the_first_lowest_value_of_each_window_is_found(window):
     values = np.random.default_rng(window).integers(0, window + 1, 2000).astype(np.uint64)
