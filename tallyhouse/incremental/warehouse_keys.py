@@ -46,7 +46,7 @@ class KeyedDimension:
         """Take in the load's own rows and the ids in its ``sales``, and return their keys."""
         silver, (source_id,) = self._silver, self._silver.spec.key
         valid = valid_rows(load.read(silver.name), silver.spec)
-        ids = sales.select(self.id).union(valid.select(source_id))
+        ids = materialize(sales.select(self.id).union(valid.select(source_id)).distinct())
         scope = self._members.scope_of(ids)
         silver.merge(valid, scope)
 
@@ -84,8 +84,8 @@ class KeyedStar:
     def apply(self, load: Source) -> None:
         """Merge a load of raw headers, lines, customers and products."""
         orders = self._book.validate(*map(load.read, (catalog.ORDER_HEADER, catalog.ORDER_DETAIL)))
-        sales = self._book.merge(orders).fact_sales
-        sales = materialize(sales.select(*LINE_KEY, "customer_id", "product_id", *MEASURES))
+        columns = (*LINE_KEY, "customer_id", "product_id", *MEASURES)
+        sales = materialize(self._book.merge(orders).fact_sales.select(*columns), compressed=True)
         keys = map_concurrently(
             sales.sparkSession, lambda dimension: dimension.admit(load, sales), self._dimensions
         )
@@ -96,7 +96,7 @@ class KeyedStar:
 
     def sales(self) -> DataFrame:
         """The stored fact with the attributes of its members, read through their keys."""
-        sales = self._fact.table.read()
+        sales = self._fact.read_all()
         for dimension in self._dimensions:
             sales = lookup(sales, dimension.table.read(), dimension.key)
         return sales
