@@ -6,19 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_money
-from tallyhouse.session import map_concurrently
+from tallyhouse.functions.text import quoted
+from tallyhouse.session import map_concurrently, setting
 from tallyhouse.storage.lake import Lake
 from tallyhouse.storage.table import Table
 
+# A task that merges files holds one new file per partition in memory, for at most this many.
+FEW_PARTITIONS = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+FILE_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def compact(table: Table, partition_by: str) -> None:
     """Rewrite the table, rows unchanged, so that every file holds one value of ``partition_by``.
 
-    Rebalancing merges small partitions and splits large ones over many tasks, aiming at files of
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. A failed rewrite changes nothing.
+    It aims at files of ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. Small files that mix a
+    few values need no shuffle: each task reads enough of them to fill one file per value. Any other
+    table is rebalanced, which merges small partitions and splits large ones over many tasks. A
+    failed rewrite changes nothing.
     """
     table.settle()
-    table.replace(table.read().hint("rebalance", partition_by), partition_by)
+    if tasks := _merging_tasks(table, partition_by):
+        # With a file open for every value, a task doesn't have to sort its rows either.
+        with setting(table.spark, OPEN_FILES_SETTING, FEW_PARTITIONS + 1):
+            table.replace(table.read().coalesce(tasks), partition_by)
+    else:
+        table.replace(table.read().hint("rebalance", partition_by), partition_by)
+
+
+def _merging_tasks(table: Table, partition_by: str) -> int | None:
+    """How many tasks can merge the table into fewer files without a shuffle, if any can."""
+    if table.partition_column() or table.corrections.key():
+        return None
+    rows, spark = table.read(), table.spark
+    values = rows.select(quoted(partition_by)).distinct().count()
+    if not 0 < values <= FEW_PARTITIONS:
+        return None
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    tasks = table.path.usage().bytes // (values * as_bytes(spark.conf.get(FILE_SIZE_SETTING))) + 1
+    return tasks if tasks * values < len(rows.inputFiles()) else None
 
 
 def fold_all_corrections(lake: Lake) -> None:
