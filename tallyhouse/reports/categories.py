@@ -9,6 +9,7 @@ from tallyhouse.functions.money import or_zero, total_money
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.hierarchy import ancestor_pairs, root_paths
 from tallyhouse.plans.model import SalesModel, open_model
+from tallyhouse.storage.scratch import materialize
 
 
 def _tree(model: SalesModel) -> DataFrame:
@@ -33,26 +34,30 @@ def category_tree_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = _tree(model)
     ancestors = ancestor_pairs(tree)
     placed = model.product_labels.selectExpr("product_id", "product_category_id AS node")
-    per_order = (
-        lookup(model.sales_lines, placed.where("node IS NOT NULL"), "product_id", how="inner")
-        .groupBy("sales_order_id", "node")
-        .agg(F.sum("net_sales_amount").alias("net"))
-    )
+    lines = lookup(model.sales_lines, placed.where("node IS NOT NULL"), "product_id", how="inner")
+    lines = materialize(lines.select("sales_order_id", "node", "net_sales_amount"), compressed=True)
+    # Amounts add up, so they climb the tree as one total per node. Only order ids climb one by one.
+    per_node = lines.groupBy("node").agg(F.sum("net_sales_amount").alias("net"))
     figures = {
         "own_net_sales": total_money(F.expr("IF(node = ancestor, net, NULL)")),
         "subtree_net_sales": total_money("net"),
-        "subtree_orders": F.count_distinct("sales_order_id"),
     }
     sales = (
-        lookup(per_order, ancestors, "node", how="inner")
+        lookup(per_node, ancestors, "node", how="inner")
         .groupBy("ancestor")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
+    orders = (
+        lookup(lines, ancestors, "node", how="inner")
+        .groupBy("ancestor")
+        .agg(F.count_distinct("sales_order_id").alias("subtree_orders"))
+    )
     sizes = ancestors.groupBy("ancestor").agg(F.count("*").alias("subtree_categories"))
     return (
         tree.selectExpr("node AS ancestor", "label AS product_category")
         .join(sizes, "ancestor")
         .join(sales, "ancestor", "left")
-        .withColumns({name: or_zero(name) for name in figures})
+        .join(orders, "ancestor", "left")
+        .withColumns({name: or_zero(name) for name in (*figures, "subtree_orders")})
         .withColumnRenamed("ancestor", "product_category_id")
     )
