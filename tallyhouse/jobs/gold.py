@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection
 from datetime import datetime
@@ -25,6 +26,7 @@ from tallyhouse.session import map_concurrently
 from tallyhouse.sources.catalog import SALES_SCHEMA
 from tallyhouse.sources.extracts import open_source
 from tallyhouse.storage.lake import Lake
+from tallyhouse.storage.paths import StoragePath
 from tallyhouse.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -63,22 +65,26 @@ class GoldTable(NamedTuple):
 
 
 def load_gold(
-    lake: Lake, tables: Collection[str] = GOLD_TABLES, run_time: datetime | None = None
+    lake: Lake,
+    tables: Collection[str] = GOLD_TABLES,
+    run_time: datetime | None = None,
+    receipts: StoragePath | None = None,
 ) -> list[GoldTable]:
     """Replace gold tables from the lake's silver layer, and those that a summary among them needs.
 
     Summaries come last and read the stored fact and dimensions, so lines meet headers only once.
+    Each finished table is noted in a run's folder of ``receipts``, and one noted there is kept.
     """
     summaries = [name for name in tables if name in SUMMARY_TABLES]
     inputs = [needed for name in summaries for needed in SUMMARY_INPUTS[name]]
     star = [name for name in dict.fromkeys([*tables, *inputs]) if name not in summaries]
-    written = _replace_all(lake, SilverModel(lake, run_time), star)
+    written = _replace_all(lake, SilverModel(lake, run_time), star, receipts)
 
     def summarize(names: list[str]) -> list[GoldTable]:
         model = GoldModel(lake, run_time)
         if len(names) > 1:
             model.order_sales = materialize(model.order_sales)
-        return _replace_all(lake, model, names)
+        return _replace_all(lake, model, names, receipts)
 
     of_orders = [name for name in summaries if name in ORDER_SUMMARIES]
     groups = [of_orders, *([name] for name in summaries if name not in of_orders)]
@@ -91,7 +97,9 @@ def net_total(table: str) -> Column:
     return (total_money(amount) if amount else F.lit(None).cast(CENTS)).alias("net_total")
 
 
-def _replace_all(lake: Lake, model: SalesModel, names: list[str]) -> list[GoldTable]:
+def _replace_all(
+    lake: Lake, model: SalesModel, names: list[str], receipts: StoragePath | None
+) -> list[GoldTable]:
     # Planning every table first finds a missing table or column before anything is replaced.
     plans = dict(zip(names, map_concurrently(lake.spark, partial(getattr, model), names)))
 
@@ -101,7 +109,16 @@ def _replace_all(lake: Lake, model: SalesModel, names: list[str]) -> list[GoldTa
         log.info("gold %s: %d rows", name, rows_written)
         return GoldTable(name, rows_written, len(plans[name].columns), sales.get["net_total"])
 
-    return map_concurrently(lake.spark, replace, names)
+    def replace_once(name: str) -> GoldTable:
+        receipt = receipts / name
+        if receipt.exists():
+            *figures, total = json.loads(receipt.read_text())
+            return GoldTable(*figures, total and Decimal(total))
+        written = replace(name)
+        receipt.publish_text(json.dumps(written, default=str))
+        return written
+
+    return map_concurrently(lake.spark, replace_once if receipts else replace, names)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

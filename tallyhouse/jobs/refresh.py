@@ -57,7 +57,7 @@ def refresh(
 
     Each stage reads what the one before has stored, and a failure stops the later stages. Running
     again is always safe. With the ``run_id`` of a run that stopped, it also skips the layers
-    which that run had finished.
+    and the gold tables which that run had finished.
     """
     run_time = run_time or current_time()
 
@@ -74,9 +74,10 @@ def refresh(
         ]
 
     def gold() -> list[Output]:
+        receipts = lake.state("refresh") / run_id / "gold_tables" if run_id else None
         return [
             Output("gold", SALES_SCHEMA, table.table_name, table.rows_written)
-            for table in load_gold(lake, gold_tables, run_time)
+            for table in load_gold(lake, gold_tables, run_time, receipts)
         ]
 
     outputs = []

@@ -271,6 +271,10 @@ class GoldModel(SilverModel):
     def order_sales(self) -> DataFrame:
         return facts.rolled_up_to_orders(self.fact_sales)
 
+    @cached_property
+    def product_sales_summary(self) -> DataFrame:
+        return summaries.product_summary(self.fact_sales, self.product_labels, stored=True)
+
 
 def open_model(spark: SparkSession, data_dir: str) -> SalesModel:
     """The model of ``data_dir``, which is a folder of extracts or the root of a refreshed lake."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_difference, mean_money, round_money, total_money
+from tallyhouse.operators.combine import union_all
 
 MONTH = ("order_year", "order_month")
 CUSTOMER_LABELS = ("first_name", "last_name", "company_name", "city", "country_region")
@@ -41,21 +42,32 @@ def customer_summary(order_sales: DataFrame, dim_customer: DataFrame) -> DataFra
     return labelled.select("customer_id", *CUSTOMER_LABELS, *CUSTOMER_FIGURES)
 
 
-def product_totals(sales_lines: DataFrame) -> DataFrame:
-    """The figures of each sold product. Each amount is rounded on its own."""
+def product_totals(sales_lines: DataFrame, stored: bool = False) -> DataFrame:
+    """The figures of each sold product. Each amount is rounded on its own.
+
+    Lines that are ``stored`` are read twice, so that only their ids are shuffled by order: a
+    product has as many orders as lines, less those that repeat it within an order.
+    """
+    orders = F.count_distinct("sales_order_id")
+    if stored:
+        repeats = sales_lines.groupBy("product_id", "sales_order_id").agg(
+            (F.count("sales_order_id") - 1).alias("repeats")
+        )
+        sales_lines = union_all([sales_lines, repeats.where("repeats > 0").drop("sales_order_id")])
+        orders = F.count("sales_order_id") - F.coalesce(F.sum("repeats"), F.lit(0))
     gross, discount = F.sum("gross_sales_amount"), F.sum("discount_amount")
     return sales_lines.groupBy("product_id").agg(
         F.sum("order_qty").alias("units_sold"),
-        F.count_distinct("sales_order_id").alias("order_count"),
+        orders.alias("order_count"),
         round_money(gross).alias("gross_sales"),
         round_money(discount).alias("discount_amount"),
         round_money(exact_difference(gross, discount)).alias("net_sales"),
     )
 
 
-def product_summary(sales_lines: DataFrame, products: DataFrame) -> DataFrame:
+def product_summary(sales_lines: DataFrame, products: DataFrame, stored: bool = False) -> DataFrame:
     """:func:`product_totals` with names, joined last so that a best seller is a single row."""
-    labelled = product_totals(sales_lines).join(products, "product_id", "left")
+    labelled = product_totals(sales_lines, stored).join(products, "product_id", "left")
     return labelled.select("product_id", *PRODUCT_LABELS, *PRODUCT_FIGURES)
 
 
