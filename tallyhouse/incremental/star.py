@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,9 @@ class StarUpdate:
         """Update the facts, and then the dimensions and summaries side by side."""
         if self._notes.exists():
             self._orders()
-            steps = self._customers, self._products, self._months, self._calendar_and_sellers
+            sales = self._keyed("fact_sales").read_all() if "fact_sales" in self._stored else None
+            summarizing = self._customers, self._products, self._months
+            steps = *(partial(step, sales) for step in summarizing), self._calendar_and_sellers
             map_concurrently(self._lake.spark, lambda step: step(), steps)
             self._notes.replace(self._notes.read().limit(0), "kind")
 
@@ -95,7 +98,7 @@ class StarUpdate:
         if scope and "fact_orders" in self._stored:
             self._keyed("fact_orders").update(self._model(ORDER_ID, scope).fact_orders, scope)
 
-    def _customers(self) -> None:
+    def _customers(self, sales: DataFrame | None) -> None:
         edited = self._noted("CustomerID") + self._referring(catalog.CUSTOMER_ADDRESS, "AddressID")
         scope = self._scope(*edited, *self._noted("buyer"))
         if scope and "dim_customer" in self._stored:
@@ -103,11 +106,11 @@ class StarUpdate:
             if edited:
                 dimension.update(self._model("CustomerID", scope).dim_customer, scope)
             if "customer_sales_summary" in self._stored:
-                orders = rolled_up_to_orders(scope.inside(self._sales(), "customer_id"))
+                orders = rolled_up_to_orders(scope.inside(sales, "customer_id"))
                 totals = summaries.customer_summary(orders, dimension.read(scope))
                 self._keyed("customer_sales_summary").update(totals, scope)
 
-    def _products(self) -> None:
+    def _products(self, sales: DataFrame | None) -> None:
         labels = ("ProductCategoryID", "ProductModelID")
         edited = self._noted("ProductID") + self._referring(catalog.PRODUCT, *labels)
         scope = self._scope(*edited, *self._noted("sold"))
@@ -116,18 +119,18 @@ class StarUpdate:
             if edited:
                 dimension.update(self._model("ProductID", scope).dim_product, scope)
             if "product_sales_summary" in self._stored:
-                lines = scope.inside(self._sales(), "product_id")
-                totals = summaries.product_summary(lines, dimension.read(scope))
+                lines = scope.inside(sales, "product_id")
+                totals = summaries.product_summary(lines, dimension.read(scope), stored=True)
                 self._keyed("product_sales_summary").update(totals, scope)
 
-    def _months(self) -> None:
+    def _months(self, sales: DataFrame | None) -> None:
         months = [month for ids in self._noted("month") for (month,) in ids.collect()]
         if months and "monthly_sales_summary" in self._stored:
             summary = self._keyed("monthly_sales_summary")
             affected = F.expr(MONTH_NUMBER).isin(months)
             # A condition on the plain year reaches the scan.
             years = F.col("order_year").isin(sorted({(month - 1) // 12 for month in months}))
-            orders = rolled_up_to_orders(self._sales().where(years & affected))
+            orders = rolled_up_to_orders(sales.where(years & affected))
             others = summary.table.read().where(~affected)
             summary.update(summaries.monthly_summary(orders).unionByName(others))
 
@@ -162,6 +165,3 @@ class StarUpdate:
     def _keyed(self, name: str, remembered: tuple[str, ...] = ()) -> KeyedTable:
         table = self._lake.gold_table(name)
         return KeyedTable(table, KEYS[name], self._ranges, [GOLD_STAMP], remembered=remembered)
-
-    def _sales(self) -> DataFrame:
-        return self._lake.gold_table("fact_sales").read()
